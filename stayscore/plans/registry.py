@@ -26,6 +26,7 @@ _SCHEMA = (
     " submission string, initial_status string, decision_id bigint, decided_at timestamp_ntz,"
     " review_note string"
 )
+_NOW = "convert_timezone('UTC', localtimestamp())"
 _EVALUATION_KEY = EVALUATION_PREFIX + r"([^/]+)/evaluation\.json\z"
 
 
@@ -71,7 +72,7 @@ class Registry:
             "coalesce(_last_id, 0) + _rank + 1 AS version_id",
             f"coalesce(_last_no, 0) + row_number() {over(['model_group'], '_rank')} AS version_no",
             f"{literal(PENDING)} AS approval_status",
-            "convert_timezone('UTC', localtimestamp()) AS created_at",
+            f"{_NOW} AS created_at",
             "concat_ws(', ', 'Churn model of ' || job_name, 'ROC AUC ' || round(roc_auc, 3),"
             " 'PR AUC ' || round(pr_auc, 3)) AS description",
             f"{submission} AS submission",
@@ -118,6 +119,21 @@ class Registry:
         serving = f"{approved} AND row_number() {newest_first} = 1 AS is_serving"
         return self.versions().selectExpr("*", serving)
 
+    def set_status(self, version_id: int, status: str, note: str | None = None) -> DataFrame:
+        """Decide on one version now, and return what ``decide`` does."""
+        decision = self.versions().where(f"version_id = {literal(version_id)}")
+        if decision.isEmpty():
+            raise LookupError(f"The registry has no version {version_id}")
+        return self.decide(
+            decision.selectExpr(
+                "unix_micros(current_timestamp()) AS decision_id",
+                "version_id",
+                f"{_NOW} AS decided_at",
+                f"{literal(status)} AS new_status",
+                f"string({literal(note)}) AS review_note",
+            )
+        )
+
 
 def register_evaluated(registry: Registry, artifacts: DataFrame, runs: DataFrame) -> DataFrame:
     """Submit each group's most recently evaluated run, and return what ``Registry.submit`` does.
