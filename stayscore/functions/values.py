@@ -26,11 +26,10 @@ def strip(text: str) -> str:
     """The text without surrounding Unicode white space.
 
     ``btrim`` searches its character list for every value, so ASCII text with visible first and
-    last characters, the usual case, bypasses it.
+    last characters, the usual case, bypasses it. Only ASCII text has a character at the position
+    of its last byte.
     """
-    unpadded = (
-        f"{text} >= '!' AND length({text}) = octet_length({text}) AND substr({text}, -1) >= '!'"
-    )
+    unpadded = f"least({text}, substr({text}, octet_length({text}))) >= '!'"
     return f"IF({unpadded}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
 
 

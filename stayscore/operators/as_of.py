@@ -12,6 +12,7 @@ from stayscore.operators.lookup import Lookup
 from stayscore.operators.ordering import quantile_grid, slice_count, with_slice
 from stayscore.runtime.frames import aggregate, over
 from stayscore.runtime.sizing import is_small
+from stayscore.storage.scratch import materialize
 
 _TIME_ORDER = "_at, _event IS NOT NULL"
 
@@ -65,7 +66,7 @@ def _scan_in_slices(events: DataFrame, facts: DataFrame, instants: list[float])
     """Scan hot keys in time slices, each starting from the last fact of the slices before it."""
     facts = aggregate(facts, ["_key", "_at"], "max(_fact) AS _fact")
     timeline = facts.unionByName(events, allowMissingColumns=True)
-    timeline = with_slice(timeline, _seconds(timeline), instants)
+    timeline = materialize(with_slice(timeline, _seconds(timeline), instants))
     cell = ["_key", "_slice"]
     earlier = f"lag(_last) IGNORE NULLS {over(['_key'], '_slice')} AS _carried"
     carries = aggregate(timeline, cell, "max(_fact) AS _last").selectExpr(*cell, earlier)

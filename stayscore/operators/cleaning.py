@@ -56,8 +56,8 @@ def clean_table(
     rows: DataFrame, numeric: Sequence[str], text: Sequence[str], identifiers: Sequence[str] = ()
 ) -> DataFrame:
     """Drop the identifiers, clean the values and remove the rows that are then left without any."""
-    cleaned = clean_values(rows.drop(*identifiers), numeric, text)
-    return cleaned.where(has_any_value([*numeric, *text]))
+    parsed = clean_values(rows.drop(*identifiers), numeric)
+    return clean_values(parsed.where(has_any_value([*numeric, *text])), text=text)
 
 
 def bad_labels(rows: DataFrame, label: str, listed: int = 10, strict: bool = False) -> DataFrame:

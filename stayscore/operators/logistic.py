@@ -42,15 +42,10 @@ class LinearModel:
 
     def on_array(self, features: str) -> str:
         """The probability for a dense array of features."""
-        return self._probability(array_dot(doubles(self.coefficients), features, len(self.coefficients)))
+        return self.on_sum(array_dot(doubles(self.coefficients), features, len(self.coefficients)))
 
-    def on_sparse(self, n_numbers: int) -> str:
-        """The probability for the ``numbers`` and ``slots`` that preprocessing produces."""
-        numbers = array_dot(doubles(self.coefficients[:n_numbers]), "numbers", n_numbers)
-        term = f"coalesce(get({doubles(self.coefficients)}, slot), 0D)"
-        return self._probability(f"aggregate(slots, {numbers}, (total, slot) -> total + {term})")
-
-    def _probability(self, weighted_sum: str) -> str:
+    def on_sum(self, weighted_sum: str) -> str:
+        """The probability for a ready sum of coefficient times feature."""
         return sigmoid(f"{literal(self.intercept)} + {weighted_sum}")
 
 

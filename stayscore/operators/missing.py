@@ -28,9 +28,14 @@ def first_null_rows(rows: DataFrame, column: str, key: str, count: int = 10) ->
 
 
 def null_mask(rows: DataFrame, columns: Sequence[str], key: str, count: int = 1_000) -> DataFrame:
-    """One flag per cell, true where it is null, for the rows with the lowest keys."""
+    """One flag per cell, true where it is null, for the rows with the lowest keys.
+
+    The last such key is found first, so that the other columns are read only up to there.
+    """
+    last = rows.select(quote(key)).orderBy(quote(key)).limit(count).selectExpr(f"max({quote(key)})")
+    first_rows = rows.where(rows[quote(key)] <= last.scalar())
     flags = [f"{quote(name)} IS NULL AS {quote(name)}" for name in columns]
-    return rows.selectExpr(quote(key), *flags).orderBy(quote(key)).limit(count)
+    return first_rows.selectExpr(quote(key), *flags).orderBy(quote(key)).limit(count)
 
 
 def null_patterns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

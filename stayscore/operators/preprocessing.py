@@ -15,13 +15,13 @@ from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayscore.functions.sql import array_of, literal, one_of, quote
+from stayscore.functions.sql import array_of, doubles, literal, one_of, quote
 from stayscore.functions.values import finite
 from stayscore.operators.cleaning import clean_values, finite_values
 from stayscore.operators.lookup import Lookup
 from stayscore.operators.ordering import numbered
 from stayscore.operators.quantiles import NumericSummary, describe
-from stayscore.runtime.frames import aggregate, level_counts, local_table, over
+from stayscore.runtime.frames import aggregate, compiled_apart, level_counts, local_table, over
 from stayscore.runtime.sizing import size_limit
 from stayscore.runtime.tasks import concurrently
 from stayscore.storage.documents import read_json, write_json
@@ -123,7 +123,8 @@ def _long_vocabulary(cleaned: DataFrame, columns: list[str]) -> tuple[DataFrame,
     ranked = numbered(levels, ["column_name", "category"], "position")
     spans = aggregate(ranked, ["column_name"], "min(position)", "count(*)").collect()
     start = _by_column({name: first for name, first, _ in spans})
-    vocabulary = ranked.selectExpr("column_name", "category", f"int(position - {start}) AS code")
+    code = f"int(position - {start}) + 1 AS code"
+    vocabulary = ranked.selectExpr("column_name", "category", code)
     return vocabulary, {name: size for name, _, size in spans}
 
 
@@ -162,37 +163,36 @@ class Preprocessing:
         """The number of encoded features."""
         return len(self.numbers) + sum(rule.size for rule in self.categories)
 
-    def _offsets(self) -> list[tuple[CategoryRule, int]]:
-        """Each category rule with the feature number of its first indicator."""
+    @property
+    def _scaled(self) -> list[str]:
+        return [f"_scaled{number}" for number in range(len(self.numbers))]
+
+    @property
+    def _blocks(self) -> list[tuple[CategoryRule, str, int]]:
+        """Each category rule, its code column, and the number of the feature before its first."""
         sizes = (rule.size for rule in self.categories)
-        return list(zip(self.categories, itertools.accumulate(sizes, initial=len(self.numbers))))
+        before = itertools.accumulate(sizes, initial=len(self.numbers) - 1)
+        return [(rule, f"_code{n}", next(before)) for n, rule in enumerate(self.categories)]
 
     def encode(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """Encode raw or cleaned rows sparsely, as the kept columns and two arrays.
+        """Encode raw or cleaned rows compactly, as the kept columns and one per source column.
 
-        ``numbers`` holds the scaled numeric features. ``slots`` holds, per category column, the
-        number of the feature that is 1, or ``UNSEEN`` for a value that training never had.
+        A numeric source gives its scaled value. A category gives its code: its rank, from 1, among
+        the column's training categories, or 0 if training never had it. Shuffle rows in this form,
+        and only then expand them with one of the expressions below.
         """
         cleaned = clean_values(
             rows, [rule.column for rule in self.numbers], [rule.column for rule in self.categories]
         )
-        codes = []
-        for number, rule in enumerate(self.categories):
+        values = [f"{rule.scaled()} AS {name}" for rule, name in zip(self.numbers, self._scaled)]
+        for rule, code, _ in self._blocks:
             if rule.categories is None:
-                cleaned = self._join_codes(cleaned, rule, f"_joined{number}")
-                codes.append(f"coalesce(_joined{number}, {UNSEEN}) AS _code{number}")
+                cleaned = self._join_codes(cleaned, rule, code)
+                values.append(f"coalesce({code}, 0) AS {code}")
             else:
                 listed = array_of(map(literal, rule.categories))
-                codes.append(f"int(array_position({listed}, {rule.filled()})) - 1 AS _code{number}")
-        kept = list(map(quote, keep))
-        numbers = array_of((rule.scaled() for rule in self.numbers), "DOUBLE")
-        slots = (
-            f"IF(_code{number} = {UNSEEN}, {UNSEEN}, _code{number} + {offset})"
-            for number, (_, offset) in enumerate(self._offsets())
-        )
-        return cleaned.selectExpr(*kept, f"{numbers} AS numbers", *codes).selectExpr(
-            *kept, "numbers", f"{array_of(slots, 'INT')} AS slots"
-        )
+                values.append(f"array_position({listed}, {rule.filled()}) AS {code}")
+        return compiled_apart(cleaned).selectExpr(*map(quote, keep), *values)
 
     def _join_codes(self, rows: DataFrame, rule: CategoryRule, name: str) -> DataFrame:
         own = self.vocabulary.where(f"column_name = {literal(rule.column)}")
@@ -200,19 +200,40 @@ class Preprocessing:
         valued = rows.selectExpr("*", f"{rule.filled()} AS _value")
         return codes.join_to(valued, ["_value"], "left").drop("_value")
 
-    def densify(self, encoded: DataFrame) -> DataFrame:
-        """Replace ``numbers`` and ``slots`` by ``features``, with one entry per feature.
+    def number_array(self) -> str:
+        """The scaled numeric features of an encoded row."""
+        return array_of(self._scaled, "DOUBLE")
+
+    def slot_array(self) -> str:
+        """Per category column, the number of the feature that is 1, or ``UNSEEN``."""
+        slots = (f"IF({code} > 0, {code} + {before}, {UNSEEN})" for _, code, before in self._blocks)
+        return f"CAST({array_of(slots, 'INT')} AS ARRAY<INT>)"
+
+    def unseen_count(self) -> str:
+        """How many of an encoded row's categories training never had."""
+        return " + ".join(["0", *(f"int({code} <=> 0)" for _, code, _ in self._blocks)])
+
+    def feature_array(self) -> str:
+        """All features of an encoded row.
 
         A column's indicators are a window cut from a constant row of zeros with a 1 in its middle,
-        so the expression stays small however wide the encoding is. Do this after any shuffle.
+        so the expression stays small however wide the encoding is.
         """
-        blocks = ["numbers"]
-        for number, (rule, offset) in enumerate(self._offsets()):
+        parts = [self.number_array()]
+        for rule, code, _ in self._blocks:
+            if rule.size:
+                zeros, start = f"array_repeat(0D, {rule.size})", f"int({rule.size + 2} - {code})"
+                parts.append(f"slice(concat({zeros}, array(1D), {zeros}), {start}, {rule.size})")
+        return f"concat({', '.join(parts)})"
+
+    def weighted_sum(self, weights: Sequence[float]) -> str:
+        """The dot product of an encoded row's features with the weights, one lookup per column."""
+        terms = [f"{literal(weight)} * {name}" for weight, name in zip(weights, self._scaled)]
+        for rule, code, before in self._blocks:
             if rule.size:
-                zeros, slot = f"array_repeat(0D, {rule.size})", f"slots[{number}]"
-                start = f"IF({slot} = {UNSEEN}, 1, {rule.size + 1 + offset} - {slot})"
-                blocks.append(f"slice(concat({zeros}, array(1D), {zeros}), {start}, {rule.size})")
-        return encoded.selectExpr("* EXCEPT (numbers, slots)", f"concat({', '.join(blocks)}) AS features")
+                own = [0.0, *weights[before + 1 : before + 1 + rule.size]]
+                terms.append(f"get({doubles(own)}, int({code}))")
+        return f"({' + '.join(terms) or '0D'})"
 
     def feature_table(self, spark: SparkSession) -> DataFrame:
         """One row per encoded feature, with the statistics that produce it."""
@@ -221,15 +242,15 @@ class Preprocessing:
             for number, rule in enumerate(self.numbers)
         ]
         records += [
-            (offset + code, f"{rule.column}_{category}", rule.column, category, None, rule.fill, None)
-            for rule, offset in self._offsets()
-            for code, category in enumerate(rule.categories or ())
+            (before + code, f"{rule.column}_{value}", rule.column, value, None, rule.fill, None)
+            for rule, _, before in self._blocks
+            for code, value in enumerate(rule.categories or (), 1)
         ]
         table = local_table(spark, records, _FEATURE_SCHEMA)
-        for rule, offset in self._offsets():
+        for rule, _, before in self._blocks:
             if rule.categories is None:
                 own = self.vocabulary.where(one_of("column_name", [rule.column])).selectExpr(
-                    f"code + {offset} AS feature_no",
+                    f"code + {before} AS feature_no",
                     "concat(column_name, '_', category) AS feature_name",
                     "column_name AS source_column",
                     "category",

@@ -13,7 +13,7 @@ from stayscore.operators.cleaning import all_finite
 from stayscore.operators.curves import evaluate
 from stayscore.operators.lookup import Lookup
 from stayscore.operators.saved_encoding import SavedEncoding
-from stayscore.runtime.frames import aggregate, over, require_columns
+from stayscore.runtime.frames import aggregate, compiled_apart, over, require_columns
 
 PREDICTION = "int(proba >= threshold) AS pred"
 
@@ -32,7 +32,8 @@ def score_encoded(rows: DataFrame, features: Sequence[str], models: Lookup) -> D
         f" WHEN {all_finite(features)} THEN 'scored' ELSE 'bad_features' END AS outcome"
     )
     proba = f"IF(outcome = 'scored', {probability(features)}, NULL) AS proba"
-    return models.join_to(rows, ["model_group"], "left").selectExpr("*", outcome, proba, PREDICTION)
+    joined = models.join_to(rows, ["model_group"], "left")
+    return joined.selectExpr("*", outcome, proba, PREDICTION)
 
 
 @dataclass(frozen=True)
@@ -55,29 +56,31 @@ class RequestScorer:
         return self._apply(requests, "left", in_period)
 
     def _apply(self, requests: DataFrame, how: str, condition: str) -> DataFrame:
-        joined = self.models.join_to(self.encoding.encode(requests), ["model_group"], how, condition)
+        encoded = compiled_apart(self.encoding.encode(requests))
+        joined = self.models.join_to(encoded, ["model_group"], how, condition)
         return joined.selectExpr("*", f"{probability(self.encoding.names)} AS proba", PREDICTION)
 
 
 def compare_versions(requests: DataFrame, scorer: RequestScorer, pending: Lookup) -> DataFrame:
     """Per group, how scores and decisions would change if the pending version took over."""
-    serving, candidates = (
-        models.table.selectExpr(
-            "model_group", f"struct(version_id, threshold, intercept, coefficients) AS {name}"
-        )
-        for name, models in (("serving", scorer.models), ("pending", pending))
-    )
-    pairs = Lookup.of(serving.join(candidates, "model_group"))
     features = scorer.encoding.names
-    changes = pairs.join_to(scorer.encoding.encode(requests), ["model_group"]).selectExpr(
+    served = scorer.score(requests).selectExpr(
+        "request_id",
+        "model_group",
+        *map(quote, features),
+        "version_id AS serving_version_id",
+        "proba AS old",
+        "pred = 1 AS was_flagged",
+    )
+    changes = pending.join_to(compiled_apart(served), ["model_group"]).selectExpr(
         "request_id",
         "model_group",
-        "serving.version_id AS serving_version_id",
-        "pending.version_id AS pending_version_id",
-        f"{probability(features, 'serving')} AS old",
-        f"{probability(features, 'pending')} AS new",
-        "old >= serving.threshold AS was_flagged",
-        "new >= pending.threshold AS is_flagged",
+        "serving_version_id",
+        "version_id AS pending_version_id",
+        "old",
+        f"{probability(features)} AS new",
+        "was_flagged",
+        "new >= threshold AS is_flagged",
     )
     return aggregate(
         changes.distinct(),

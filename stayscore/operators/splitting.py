@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
-from stayscore.functions.sql import array_of, literal, quote
+from stayscore.functions.sql import array_of, literal, one_of, quote
 from stayscore.layout import SPLITS
 from stayscore.operators.ordering import slice_count
 from stayscore.runtime.frames import aggregate, over, with_place
@@ -60,8 +60,17 @@ class Dealt:
 
 
 def sample_rows(rows: DataFrame, key: Sequence[str], count: int, seed: int = 42) -> DataFrame:
-    """Exactly ``count`` rows, or all if there are fewer, numbered by ``draw_no``."""
-    drawn = _shuffled(rows, key, seed).orderBy("_draw", "_redraw").limit(count)
+    """Exactly ``count`` rows, or all if there are fewer, numbered by ``draw_no``.
+
+    The keys are drawn first, so that the scan can skip to their rows for the other columns.
+    """
+
+    def draw(candidates: DataFrame) -> DataFrame:
+        return _shuffled(candidates, key, seed).orderBy("_draw", "_redraw").limit(count)
+
+    keys = draw(rows.select(*map(quote, key))).collect()
+    near = (one_of(quote(name), {row[name] for row in keys}) for name in key)
+    drawn = draw(rows.where(" AND ".join(near)))
     numbered = with_place(drawn, "_draw", "_redraw", name="draw_no")
     return numbered.selectExpr("draw_no", *map(quote, rows.columns))
 

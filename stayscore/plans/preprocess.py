@@ -15,6 +15,7 @@ from stayscore.operators.preprocessing import Preprocessing
 from stayscore.operators.splitting import Dealt, SplitSettings, stratified_split
 from stayscore.operators.weights import balanced_weights
 from stayscore.plans.exploration import Profile
+from stayscore.runtime.frames import compiled_apart
 from stayscore.runtime.tasks import concurrently
 from stayscore.sources.column_contract import ColumnContract
 from stayscore.sources.encoded_files import read_written_splits, write_splits
@@ -79,7 +80,9 @@ def _split_and_encode(
     split = stratified_split(labelled(table.rows, table.target), RECORD_KEY, settings)
     train = split.rows.where("split_name = 'train'")
     fitted = Preprocessing.fit(train, table.numeric, table.categorical)
-    encoded = fitted.densify(fitted.encode(split.rows, [*RECORD_KEY, "label", "split_name"]))
+    kept = [*RECORD_KEY, "label", "split_name"]
+    compact = compiled_apart(fitted.encode(split.rows, kept))
+    encoded = compact.selectExpr(*kept, f"{fitted.feature_array()} AS features")
     contract = ColumnContract(encoded_names(fitted.width))
 
     def save_splits() -> None:

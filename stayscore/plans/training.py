@@ -26,7 +26,7 @@ from stayscore.operators.scoring import probability
 from stayscore.operators.splitting import stratified_folds
 from stayscore.operators.training_set import TrainingSet
 from stayscore.operators.weights import resolve_weights
-from stayscore.runtime.frames import local_table
+from stayscore.runtime.frames import compiled_apart, local_table
 from stayscore.runtime.tasks import concurrently
 from stayscore.sources.column_contract import ColumnContract, SavedArtifacts
 from stayscore.sources.encoded_files import read_splits
@@ -149,9 +149,8 @@ def tune(
         fits = fit_models(training, problems)
 
     models = array_of(fits[setting].model.as_struct() for setting in grid)
-    scored = val.selectExpr("*", f"posexplode({models}) AS (model_no, model)").selectExpr(
-        "model_no", "label", f"{probability(features, 'model')} AS proba"
-    )
+    repeated = compiled_apart(val).selectExpr("*", f"posexplode({models}) AS (model_no, model)")
+    scored = repeated.selectExpr("model_no", "label", f"{probability(features, 'model')} AS proba")
     summary = evaluate(scored, ["model_no"]).select("model_no", "n_rows", "roc_auc", "pr_auc")
     figures = dict.fromkeys(grid, (0, None, None))
     figures.update((grid[number], found) for number, *found in summary.collect())
@@ -191,7 +190,7 @@ def cross_validate(
     with TrainingSet.of_columns(dealt.rows, features, part="fold") as training:
         fits = fit_models(training, problems)
     models = array_of(fits[fold].model.as_struct() for fold in numbers)
-    return dealt.rows.selectExpr("*", f"{models}[fold - 1] AS model").selectExpr(
+    return compiled_apart(dealt.rows).selectExpr("*", f"{models}[fold - 1] AS model").selectExpr(
         *map(quote, key), "label", "fold", f"{probability(features, 'model')} AS proba"
     )
 
@@ -213,10 +212,9 @@ class Bundle:
         self, rows: DataFrame, keep: Sequence[str], threshold: float = DEFAULT_THRESHOLD
     ) -> DataFrame:
         """The kept columns with ``proba`` and ``pred``, also where values are missing or unseen."""
-        return self.preprocessing.encode(rows, keep).selectExpr(
-            *map(quote, keep),
-            f"{self.model.on_sparse(len(self.preprocessing.numbers))} AS proba",
-            f"int(proba >= {literal(threshold)}) AS pred",
+        proba = self.model.on_sum(self.preprocessing.weighted_sum(self.model.coefficients))
+        return compiled_apart(self.preprocessing.encode(rows, keep)).selectExpr(
+            *map(quote, keep), f"{proba} AS proba", f"int(proba >= {literal(threshold)}) AS pred"
         )
 
 
@@ -232,7 +230,12 @@ def train_bundle(
     spark = rows.sparkSession
     train = labelled(rows, target)
     preprocessing = Preprocessing.fit(train, numeric, categorical)
-    fit, _ = settings.fit(TrainingSet(preprocessing.encode(train, ["label"]), preprocessing.width))
+    sparse = preprocessing.encode(train, ["label"]).selectExpr(
+        "label",
+        f"{preprocessing.number_array()} AS numbers",
+        f"{preprocessing.slot_array()} AS slots",
+    )
+    fit, _ = settings.fit(TrainingSet(sparse, preprocessing.width))
     with publish(spark, output) as folder:
         preprocessing.save(spark, f"{folder}/{MODEL}")
         save_model(spark, folder, fit, settings)

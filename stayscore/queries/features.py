@@ -72,8 +72,8 @@ def one_hot_encode(spark: SparkSession, warehouse: str) -> DataFrame:
     return encoded.distinct().selectExpr(
         "request_id",
         f"{fitted.width} AS width",
-        "filter(slots, slot -> slot >= 0) AS positions",
-        f"size(slots) - size(array_remove(slots, {UNSEEN})) AS n_unseen",
+        f"array_remove({fitted.slot_array()}, {UNSEEN}) AS positions",
+        f"{fitted.unseen_count()} AS n_unseen",
     )
 
 
@@ -108,7 +108,8 @@ def fit_apply_features(spark: SparkSession, warehouse: str, output: str | None =
         lambda: read_table(spark, warehouse, "score_requests", as_stored=True),
     )
     loaded = Preprocessing.load(spark, folder)
-    return loaded.densify(loaded.encode(requests, ["request_id"]).distinct())
+    encoded = loaded.encode(requests, ["request_id"]).distinct()
+    return encoded.selectExpr("request_id", f"{loaded.feature_array()} AS features")
 
 
 def _train_labels(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -50,6 +50,15 @@ def computed_once(rows: DataFrame, **expressions: str) -> DataFrame:
     return rows.selectExpr("*", f"inline(array({struct_of(**expressions)}))")
 
 
+def compiled_apart(rows: DataFrame) -> DataFrame:
+    """The same rows in the same partitions, with what follows compiled as a separate method.
+
+    Spark fuses a chain of projections into one method, and the JVM only interprets methods beyond
+    8,000 bytes, at a third of the speed. A coalesce that merges nothing ends the chain.
+    """
+    return rows.coalesce(2**31 - 1)
+
+
 def over(partition: Iterable[str], order: str = "", running: bool = False) -> str:
     """A window clause; a running one covers the rows up to and including the current one."""
     keys = ", ".join(partition)

@@ -15,13 +15,13 @@ from stayscore.sources.tables import SCHEMAS
 
 UPLOADED = datetime(2025, 7, 30)
 
-_TEXTS = ["it's", "back\\slash", "${env:HOME}", "\U0001f600", "～", "\N{EM SPACE}x\x85", "`"]
-_CHARGES = ["inf", "-Infinity", "1e999", "-0.0", ".5", "5.", "+1E2", "NaN", "1f", "٣", "7\n"]
+_TEXTS = ["it's", "back\\slash", "${env:HOME}", "\U0001f600", "\uff5e", "\N{EM SPACE}x\x85", "`"]
+_CHARGES = ["inf", "-Infinity", "1e999", "-0.0", ".5", "5.", "+1E2", "NaN", "1f", "\u0663", "7\n"]
 
 RAW_FILES = {
     "data/raw/odd/empty.csv": b"",
     "data/raw/odd/header.csv": b"OnlyHere,Churn\r\n",
-    "data/raw/odd/mark.csv": "﻿Churn,Town,Tenure,a.b\nYes,Zo\xeb,x,1\n\nNo,,y, 2 \n".encode(),
+    "data/raw/odd/mark.csv": "\ufeffChurn,Town,Tenure,a.b\nYes,Zo\xeb,x,1\n\nNo,,y, 2 \n".encode(),
     "data/raw/odd/latin.csv.gz": gzip.compress("Town,Churn\ncaf\xe9,no\r\n".encode("latin-1")),
     "data/raw/odd/upper.CSV.GZ": gzip.compress(b"Town,Churn\nA,No\n"),
     "data/raw/odd/quotes.csv": (

@@ -24,7 +24,6 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "2",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.log.level": "ERROR",
         },
     )

@@ -22,13 +22,13 @@ def test_constants_arrive_unchanged(spark):
 
 
 def test_strip_removes_unicode_white_space_at_the_ends_only(spark):
-    expected = {"\t a\xa0": "a", "a b": "a b", "　": "", "": "", "\xe9 ": "\xe9", None: None}
+    expected = {"\t a\xa0": "a", "a b": "a b", "\u3000": "", "": "", "\xe9 ": "\xe9", None: None}
     assert _apply(spark, strip, expected) == expected
 
 
 def test_only_decimals_and_infinities_are_numbers(spark):
     expected = {" 1.5 ": 1.5, "1e3": 1000, ".5": 0.5, "-INF": -math.inf, "+Infinity": math.inf}
-    expected |= dict.fromkeys([" ", "", "1d", "1,000", "0x1p3", "NaN", "e5", ".", "١", None])
+    expected |= dict.fromkeys([" ", "", "1d", "1,000", "0x1p3", "NaN", "e5", ".", "\u0661", None])
     assert _apply(spark, parse_number, expected) == expected
 
 
