@@ -33,6 +33,11 @@ def strip(text: str) -> str:
     return f"IF({unpadded}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
 
 
+def occurrences(text: str, character: str) -> str:
+    """How often an ASCII character occurs in the text."""
+    return f"(octet_length({text}) - octet_length(replace({text}, {literal(character)}, '')))"
+
+
 def reads_as(text: str, pattern: str) -> str:
     """Whether the text matches the pattern once surrounding white space is ignored."""
     padding = r"\p{IsWhite_Space}*+"

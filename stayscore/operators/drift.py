@@ -73,10 +73,14 @@ def category_drift(requests: DataFrame, columns: Sequence[str], baseline: DataFr
     levels that a week lacks need no row.
     """
     distinct = _once_per_request(clean_values(requests, text=columns), columns)
-    totals = Lookup.of(aggregate(_once_per_request(requests, []), ["week_start"], "count(*) AS n_requests"))
+    counts = level_counts(distinct, columns, ["week_start"])
+    totals = aggregate(counts, ["week_start"], f"sum(n_rows) DIV {len(columns)} AS n_requests")
     level = "struct(column_name, category) AS level"
-    counts = totals.join_to(level_counts(distinct, columns, ["week_start"]), ["week_start"])
-    shares = counts.selectExpr("*", level).join(baseline.selectExpr(level, "baseline_share"), "level", "left")
+    shares = (
+        counts.join(totals, "week_start")
+        .selectExpr("*", level)
+        .join(baseline.selectExpr(level, "baseline_share"), "level", "left")
+    )
     gain = "greatest(n_rows / n_requests - coalesce(baseline_share, 0D), 0D)"
     return aggregate(
         shares,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayscore.functions.sql import literal
 from stayscore.runtime.frames import aggregate
-from stayscore.storage.scratch import materialize
+from stayscore.storage.scratch import materialize, scratch_scope
 from stayscore.storage.tables import KeyedTable
 
 
@@ -23,6 +23,7 @@ class CustomerRisk:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._table = KeyedTable(spark, location, _per_customer)
 
+    @scratch_scope()
     def merge(self, scored: DataFrame) -> None:
         """Merge scored requests, in one atomic batch per calendar month of their arrival.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import uuid
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -17,7 +17,7 @@ from stayscore.operators.confusion import with_class_report
 from stayscore.operators.lookup import Lookup
 from stayscore.plans.evaluation_documents import evaluation_document, evaluation_path, model_card
 from stayscore.plans.registry import trained_runs
-from stayscore.runtime.frames import aggregate, greatest_per
+from stayscore.runtime.frames import aggregate, greatest_per, union_all
 from stayscore.runtime.tasks import concurrently
 from stayscore.sources.column_contract import ColumnContract
 from stayscore.sources.encoded_files import EncodedSplits, read_splits
@@ -60,7 +60,7 @@ def evaluate_newest_runs(
     results = [_evaluate_runs(some, test, output) for some in passes]
     if not results:
         raise LookupError("There is no trained run to evaluate")
-    return reduce(lambda left, right: left.union(right), results)
+    return union_all(results)
 
 
 def _evaluate_runs(runs: Sequence[dict], test: EncodedSplits, output: str) -> DataFrame:

@@ -22,6 +22,7 @@ from stayscore.sources.files import below, ends_in
 from stayscore.sources.raw_exports import TARGET_HEADER, ExportTable, load_exports
 from stayscore.storage.commits import publish
 from stayscore.storage.documents import utc_stamp, write_json
+from stayscore.storage.scratch import scratch_scope
 
 _TOP_ASSOCIATIONS = 5
 
@@ -88,6 +89,7 @@ class Profile:
         }
 
 
+@scratch_scope()
 def explore(
     files: DataFrame, output: str, prefix: str = "", target: str = TARGET_HEADER
 ) -> DataFrame:

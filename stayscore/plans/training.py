@@ -32,6 +32,7 @@ from stayscore.sources.column_contract import ColumnContract, SavedArtifacts
 from stayscore.sources.encoded_files import read_splits
 from stayscore.storage.commits import current_folder, publish
 from stayscore.storage.documents import read_json, write_json
+from stayscore.storage.scratch import scratch_scope
 
 MODEL = "model"
 
@@ -66,6 +67,7 @@ def load_model(spark: SparkSession, output: str) -> LinearModel:
     return LinearModel(**saved["model"])
 
 
+@scratch_scope()
 def train_from_files(
     files: DataFrame,
     saved: SavedArtifacts,

@@ -22,6 +22,7 @@ from stayscore.sources.files import read_folder
 from stayscore.sources.raw_exports import RECORD_KEY, TARGET_HEADER
 from stayscore.storage.commits import published
 from stayscore.storage.documents import exists
+from stayscore.storage.scratch import scratch_scope
 
 
 def as_training_run(spark: SparkSession, model_output: str, group: str, job_name: str) -> DataFrame:
@@ -48,6 +49,7 @@ class Workflow:
     split: SplitSettings = SplitSettings()
     training: TrainSettings = TrainSettings()
 
+    @scratch_scope()
     def run(self, files: DataFrame) -> DataFrame:
         """Run the unfinished stages; return every labelled record with its split and prediction."""
         spark, job_name = files.sparkSession, f"{self.group}-train"

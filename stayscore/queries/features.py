@@ -88,7 +88,8 @@ def scale_numeric(spark: SparkSession, warehouse: str) -> DataFrame:
 def _fit_and_save(
     spark: SparkSession, warehouse: str, output: str | None
 ) -> tuple[Preprocessing, str]:
-    fitted = Preprocessing.fit(read_table(spark, warehouse, "subscribers"), NUMERIC, CATEGORICAL)
+    customers = read_table(spark, warehouse, "subscribers", as_stored=True)
+    fitted = Preprocessing.fit(customers, NUMERIC, CATEGORICAL)
     with publish(spark, output or scratch_folder(spark, "preprocessing")) as folder:
         fitted.save(spark, folder)
     return fitted, folder

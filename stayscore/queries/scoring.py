@@ -25,7 +25,7 @@ def serving_models(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def score_latest_approved(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every encoded row scored by its group's serving model, or the reason why it is not."""
-    rows = read_table(spark, warehouse, "feature_rows")
+    rows = read_table(spark, warehouse, "feature_rows", as_stored=True)
     scored = scoring.score_encoded(rows, STORED_FEATURES, inputs.chosen_models(spark, warehouse))
     return scored.selectExpr("row_id", "version_id", "outcome", "proba", "pred")
 

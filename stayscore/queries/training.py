@@ -60,7 +60,7 @@ def train_raw_and_score(
 ) -> DataFrame:
     """Learn one bundle of preprocessing and model from the customers, and score the requests."""
     output = output or scratch_folder(spark, "bundle")
-    customers = read_table(spark, warehouse, "subscribers")
+    customers = read_table(spark, warehouse, "subscribers", as_stored=True)
     training.train_bundle(customers, NUMERIC, CATEGORICAL, TARGET, output)
     bundle = training.Bundle.load(spark, output)
     requests = read_table(spark, warehouse, "score_requests", as_stored=True)

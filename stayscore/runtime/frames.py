@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,11 @@ def aggregate(rows: DataFrame, keys: Iterable[str], *figures: str) -> DataFrame:
     return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, figures))
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more tables, with columns matched by name."""
+    return reduce(lambda left, right: left.unionByName(right), tables)
+
+
 def summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the sum of every other column."""
     figures = (quote(name) for name in rows.columns if name not in keys)
@@ -114,7 +120,8 @@ def level_counts(
 
 def with_place(report: DataFrame, *ascending: str, name: str = "place") -> DataFrame:
     """Number the rows of a report from 1. Only for bounded reports, such as one row per column."""
-    entry = struct_of(**{f"key{n}": key for n, key in enumerate(ascending)}, entry="struct(*)")
-    ordered = aggregate(report, [], f"sort_array(collect_list({entry})) AS _ordered")
+    item = struct_of(key=f"struct({', '.join(ascending)})", entry="struct(*)")
+    by_key = "(a, b) -> int(a.key > b.key) - int(a.key < b.key)"
+    ordered = aggregate(report, [], f"array_sort(collect_list({item}), {by_key}) AS _ordered")
     numbered = ordered.selectExpr("posexplode(_ordered) AS (_position, _item)")
     return numbered.selectExpr("_item.entry.*", f"_position + 1 AS {name}")

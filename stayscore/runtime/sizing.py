@@ -18,6 +18,8 @@ DEFAULT_LIMITS = {
     "sortedValues": 20_000_000,
     # A CSV file beyond this size is parsed by many tasks instead of the one that read it.
     "largeFileBytes": 32 << 20,
+    # A file in a folder beyond this size is not even read by one task.
+    "hugeFileBytes": 256 << 20,
     # The most gradient and curvature sums that one training pass hands back.
     "trainingSumBytes": 64 << 20,
     # Wider models are fitted by MLlib's L-BFGS, which needs no width-by-width matrix.

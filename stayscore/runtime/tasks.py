@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -17,7 +18,10 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     Results come back in the order given. A failure is raised after all actions have ended.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [action.result() for action in running]
 
 

@@ -17,16 +17,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stayscore.functions.sql import array_of, literal
-from stayscore.runtime.frames import computed_once
+from stayscore.functions.values import occurrences
+from stayscore.operators.lookup import Lookup
+from stayscore.runtime.frames import computed_once, union_all
 from stayscore.runtime.sizing import input_bytes, size_limit, task_count
 from stayscore.runtime.tasks import ship_with_tasks
+from stayscore.sources.huge_files import cut_huge_files
 
 ship_with_tasks(__name__)
 
+OVERLONG = "size(fields) > size(header)"
+
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"((?:{_QUOTED})?+[^,]*+),"
-CSV_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
-PLAIN_LINE = r"(?:[^\r\n]++|\r(?!\n))++"
+_CSV_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
+_PLAIN_LINE = r"(?:[^\r\n]++|\r(?!\n))++"
 
 _BLOCK_RECORDS = 500
 _BATCH_CHARACTERS = 8 << 20
@@ -42,28 +47,50 @@ _BLOCK_SCHEMA = pa.schema(
 )
 
 
-def read_blocks(files: DataFrame, record_pattern: str = CSV_RECORD) -> DataFrame:
+def read_blocks(files: DataFrame, quoted: bool = True) -> DataFrame:
     """Blocks of each file's non-empty ``records`` with its ``header``; an empty file has one block.
 
-    A large file's blocks are shuffled, so that it is parsed by many tasks. Other files are parsed
+    Unless ``quoted``, every line is a record whatever quotes it holds.
+    """
+    pattern = _CSV_RECORD if quoted else _PLAIN_LINE
+    most_bytes = size_limit(files.sparkSession, "hugeFileBytes")
+    parts = []
+    if "path" in files.columns and input_bytes(files) * _GZIP_RATIO > most_bytes:
+        is_huge = _exceeds(files, most_bytes)
+        huge = Lookup.of(files.where(is_huge).select("object_key", "path", "uri"))
+        if any(huge):
+            parts.append(cut_huge_files(huge, pattern, quoted, _BLOCK_RECORDS))
+            files = files.where(f"NOT {is_huge}")
+    blocks = union_all([_cut_whole_files(files, pattern), *parts])
+    return blocks.selectExpr("*", f"coalesce({_fields('header_line')}, {array_of([])}) AS header")
+
+
+def _exceeds(files: DataFrame, most_bytes: int) -> str:
+    """The condition that a file unpacks to more, in a form that lets a folder scan skip files."""
+    size = "size_bytes" if "size_bytes" in files.columns else "length(body)"
+    zipped = f"endswith(object_key, '.gz') AND {size} > {most_bytes // _GZIP_RATIO}"
+    return f"({size} > {most_bytes} OR ({zipped}))"
+
+
+def _cut_whole_files(files: DataFrame, record_pattern: str) -> DataFrame:
+    """Cut each file in the task that reads it.
+
+    A large file's blocks are then shuffled, so that many tasks parse it. Other files are parsed
     where they were read, unless the whole input is too small to give every core a task.
     """
-    spark = files.sparkSession
-    large_bytes, cores = size_limit(spark, "largeFileBytes"), spark.sparkContext.defaultParallelism
+    spark, block_key = files.sparkSession, ["object_key", "first_record_no"]
+    most_bytes, cores = size_limit(spark, "largeFileBytes"), spark.sparkContext.defaultParallelism
 
     def cut(chosen: DataFrame) -> DataFrame:
         return chosen.select("object_key", "body").mapInArrow(
-            partial(_cut_files, record_pattern=record_pattern), from_arrow_schema(_BLOCK_SCHEMA)
+            partial(_cut_bodies, record_pattern=record_pattern), from_arrow_schema(_BLOCK_SCHEMA)
         )
 
-    if input_bytes(files) < cores * large_bytes:
-        blocks = cut(files).repartition(cores, "object_key", "first_record_no")
-    else:
-        size = "size_bytes" if "size_bytes" in files.columns else "bigint(length(body))"
-        large = f"{size} * IF(endswith(object_key, '.gz'), {_GZIP_RATIO}, 1) > {large_bytes}"
-        spread = cut(files.where(large)).repartition(task_count(spark), "object_key", "first_record_no")
-        blocks = cut(files.where(f"NOT ({large})")).union(spread)
-    return blocks.selectExpr("*", f"coalesce({_fields('header_line')}, {array_of([])}) AS header")
+    if input_bytes(files) < cores * most_bytes:
+        return cut(files).repartition(cores, *block_key)
+    is_large = _exceeds(files, most_bytes)
+    spread = cut(files.where(is_large)).repartition(task_count(spark), *block_key)
+    return cut(files.where(f"NOT {is_large}")).union(spread)
 
 
 def read_lines(blocks: DataFrame) -> DataFrame:
@@ -77,6 +104,17 @@ def read_records(blocks: DataFrame) -> DataFrame:
     return computed_once(read_lines(blocks), fields=_fields("record"))
 
 
+def overlong_records(blocks: DataFrame) -> DataFrame:
+    """The records with more fields than their header, as a quarantine keeps them.
+
+    Only records with enough commas are split to find out.
+    """
+    suspects = read_lines(blocks).where(f"{occurrences('record', ',')} >= size(header)")
+    overlong = computed_once(suspects, fields=_fields("record")).where(OVERLONG)
+    reason = "'more fields than the header' AS reason"
+    return overlong.selectExpr("object_key", "record_no", reason, "record")
+
+
 def _fields(line: str) -> str:
     """A record's fields. Most records hold no quote and take the plain split."""
     mark = literal('"')
@@ -96,7 +134,7 @@ def _decode(key: str, body: bytes) -> tuple[str, str]:
         return content.decode("latin-1"), "latin-1"
 
 
-def _cut_files(batches: Iterator[pa.RecordBatch], record_pattern: str) -> Iterator[pa.RecordBatch]:
+def _cut_bodies(batches: Iterator[pa.RecordBatch], record_pattern: str) -> Iterator[pa.RecordBatch]:
     blocks, characters = [], 0
     for batch in batches:
         for key, body in zip(batch["object_key"].to_pylist(), batch["body"]):

@@ -31,6 +31,8 @@ def read_folder(
         "convert_timezone('UTC', modificationTime) AS modified_at",
         "content AS body",
         "length AS size_bytes",
+        "path",
+        "_metadata.file_path AS uri",
     )
 
 

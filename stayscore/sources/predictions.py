@@ -11,7 +11,7 @@ from stayscore.functions.values import DECIMAL, reads_as
 from stayscore.layout import BATCH_PREFIX
 from stayscore.operators.lookup import Lookup
 from stayscore.runtime.frames import aggregate
-from stayscore.sources.csv_records import PLAIN_LINE, read_blocks, read_lines
+from stayscore.sources.csv_records import read_blocks, read_lines
 from stayscore.sources.files import below
 
 log = logging.getLogger(__name__)
@@ -29,7 +29,7 @@ def read_output_lines(files: DataFrame, folder: str = BATCH_PREFIX, ending: str
         "CASE WHEN header_line IS NULL THEN 'empty'"
         f" WHEN {reads_as('header_line', f'(?i:{HEADER})')} THEN 'ok' ELSE 'bad_header' END"
     )
-    blocks = read_blocks(files.where(below(folder, ending)), PLAIN_LINE)
+    blocks = read_blocks(files.where(below(folder, ending)), quoted=False)
     number = f"IF({matches('record', DECIMAL + ',[01]')}, double(substring_index(record, ',', 1)), NULL)"
     lines = read_lines(blocks.selectExpr("*", f"{status} AS file_status"))
     return lines.selectExpr("*", f"{number} AS number").selectExpr(

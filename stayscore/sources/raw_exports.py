@@ -13,7 +13,7 @@ from stayscore.layout import DATA_COLUMNS, IDENTIFIER
 from stayscore.operators.lookup import Lookup
 from stayscore.runtime.frames import aggregate, with_columns
 from stayscore.runtime.tasks import concurrently
-from stayscore.sources.csv_records import read_blocks, read_records
+from stayscore.sources.csv_records import OVERLONG, overlong_records, read_blocks, read_records
 from stayscore.sources.files import ends_in, require_files
 from stayscore.storage.scratch import materialize
 
@@ -56,8 +56,6 @@ USUAL_HEADERS = {IDENTIFIER: IDENTIFIER_HEADERS} | {
     for name in DATA_COLUMNS
 }
 
-_OVERLONG = "size(fields) > size(header)"
-
 
 def _value(field: str) -> str:
     return f"IF({one_of(field, ['', *MISSING_WORDS])}, NULL, {field})"
@@ -67,8 +65,8 @@ def align_records(blocks: DataFrame, headers: Mapping[str, Sequence[str]] = USUA
     """Records with one text column per entry of ``headers``, found under any of its spellings.
 
     Absent and empty fields and the missing words are null. ``extras`` maps the file's other
-    headers to their non-null values. A record with more fields than its header is ``overlong``,
-    and a file without records gives one row whose ``record_no`` is null.
+    headers to their non-null values. A record with more fields than its header is ``overlong``
+    and keeps its text in ``record``. A file without records gives one row whose ``record_no`` is null.
     """
     positions = (
         " + ".join(f"int(array_position(header, {literal(name)}))" for name in spellings) + " - 1"
@@ -85,8 +83,8 @@ def align_records(blocks: DataFrame, headers: Mapping[str, Sequence[str]] = USUA
         *RECORD_KEY,
         *(f"{_value(f'get(fields, _own[{n}])')} AS {quote(name)}" for n, name in enumerate(headers)),
         f"map_from_entries(filter({extras}, extra -> extra.value IS NOT NULL)) AS extras",
-        f"IF(record_no IS NULL, NULL, {_OVERLONG}) AS overlong",
-        "record",
+        f"IF(record_no IS NULL, NULL, {OVERLONG}) AS overlong",
+        "IF(overlong, record, NULL) AS record",
     )
 
 
@@ -95,16 +93,11 @@ def accepted_records(aligned: DataFrame) -> DataFrame:
     return aligned.where("NOT overlong").drop("overlong", "record")
 
 
-def quarantined_records(aligned: DataFrame) -> DataFrame:
-    """The overlong records with their file, number and original text."""
-    return aligned.where("overlong").selectExpr(*RECORD_KEY, "'more fields than the header' AS reason", "record")
-
-
 def read_exports(files: DataFrame, quarantine: str) -> DataFrame:
     """All plain and gzipped exports as one table of text, after writing overlong records aside."""
-    aligned = align_records(read_blocks(require_files(files.where(ends_in(EXPORT_ENDINGS)), "CSV file")))
-    quarantined_records(aligned).write.parquet(quarantine)
-    return accepted_records(aligned)
+    blocks = read_blocks(require_files(files.where(ends_in(EXPORT_ENDINGS)), "CSV file"))
+    overlong_records(blocks).write.parquet(quarantine)
+    return accepted_records(align_records(blocks))
 
 
 def audit_exports(files: DataFrame) -> DataFrame:
@@ -117,7 +110,7 @@ def audit_exports(files: DataFrame) -> DataFrame:
             "max(first_header) AS header",
             "count(record_no) AS n_records",
             "count_if(array_size(fields) < size(header)) AS short_records",
-            f"count_if({_OVERLONG}) AS long_records",
+            f"count_if({OVERLONG}) AS long_records",
         )
     ).table
     names = audits.selectExpr("explode(header) AS name").where(f"NOT {one_of('name', IDENTIFIER_HEADERS)}")
@@ -140,7 +133,7 @@ def infer_types(blocks: DataFrame) -> DataFrame:
     values is double.
     """
     cells = read_records(blocks).selectExpr(
-        f"IF({_OVERLONG}, NULL, fields) AS fields", "posexplode(header) AS (position, name)"
+        f"IF({OVERLONG}, NULL, fields) AS fields", "posexplode(header) AS (position, name)"
     )
     values = cells.selectExpr("name", f"{_value('get(fields, position)')} AS value")
     fits = f"(length(value) < 19 OR try_cast({strip('value')} AS BIGINT) IS NOT NULL)"
@@ -202,7 +195,7 @@ def load_exports(files: DataFrame, target: str, quarantine: str) -> ExportTable:
         rows, _ = concurrently(
             files.sparkSession,
             lambda: materialize(with_columns(accepted_records(aligned).drop("extras"), typed)),
-            lambda: quarantined_records(aligned).write.parquet(quarantine),
+            lambda: overlong_records(blocks).write.parquet(quarantine),
         )
     finally:
         blocks.unpersist()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from datetime import datetime, timezone
 from typing import Any
@@ -28,6 +29,11 @@ def path_segment(name: str) -> str:
     return escaped if escaped.strip(".") else "%" + escaped
 
 
+def escape_glob(path: str) -> str:
+    """A path spelled so that Spark's readers take none of its characters as a pattern."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
+
+
 def utc_stamp() -> str:
     """The present moment, as reports state it."""
     return datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscore.storage.documents import locate
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder. Only a single-machine session may do without one being configured."""
@@ -31,11 +36,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a Parquet table in the shared folder, and read from there.
 
     Unlike a cache this survives the loss of executors, and later passes read only the columns
-    they need. The table is removed when the application ends.
+    they need. The table lasts until the enclosing ``scratch_scope``, or the application, ends.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
     rows.write.parquet(folder)
     system, location = locate(spark, folder)
-    system.deleteOnExit(location)
+    if scope := _scope.get():
+        scope.callback(system.delete, location, True)
+    else:
+        system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the tables that ``materialize`` itself wrote within the block."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from stayscore.runtime.tasks import ship_with_tasks
+from stayscore.storage.scratch import scratch_scope
 from stayscore.storage.tables import KeyedTable, StoredTable
 
 ship_with_tasks(__name__)
@@ -86,6 +87,7 @@ class StreamJob:
         """Fold the ``changes`` of every micro-batch into a keyed table, and return that table."""
         spark, location = events.sparkSession, f"{self.root}/{name}"
 
+        @scratch_scope()
         def merge(batch: DataFrame, batch_id: int) -> None:
             table = KeyedTable(batch.sparkSession, location, combine)
             if not add_batch(table, changes(batch), batch_id):

@@ -35,7 +35,7 @@ def ingest_exports(files: DataFrame, job: StreamJob) -> DataFrame:
         records = _cleaned_records(batch).persist()
         outputs = {
             "customers": raw_exports.accepted_records(records.where(_STORED)),
-            "quarantine": raw_exports.quarantined_records(records),
+            "quarantine": records.where("overlong").select(*raw_exports.RECORD_KEY, "record"),
             "load_log": _load_log(records),
         }
         try:
@@ -51,13 +51,8 @@ def ingest_exports(files: DataFrame, job: StreamJob) -> DataFrame:
 def _cleaned_records(files: DataFrame) -> DataFrame:
     aligned = raw_exports.align_records(read_blocks(files)).drop(IDENTIFIER)
     cleaned = with_label(clean_values(aligned, NUMERIC, [*CATEGORICAL, TARGET]), TARGET)
-    return with_columns(
-        cleaned,
-        {
-            "extras": f"transform_values(extras, (name, value) -> {strip('value')})",
-            "record": "IF(overlong, record, NULL)",
-        },
-    )
+    extras = f"transform_values(extras, (name, value) -> {strip('value')})"
+    return with_columns(cleaned, {"extras": extras})
 
 
 def _load_log(records: DataFrame) -> DataFrame:

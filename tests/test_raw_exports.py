@@ -1,3 +1,5 @@
+import gzip
+import random
 import re
 
 import pytest
@@ -87,6 +89,33 @@ def test_a_folder_reads_like_a_packed_table(spark, tmp_path):
     assert_same_rows(from_folder, read_exports(file_table(spark, RAW_FILES), f"{tmp_path}/second"))
 
 
+@pytest.fixture
+def tiny_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2003")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_huge_files_read_in_splits_give_the_same_records(spark, limits, tiny_splits, tmp_path):
+    rng = random.Random(4)
+    plans = ["plain", '"a, ""b"""', '"one\r\n\r\ntwo\n,three"', "x,surplus"]
+    lines = [f"{n},{rng.choice(plans)}" + rng.choice(["\n", "\r\n", "\n\n"]) for n in range(1_200)]
+    lines[700] = '700,"' + "spans several splits\n" * 300 + '"\n'
+    text = "\ntenure,PlanName\r\n" + "".join(lines) + "1200,caf\xe9"
+    bodies = {
+        "a [1].csv": text.encode("utf-8-sig"),
+        "b.csv": text.encode("latin-1"),
+        "c.csv.gz": gzip.compress(text.encode()),
+        "small.csv": b"tenure\n1\n",
+    }
+    (tmp_path / "in").mkdir()
+    for key, body in bodies.items():
+        (tmp_path / "in" / key).write_bytes(body)
+    with limits(hugeFileBytes=10_000):
+        in_splits = read_exports(read_folder(spark, f"{tmp_path}/in"), f"{tmp_path}/first")
+    assert_same_rows(in_splits, read_exports(file_table(spark, bodies), f"{tmp_path}/second"))
+
+
 def test_a_stray_quote_stays_inside_its_record(spark, tmp_path):
     stray = file_table(spark, {"a.csv": b'PlanName,Churn\n5" box,Yes\n7" box,No\n'})
     rows = records(read_exports(stray, f"{tmp_path}/q"))

@@ -1,9 +1,10 @@
 import pytest
 
 from stayscore.runtime.frames import summed
+from stayscore.runtime.tasks import concurrently
 from stayscore.storage.commits import CommitLog, publish, published
-from stayscore.storage.documents import path_segment, read_json, write_json
-from stayscore.storage.scratch import materialize
+from stayscore.storage.documents import exists, path_segment, read_json, write_json
+from stayscore.storage.scratch import materialize, scratch_scope
 from stayscore.storage.tables import KeyedTable
 
 
@@ -37,9 +38,12 @@ def test_a_keyed_table_is_the_same_before_and_after_compaction(spark, tmp_path):
     assert list(table.progress) == ["batch1", "batch2", "batch3"]
 
 
-def test_scratch_tables_lie_in_the_shared_folder(spark):
-    [path] = materialize(spark.range(3).coalesce(1)).inputFiles()
-    assert spark.conf.get("spark.checkpoint.dir") in path
+def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
+    [lasting] = materialize(spark.range(3).coalesce(1)).inputFiles()
+    with scratch_scope():
+        [[passing]] = concurrently(spark, lambda: materialize(spark.range(0)).inputFiles())
+    assert spark.conf.get("spark.checkpoint.dir") in lasting
+    assert exists(spark, lasting) and not exists(spark, passing)
 
 
 def test_names_from_the_data_give_distinct_harmless_folders():
