@@ -29,7 +29,9 @@ RECALL = ratio("tp", "tp + fn")
 F1 = ratio("2 * tp", "2 * tp + fp + fn")
 
 
-def confusion_cells(flagged: str, positives: str = "label", negatives: str = "1 - label") -> list[str]:
+def confusion_cells(
+    flagged: str, positives: str = "label", negatives: str = "1 - label"
+) -> list[str]:
     """Aggregates tn, fp, fn and tp; a row may stand for several positives and negatives."""
     return [
         f"sum(IF({flagged}, 0L, {negatives})) AS tn",

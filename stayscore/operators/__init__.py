@@ -1 +1 @@
-"""DataFrame operators. They take column names as arguments and suit any table with a binary target."""
+"""DataFrame operators for tables with a binary target. They publish nothing themselves."""

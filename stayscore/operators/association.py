@@ -46,7 +46,8 @@ def mutual_information(rows: DataFrame, columns: Sequence[str], target: str) ->
     column with very many levels needs neither a window nor a join. The terms are added as
     decimals, which makes the sum independent of their order and keeps true ties tied.
     """
-    joint = level_counts(rows.selectExpr("*", f"{quote(target)} AS _outcome"), columns, ["_outcome"])
+    with_outcome = rows.selectExpr("*", f"{quote(target)} AS _outcome")
+    joint = level_counts(with_outcome, columns, ["_outcome"])
     sides = [["category", "_outcome"], ["category"], ["_outcome"], []]
     cube = joint.groupingSets(
         [["column_name", *side] for side in sides], "column_name", "category", "_outcome"

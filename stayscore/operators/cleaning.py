@@ -21,8 +21,10 @@ def split_by_kind(rows: DataFrame, columns: Sequence[str]) -> tuple[list[str], l
     return numeric, [name for name in columns if name not in numeric]
 
 
-def clean_values(rows: DataFrame, numeric: Sequence[str] = (), text: Sequence[str] = ()) -> DataFrame:
-    """Strip the text columns and make the numeric ones numbers, with null for NaN and non-numbers."""
+def clean_values(
+    rows: DataFrame, numeric: Sequence[str] = (), text: Sequence[str] = ()
+) -> DataFrame:
+    """Strip the text columns and parse the numeric ones; NaN and non-numbers become null."""
     require_columns(rows, [*numeric, *text])
     cleaned = {name: strip(f"string({quote(name)})") for name in text}
     for name in numeric:

@@ -1,4 +1,4 @@
-"""Confusion counts of scored rows, which have a ``label`` and a ``proba``, and figures made of them."""
+"""Confusion counts of rows with a ``label`` and a ``proba``, and the figures made of them."""
 
 from __future__ import annotations
 
@@ -29,14 +29,19 @@ def metrics_at(scored: DataFrame, groups: Sequence[str], thresholds: Sequence[fl
 
     Rows are first counted by the highest threshold they reach, so only counts are repeated.
     """
-    cases = " ".join(f"WHEN proba >= {t} THEN {t}" for t in map(literal, sorted(thresholds, reverse=True)))
-    bands = aggregate(
-        scored, [*groups, f"CASE {cases} END AS reached"], "sum(label) AS pos", "sum(1 - label) AS neg"
-    )
-    repeated = bands.selectExpr("*", f"explode({doubles(sorted(set(thresholds)))}) AS threshold")
+    falling = sorted(set(thresholds), reverse=True)
+    cases = " ".join(f"WHEN proba >= {cut} THEN {cut}" for cut in map(literal, falling))
+    reached = f"CASE {cases} END AS reached"
+    bands = aggregate(scored, [*groups, reached], "sum(label) AS pos", "sum(1 - label) AS neg")
+    repeated = bands.selectExpr("*", f"explode({doubles(falling)}) AS threshold")
     keys = [*groups, "threshold"]
-    return aggregate(repeated, keys, *confusion_cells("reached >= threshold", "pos", "neg")).selectExpr(
-        *keys, f"{ACCURACY} AS accuracy", f"{PRECISION} AS precision", f"{RECALL} AS recall", f"{F1} AS f1"
+    counts = aggregate(repeated, keys, *confusion_cells("reached >= threshold", "pos", "neg"))
+    return counts.selectExpr(
+        *keys,
+        f"{ACCURACY} AS accuracy",
+        f"{PRECISION} AS precision",
+        f"{RECALL} AS recall",
+        f"{F1} AS f1",
     )
 
 
@@ -73,7 +78,9 @@ def with_class_report(counts: DataFrame) -> DataFrame:
         mean("weighted avg", "_0.support", "_1.support"),
     )
     return classes.selectExpr(
-        "* EXCEPT (_0, _1)", f"{ACCURACY} AS accuracy", f"array_compact(array({', '.join(lines)})) AS report"
+        "* EXCEPT (_0, _1)",
+        f"{ACCURACY} AS accuracy",
+        f"array_compact(array({', '.join(lines)})) AS report",
     )
 
 

@@ -38,12 +38,15 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     scale = " * ".join(f"sqrt(sum(spread_{side} + n * pow(offset_{side}, 2)))" for side in "ab")
     r = f"try_divide(sum(joint + n * offset_a * offset_b), {scale})"
     names = array_of(map(literal, columns))
-    return aggregate(
+    pairs = aggregate(
         moments,
         ["a", "b"],
         "bigint(sum(n)) AS n_pairs",
         f"IF(min(low_a) < max(high_a) AND min(low_b) < max(high_b), {r}, NULL) AS correlation",
-    ).selectExpr(f"{names}[int(a)] AS feature_a", f"{names}[int(b)] AS feature_b", "n_pairs", "correlation")
+    )
+    return pairs.selectExpr(
+        f"{names}[int(a)] AS feature_a", f"{names}[int(b)] AS feature_b", "n_pairs", "correlation"
+    )
 
 
 class _PairSums:
@@ -81,9 +84,10 @@ class _PairSums:
     def moments(self) -> pa.RecordBatch:
         a, b = np.triu_indices(len(self.n), 1)
         offset = self.total / np.maximum(self.n, 1)
-        sided = offset + self.centre[:, None], self.squares - self.total * offset, self.low, self.high
-        found = {"a": a, "b": b, "n": self.n[a, b], "joint": (self.products - self.total * offset.T)[a, b]}
-        for figure, matrix in zip(_SIDED, sided):
+        mean, spread = offset + self.centre[:, None], self.squares - self.total * offset
+        joint = self.products - self.total * offset.T
+        found = {"a": a, "b": b, "n": self.n[a, b], "joint": joint[a, b]}
+        for figure, matrix in zip(_SIDED, (mean, spread, self.low, self.high)):
             found[f"{figure}_a"], found[f"{figure}_b"] = matrix[a, b], matrix[b, a]
         return pa.RecordBatch.from_pydict(found)
 
@@ -91,7 +95,9 @@ class _PairSums:
 def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums = None
     for batch in batches:
-        values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        values = np.column_stack(
+            [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+        )
         sums = sums or _PairSums(values)
         sums.add(values)
     if sums:

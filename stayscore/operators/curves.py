@@ -24,10 +24,13 @@ METRICS = {
     "recall": RECALL,
 }
 
-# Aggregates over score levels. A negative is outranked by the positives above it and half of its ties.
+# Aggregates over score levels. A positive that ties with a negative counts as half a win.
 ROC_AUC = "try_divide(sum(double(neg) * (2 * tp - pos)), 2D * sum(pos) * sum(neg))"
 AVERAGE_PRECISION = "try_divide(sum(pos * (tp / (tp + fp))), sum(pos))"
 
+# Over a summary: the F1 at its best threshold.
+BEST_F1 = "2 * best.tp / (best.tp + best.fp + positives)"
+
 # Keeps the sweep's F1 defined where precision and recall are both 0.
 _SWEEP_GUARD = 1e-12
 
@@ -63,13 +66,14 @@ def rank_levels(levels: DataFrame, groups: Sequence[str]) -> DataFrame:
         outside = "pos_above", "neg_above", "all_pos", "all_neg", "next_top"
     pos_above, neg_above, positives, negatives, next_top = outside
     running = over(cell, "threshold DESC", running=True)
+    next_level = f"lead(struct(threshold, pos, neg)) {over(cell, 'threshold DESC')}"
     return levels.selectExpr(
         *columns,
         f"{pos_above} + sum(pos) {running} AS tp",
         f"{neg_above} + sum(neg) {running} AS fp",
         f"{positives} AS positives",
         f"{negatives} AS negatives",
-        f"coalesce(lead(struct(threshold, pos, neg)) {over(cell, 'threshold DESC')}, {next_top}) AS lower",
+        f"coalesce({next_level}, {next_top}) AS lower",
     )
 
 
@@ -78,9 +82,12 @@ def _with_other_slices(levels: DataFrame, groups: Sequence[str]) -> DataFrame:
     edges = aggregate(levels, [], quantile_grid("threshold", slice_count(levels))).first()[0]
     sliced = with_slice(levels, "threshold", edges)
     cell = [*groups, "_slice"]
-    top = struct_of(threshold="max(threshold)", pos="max_by(pos, threshold)", neg="max_by(neg, threshold)")
+    top = struct_of(
+        threshold="max(threshold)", pos="max_by(pos, threshold)", neg="max_by(neg, threshold)"
+    )
     running = over(groups, "_slice DESC", running=True)
-    others = aggregate(sliced, cell, "sum(pos) AS pos", "sum(neg) AS neg", f"{top} AS top").selectExpr(
+    totals = aggregate(sliced, cell, "sum(pos) AS pos", "sum(neg) AS neg", f"{top} AS top")
+    others = totals.selectExpr(
         *cell,
         f"sum(pos) {running} - pos AS pos_above",
         f"sum(neg) {running} - neg AS neg_above",
@@ -120,25 +127,29 @@ def evaluate(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def metric_rows(summary: DataFrame, keep: Sequence[str]) -> DataFrame:
     """A summary in long form, with one ``metric`` and ``metric_value`` per row."""
-    pairs = array_of(struct_of(metric=literal(name), metric_value=value) for name, value in METRICS.items())
+    pairs = array_of(
+        struct_of(metric=literal(name), metric_value=value) for name, value in METRICS.items()
+    )
     return summary.selectExpr(*keep, f"inline({pairs})")
 
 
 def best_thresholds(summary: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Each group's best threshold and its figures. ``threshold_ref`` is the next lower score, or 0."""
+    """Each group's best threshold and its figures; ``threshold_ref`` is the next lower score."""
     return summary.selectExpr(
         *groups,
         "best.threshold",
         "coalesce(best.lower.threshold, 0D) AS threshold_ref",
         "best.tp / (best.tp + best.fp) AS precision",
         f"{ratio('best.tp', 'positives')} AS recall",
-        "2 * best.tp / (best.tp + best.fp + positives) AS f1",
+        f"{BEST_F1} AS f1",
     )
 
 
 def _with_origin(levels: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The levels and, from each group's highest, one more point at which nothing is flagged."""
-    level = struct_of(threshold="threshold", below="coalesce(lower.threshold, 0D)", tp="tp", fp="fp")
+    level = struct_of(
+        threshold="threshold", below="coalesce(lower.threshold, 0D)", tp="tp", fp="fp"
+    )
     origin = struct_of(threshold="double(NULL)", below="threshold", tp="0L", fp="0L")
     points = f"IF(tp = pos AND fp = neg, array({level}, {origin}), array({level}))"
     return levels.selectExpr(*groups, "positives", "negatives", f"inline({points})")
@@ -150,7 +161,12 @@ def roc_curve(levels: DataFrame, groups: Sequence[str]) -> DataFrame:
         "lower IS NULL OR (tp = pos AND fp = neg) OR pos != lower.pos OR neg != lower.neg"
     )
     return _with_origin(corners, groups).selectExpr(
-        *groups, "tp", "fp", "threshold", "try_divide(tp, positives) AS tpr", "try_divide(fp, negatives) AS fpr"
+        *groups,
+        "tp",
+        "fp",
+        "threshold",
+        "try_divide(tp, positives) AS tpr",
+        "try_divide(fp, negatives) AS fpr",
     )
 
 
@@ -207,7 +223,8 @@ def gains_by_tenth(levels: DataFrame, groups: Sequence[str]) -> DataFrame:
 def segment_metrics(scored: DataFrame, groups: Sequence[str], segments: Sequence[str]) -> DataFrame:
     """Counts, precision, recall and ROC AUC within every non-null value of each segment column."""
     pairs = array_of(
-        struct_of(segment_column=literal(name), segment=f"string({quote(name)})") for name in segments
+        struct_of(segment_column=literal(name), segment=f"string({quote(name)})")
+        for name in segments
     )
     repeated = scored.selectExpr(*groups, "label", "proba", f"inline({pairs})")
     keys = [*groups, "segment_column", "segment"]

@@ -92,7 +92,9 @@ def category_drift(requests: DataFrame, columns: Sequence[str], baseline: DataFr
     )
 
 
-def unseen_categories(requests: DataFrame, columns: Sequence[str], baseline: DataFrame) -> DataFrame:
+def unseen_categories(
+    requests: DataFrame, columns: Sequence[str], baseline: DataFrame
+) -> DataFrame:
     """The categories that the baseline lacks, with their requests, customers and days of use."""
     known = Lookup.of(baseline.select("column_name", "category"))
     pairs = array_of(struct_of(column_name=literal(name), category=quote(name)) for name in columns)

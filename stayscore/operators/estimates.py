@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from stayscore.functions.sql import literal
-from stayscore.operators.curves import ROC_AUC, evaluate
+from stayscore.operators.curves import BEST_F1, ROC_AUC, evaluate
 from stayscore.operators.lookup import Lookup
 from stayscore.runtime.frames import aggregate, over
 
@@ -30,7 +30,8 @@ def estimate_ranking_metrics(
     best = "IF(mixed, tp / (tp + fp - neg), tp / (tp + fp))"
     worst = "IF(mixed, (tp - pos + 1) / (tp - pos + 1 + fp), tp / (tp + fp))"
     highest, lowest = (
-        f"try_divide(sum(IF(pos > 0, pos * {precision}, 0D)), sum(pos))" for precision in (best, worst)
+        f"try_divide(sum(IF(pos > 0, pos * {precision}, 0D)), sum(pos))"
+        for precision in (best, worst)
     )
     open_pairs = "try_divide(sum(IF(mixed, double(pos) * neg, 0D)), double(sum(pos)) * sum(neg))"
     estimates = aggregate(
@@ -60,7 +61,7 @@ def estimate_best_threshold(
         f"max({f1}) AS f1",
         f"max(2 * tp / (tp + fp - IF(mixed, neg, 0) + positives)) - max({f1}) AS error",
     )
-    exact = ["n_rows", "positives", "best.threshold", "2 * best.tp / (best.tp + best.fp + positives) AS f1"]
+    exact = ["n_rows", "positives", "best.threshold", f"{BEST_F1} AS f1"]
     return _settle(estimates, scored, groups, tolerance, exact)
 
 
@@ -77,12 +78,19 @@ def _bands(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
     running = over(groups, "threshold DESC", running=True)
     return bands.selectExpr(
-        "*", f"sum(pos) {running} AS tp", f"sum(neg) {running} AS fp", f"sum(pos) {over(groups)} AS positives"
+        "*",
+        f"sum(pos) {running} AS tp",
+        f"sum(neg) {running} AS fp",
+        f"sum(pos) {over(groups)} AS positives",
     )
 
 
 def _settle(
-    estimates: DataFrame, scored: DataFrame, groups: Sequence[str], tolerance: float, exact: list[str]
+    estimates: DataFrame,
+    scored: DataFrame,
+    groups: Sequence[str],
+    tolerance: float,
+    exact: list[str],
 ) -> DataFrame:
     """Keep the estimates whose ``error`` is within the bound, and compute the others exactly."""
     doubtful = f"(error > {literal(tolerance)} + try_divide(1, positives)) IS TRUE AS doubtful"
@@ -91,4 +99,5 @@ def _settle(
     if not any(estimate["doubtful"] for estimate in found):
         return settled
     remaining = Lookup.of(found.table.where("doubtful").select(*groups, "doubtful"))
-    return settled.unionByName(evaluate(remaining.join_to(scored, groups), groups).selectExpr(*groups, *exact))
+    ranked = evaluate(remaining.join_to(scored, groups), groups)
+    return settled.unionByName(ranked.selectExpr(*groups, *exact))

@@ -105,21 +105,25 @@ def fit_models(
 ) -> dict[Hashable, Fit]:
     """Fit all problems together. ``after_pass`` sees the best fits so far, to save progress."""
     if training.is_wide:
-        fits = {key: _fit_wide(training, problem, max_iterations) for key, problem in problems.items()}
+        fits = {
+            key: _fit_wide(training, problem, max_iterations) for key, problem in problems.items()
+        }
     else:
         fits = {}
         searches = {
-            key: _Descent(problem, training.width, max_iterations) for key, problem in problems.items()
+            key: _Descent(problem, training.width, max_iterations)
+            for key, problem in problems.items()
         }
         while active := [search for search in searches.values() if not search.finished]:
-            for search, loss in zip(active, training.measure([search.probe() for search in active])):
+            losses = training.measure([search.probe() for search in active])
+            for search, loss in zip(active, losses):
                 search.advance(loss)
             fits = {key: search.fit for key, search in searches.items()}
             if after_pass:
                 after_pass(fits)
     for key, fit in fits.items():
         if not fit.converged:
-            log.warning("Model %s reached the limit of %d iterations before converging", key, max_iterations)
+            log.warning("Model %s hit the limit of %d iterations unconverged", key, max_iterations)
     return fits
 
 
@@ -185,9 +189,15 @@ def _fit_wide(training: TrainingSet, problem: Problem, max_iterations: int) -> F
     rows = training.as_vectors(problem.parts, problem.weights)
     factor = problem.c * rows.selectExpr("sum(weight)").first()[0]
     fitted = LogisticRegression(
-        regParam=1 / factor, standardization=False, weightCol="weight", maxIter=max_iterations, tol=1e-9
+        regParam=1 / factor,
+        standardization=False,
+        weightCol="weight",
+        maxIter=max_iterations,
+        tol=1e-9,
     ).fit(rows)
     history = fitted.summary.objectiveHistory
     model = LinearModel(fitted.coefficients.toArray().tolist(), fitted.intercept)
     iterations = len(history) - 1
-    return Fit(model, factor * history[-1], factor * history[0], iterations, iterations < max_iterations)
+    return Fit(
+        model, factor * history[-1], factor * history[0], iterations, iterations < max_iterations
+    )

@@ -47,7 +47,8 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number any amount of rows from 0 in the order of some columns, sorting in parallel."""
     if is_small(rows):
         return with_columns(with_place(rows, *order, name=name), {name: f"{name} - 1L"})
-    ordered = materialize(rows.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _id"))
+    rising_id = "monotonically_increasing_id() AS _id"
+    ordered = materialize(rows.orderBy(*order).selectExpr("*", rising_id))
     part = f"int(shiftright(_id, {_POSITION_BITS}))"
     sizes = dict(aggregate(ordered, [part], "count(*)").collect())
     every_size = (sizes.get(number, 0) for number in range(max(sizes, default=0)))

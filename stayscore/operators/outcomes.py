@@ -16,16 +16,20 @@ _CELLS = ("tn", "fp", "fn", "tp")
 
 def labelled_outcomes(outcomes: DataFrame) -> DataFrame:
     """The outcomes reduced to what matching needs; ``label`` is null where the text gives none."""
-    return with_label(outcomes, TARGET).selectExpr("outcome_id", "customer_id", "observed_at", "label")
+    return with_label(outcomes, TARGET).selectExpr(
+        "outcome_id", "customer_id", "observed_at", "label"
+    )
 
 
 def prediction_history(scored: DataFrame) -> DataFrame:
     """The scored requests reduced to what matching needs."""
-    return scored.selectExpr("customer_id", "requested_at", "request_id", "model_group", "proba", "pred")
+    return scored.selectExpr(
+        "customer_id", "requested_at", "request_id", "model_group", "proba", "pred"
+    )
 
 
 def match_outcomes(outcomes: DataFrame, history: DataFrame) -> DataFrame:
-    """Count distinct outcomes per customer and instant, and ``match`` the prediction then in force."""
+    """Count outcomes per customer and instant, and ``match`` the prediction then in force."""
     counts = aggregate(
         outcomes,
         ["customer_id", "observed_at"],

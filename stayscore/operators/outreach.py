@@ -27,7 +27,7 @@ def retention_list(scored: DataFrame, top: int = 100) -> DataFrame:
 
 
 def risk_by_segment(scored: DataFrame, segment: Sequence[str], charge: str) -> DataFrame:
-    """Per segment: customers, those flagged, expected leavers and the charges they would take along."""
+    """Per segment: the customers, those flagged, the expected leavers and their charges."""
     return aggregate(
         current_requests(scored, [*segment, charge]),
         map(quote, segment),

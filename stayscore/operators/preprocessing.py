@@ -44,7 +44,8 @@ class NumberRule:
 
     def scaled(self) -> str:
         """The expression for the cleaned column's filled and scaled value."""
-        return f"(coalesce({finite(quote(self.column))}, {literal(self.fill)}) / {literal(self.divisor)})"
+        filled = f"coalesce({finite(quote(self.column))}, {literal(self.fill)})"
+        return f"({filled} / {literal(self.divisor)})"
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,8 @@ def fit_numbers(rows: DataFrame, columns: Sequence[str]) -> list[NumberRule]:
     """The exact median of each column's finite values, and its deviation once that is filled in."""
     if not columns:
         return []
-    summaries = describe(finite_values(clean_values(rows, numeric=columns), columns), columns, [0.5])
+    values = finite_values(clean_values(rows, numeric=columns), columns)
+    summaries = describe(values, columns, [0.5])
     return [
         NumberRule(name, found.quantiles[0], _filled_deviation(found))
         for name, found in summaries.items()
@@ -73,7 +75,7 @@ def fit_numbers(rows: DataFrame, columns: Sequence[str]) -> list[NumberRule]:
 
 
 def _filled_deviation(found: NumericSummary) -> float:
-    """The population deviation of the values mixed with copies of their median, or 1 if constant."""
+    """The population deviation once the median stands in for missing values, or 1 if constant."""
     if found.minimum == found.maximum:
         return 1.0
     known = found.count / (found.count + found.missing)
@@ -129,27 +131,35 @@ def _long_vocabulary(cleaned: DataFrame, columns: list[str]) -> tuple[DataFrame,
 
 
 def _by_column(values: Mapping[str, int]) -> str:
-    cases = " ".join(f"WHEN {literal(name)} THEN {literal(value)}" for name, value in values.items())
+    cases = " ".join(
+        f"WHEN {literal(name)} THEN {literal(value)}" for name, value in values.items()
+    )
     return f"CASE column_name {cases} END"
 
 
-def impute(rows: DataFrame, fills: Mapping[str, str | float | None], keep: Sequence[str]) -> DataFrame:
-    """The kept columns, the filled ones, and ``n_missing``: how many of a row's cells were filled."""
-    filled = [f"coalesce({quote(name)}, {literal(fill)}) AS {quote(name)}" for name, fill in fills.items()]
+def impute(
+    rows: DataFrame, fills: Mapping[str, str | float | None], keep: Sequence[str]
+) -> DataFrame:
+    """The kept columns, the filled ones, and ``n_missing``, the number of cells filled."""
+    filled = [
+        f"coalesce({quote(name)}, {literal(fill)}) AS {quote(name)}" for name, fill in fills.items()
+    ]
     missing = " + ".join(f"int({quote(name)} IS NULL)" for name in fills)
     return rows.selectExpr(*map(quote, keep), *filled, f"{missing} AS n_missing")
 
 
 @dataclass(frozen=True)
 class Preprocessing:
-    """Fitted rules. Features are the numeric columns by name, then indicators by column and value."""
+    """Fitted rules. Features are the numbers by column, then indicators by column and value."""
 
     numbers: list[NumberRule]
     categories: list[CategoryRule]
     vocabulary: DataFrame | None = None
 
     @classmethod
-    def fit(cls, rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> Preprocessing:
+    def fit(
+        cls, rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
+    ) -> Preprocessing:
         """Learn the rules from raw or cleaned rows. A column without values gives no feature."""
         numbers, (categories, vocabulary) = concurrently(
             rows.sparkSession,
@@ -272,7 +282,10 @@ class Preprocessing:
         """Write ``preprocessing.json`` and, if there is one, the vocabulary table."""
         if self.vocabulary is not None:
             self.vocabulary.write.parquet(f"{folder}/vocabulary")
-        rules = {"numbers": list(map(asdict, self.numbers)), "categories": list(map(asdict, self.categories))}
+        rules = {
+            "numbers": list(map(asdict, self.numbers)),
+            "categories": list(map(asdict, self.categories)),
+        }
         write_json(spark, f"{folder}/preprocessing.json", rules)
 
     @classmethod

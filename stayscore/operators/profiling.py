@@ -114,10 +114,14 @@ class Outliers:
     outlier_count: int
 
 
-def find_outliers(rows: DataFrame, columns: Sequence[str], reach: float = 1.5) -> dict[str, Outliers]:
+def find_outliers(
+    rows: DataFrame, columns: Sequence[str], reach: float = 1.5
+) -> dict[str, Outliers]:
     """Count the values more than ``reach`` interquartile ranges beyond the exact quartiles."""
     summaries = describe(rows, columns, [0.25, 0.75])
-    bounds = {name: _quartiles_and_fences(*found.quantiles, reach) for name, found in summaries.items()}
+    bounds = {
+        name: _quartiles_and_fences(*found.quantiles, reach) for name, found in summaries.items()
+    }
     outside = [
         "0L"
         if None in (lower, upper)
@@ -155,7 +159,9 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int = 30) -> DataF
     Values are compared with the reported edges themselves, so none is misplaced by rounding.
     """
     values = finite_values(rows, columns)
-    ranges = per_column(values, columns, lambda value: {"low": f"min({value})", "high": f"max({value})"})
+    ranges = per_column(
+        values, columns, lambda value: {"low": f"min({value})", "high": f"max({value})"}
+    )
     edges = {
         name: _bin_edges(low, high, bins) for name, low, high in ranges.collect() if low is not None
     }
@@ -190,7 +196,8 @@ def _bin_search(value: str, edges: list[float], first: int, beyond: int) -> str:
     if beyond - first == 1:
         return str(first)
     middle = (first + beyond) // 2
-    lower, upper = _bin_search(value, edges, first, middle), _bin_search(value, edges, middle, beyond)
+    lower = _bin_search(value, edges, first, middle)
+    upper = _bin_search(value, edges, middle, beyond)
     return f"IF({value} < {literal(edges[middle])}, {lower}, {upper})"
 
 

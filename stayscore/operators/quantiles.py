@@ -143,7 +143,10 @@ def _resolve(rows: DataFrame, brackets: list[_Bracket]) -> list[float]:
 
 
 def approximate_quantiles(
-    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float], rank_error: float = 2.5e-4
+    rows: DataFrame,
+    columns: Sequence[str],
+    probabilities: Sequence[float],
+    rank_error: float = 2.5e-4,
 ) -> DataFrame:
     """Quantiles of the finite values in a single pass, each within ``rank_error`` of its rank."""
     shares = doubles(probabilities)

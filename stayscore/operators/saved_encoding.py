@@ -56,8 +56,10 @@ class SavedEncoding:
         return clean_values(rows, self.numeric, self.categorical)
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """The cleaned rows with the encoded columns appended. An unknown category sets no indicator."""
-        encoded = (f"{self._value(feature)} AS {quote(feature.feature_name)}" for feature in self.features)
+        """The cleaned rows and the encoded columns. An unknown category sets no indicator."""
+        encoded = (
+            f"{self._value(feature)} AS {quote(feature.feature_name)}" for feature in self.features
+        )
         return self.clean(rows).selectExpr("*", *encoded)
 
     def is_missing(self, source: str) -> str:
@@ -69,10 +71,12 @@ class SavedEncoding:
         if source in self.numeric:
             return "FALSE"
         known = {feature.category for feature in self.features if feature.source_column == source}
-        return f"({quote(source)} IS NOT NULL AND NOT {one_of(quote(source), sorted(known - {None}))})"
+        is_known = one_of(quote(source), sorted(known - {None}))
+        return f"({quote(source)} IS NOT NULL AND NOT {is_known})"
 
     def _value(self, feature: SavedFeature) -> str:
         if feature.source_column in self.numeric:
-            return NumberRule(feature.source_column, float(feature.fill_value), feature.divisor).scaled()
+            rule = NumberRule(feature.source_column, float(feature.fill_value), feature.divisor)
+            return rule.scaled()
         filled = f"coalesce({quote(feature.source_column)}, {literal(feature.fill_value)})"
         return f"double({filled} <=> {literal(feature.category)})"

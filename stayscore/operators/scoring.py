@@ -21,7 +21,8 @@ PREDICTION = "int(proba >= threshold) AS pred"
 def probability(features: Sequence[str], model: str = "") -> str:
     """The probability under a joined model, whose fields are columns or those of a struct."""
     prefix = f"{model}." if model else ""
-    return sigmoid(f"{prefix}intercept + {dot(f'{prefix}coefficients', list(map(quote, features)))}")
+    weighted_sum = dot(f"{prefix}coefficients", list(map(quote, features)))
+    return sigmoid(f"{prefix}intercept + {weighted_sum}")
 
 
 def score_encoded(rows: DataFrame, features: Sequence[str], models: Lookup) -> DataFrame:
@@ -47,12 +48,12 @@ class RequestScorer:
     models: Lookup
 
     def score(self, requests: DataFrame, keep_unserved: bool = False) -> DataFrame:
-        """Append the model, ``proba`` and ``pred``; null, if kept at all, where there is no model."""
+        """Append the model, ``proba`` and ``pred``, which are null for a kept unserved request."""
         return self._apply(requests, "left" if keep_unserved else "inner", "TRUE")
 
     def score_as_of(self, requests: DataFrame) -> DataFrame:
-        """Score with the version whose period, see ``approved_periods``, covers ``requested_at``."""
-        in_period = "created_at <= requested_at AND (replaced_at IS NULL OR requested_at < replaced_at)"
+        """Score each request with the one of ``approved_periods`` that covers its time."""
+        in_period = "created_at <= requested_at AND (replaced_at <= requested_at) IS NOT TRUE"
         return self._apply(requests, "left", in_period)
 
     def _apply(self, requests: DataFrame, how: str, condition: str) -> DataFrame:
@@ -94,12 +95,15 @@ def compare_versions(requests: DataFrame, scorer: RequestScorer, pending: Lookup
     )
 
 
-def version_leaderboard(test_rows: DataFrame, features: Sequence[str], versions: DataFrame) -> DataFrame:
-    """Every version's ROC AUC and average precision on its group's rows, placed within the group."""
+def version_leaderboard(
+    test_rows: DataFrame, features: Sequence[str], versions: DataFrame
+) -> DataFrame:
+    """Each version's ROC AUC and average precision on its group's rows, and its place there."""
     models = Lookup.of(versions)
     scored = models.join_to(test_rows, ["model_group"]).selectExpr(
         "version_id", "label", f"{probability(features)} AS proba"
     )
+    best_first = over(["model_group"], "roc_auc DESC NULLS LAST, version_no DESC")
     return models.table.join(evaluate(scored, ["version_id"]), "version_id", "left").selectExpr(
         "version_id",
         "model_group",
@@ -107,5 +111,5 @@ def version_leaderboard(test_rows: DataFrame, features: Sequence[str], versions:
         "coalesce(n_rows, 0) AS n_rows",
         "roc_auc",
         "pr_auc",
-        f"row_number() {over(['model_group'], 'roc_auc DESC NULLS LAST, version_no DESC')} AS place",
+        f"row_number() {best_first} AS place",
     )

@@ -89,14 +89,16 @@ def stratified_split(
     steps = {"first": settings.held_share, "second": settings.test_size * settings.val_size}
     for step, divides in steps.items():
         if divides and firsts and not firsts[0][f"{step}_stratified"]:
-            log.warning("Too few rows to stratify the %s step of the split; it ignores labels", step)
+            log.warning("Too few rows to stratify the split's %s step; it ignores labels", step)
     return _deal(shuffled, firsts, SPLITS, "split_name", "string")
 
 
 def stratified_folds(rows: DataFrame, key: Sequence[str], folds: int = 5, seed: int = 42) -> Dealt:
     """Add ``fold``, from 1, such that within each ``label`` the folds differ by at most one row."""
     shuffled = _shuffled(rows, key, seed)
-    starts = array_of(f"IF(label = 1, positives, negatives) * {n} DIV {folds:d}" for n in range(folds))
+    starts = array_of(
+        f"IF(label = 1, positives, negatives) * {n} DIV {folds:d}" for n in range(folds)
+    )
     firsts = _first_rows(shuffled, _cells(shuffled, []).selectExpr("*", f"{starts} AS starts"))
     return _deal(shuffled, firsts, range(1, folds + 1), "fold", "int")
 
@@ -113,15 +115,18 @@ def split_by_segment(
     segments were too small to stratify. Segments may be of any number and any size.
     """
     tagged = rows.selectExpr("*", f"struct({', '.join(map(quote, segment))}) AS _segment")
-    totals = aggregate(tagged, ["_segment"], "sum(1 - label) AS negatives", "sum(label) AS positives")
+    totals = aggregate(
+        tagged, ["_segment"], "sum(1 - label) AS negatives", "sum(label) AS positives"
+    )
     first_step = _step("first", "negatives", "positives", settings.held_share, settings.seed, [])
     if fell_back := totals.selectExpr(*first_step).where("NOT first_stratified").count():
-        log.warning("%d segments are too small to stratify and were split ignoring labels", fell_back)
+        log.warning("%d segments are too small to stratify and ignore labels", fell_back)
 
     shuffled = _shuffled(tagged, key, settings.seed)
     cell = ["_segment", "label", "_cell"]
     cells = _with_split_starts(_cells(shuffled, ["_segment"]), settings, ["_segment"]).selectExpr(
-        *cell, "struct(preceding, starts, negatives + positives AS total, first_stratified) AS _plan"
+        *cell,
+        "struct(preceding, starts, negatives + positives AS total, first_stratified) AS _plan",
     )
     train, val, test = map(literal, SPLITS)
     position = f"_plan.preceding + row_number() {over(cell, '_draw, _redraw')} - 1 AS _position"
@@ -161,7 +166,9 @@ def _cells(shuffled: DataFrame, segment: list[str]) -> DataFrame:
     )
 
 
-def _step(name: str, zeros: str, ones: str, share: float, seed: int, segment: list[str]) -> list[str]:
+def _step(
+    name: str, zeros: str, ones: str, share: float, seed: int, segment: list[str]
+) -> list[str]:
     """Columns that say how many rows of each label stay when a step moves ``share`` of them on.
 
     Label 0 keeps its proportional quota, rounded to the nearest row. A step cannot be stratified
@@ -183,7 +190,7 @@ def _step(name: str, zeros: str, ones: str, share: float, seed: int, segment: li
 
 
 def _with_split_starts(cells: DataFrame, settings: SplitSettings, segment: list[str]) -> DataFrame:
-    """Append ``starts``: the positions in the label's shuffle at which train, val and test begin."""
+    """Append ``starts``: where in the label's shuffle train, val and test begin."""
     held = "(negatives - first_kept0)", "(positives - first_kept1)"
     first = _step("first", "negatives", "positives", settings.held_share, settings.seed, segment)
     second = _step("second", *held, settings.test_share_of_held, settings.seed, segment)
@@ -209,7 +216,9 @@ def _deal(shuffled: DataFrame, firsts: list[Row], parts: Sequence, name: str, ki
     for first in sorted(firsts, key=lambda row: -row.part):
         draw, redraw = literal(first["_draw"]), literal(first["_redraw"])
         reached = f"(_draw > {draw} OR (_draw = {draw} AND _redraw >= {redraw}))"
-        branches.append(f"WHEN label = {first.label} AND {reached} THEN {literal(parts[first.part])}")
+        branches.append(
+            f"WHEN label = {first.label} AND {reached} THEN {literal(parts[first.part])}"
+        )
         end = ends.get(first.label, first.positives if first.label else first.negatives)
         sizes[parts[first.part], first.label] = end - first.start
         ends[first.label] = first.start

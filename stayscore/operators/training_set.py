@@ -48,7 +48,7 @@ class Loss(NamedTuple):
 
 
 class TrainingSet:
-    """Rows of ``label``, ``numbers`` and ``slots``, divided into named parts such as groups or folds.
+    """Rows of ``label``, ``numbers`` and ``slots``, in named parts such as groups or folds.
 
     Rows stay in the partitions they were read in, so a part that holds most of them is no slower
     than the rest. Each task packs its rows into matrices once; a pass then costs a few matrix
@@ -63,13 +63,17 @@ class TrainingSet:
         self._blocks = self._rows.mapInArrow(_pack, _BLOCK_SCHEMA)
 
     @classmethod
-    def of_array(cls, rows: DataFrame, features: str, width: int, part: str | None = None) -> TrainingSet:
+    def of_array(
+        cls, rows: DataFrame, features: str, width: int, part: str | None = None
+    ) -> TrainingSet:
         """A training set whose features are all in one dense array expression."""
         dense = rows.selectExpr("*", f"{features} AS numbers", f"{array_of([], 'INT')} AS slots")
         return cls(dense, width, part)
 
     @classmethod
-    def of_columns(cls, rows: DataFrame, features: Sequence[str], part: str | None = None) -> TrainingSet:
+    def of_columns(
+        cls, rows: DataFrame, features: Sequence[str], part: str | None = None
+    ) -> TrainingSet:
         """A training set with one numeric column per feature."""
         values = array_of((f"double({quote(name)})" for name in features), "DOUBLE")
         return cls.of_array(rows, values, len(features), part)
@@ -85,7 +89,9 @@ class TrainingSet:
         """``n_rows`` and ``positives`` of every ``part``."""
         if self.is_wide:
             return aggregate(self._rows, ["part"], "count(*) AS n_rows", "sum(label) AS positives")
-        return aggregate(self._blocks, ["part"], "sum(n_rows) AS n_rows", "sum(positives) AS positives")
+        return aggregate(
+            self._blocks, ["part"], "sum(n_rows) AS n_rows", "sum(positives) AS positives"
+        )
 
     def label_counts(self) -> tuple[int, int]:
         """The rows with label 0 and with label 1 in a set that is not divided into parts."""
@@ -97,7 +103,8 @@ class TrainingSet:
         size = self.width + 1
         totals = np.zeros((len(probes), 1 + size + size * size))
         sums = self._blocks.mapInArrow(
-            partial(_sum_losses, probes=probes, width=self.width), "probe bigint, sums array<double>"
+            partial(_sum_losses, probes=probes, width=self.width),
+            "probe bigint, sums array<double>",
         )
         if self._task_count * totals.nbytes <= size_limit(sums.sparkSession, "trainingSumBytes"):
             found = sums.toArrow()
@@ -107,7 +114,9 @@ class TrainingSet:
             entries = sums.selectExpr("probe", "posexplode(sums) AS (entry, value)")
             found = aggregate(entries, ["probe", "entry"], "sum(value) AS value").toArrow()
             totals[found["probe"].to_numpy(), found["entry"].to_numpy()] = found["value"].to_numpy()
-        return [Loss(row[0], row[1 : size + 1], row[size + 1 :].reshape(size, size)) for row in totals]
+        return [
+            Loss(row[0], row[1 : size + 1], row[size + 1 :].reshape(size, size)) for row in totals
+        ]
 
     @cached_property
     def _task_count(self) -> int:
@@ -195,4 +204,5 @@ def _loss_sums(design: np.ndarray, labels: np.ndarray, probe: Probe) -> np.ndarr
     loss = np.log1p(tail) + np.maximum(-margin, 0.0)
     miss = np.where(margin > 0, tail, 1.0) / (1.0 + tail)
     scaled = design * (np.sqrt(weight * tail) / (1.0 + tail))[:, None]
-    return np.concatenate([[weight @ loss], -(weight * sign * miss) @ design, (scaled.T @ scaled).ravel()])
+    gradient, curvature = -(weight * sign * miss) @ design, scaled.T @ scaled
+    return np.concatenate([[weight @ loss], gradient, curvature.ravel()])

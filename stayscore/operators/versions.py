@@ -57,10 +57,11 @@ def resolve_thresholds(versions: DataFrame, artifacts: DataFrame) -> Lookup:
     )
     for model in models:
         version, source = model["version_id"], model["threshold_source"]
-        if model["threshold_override"] is not None and source != "override":
-            log.warning("Version %d: override %r is no number", version, model["threshold_override"])
-        if model["evaluation_key"] is not None and source == "default":
-            log.warning("Version %d: no threshold can be read from %s", version, model["evaluation_key"])
+        override, evaluation = model["threshold_override"], model["evaluation_key"]
+        if override is not None and source != "override":
+            log.warning("Version %d: override %r is no number", version, override)
+        if evaluation is not None and source == "default":
+            log.warning("Version %d: no threshold can be read from %s", version, evaluation)
     return models
 
 

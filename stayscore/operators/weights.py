@@ -21,7 +21,7 @@ def balanced_weights(counts: Sequence[int]) -> dict[int, float]:
 def resolve_weights(
     mode: str, counts: Sequence[int], saved: Mapping[int, float] | None = None
 ) -> tuple[float, float]:
-    """The weights of labels 0 and 1: ``auto`` takes the saved ones, or balanced ones without any."""
+    """The weights of labels 0 and 1: ``auto`` takes the saved ones, else balanced ones."""
     if mode not in WEIGHT_MODES:
         raise ValueError(f"The weight mode must be one of {WEIGHT_MODES}, not {mode!r}")
     balanced = balanced_weights(counts)
@@ -33,7 +33,8 @@ def class_weights(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Row count and balanced weight of each ``label`` within each group."""
     keys = list(map(quote, groups))
     counts = aggregate(rows, [*keys, "label"], "count(*) AS n_rows")
-    return counts.selectExpr("*", f"sum(n_rows) {over(keys)} / (count(*) {over(keys)} * n_rows) AS weight")
+    group_rows, labels = f"sum(n_rows) {over(keys)}", f"count(*) {over(keys)}"
+    return counts.selectExpr("*", f"{group_rows} / ({labels} * n_rows) AS weight")
 
 
 def with_weights(

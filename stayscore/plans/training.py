@@ -228,7 +228,7 @@ def train_bundle(
     output: str,
     settings: TrainSettings = TrainSettings(),
 ) -> None:
-    """Learn preprocessing and model from the raw rows that have a label, and publish them as one."""
+    """Learn preprocessing and model from the labelled raw rows, and publish them as one."""
     spark = rows.sparkSession
     train = labelled(rows, target)
     preprocessing = Preprocessing.fit(train, numeric, categorical)

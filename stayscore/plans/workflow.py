@@ -67,7 +67,8 @@ class Workflow:
             train_from_files(split_files, saved, trained, self.training, prefix="")
         run = as_training_run(spark, trained, self.group, job_name)
 
-        test_files, artifacts = read_folder(spark, splits, "*.csv", "test"), f"{evaluated}/{ARTIFACTS}"
+        test_files = read_folder(spark, splits, "*.csv", "test")
+        artifacts = f"{evaluated}/{ARTIFACTS}"
         if not exists(spark, evaluation_path(artifacts, job_name)):
             evaluate_newest_runs(run, test_files, saved.contract, artifacts, prefix="")
         evaluations = read_folder(spark, evaluated, "*.json")
@@ -80,7 +81,9 @@ class Workflow:
             batch_scoring.score_files(
                 test_files, saved.contract, serving, scored, key_columns=RECORD_KEY
             )
-        return _outcome(spark, splits, saved.contract, published(spark, scored), serving["threshold"])
+        return _outcome(
+            spark, splits, saved.contract, published(spark, scored), serving["threshold"]
+        )
 
 
 def _approvals(versions: DataFrame) -> DataFrame:

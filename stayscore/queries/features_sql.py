@@ -58,7 +58,8 @@ GROUP BY request_id
 
 SCALE_NUMERIC = f"""
 WITH {_APPLIED}
-SELECT request_id, {for_each(NUMERIC, "max(filled / divisor) FILTER (column_name = '@') AS @", ", ")}
+SELECT request_id,
+       {for_each(NUMERIC, "max(filled / divisor) FILTER (column_name = '@') AS @", ", ")}
 FROM filled_numbers GROUP BY request_id
 """
 

@@ -93,7 +93,8 @@ ENCODED_REQUESTS = f"""{REQUESTS},
 encoded AS (
     SELECT request_id, list(value ORDER BY feature_name[2:]::INT) AS features
     FROM (
-        SELECT request_id, feature_name, coalesce(x, TRY_CAST(fill_value AS DOUBLE)) / divisor AS value
+        SELECT request_id, feature_name,
+               coalesce(x, TRY_CAST(fill_value AS DOUBLE)) / divisor AS value
         FROM request_numbers JOIN saved_features ON column_name = source_column
         UNION ALL
         SELECT request_id, feature_name,

@@ -96,7 +96,8 @@ WITH {_CURRENT} SELECT customer_id, request_id, model_group, proba, pred, n_requ
 RETENTION_LIST = f"""
 WITH {_CURRENT}
 SELECT model_group,
-       (row_number() OVER (PARTITION BY model_group ORDER BY proba DESC, customer_id))::INT AS place,
+       (row_number() OVER (PARTITION BY model_group ORDER BY proba DESC, customer_id))::INT
+           AS place,
        customer_id, request_id, proba
 FROM latest WHERE pred = 1 QUALIFY place <= 100
 """

@@ -14,7 +14,8 @@ from stayscore.storage.scratch import scratch_folder
 
 def train_logistic(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """Fit and save the balanced churn model of all groups together, and list its terms."""
-    train, output = usable_split(spark, warehouse, "train"), output or scratch_folder(spark, "model")
+    train = usable_split(spark, warehouse, "train")
+    output = output or scratch_folder(spark, "model")
     return training.train_on_matrix(train, STORED_FEATURES, output)
 
 

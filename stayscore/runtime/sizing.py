@@ -35,7 +35,7 @@ def size_limit(spark: SparkSession, name: str) -> int:
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The stored size of everything the DataFrame reads; a source of unknown size counts as huge."""
+    """The stored size of all that the DataFrame reads; an unknown size counts as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
 

@@ -38,12 +38,12 @@ class ColumnContract:
 
     @classmethod
     def infer(cls, blocks: DataFrame) -> ColumnContract:
-        """Take the files' own columns in order of first appearance; the label is named so, or last."""
+        """The files' own columns in order of appearance; the label is named so, or comes last."""
         names = blocks.selectExpr("object_key", "posexplode(header) AS (position, name)")
         firsts = aggregate(names, ["name"], "min(struct(object_key, position)) AS first").collect()
         columns = [row.name for row in sorted(firsts, key=lambda row: row.first)]
         if not columns:
-            raise ValueError("There is no column contract, and the files have no header to infer one")
+            raise ValueError("There is no column contract, and no header to infer one from")
         label = LABEL if LABEL in columns else columns[-1]
         return cls([name for name in columns if name != label], label)
 
@@ -52,7 +52,11 @@ class ColumnContract:
         write_json(spark, f"{folder}/columns.json", {"columns": [*self.features, LABEL]})
 
     def save_schema(
-        self, spark: SparkSession, folder: str, meanings: Sequence[str], raw_target: str | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        meanings: Sequence[str],
+        raw_target: str | None = None,
     ) -> None:
         """Write ``schema.json``, which says what each feature and the label stand for."""
         document = {

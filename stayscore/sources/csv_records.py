@@ -95,8 +95,12 @@ def _cut_whole_files(files: DataFrame, record_pattern: str) -> DataFrame:
 
 def read_lines(blocks: DataFrame) -> DataFrame:
     """One row per ``record`` with its ``record_no``; a block without any gives one row of nulls."""
-    lines = blocks.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (_offset, record)")
-    return lines.selectExpr("* EXCEPT (first_record_no, _offset)", "first_record_no + _offset AS record_no")
+    lines = blocks.selectExpr(
+        "* EXCEPT (records)", "posexplode_outer(records) AS (_offset, record)"
+    )
+    return lines.selectExpr(
+        "* EXCEPT (first_record_no, _offset)", "first_record_no + _offset AS record_no"
+    )
 
 
 def read_records(blocks: DataFrame) -> DataFrame:
@@ -123,7 +127,8 @@ def _fields(line: str) -> str:
         f" replace(substr(field, 2, length(field) - 2), repeat({mark}, 2), {mark}), field)"
     )
     found = f"regexp_extract_all(concat({line}, ','), {literal(_FIELD)}, 1)"
-    return f"IF(contains({line}, {mark}), transform({found}, field -> {unquoted}), split({line}, ','))"
+    with_quotes = f"transform({found}, field -> {unquoted})"
+    return f"IF(contains({line}, {mark}), {with_quotes}, split({line}, ','))"
 
 
 def _decode(key: str, body: bytes) -> tuple[str, str]:

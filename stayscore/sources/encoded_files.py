@@ -31,11 +31,12 @@ _CELLS_PER_FILE = 5_000_000
 
 
 def _locate_features(blocks: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Append the header ``positions``, from 1, of the features present, and the ``missing`` ones."""
+    """Append the present features' header ``positions``, from 1, and the ``missing`` ones."""
     names = array_of(map(literal, features))
+    found = f"transform({names}, name -> int(array_position(header, name)))"
     return blocks.selectExpr(
         "*",
-        f"array_remove(transform({names}, name -> int(array_position(header, name))), 0) AS positions",
+        f"array_remove({found}, 0) AS positions",
         f"array_except({names}, header) AS missing",
         f"slice(header, coalesce(get(positions, 0), 1), {len(features)}) = {names} AS adjoining",
     )
@@ -53,10 +54,13 @@ def _parse_features(located: DataFrame) -> DataFrame:
     )
     records = read_records(located).selectExpr("*", f"{picked} AS _picked")
     numeric = matches("array_join(_picked, '')", "[-+.0-9eE]*+")
-    parsed = computed_once(records, features=f"IF({numeric}, try_cast(_picked AS ARRAY<DOUBLE>), NULL)")
+    parsed = computed_once(
+        records, features=f"IF({numeric}, try_cast(_picked AS ARRAY<DOUBLE>), NULL)"
+    )
     # array_contains is null when it finds nothing in an array that holds a null.
     unusable = " OR ".join(
-        f"array_contains(features, double('{infinity}')) IS NOT FALSE" for infinity in ("inf", "-inf")
+        f"array_contains(features, double('{infinity}')) IS NOT FALSE"
+        for infinity in ("inf", "-inf")
     )
     return parsed.selectExpr(
         "*",
@@ -127,7 +131,7 @@ def rejections(judged: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class EncodedSplits:
-    """The accepted records of the split folders, what was rejected, and the contract that applied."""
+    """The split folders' accepted records, what was rejected, and the contract applied."""
 
     rows: DataFrame
     rejected: DataFrame
@@ -155,7 +159,9 @@ def read_splits(
     judged = materialize(judge_records(blocks, contract).drop("carried"))
     if strict and (first := rejections(judged).orderBy("object_key", "record_no").first()):
         raise ValueError(f"Rejected {first.object_key}, record {first.record_no}: {first.reason}")
-    rows = judged.where("reason IS NULL").selectExpr("object_key", "record_no", split_name, "features", "label")
+    rows = judged.where("reason IS NULL").selectExpr(
+        "object_key", "record_no", split_name, "features", "label"
+    )
     return EncodedSplits(rows, rejections(judged), contract)
 
 

@@ -38,12 +38,14 @@ def read_folder(
 
 def open_files(spark: SparkSession, path: str) -> DataFrame:
     """A packed file table if the path ends in ``.parquet``, else the files below that folder."""
-    return spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else read_folder(spark, path)
+    packed = path.rstrip("/").endswith(".parquet")
+    return spark.read.parquet(path) if packed else read_folder(spark, path)
 
 
 def below(prefix: str, ending: str = "") -> str:
     """The condition that a key has the given beginning and end."""
-    return f"(startswith(object_key, {literal(prefix)}) AND endswith(object_key, {literal(ending)}))"
+    start, end = literal(prefix), literal(ending)
+    return f"(startswith(object_key, {start}) AND endswith(object_key, {end}))"
 
 
 def directly_in(folder: str, ending: str) -> str:
@@ -73,7 +75,8 @@ def read_documents(files: DataFrame, keys: Iterable[str]) -> dict[str, str]:
 def newest_snapshot(files: DataFrame, prefixes: Iterable[str], ending: str) -> DataFrame:
     """The files with the ending that share a folder with the newest such file below any prefix."""
     candidates = files.where(" OR ".join(below(prefix, ending) for prefix in prefixes))
-    newest = candidates.orderBy(["modified_at", "object_key"], ascending=False).select("object_key").first()
+    recency = ["modified_at", "object_key"]
+    newest = candidates.select(recency).orderBy(recency, ascending=False).first()
     if newest is None:
         raise FileNotFoundError(f"Found no file ending in {ending} to score")
     folder, slash, _ = newest.object_key.rpartition("/")

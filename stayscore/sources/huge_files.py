@@ -24,7 +24,7 @@ _BLANK_LINES = ("", "\r")
 def cut_huge_files(
     files: Lookup, record_pattern: str, quoted: bool, block_records: int
 ) -> DataFrame:
-    """Blocks of the files, given by ``object_key``, ``path`` and ``uri``, as small files give them."""
+    """The blocks of the files that are listed by ``object_key``, ``path`` and ``uri``."""
     lines = materialize(_count_within_splits(files, quoted))
     numbered = _splits(lines, files).join_to(lines, _SPLIT).selectExpr(
         "*", "records_before + IF(in_quotes, starts_if_inside, starts_if_outside) - 1 AS record_no"
@@ -32,7 +32,8 @@ def cut_huge_files(
 
     def reassemble(chosen: DataFrame, *keys: str) -> DataFrame:
         line_feed = literal("\n")
-        joined = f"array_join(sort_array(collect_list(struct(split, line, value))).value, {line_feed})"
+        in_order = "sort_array(collect_list(struct(split, line, value))).value"
+        joined = f"array_join({in_order}, {line_feed})"
         texts = aggregate(chosen, ["object_key", "text_encoding", *keys], f"{joined} AS bytes")
         text = "IF(text_encoding = 'utf-8', bytes, decode(binary(bytes), 'ISO-8859-1'))"
         records = f"regexp_extract_all({text} || {line_feed}, {literal(record_pattern)}, 0)"
@@ -66,7 +67,7 @@ def _count_within_splits(files: Lookup, quoted: bool) -> DataFrame:
 
 
 def _splits(lines: DataFrame, files: Lookup) -> Lookup:
-    """Per split: its file's key and encoding, whether it begins in quotes, and the records before."""
+    """Per split: file key and encoding, whether it begins in quotes, and the records before."""
     totals = aggregate(
         lines,
         _SPLIT,

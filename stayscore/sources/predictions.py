@@ -19,7 +19,9 @@ log = logging.getLogger(__name__)
 HEADER = "proba,pred"
 
 
-def read_output_lines(files: DataFrame, folder: str = BATCH_PREFIX, ending: str = ".out") -> DataFrame:
+def read_output_lines(
+    files: DataFrame, folder: str = BATCH_PREFIX, ending: str = ".out"
+) -> DataFrame:
     """Every line after a file's header; ``proba`` and ``pred`` are null unless it is a prediction.
 
     ``file_status`` is ``ok``, ``bad_header`` or ``empty``. A file without such lines has one row,
@@ -30,7 +32,8 @@ def read_output_lines(files: DataFrame, folder: str = BATCH_PREFIX, ending: str
         f" WHEN {reads_as('header_line', f'(?i:{HEADER})')} THEN 'ok' ELSE 'bad_header' END"
     )
     blocks = read_blocks(files.where(below(folder, ending)), quoted=False)
-    number = f"IF({matches('record', DECIMAL + ',[01]')}, double(substring_index(record, ',', 1)), NULL)"
+    well_formed = matches("record", f"{DECIMAL},[01]")
+    number = f"IF({well_formed}, double(substring_index(record, ',', 1)), NULL)"
     lines = read_lines(blocks.selectExpr("*", f"{status} AS file_status"))
     return lines.selectExpr("*", f"{number} AS number").selectExpr(
         "object_key",

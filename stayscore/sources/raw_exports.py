@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from stayscore.functions.sql import array_of, literal, one_of, quote
+from stayscore.functions.sql import array_of, literal, one_of, quote, struct_of
 from stayscore.functions.values import BOOLEAN, INTEGER, NUMBER, parse_number, reads_as, strip
 from stayscore.layout import DATA_COLUMNS, IDENTIFIER
 from stayscore.operators.lookup import Lookup
@@ -61,12 +61,14 @@ def _value(field: str) -> str:
     return f"IF({one_of(field, ['', *MISSING_WORDS])}, NULL, {field})"
 
 
-def align_records(blocks: DataFrame, headers: Mapping[str, Sequence[str]] = USUAL_HEADERS) -> DataFrame:
+def align_records(
+    blocks: DataFrame, headers: Mapping[str, Sequence[str]] = USUAL_HEADERS
+) -> DataFrame:
     """Records with one text column per entry of ``headers``, found under any of its spellings.
 
     Absent and empty fields and the missing words are null. ``extras`` maps the file's other
     headers to their non-null values. A record with more fields than its header is ``overlong``
-    and keeps its text in ``record``. A file without records gives one row whose ``record_no`` is null.
+    and keeps its text in ``record``. A file without records gives one row without a number.
     """
     positions = (
         " + ".join(f"int(array_position(header, {literal(name)}))" for name in spellings) + " - 1"
@@ -76,12 +78,14 @@ def align_records(blocks: DataFrame, headers: Mapping[str, Sequence[str]] = USUA
     located = blocks.selectExpr(
         "*",
         f"{array_of(positions, 'INT')} AS _own",
-        f"array_compact(transform(header, (name, position) -> IF({known}, NULL, position))) AS _other",
+        f"array_compact(transform(header, (name, at) -> IF({known}, NULL, at))) AS _other",
     )
-    extras = f"transform(_other, p -> struct(header[p] AS name, {_value('get(fields, p)')} AS value))"
+    own = [_value(f"get(fields, _own[{number}])") for number in range(len(headers))]
+    extra = struct_of(name="header[at]", value=_value("get(fields, at)"))
+    extras = f"transform(_other, at -> {extra})"
     return read_records(located).selectExpr(
         *RECORD_KEY,
-        *(f"{_value(f'get(fields, _own[{n}])')} AS {quote(name)}" for n, name in enumerate(headers)),
+        *(f"{value} AS {quote(name)}" for value, name in zip(own, headers)),
         f"map_from_entries(filter({extras}, extra -> extra.value IS NOT NULL)) AS extras",
         f"IF(record_no IS NULL, NULL, {OVERLONG}) AS overlong",
         "IF(overlong, record, NULL) AS record",
@@ -113,8 +117,12 @@ def audit_exports(files: DataFrame) -> DataFrame:
             f"count_if({OVERLONG}) AS long_records",
         )
     ).table
-    names = audits.selectExpr("explode(header) AS name").where(f"NOT {one_of('name', IDENTIFIER_HEADERS)}")
-    return audits.withColumn("_names", names.selectExpr("sort_array(collect_set(name))").scalar()).selectExpr(
+    all_names = (
+        audits.selectExpr("explode(header) AS name")
+        .where(f"NOT {one_of('name', IDENTIFIER_HEADERS)}")
+        .selectExpr("sort_array(collect_set(name))")
+    )
+    return audits.withColumn("_names", all_names.scalar()).selectExpr(
         "object_key",
         "text_encoding",
         "size(header) AS n_columns",
@@ -140,7 +148,8 @@ def infer_types(blocks: DataFrame) -> DataFrame:
     narrowest = (
         f"CASE WHEN {reads_as('value', NUMBER)}"
         f" THEN IF({reads_as('value', INTEGER)} AND {fits}, 'bigint', 'double')"
-        f" WHEN {reads_as('value', BOOLEAN)} THEN 'boolean' WHEN value IS NOT NULL THEN 'string' END"
+        f" WHEN {reads_as('value', BOOLEAN)} THEN 'boolean'"
+        " WHEN value IS NOT NULL THEN 'string' END"
     )
     name = f"IF({one_of('name', IDENTIFIER_HEADERS)}, {literal(IDENTIFIER_HEADERS[0])}, name)"
     counts = aggregate(
@@ -153,7 +162,8 @@ def infer_types(blocks: DataFrame) -> DataFrame:
     )
     return counts.selectExpr(
         "column_name",
-        "CASE WHEN non_numeric = 0 THEN IF(non_null > 0 AND integers = non_null, 'bigint', 'double')"
+        "CASE WHEN non_null > 0 AND integers = non_null THEN 'bigint'"
+        " WHEN non_numeric = 0 THEN 'double'"
         " WHEN booleans = non_null THEN 'boolean' ELSE 'string' END AS column_type",
         "IF(non_numeric = 0, 'numeric', 'categorical') AS kind",
         "non_null",
@@ -188,7 +198,8 @@ def load_exports(files: DataFrame, target: str, quarantine: str) -> ExportTable:
         types.pop(IDENTIFIER_HEADERS[0], None)
         if target not in types:
             raise ValueError(f"No export has the target column {target}")
-        types |= {header: "double" for header in COERCED_HEADERS if header in types} | {target: "string"}
+        types |= {header: "double" for header in COERCED_HEADERS if header in types}
+        types[target] = "string"
         names = {header: f"c{number:05d}" for number, header in enumerate(sorted(types))}
         aligned = align_records(blocks, {name: [header] for header, name in names.items()})
         typed = {name: _typed(name, types[header]) for header, name in names.items()}

@@ -54,7 +54,9 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, warehouse: str, name: str, as_stored: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, warehouse: str, name: str, as_stored: bool = False
+) -> DataFrame:
     """A table under its declared schema, which spares the job that would read it from the files.
 
     A declared column that the files lack reads as null. Where that must be an error, as before

@@ -43,8 +43,8 @@ def _encoded_files() -> dict[str, bytes]:
         "data/processed/val/empty.csv": b"",
         "data/processed/val/lacking.csv": b"f3,f1,other,label\n1,2,x,0\n1,x,x,0\n",
         "data/processed/test/reversed.csv": f"label,{','.join(names[::-1])}\n1,7{zeros}".encode(),
-        "artifacts/batch/odd/a.out": b' Proba,PRED\t\r\n\r\n1e-1,1\n"0.5,1\n0.5,1 \n1.,0\n-0,0\n2,1',
-        "artifacts/batch/odd/b.out": b"\n\r\n",
+        "artifacts/batch/a.out": b' Proba,PRED\t\r\n\r\n1e-1,1\n"0.5,1\n0.5,1 \n1.,0\n-0,0\n2,1',
+        "artifacts/batch/b.out": b"\n\r\n",
     }
 
 

@@ -22,7 +22,9 @@ def _groups(warehouse: str) -> dict[tuple, np.ndarray]:
 @pytest.mark.parametrize("small_bytes", [0, 1 << 20], ids=["sliced", "whole"])
 def test_eight_rows_with_a_tie_in_a_group_named_null(spark, limits, small_bytes):
     pairs = (0.9, 1), (0.8, 1), (0.8, 0), (0.6, 1), (0.5, 0), (0.3, 0), (0.2, 0), (0.1, 1)
-    rows = local_table(spark, [(None, *pair) for pair in pairs], "run string, proba double, label int")
+    rows = local_table(
+        spark, [(None, *pair) for pair in pairs], "run string, proba double, label int"
+    )
     with limits(smallInputBytes=small_bytes):
         found = curves.evaluate(rows, ["run"]).first()
     assert (found.roc_auc, found.pr_auc) == (0.65625, pytest.approx(0.729167, abs=1e-6))

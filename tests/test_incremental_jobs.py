@@ -65,5 +65,7 @@ def test_the_monitor_finds_drift_and_rechecks_weeks_with_late_requests(spark, tm
 
 
 def test_the_monitor_notices_the_week_without_tech_support(spark, larger_warehouse):
-    violations = drift_monitor_job(spark, larger_warehouse).where("check_name = 'missing_rate_rise'")
+    violations = drift_monitor_job(spark, larger_warehouse).where(
+        "check_name = 'missing_rate_rise'"
+    )
     assert {row.column_name for row in violations.collect()} == {"tech_support"}

@@ -91,7 +91,9 @@ def test_preprocessing_fits_on_train_only(spark, awkward_warehouse, at_scale, tm
 
 def test_training_weighs_by_the_saved_class_weights(spark, larger_warehouse, tmp_path):
     figures = jobs.train_job(spark, larger_warehouse, str(tmp_path)).collect()
-    bodies = {f["object_key"]: f["body"] for f in brute_force.table(larger_warehouse, "artifact_files")}
+    bodies = {
+        f["object_key"]: f["body"] for f in brute_force.table(larger_warehouse, "artifact_files")
+    }
     saved = json.loads(bodies["artifacts/preprocess/class_weights.json"])
     x, y = split_matrix(larger_warehouse, "train")
     point = minimiser(x, y, np.where(y == 1, saved["1"], saved["0"]))
@@ -185,10 +187,8 @@ def test_a_stopped_workflow_resumes_after_its_finished_stages(spark, warehouse,
 
     brute_force.assert_split_sizes(rows)
     numeric, categorical, cleaned = brute_force.typed_exports(warehouse)
-    train, test = (
-        [row | cleaned[row["object_key"], row["record_no"]] for row in rows if row["split_name"] == s]
-        for s in ("train", "test")
-    )
+    joined = [row | cleaned[row["object_key"], row["record_no"]] for row in rows]
+    train, test = ([row for row in joined if row["split_name"] == s] for s in ("train", "test"))
     encode = brute_force.encoder(train, numeric, categorical)
     y, test_y = (np.array([row["label"] for row in part]) for part in (train, test))
     scores = np.array([row["proba"] for row in test])

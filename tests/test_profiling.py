@@ -64,7 +64,9 @@ def test_correlations_survive_offsets_gaps_and_partial_constancy(spark):
 
 
 def test_mutual_information_of_a_copy_and_of_an_independent_column(spark):
-    rows = local_table(spark, [(y, x, y) for x in "ab" for y in ("u", None)], "a string, b string, y string")
+    rows = local_table(
+        spark, [(y, x, y) for x in "ab" for y in ("u", None)], "a string, b string, y string"
+    )
     found = association.mutual_information(rows, ["b", "a"], "y").collect()
     assert list(map(tuple, found)) == [("a", 2, pytest.approx(math.log(2)), 1), ("b", 2, 0.0, 2)]
 

@@ -26,7 +26,9 @@ def test_records_match_a_plain_csv_reader(spark, awkward_warehouse, at_scale, tm
         for (key, record_no), row in brute_force.export_records(awkward_warehouse)[1].items()
     ]
     assert_same_rows(files.read_raw_files(spark, awkward_warehouse, f"{tmp_path}/q"), expected)
-    kept_aside = {(row.record_no, row.record) for row in spark.read.parquet(f"{tmp_path}/q").collect()}
+    kept_aside = {
+        (row.record_no, row.record) for row in spark.read.parquet(f"{tmp_path}/q").collect()
+    }
     assert (4, "4,a,No,1,true,extra") in kept_aside
 
 
@@ -54,7 +56,8 @@ def test_audit_matches_a_plain_csv_reader(spark, awkward_warehouse):
 
 
 def _narrowest_type(values: list[str]) -> str:
-    if values and all(re.fullmatch("[+-]?[0-9]+", v) and -(2**63) <= int(v) < 2**63 for v in values):
+    integers = [int(value) for value in values if re.fullmatch("[+-]?[0-9]+", value)]
+    if values and sum(-(2**63) <= integer < 2**63 for integer in integers) == len(values):
         return "bigint"
     if all(brute_force.number(value) is not None for value in values):
         return "double"
@@ -119,7 +122,7 @@ def test_huge_files_read_in_splits_give_the_same_records(spark, limits, tiny_spl
 def test_a_stray_quote_stays_inside_its_record(spark, tmp_path):
     stray = file_table(spark, {"a.csv": b'PlanName,Churn\n5" box,Yes\n7" box,No\n'})
     rows = records(read_exports(stray, f"{tmp_path}/q"))
-    assert [(row["plan_name"], row["churn"]) for row in rows] == [('5" box', "Yes"), ('7" box', "No")]
+    assert {row["plan_name"]: row["churn"] for row in rows} == {'5" box': "Yes", '7" box': "No"}
 
 
 def test_no_files_and_no_target_are_errors(spark, tmp_path):

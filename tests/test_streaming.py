@@ -1,4 +1,4 @@
-"""Streams give the same tables whatever the batches, and when stopped before a batch is committed."""
+"""Streams give the same tables whatever the batches, also when a batch is replayed."""
 
 import shutil
 from pathlib import Path

@@ -87,7 +87,9 @@ def test_tuning_picks_the_best_setting_on_val(spark, warehouse, tmp_path):
 
 
 def test_cross_validation_scores_each_fold_with_the_others(spark, warehouse):
-    found = {row.row_id: row for row in training.cross_validate_logistic(spark, warehouse).collect()}
+    found = {
+        row.row_id: row for row in training.cross_validate_logistic(spark, warehouse).collect()
+    }
     x, y, ids = usable(warehouse, "train")
     assert sorted(found) == sorted(ids)
     folds, scores = (np.array([found[key][name] for key in ids]) for name in ("fold", "proba"))
@@ -158,7 +160,9 @@ def test_retraining_compares_on_test_and_submits_once(spark, warehouse, tmp_path
     groups = records(training.retrain_and_compare(spark, warehouse, str(tmp_path)))
     versions = brute_force.table(warehouse, "model_versions")
     for group in groups:
-        own = {row["version_id"]: row for row in versions if row["model_group"] == group["model_group"]}
+        own = {
+            row["version_id"]: row for row in versions if row["model_group"] == group["model_group"]
+        }
         x, y, _ = usable(warehouse, "train", model_group=group["model_group"])
         test_x, test_y, _ = usable(warehouse, "test", model_group=group["model_group"])
         serving, candidate = (

@@ -16,8 +16,12 @@ def _apply(spark, rule, texts) -> dict:
 
 
 def test_constants_arrive_unchanged(spark):
-    values = ["", "it's", "a\\nb", "${env:HOME}", "\0", "\U0001f600", -(2**63), 5e-324, -math.inf, True]
-    row = spark.range(1).selectExpr(*map(literal, values), doubles([0.1, -1e300]), doubles([])).first()
+    values = [
+        "", "it's", "a\\nb", "${env:HOME}", "\0", "\U0001f600", -(2**63), 5e-324, -math.inf, True
+    ]
+    row = spark.range(1).selectExpr(
+        *map(literal, values), doubles([0.1, -1e300]), doubles([])
+    ).first()
     assert list(row) == [*values, [0.1, -1e300], []]
 
 
@@ -40,7 +44,9 @@ def test_labels_ignore_case_and_padding(spark):
 def test_json_numbers_need_whole_documents_and_real_numbers(spark):
     # The broken documents are made up for this test.
     expected = {'{"a": {"b": 0.25}}': 0.25, '{"a": {"b": 1}}': 1.0, '{"a": {"b": 1e-7}}': 1e-7}
-    expected |= dict.fromkeys(['{"a": {"b": "1"}}', '{"a": {"b": 1}', '{"a": {"b": 1}} x', "", "{}"])
+    expected |= dict.fromkeys(
+        ['{"a": {"b": "1"}}', '{"a": {"b": 1}', '{"a": {"b": 1}} x', "", "{}"]
+    )
     assert _apply(spark, lambda text: json_number(json_field(text, "a.b")), expected) == expected
 
 
