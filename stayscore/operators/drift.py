@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscore.functions.sql import array_of, literal, quote, struct_of
+from stayscore.functions.sql import quote
 from stayscore.functions.values import week_start
 from stayscore.operators.cleaning import clean_values, finite_values
 from stayscore.operators.lookup import Lookup
-from stayscore.runtime.frames import aggregate, level_counts, per_column
+from stayscore.runtime.frames import aggregate, level_counts, melt, melted_names, per_column
 
 
 def numeric_baseline(training: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -96,13 +96,12 @@ def unseen_categories(
     requests: DataFrame, columns: Sequence[str], baseline: DataFrame
 ) -> DataFrame:
     """The categories that the baseline lacks, with their requests, customers and days of use."""
-    known = Lookup.of(baseline.select("column_name", "category"))
-    pairs = array_of(struct_of(column_name=literal(name), category=quote(name)) for name in columns)
-    cells = clean_values(requests, text=columns).selectExpr(
-        "request_id", "customer_id", "to_date(requested_at) AS day", f"inline({pairs})"
-    )
     keys = ["column_name", "category"]
-    unseen = known.join_to(cells.where("category IS NOT NULL"), keys, "left_anti")
+    cells = melt(clean_values(requests, text=columns), columns).where("_category IS NOT NULL")
+    named = cells.selectExpr(
+        "request_id", "customer_id", "to_date(requested_at) AS day", *melted_names(columns)
+    )
+    unseen = Lookup.of(baseline.select(keys)).join_to(named, keys, "left_anti")
     return aggregate(
         unseen,
         keys,

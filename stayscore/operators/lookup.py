@@ -49,17 +49,22 @@ class Lookup:
         """
         if self.broadcastable or rows.isStreaming:
             side = F.broadcast(self.table) if self.broadcastable else self.table
-            return _join(rows, side, on, how, condition)
+            return self._join(rows, side, on, how, condition)
         salt = f"pmod(xxhash64(*), {task_count(rows.sparkSession)}) AS _salt"
         salted = rows.selectExpr("*", salt)
-        copies = _join(salted.select(*map(quote, on), "_salt").distinct(), self.table, on)
-        return _join(salted, copies, [*on, "_salt"], how, condition).drop("_salt")
+        wanted = salted.select(*map(quote, on), "_salt").distinct()
+        copies = self._join(wanted, self.table, on, "inner", "TRUE")
+        return self._join(salted, copies, [*on, "_salt"], how, condition).drop("_salt")
 
+    def _join(
+        self, rows: DataFrame, side: DataFrame, on: Sequence[str], how: str, condition: str
+    ) -> DataFrame:
+        aliases = {key: f"_side_key{number}" for number, key in enumerate(on)}
+        equal = [f"{quote(key)} {self._equality(key)} {alias}" for key, alias in aliases.items()]
+        predicate = F.expr(" AND ".join([*equal, f"({condition})"]))
+        return rows.join(side.withColumnsRenamed(aliases), predicate, how).drop(*aliases.values())
 
-def _join(
-    rows: DataFrame, side: DataFrame, on: Sequence[str], how: str = "inner", condition: str = "TRUE"
-) -> DataFrame:
-    aliases = {key: f"_side_key{number}" for number, key in enumerate(on)}
-    equal = [f"{quote(key)} <=> {alias}" for key, alias in aliases.items()]
-    predicate = F.expr(" AND ".join([*equal, f"({condition})"]))
-    return rows.join(side.withColumnsRenamed(aliases), predicate, how).drop(*aliases.values())
+    def _equality(self, key: str) -> str:
+        """Plain equality is cheaper, and the same where this table is known to have no null."""
+        known = self.local_records is not None
+        return "=" if known and all(entry[key] is not None for entry in self) else "<=>"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from stayscore.functions.sql import quote
 from stayscore.functions.values import finite
+from stayscore.operators.cleaning import clean_values
 from stayscore.runtime.frames import aggregate, greatest_per, over
 
 
@@ -29,7 +30,7 @@ def retention_list(scored: DataFrame, top: int = 100) -> DataFrame:
 def risk_by_segment(scored: DataFrame, segment: Sequence[str], charge: str) -> DataFrame:
     """Per segment: the customers, those flagged, the expected leavers and their charges."""
     return aggregate(
-        current_requests(scored, [*segment, charge]),
+        clean_values(current_requests(scored, [*segment, charge]), [charge], segment),
         map(quote, segment),
         "count(*) AS customers",
         "sum(pred) AS flagged",

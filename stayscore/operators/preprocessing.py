@@ -184,6 +184,11 @@ class Preprocessing:
         before = itertools.accumulate(sizes, initial=len(self.numbers) - 1)
         return [(rule, f"_code{n}", next(before)) for n, rule in enumerate(self.categories)]
 
+    def transform(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Encode raw or cleaned rows as the kept columns and the dense array ``features``."""
+        encoded = compiled_apart(self.encode(rows, keep))
+        return encoded.selectExpr(*map(quote, keep), f"{self.feature_array()} AS features")
+
     def encode(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Encode raw or cleaned rows compactly, as the kept columns and one per source column.
 

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame
 
 from stayscore.functions.metrics import rounded_share
-from stayscore.functions.sql import array_of, literal, quote, struct_of
+from stayscore.functions.sql import array_of, doubles, literal, quote
 from stayscore.operators.cleaning import finite_values, split_by_kind
 from stayscore.operators.quantiles import describe
-from stayscore.runtime.frames import aggregate, local_table, per_column
+from stayscore.runtime.frames import aggregate, local_table, per_column, union_all
 from stayscore.runtime.tasks import concurrently
 
 # 2**14 registers give a relative standard error of 0.8%.
@@ -50,32 +51,24 @@ def value_shares(rows: DataFrame, column: str) -> DataFrame:
 
 
 def distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each column's rows, nulls and exact number of distinct values, from one shuffle of values.
+    """Each column's rows, nulls and exact number of distinct values.
 
-    A cell keeps its own type, in a slot for that type, so that numbers compare by value.
+    Columns of one type share a scan and a shuffle, in which numbers compare by value.
     """
-    types = {name: rows.schema[name].dataType.simpleString() for name in columns}
-    slots = {kind: f"slot{number}" for number, kind in enumerate(dict.fromkeys(types.values()))}
-    cells = array_of(
-        struct_of(
-            number=str(number),
-            **{
-                slot: quote(name) if kind == types[name] else f"CAST(NULL AS {kind})"
-                for kind, slot in slots.items()
-            },
-        )
-        for number, name in enumerate(columns)
-    )
-    values = aggregate(
-        rows.selectExpr(f"inline({cells})"), ["number", *slots.values()], "count(*) AS n"
-    )
-    is_null = " AND ".join(f"{slot} IS NULL" for slot in slots.values())
+    by_type = defaultdict(list)
+    for name in columns:
+        by_type[rows.schema[name].dataType].append(name)
+    return union_all(_distinct_counts(rows, names) for names in by_type.values())
+
+
+def _distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    cells = rows.selectExpr(f"posexplode({array_of(map(quote, columns))}) AS (number, value)")
     return aggregate(
-        values,
+        aggregate(cells, ["number", "value"], "count(*) AS n"),
         [f"{array_of(map(literal, columns))}[number] AS column_name"],
         "sum(n) AS n_rows",
-        f"sum(IF({is_null}, n, 0)) AS null_count",
-        f"count_if(NOT ({is_null})) AS distinct_count",
+        "sum(IF(value IS NULL, n, 0)) AS null_count",
+        "count(value) AS distinct_count",
     )
 
 
@@ -165,14 +158,9 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int = 30) -> DataF
     edges = {
         name: _bin_edges(low, high, bins) for name, low, high in ranges.collect() if low is not None
     }
-    bin_numbers = array_of(
-        (
-            f"IF({quote(name)} IS NULL, NULL, {_bin_search(quote(name), own, 0, bins)})"
-            for name, own in edges.items()
-        ),
-        "INT",
-    )
-    binned = values.selectExpr(f"posexplode({bin_numbers}) AS (number, bin_no)")
+    cells = f"posexplode({array_of(map(quote, edges), 'DOUBLE')}) AS (number, value)"
+    known = values.selectExpr(cells).where("value IS NOT NULL")
+    binned = known.selectExpr("number", *_bin_search(list(edges.values()), bins))
     filled = aggregate(binned, ["number", "bin_no"], "count(*)").collect()
     counts = {(number, bin_no): count for number, bin_no, count in filled}
     return local_table(
@@ -192,13 +180,17 @@ def _bin_edges(low: float, high: float, bins: int) -> list[float]:
     return [low + number * ((high - low) / bins) for number in range(bins)] + [high]
 
 
-def _bin_search(value: str, edges: list[float], first: int, beyond: int) -> str:
-    if beyond - first == 1:
-        return str(first)
-    middle = (first + beyond) // 2
-    lower = _bin_search(value, edges, first, middle)
-    upper = _bin_search(value, edges, middle, beyond)
-    return f"IF({value} < {literal(edges[middle])}, {lower}, {upper})"
+def _bin_search(edges: list[list[float]], bins: int) -> list[str]:
+    """The steps of a binary search for ``value`` in column ``number``'s edges, up to ``bin_no``."""
+    bits = bins.bit_length()
+    padding = [math.inf] * (2**bits - bins)
+    table = doubles(edge for own in edges for edge in own[:bins] + padding)
+    steps, found = [], "0"
+    for bit in reversed(range(bits)):
+        edge = f"get({table}, number * {2**bits} + {found} + {2**bit})"
+        steps.append(f"{found} + IF(value >= {edge}, {2**bit}, 0) AS found{bit}")
+        found = f"found{bit}"
+    return [*steps, f"{found} AS bin_no"]
 
 
 @dataclass(frozen=True)

@@ -1,9 +1,9 @@
 """Exact quantiles without sorting a column or holding its values in one place.
 
-A sketch brackets each wanted rank between two values that enclose about a 250th of the column,
-and is repeated inside the bracket while that is still too large for a task. A last pass counts
-the values in the brackets and reads the ranks off. All columns share every pass: two passes
-suffice for billions of rows and three for a trillion.
+A histogram on a logarithmic scale, which needs no prior look at the data, shows which cell holds
+each wanted rank. While that cell holds more than one distinct value, another pass divides it
+evenly. All columns share every pass, and only cell counts are shuffled. Counts and prices take two
+passes at any number of rows, and no column of doubles takes more than five.
 """
 
 from __future__ import annotations
@@ -12,15 +12,17 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 
-from stayscore.functions.sql import array_of, doubles, literal, quote, struct_of
+from stayscore.functions.sql import array_of, doubles, literal, quote
 from stayscore.operators.cleaning import finite_values
-from stayscore.operators.ordering import quantile_grid
-from stayscore.runtime.frames import aggregate, over, per_column
-from stayscore.runtime.sizing import size_limit
+from stayscore.runtime.frames import aggregate, per_column
 
-_GRID_STEPS = 1_000
+# Cells half a percent wide: a few thousand for usual data, and under 600,000 for all doubles.
+_CELLS_PER_LOG_UNIT = 200
+_CELLS_PER_DIVISION = 16_384
 
 
 @dataclass(frozen=True)
@@ -29,117 +31,109 @@ class NumericSummary:
 
     count: int
     missing: int
-    minimum: float | None
-    maximum: float | None
-    mean: float | None
-    variance: float | None
     quantiles: tuple[float | None, ...]
-
-
-@dataclass
-class _Bracket:
-    """Two values that enclose the sorted column's entries around a zero-based position."""
-
-    column: str
-    position: float
-    low: float = -math.inf
-    high: float = math.inf
-    most_inside: float = math.inf
-
-    def narrow(self, sketch: Row) -> None:
-        """Move the ends inwards, leaving one grid step of room for the sketch's error."""
-        if not sketch.inside:
-            self.most_inside = 0
-            return
-        steps_per_rank = _GRID_STEPS / sketch.inside
-        first = math.floor((self.position - sketch.below - 2) * steps_per_rank) - 1
-        last = math.ceil((self.position - sketch.below + 3) * steps_per_rank) + 1
-        if first >= 0:
-            self.low = sketch.grid[min(first, _GRID_STEPS)]
-        if last <= _GRID_STEPS:
-            self.high = sketch.grid[max(last, 0)]
-        self.most_inside = (last - first + 1) / steps_per_rank
+    minimum: float | None = None
+    maximum: float | None = None
+    mean: float | None = None
+    variance: float | None = None
 
 
 def describe(
     rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
 ) -> dict[str, NumericSummary]:
     """Moments and exact, linearly interpolated quantiles of numeric columns that hold no NaN."""
-    moments = per_column(
+    coarse = _histograms(
         rows,
-        columns,
-        lambda value: {
-            "n": f"count({value})",
-            "missing": f"count(*) - count({value})",
-            "minimum": f"double(min({value}))",
-            "maximum": f"double(max({value}))",
-            "mean": f"avg(double({value}))",
-            "variance": f"var_pop({value})",
-            "sketch": _sketch(value, -math.inf, math.inf),
-        },
-    ).collect()
-    brackets = {}
-    for found in moments:
-        for probability in probabilities if found.n else ():
-            bracket = _Bracket(found.column_name, probability * (found.n - 1))
-            bracket.narrow(found.sketch)
-            brackets[found.column_name, probability] = bracket
-    values = dict(zip(brackets, _resolve(rows, list(brackets.values()))))
-    return {
-        found.column_name: NumericSummary(
-            found.n,
-            found.missing,
-            found.minimum,
-            found.maximum,
-            found.mean,
-            found.variance,
-            tuple(values.get((found.column_name, probability)) for probability in probabilities),
-        )
-        for found in moments
-    }
-
-
-def _sketch(value: str, low: float, high: float) -> str:
-    inside = f"IF({value} > {literal(low)} AND {value} < {literal(high)}, {value}, NULL)"
-    return struct_of(
-        below=f"count_if({value} <= {literal(low)})",
-        inside=f"count({inside})",
-        grid=quantile_grid(inside, _GRID_STEPS),
+        [f"double({quote(name)})" for name in columns],
+        ["signum(value) AS side", f"rint(ln(abs(value)) * {_CELLS_PER_LOG_UNIT}) AS cell"],
     )
-
-
-def _resolve(rows: DataFrame, brackets: list[_Bracket]) -> list[float]:
-    if not brackets:
+    filled = {name: cells.dropna(subset="low") for name, cells in zip(columns, coarse)}
+    positions = {
+        name: [probability * (cells.n.sum() - 1) for probability in probabilities]
+        for name, cells in filled.items()
+        if len(cells)
+    }
+    neighbours = {
+        (name, whole(position))
+        for name in positions
+        for position in positions[name]
+        for whole in (math.floor, math.ceil)
+    }
+    values = _values_at_ranks(rows, filled, neighbours)
+
+    def quantile(name: str, position: float) -> float:
+        lower, upper = values[name, math.floor(position)], values[name, math.ceil(position)]
+        return lower if lower == upper else lower + (upper - lower) * float(position % 1)
+
+    summaries = {}
+    for name, cells in zip(columns, coarse):
+        missing = int(cells.n.sum() - filled[name].n.sum())
+        if name in positions:
+            quantiles = tuple(quantile(name, position) for position in positions[name])
+            summaries[name] = _summary(filled[name], missing, quantiles)
+        else:
+            summaries[name] = NumericSummary(0, missing, (None,) * len(probabilities))
+    return summaries
+
+
+def _summary(cells: pd.DataFrame, missing: int, quantiles: tuple[float, ...]) -> NumericSummary:
+    with np.errstate(all="ignore"):
+        mean = np.average(cells.centre, weights=cells.n)
+        variance = np.average(cells.spread + (cells.centre - mean) ** 2, weights=cells.n)
+    figures = map(float, (cells.low.min(), cells.high.max(), mean, variance))
+    return NumericSummary(int(cells.n.sum()), missing, quantiles, *figures)
+
+
+def _histograms(
+    rows: DataFrame, values: list[str], cell: list[str], counted: str = "TRUE"
+) -> list[pd.DataFrame]:
+    """Per value expression, its cells in rising order. ``cell`` may use its ``number``."""
+    if not values:
         return []
-    most = max(size_limit(rows.sparkSession, "sortedValues"), _GRID_STEPS // 10)
-    while wide := [bracket for bracket in brackets if bracket.most_inside > most]:
-        sketches = [_sketch(quote(bracket.column), bracket.low, bracket.high) for bracket in wide]
-        for bracket, sketch in zip(wide, aggregate(rows, [], *sketches).first()):
-            bracket.narrow(sketch)
-
-    # Values below a bracket are counted as its low end, which keeps all ranks inside it right.
-    clamped = array_of(
-        f"IF({quote(bracket.column)} <= {literal(bracket.high)},"
-        f" greatest(double({quote(bracket.column)}), {literal(bracket.low)}), NULL)"
-        for bracket in brackets
-    )
-    candidates = rows.selectExpr(f"posexplode({clamped}) AS (bracket, value)")
-    counts = aggregate(candidates.where("value IS NOT NULL"), ["bracket", "value"], "count(*) AS n")
-    ranked = counts.selectExpr(
-        "*",
-        f"sum(n) {over(['bracket'], 'value', running=True)} AS through",
-        f"{doubles(bracket.position for bracket in brackets)}[bracket] AS position",
+    cells = aggregate(
+        rows.selectExpr(f"posexplode({array_of(values)}) AS (number, value)").where(counted),
+        ["number", *cell],
+        "count(*) AS n",
+        "min(value) AS low",
+        "max(value) AS high",
+        "avg(value) AS centre",
+        "var_pop(value) AS spread",
     )
-    neighbours = aggregate(
-        ranked,
-        ["bracket"],
-        "min(value) FILTER (WHERE through > floor(position)) AS lower",
-        "min(value) FILTER (WHERE through > ceil(position)) AS upper",
-    ).collect()
-    return [
-        lower if lower == upper else lower + (upper - lower) * (brackets[number].position % 1)
-        for number, lower, upper in sorted(neighbours)
+    rising = cells.toArrow().to_pandas().sort_values("low")
+    return [rising[rising.number == number] for number in range(len(values))]
+
+
+def _values_at_ranks(
+    rows: DataFrame, histograms: dict[str, pd.DataFrame], wanted: set[tuple[str, int]]
+) -> dict[tuple[str, int], float]:
+    """The value at each zero-based rank of a sorted column."""
+    found = {}
+    searches = {(name, rank): (histograms[name], rank) for name, rank in wanted}
+    while searches:
+        undecided = {}
+        for (name, rank), (cells, skipped) in searches.items():
+            passed = cells.n.cumsum() <= skipped
+            cell, within = cells[~passed].iloc[0], skipped - cells.n[passed].sum()
+            if cell.low == cell.high or within in (0, cell.n - 1):
+                found[name, rank] = float(cell.high if within else cell.low)
+            else:
+                undecided[name, rank] = (name, float(cell.low), float(cell.high)), within
+        spans = sorted({span for span, _ in undecided.values()})
+        finer = dict(zip(spans, _divide(rows, spans)))
+        searches = {key: (finer[span], within) for key, (span, within) in undecided.items()}
+    return found
+
+
+def _divide(rows: DataFrame, spans: list[tuple[str, float, float]]) -> list[pd.DataFrame]:
+    """An even histogram of each column's values from a low to a high one."""
+    inside = [
+        f"IF({quote(name)} BETWEEN {literal(low)} AND {literal(high)}, double({quote(name)}), NULL)"
+        for name, low, high in spans
     ]
+    lows = doubles(low for _, low, _ in spans)
+    widths = doubles(high - low for _, low, high in spans)
+    cell = f"rint((value - {lows}[number]) / {widths}[number] * {_CELLS_PER_DIVISION}) AS cell"
+    return _histograms(rows, inside, [cell], counted="value IS NOT NULL")
 
 
 def approximate_quantiles(

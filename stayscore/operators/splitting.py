@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row
 from stayscore.functions.sql import array_of, literal, one_of, quote
 from stayscore.layout import SPLITS
 from stayscore.operators.ordering import slice_count
-from stayscore.runtime.frames import aggregate, over, with_place
+from stayscore.runtime.frames import aggregate, computed_once, over, with_place
 
 log = logging.getLogger(__name__)
 
@@ -129,8 +129,10 @@ def split_by_segment(
         "struct(preceding, starts, negatives + positives AS total, first_stratified) AS _plan",
     )
     train, val, test = map(literal, SPLITS)
-    position = f"_plan.preceding + row_number() {over(cell, '_draw, _redraw')} - 1 AS _position"
-    return shuffled.join(cells, cell).selectExpr("*", position).selectExpr(
+    ranked = shuffled.selectExpr("*", f"row_number() {over(cell, '_draw, _redraw')} AS _rank")
+    # A merge join reuses the window's shuffle and order, and never broadcasts the rows.
+    planned = ranked.join(cells.hint("merge"), cell)
+    return planned.selectExpr("*", "_plan.preceding + _rank - 1 AS _position").selectExpr(
         *map(quote, rows.columns),
         "_plan.total AS segment_rows",
         "_plan.first_stratified AS stratified",
@@ -222,5 +224,5 @@ def _deal(shuffled: DataFrame, firsts: list[Row], parts: Sequence, name: str, ki
         end = ends.get(first.label, first.positives if first.label else first.negatives)
         sizes[parts[first.part], first.label] = end - first.start
         ends[first.label] = first.start
-    part = f"CAST(CASE {' '.join(branches)} END AS {kind}) AS {name}"
-    return Dealt(shuffled.selectExpr(f"* EXCEPT ({', '.join(_WORKING_COLUMNS)})", part), sizes)
+    dealt = computed_once(shuffled, **{name: f"CAST(CASE {' '.join(branches)} END AS {kind})"})
+    return Dealt(dealt.drop(*_WORKING_COLUMNS), sizes)

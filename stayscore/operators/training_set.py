@@ -123,7 +123,7 @@ class TrainingSet:
         return self._blocks.rdd.getNumPartitions()
 
     def as_vectors(self, parts: Sequence[str], weights: tuple[float, float]) -> DataFrame:
-        """The parts' rows as ``label``, ``weight`` and sparse ``features``, the form MLlib takes."""
+        """The parts' rows as ``label``, ``weight`` and sparse ``features``, for MLlib."""
         ones = "filter(slots, slot -> slot >= 0)"
         sparse = struct_of(
             type="0Y",

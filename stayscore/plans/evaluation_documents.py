@@ -7,6 +7,14 @@ from collections.abc import Mapping
 from stayscore.layout import DEFAULT_THRESHOLD
 from stayscore.storage.documents import path_segment, utc_stamp
 
+# The keys of a class report in evaluation.json, and the figure that each holds.
+_REPORT_KEYS = {
+    "precision": "precision",
+    "recall": "recall",
+    "f1-score": "f1",
+    "support": "support",
+}
+
 
 def evaluation_path(output: str, job_name: str, name: str = "evaluation.json") -> str:
     """Where one of a run's documents lies below an output folder."""
@@ -24,7 +32,7 @@ def evaluation_document(run: Mapping, chosen: str) -> dict:
     }
     for suffix, point in ((DEFAULT_THRESHOLD, points["default"]), ("t*", points[chosen])):
         lines = {
-            line["report_row"]: {name: line[name] for name in line if name != "report_row"}
+            line["report_row"]: {key: line[figure] for key, figure in _REPORT_KEYS.items()}
             for line in point["report"]
         }
         stayed, left = [point["tn"], point["fp"]], [point["fn"], point["tp"]]

@@ -8,10 +8,10 @@ from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from stayscore.functions.sql import quote
+from stayscore.functions.sql import literal, quote
 from stayscore.functions.values import LABEL_MAPPING
 from stayscore.operators.association import mutual_information, rate_by_category, target_correlation
-from stayscore.operators.cleaning import labelled
+from stayscore.operators.cleaning import has_any_value, labelled
 from stayscore.operators.lookup import Lookup
 from stayscore.operators.missing import null_profile
 from stayscore.operators.profiling import ColumnProfile, histograms, outlier_table, profile_columns
@@ -25,6 +25,7 @@ from stayscore.storage.documents import utc_stamp, write_json
 from stayscore.storage.scratch import scratch_scope
 
 _TOP_ASSOCIATIONS = 5
+_NO_TARGET = "nan"
 
 # The choices that the preprocessing and training jobs make unless told otherwise.
 MODELLING_PLAN = {
@@ -40,7 +41,7 @@ MODELLING_PLAN = {
 
 def target_counts(rows: DataFrame, target: str) -> dict[str, int]:
     """Rows per target value, commonest first, as reports list them; null goes by ``nan``."""
-    value = f"coalesce(string({quote(target)}), 'nan') AS value"
+    value = f"coalesce(string({quote(target)}), {literal(_NO_TARGET)}) AS value"
     counts = Lookup.of(aggregate(rows, [value], "count(*) AS n"))
     if not counts.broadcastable:
         raise ValueError("The target column has far too many distinct values to be an outcome")
@@ -49,20 +50,35 @@ def target_counts(rows: DataFrame, target: str) -> dict[str, int]:
 
 @dataclass(frozen=True)
 class Profile:
-    """A cleaned table's column profiles and class balance."""
+    """A cleaned table's column profiles and class balance, leaving out its all-null rows."""
 
     columns: list[ColumnProfile]
     target_counts: dict[str, int]
+    empty_rows: int
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str], target: str) -> Profile:
-        """Profile the columns, the target among them."""
-        profiles, counts = concurrently(
+        """Profile the columns, the target among them.
+
+        Empty rows are counted once and subtracted. As a filter they would make every pass read
+        every column.
+        """
+        profiles, classes, empty = concurrently(
             rows.sparkSession,
             lambda: profile_columns(rows, columns, target),
             lambda: target_counts(rows, target),
+            rows.where(f"NOT {has_any_value(columns)}").count,
         )
-        return cls(profiles, counts)
+        kept = [
+            replace(each, n_rows=each.n_rows - empty, null_count=each.null_count - empty)
+            for each in profiles
+        ]
+        return cls(kept, dict(Counter(classes) - Counter({_NO_TARGET: empty})), empty)
+
+    @property
+    def n_rows(self) -> int:
+        """The rows that hold any value."""
+        return self.columns[0].n_rows
 
     def renamed(self, names: Mapping[str, str]) -> Profile:
         """The same profile with other column names."""
@@ -77,7 +93,7 @@ class Profile:
             for kind in ("target", "numeric", "categorical")
         }
         return {
-            "rows": self.columns[0].n_rows,
+            "rows": self.n_rows,
             "columns": list(profiles),
             "numeric_cols": kinds["numeric"],
             "categorical_cols": kinds["categorical"],

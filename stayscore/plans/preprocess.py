@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 
 from stayscore.functions.sql import array_of, literal, one_of, quote
 from stayscore.layout import SPLITS, encoded_names
-from stayscore.operators.cleaning import has_any_value, is_usable, labelled, usable_rows
+from stayscore.operators.cleaning import is_usable, labelled, usable_rows
 from stayscore.operators.preprocessing import Preprocessing
 from stayscore.operators.splitting import Dealt, SplitSettings, stratified_split
 from stayscore.operators.weights import balanced_weights
 from stayscore.plans.exploration import Profile
-from stayscore.runtime.frames import compiled_apart
 from stayscore.runtime.tasks import concurrently
 from stayscore.sources.column_contract import ColumnContract
 from stayscore.sources.encoded_files import read_written_splits, write_splits
@@ -50,14 +49,12 @@ def preprocess(
     spark = files.sparkSession
     with publish(spark, output) as folder:
         table = load_exports(files.where(ends_in(EXPORT_ENDINGS)), target, f"{folder}/quarantine")
-        columns = list(table.headers)
-        (split, width, encoded), profile, n_records = concurrently(
+        (split, width, encoded), profile = concurrently(
             spark,
             lambda: _split_and_encode(table, folder, settings),
-            lambda: Profile.of(table.rows.where(has_any_value(columns)), columns, table.target),
-            table.rows.count,
+            lambda: Profile.of(table.rows, list(table.headers), table.target),
         )
-        if dropped := n_records - sum(split.sizes.values()):
+        if dropped := profile.n_rows + profile.empty_rows - sum(split.sizes.values()):
             log.warning("Dropped %d records whose %s gives no label", dropped, target)
         weights = balanced_weights(split.label_counts("train"))
         write_json(spark, f"{folder}/{ARTIFACTS}/class_weights.json", weights)
@@ -80,9 +77,7 @@ def _split_and_encode(
     split = stratified_split(labelled(table.rows, table.target), RECORD_KEY, settings)
     train = split.rows.where("split_name = 'train'")
     fitted = Preprocessing.fit(train, table.numeric, table.categorical)
-    kept = [*RECORD_KEY, "label", "split_name"]
-    compact = compiled_apart(fitted.encode(split.rows, kept))
-    encoded = compact.selectExpr(*kept, f"{fitted.feature_array()} AS features")
+    encoded = fitted.transform(split.rows, [*RECORD_KEY, "label", "split_name"])
     contract = ColumnContract(encoded_names(fitted.width))
 
     def save_splits() -> None:

@@ -113,6 +113,14 @@ def fit_apply_features(spark: SparkSession, warehouse: str, output: str | None =
     return encoded.selectExpr("request_id", f"{loaded.feature_array()} AS features")
 
 
+def fit_transform_splits(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each labelled customer's split and features, encoded with statistics of train alone."""
+    customers = labelled(read_table(spark, warehouse, "subscribers", as_stored=True), TARGET)
+    rows = splitting.stratified_split(customers, ["row_id"]).rows
+    fitted = Preprocessing.fit(rows.where("split_name = 'train'"), NUMERIC, CATEGORICAL)
+    return fitted.transform(rows, ["row_id", "label", "split_name"])
+
+
 def _train_labels(spark: SparkSession, warehouse: str) -> DataFrame:
     rows = read_table(spark, warehouse, "feature_rows")
     binary = rows.where("split_name = 'train' AND (label = 0 OR label = 1)")

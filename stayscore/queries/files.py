@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscore.layout import BATCH_PREFIX
+from stayscore.plans.batch_scoring import newest_scoring_input
 from stayscore.plans.preprocess import export_matrix
 from stayscore.queries.inputs import saved_artifacts
 from stayscore.sources import encoded_files, predictions, raw_exports
@@ -59,6 +60,12 @@ def write_feature_splits(
     return export_matrix(rows, STORED_FEATURES, output or scratch_folder(spark, "splits"))
 
 
+def newest_snapshot(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The files that batch scoring would take as its input now, with their age and size."""
+    files = newest_scoring_input(read_table(spark, warehouse, "processed_files"))
+    return files.selectExpr("object_key", "modified_at", "bigint(length(body)) AS size_bytes")
+
+
 def verify_predictions_job(
     spark: SparkSession, warehouse: str, folder: str = BATCH_PREFIX
 ) -> DataFrame:

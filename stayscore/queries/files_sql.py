@@ -24,6 +24,14 @@ SELECT split_name, features, label::BIGINT AS label
 FROM usable WHERE split_name IN ('train', 'val', 'test')
 """
 
+NEWEST_SNAPSHOT = """
+SELECT object_key, modified_at, octet_length(body) AS size_bytes
+FROM processed_files
+WHERE regexp_full_match(object_key, '(data/processed|artifacts/preprocess)/.*test[.]csv')
+QUALIFY parse_dirpath(object_key)
+    = first(parse_dirpath(object_key)) OVER (ORDER BY modified_at DESC, object_key DESC)
+"""
+
 VERIFY_PREDICTIONS_JOB = f"""
 WITH {_OUTPUT}
 SELECT object_key,

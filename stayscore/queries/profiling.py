@@ -51,7 +51,7 @@ def table_overview(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def profile_report(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """Nulls, distinct values and outliers of each cleaned column, also saved as ``report.json``."""
-    profile = Profile.of(clean_subscribers(spark, warehouse), DATA_COLUMNS, TARGET)
+    profile = Profile.of(_subscribers(spark, warehouse, NUMERIC, _TEXT), DATA_COLUMNS, TARGET)
     with publish(spark, output or scratch_folder(spark, "profile")) as folder:
         write_json(spark, f"{folder}/report.json", profile.document())
     return local_table(

@@ -102,20 +102,28 @@ def per_column(
     return aggregate(rows, keys, f"{entries} AS _entries").selectExpr(*keys, "inline(_entries)")
 
 
+def melt(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Repeat each row per column, with the ``_column`` number and its text as ``_category``."""
+    values = array_of(f"string({quote(column)})" for column in columns)
+    return rows.selectExpr("*", f"posexplode({values}) AS (_column, _category)")
+
+
+def melted_names(columns: Sequence[str]) -> list[str]:
+    """Expressions that turn what ``melt`` adds into ``column_name`` and ``category``."""
+    return [f"{array_of(map(literal, columns))}[_column] AS column_name", "_category AS category"]
+
+
 def level_counts(
     rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), **figures: str
 ) -> DataFrame:
     """Count the rows per group, ``column_name`` and ``category`` (null too) in one pass."""
-    values = array_of(f"string({quote(column)})" for column in columns)
-    cells = rows.selectExpr("*", f"posexplode({values}) AS (_column, _category)")
     figures = {"n_rows": "count(*)", **figures}
     counts = aggregate(
-        cells,
+        melt(rows, columns),
         [*keys, "_column", "_category"],
         *(f"{figure} AS {name}" for name, figure in figures.items()),
     )
-    name = f"{array_of(map(literal, columns))}[_column] AS column_name"
-    return counts.selectExpr(*keys, name, "_category AS category", *figures)
+    return counts.selectExpr(*keys, *melted_names(columns), *figures)
 
 
 def with_place(report: DataFrame, *ascending: str, name: str = "place") -> DataFrame:

@@ -14,8 +14,6 @@ DEFAULT_LIMITS = {
     "localRows": 2_000,
     # A larger lookup table is broadcast up to this measured size, and shuffled beyond it.
     "broadcastBytes": 32 << 20,
-    # The most values that one task sorts to find an exact quantile.
-    "sortedValues": 20_000_000,
     # A CSV file beyond this size is parsed by many tasks instead of the one that read it.
     "largeFileBytes": 32 << 20,
     # A file in a folder beyond this size is not even read by one task.

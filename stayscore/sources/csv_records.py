@@ -61,8 +61,12 @@ def read_blocks(files: DataFrame, quoted: bool = True) -> DataFrame:
         if any(huge):
             parts.append(cut_huge_files(huge, pattern, quoted, _BLOCK_RECORDS))
             files = files.where(f"NOT {is_huge}")
-    blocks = union_all([_cut_whole_files(files, pattern), *parts])
-    return blocks.selectExpr("*", f"coalesce({_fields('header_line')}, {array_of([])}) AS header")
+    return with_header(union_all([_cut_whole_files(files, pattern), *parts]))
+
+
+def with_header(rows: DataFrame) -> DataFrame:
+    """Append ``header``, the names in ``header_line``."""
+    return rows.selectExpr("*", f"coalesce({_fields('header_line')}, {array_of([])}) AS header")
 
 
 def _exceeds(files: DataFrame, most_bytes: int) -> str:

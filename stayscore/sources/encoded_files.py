@@ -14,7 +14,7 @@ from stayscore.layout import PROCESSED_PREFIX, SPLITS
 from stayscore.runtime.frames import aggregate, computed_once
 from stayscore.runtime.tasks import concurrently
 from stayscore.sources.column_contract import ColumnContract
-from stayscore.sources.csv_records import read_blocks, read_records
+from stayscore.sources.csv_records import read_blocks, read_records, with_header
 from stayscore.sources.files import directly_in
 from stayscore.storage.scratch import materialize
 
@@ -72,21 +72,22 @@ def _parse_features(located: DataFrame) -> DataFrame:
 
 def check_files(files: DataFrame, contract: ColumnContract) -> DataFrame:
     """Per file: how its header departs from the contract, and how many records cannot be scored."""
-    located = _locate_features(read_blocks(files), contract.features)
-    known = array_of(map(literal, [*contract.features, contract.label]))
-    findings = (
-        f"struct(missing AS missing_features, array_except(header, {known}) AS extra_columns,"
-        " positions != sort_array(positions) AS reordered) AS findings"
-    )
     counts = aggregate(
-        _parse_features(located.selectExpr("*", findings)),
-        ["object_key"],
-        "max(IF(record_no > 1, NULL, findings)) AS findings",
+        _parse_features(_locate_features(read_blocks(files), contract.features)),
+        ["object_key", "header_line"],
         "count(record_no) AS n_records",
         "count(fault) AS bad_records",
     )
-    passes = "size(findings.missing_features) = 0 AND bad_records = 0 AS passes"
-    return counts.selectExpr("object_key", "findings.*", "n_records", "bad_records", passes)
+    known = array_of(map(literal, [*contract.features, contract.label]))
+    return _locate_features(with_header(counts), contract.features).selectExpr(
+        "object_key",
+        "missing AS missing_features",
+        f"array_except(header, {known}) AS extra_columns",
+        "positions != sort_array(positions) AS reordered",
+        "n_records",
+        "bad_records",
+        "size(missing) = 0 AND bad_records = 0 AS passes",
+    )
 
 
 def judge_records(
@@ -171,14 +172,14 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**CSV_OPTIONS, maxRecordsPerFile=most_records).csv(folder)
 
 
-def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, folders: str | list[str], schema: str) -> DataFrame:
     """Read what ``write_csv`` wrote. A wrong header or a broken record is an error."""
     options = CSV_OPTIONS | {"enforceSchema": False, "mode": "FAILFAST", "multiLine": True}
-    return spark.read.schema(schema).options(**options).csv(folder)
+    return spark.read.schema(schema).options(**options).csv(folders)
 
 
 def write_splits(rows: DataFrame, folder: str, columns: Sequence[str]) -> None:
-    """Write the given columns into one CSV folder per ``split_name``, without a shuffle or a sort."""
+    """Write the given columns into one CSV folder per ``split_name``, with no shuffle or sort."""
 
     def write(split: str) -> None:
         own = rows.where(f"split_name = {literal(split)}")
@@ -189,5 +190,5 @@ def write_splits(rows: DataFrame, folder: str, columns: Sequence[str]) -> None:
 
 def read_written_splits(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read what ``write_splits`` wrote, with ``split_name`` from each file's folder."""
-    rows = read_csv(spark, f"{folder}/{{{','.join(SPLITS)}}}", schema)
+    rows = read_csv(spark, [f"{folder}/{split}" for split in SPLITS], schema)
     return rows.selectExpr("*", "split_part(_metadata.file_path, '/', -2) AS split_name")

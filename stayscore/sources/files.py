@@ -55,8 +55,9 @@ def directly_in(folder: str, ending: str) -> str:
 
 def ends_in(endings: Iterable[str], any_case: bool = False) -> str:
     """The condition that a key has one of the endings."""
-    flags = "si" if any_case else "s"
-    return matches("object_key", f"(?{flags}).*(?:{'|'.join(map(re.escape, endings))})")
+    if any_case:
+        return matches("object_key", f"(?si).*(?:{'|'.join(map(re.escape, endings))})")
+    return "(" + " OR ".join(f"endswith(object_key, {literal(end)})" for end in endings) + ")"
 
 
 def require_files(files: DataFrame, description: str) -> DataFrame:

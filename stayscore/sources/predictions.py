@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from stayscore.functions.sql import matches
 from stayscore.functions.values import DECIMAL, reads_as
 from stayscore.layout import BATCH_PREFIX
-from stayscore.operators.lookup import Lookup
 from stayscore.runtime.frames import aggregate
 from stayscore.sources.csv_records import read_blocks, read_lines
 from stayscore.sources.files import below
+from stayscore.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +46,7 @@ def read_output_lines(
 
 def verify_output(files: DataFrame, folder: str = BATCH_PREFIX, ending: str = ".out") -> DataFrame:
     """Per output file its status and line counts. Warns of empty files and unexpected headers."""
-    report = Lookup.of(
+    report = materialize(
         aggregate(
             read_output_lines(files, folder, ending),
             ["object_key", "file_status"],
@@ -55,7 +55,7 @@ def verify_output(files: DataFrame, folder: str = BATCH_PREFIX, ending: str = ".
             "count_if(pred = 1) AS flagged",
             "avg(proba) AS mean_proba",
         )
-    ).table
+    )
     statuses = aggregate(report, ["file_status"], "count(*)", "min(object_key)").collect()
     if not statuses:
         raise FileNotFoundError(f"Found no {ending} file below {folder!r}")

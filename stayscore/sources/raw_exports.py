@@ -10,10 +10,16 @@ from pyspark.sql import DataFrame
 from stayscore.functions.sql import array_of, literal, one_of, quote, struct_of
 from stayscore.functions.values import BOOLEAN, INTEGER, NUMBER, parse_number, reads_as, strip
 from stayscore.layout import DATA_COLUMNS, IDENTIFIER
-from stayscore.operators.lookup import Lookup
-from stayscore.runtime.frames import aggregate, with_columns
+from stayscore.operators.cleaning import split_by_kind
+from stayscore.runtime.frames import aggregate, compiled_apart, with_columns
 from stayscore.runtime.tasks import concurrently
-from stayscore.sources.csv_records import OVERLONG, overlong_records, read_blocks, read_records
+from stayscore.sources.csv_records import (
+    OVERLONG,
+    overlong_records,
+    read_blocks,
+    read_records,
+    with_header,
+)
 from stayscore.sources.files import ends_in, require_files
 from stayscore.storage.scratch import materialize
 
@@ -80,12 +86,12 @@ def align_records(
         f"{array_of(positions, 'INT')} AS _own",
         f"array_compact(transform(header, (name, at) -> IF({known}, NULL, at))) AS _other",
     )
-    own = [_value(f"get(fields, _own[{number}])") for number in range(len(headers))]
-    extra = struct_of(name="header[at]", value=_value("get(fields, at)"))
-    extras = f"transform(_other, at -> {extra})"
-    return read_records(located).selectExpr(
+    value = _value("get(fields, at)")
+    extras = f"transform(_other, at -> {struct_of(name='header[at]', value=value)})"
+    records = read_records(located).selectExpr("*", f"transform(_own, at -> {value}) AS _values")
+    return records.selectExpr(
         *RECORD_KEY,
-        *(f"{value} AS {quote(name)}" for value, name in zip(own, headers)),
+        *(f"get(_values, {number}) AS {quote(name)}" for number, name in enumerate(headers)),
         f"map_from_entries(filter({extras}, extra -> extra.value IS NOT NULL)) AS extras",
         f"IF(record_no IS NULL, NULL, {OVERLONG}) AS overlong",
         "IF(overlong, record, NULL) AS record",
@@ -107,16 +113,14 @@ def read_exports(files: DataFrame, quarantine: str) -> DataFrame:
 def audit_exports(files: DataFrame) -> DataFrame:
     """Per CSV file: encoding, record counts, and the columns that other files have and it lacks."""
     records = read_records(read_blocks(files.where(ends_in(EXPORT_ENDINGS, any_case=True))))
-    audits = Lookup.of(
-        aggregate(
-            records.selectExpr("*", "IF(record_no > 1, NULL, header) AS first_header"),
-            ["object_key", "text_encoding"],
-            "max(first_header) AS header",
-            "count(record_no) AS n_records",
-            "count_if(array_size(fields) < size(header)) AS short_records",
-            f"count_if({OVERLONG}) AS long_records",
-        )
-    ).table
+    counts = aggregate(
+        records,
+        ["object_key", "text_encoding", "header_line"],
+        "count(record_no) AS n_records",
+        "count_if(array_size(fields) < size(header)) AS short_records",
+        f"count_if({OVERLONG}) AS long_records",
+    )
+    audits = materialize(with_header(counts))
     all_names = (
         audits.selectExpr("explode(header) AS name")
         .where(f"NOT {one_of('name', IDENTIFIER_HEADERS)}")
@@ -191,32 +195,35 @@ class ExportTable:
 
 
 def load_exports(files: DataFrame, target: str, quarantine: str) -> ExportTable:
-    """Parse the files once into a typed scratch table, writing overlong records aside."""
+    """Parse the files into a typed scratch table, writing overlong records aside."""
     blocks = read_blocks(require_files(files, "CSV file")).persist()
     try:
-        types = dict(infer_types(blocks).select("column_name", "column_type").collect())
-        types.pop(IDENTIFIER_HEADERS[0], None)
-        if target not in types:
-            raise ValueError(f"No export has the target column {target}")
-        types |= {header: "double" for header in COERCED_HEADERS if header in types}
-        types[target] = "string"
-        names = {header: f"c{number:05d}" for number, header in enumerate(sorted(types))}
-        aligned = align_records(blocks, {name: [header] for header, name in names.items()})
-        typed = {name: _typed(name, types[header]) for header, name in names.items()}
-        rows, _ = concurrently(
+        table, _ = concurrently(
             files.sparkSession,
-            lambda: materialize(with_columns(accepted_records(aligned).drop("extras"), typed)),
+            lambda: _typed_table(blocks, target),
             lambda: overlong_records(blocks).write.parquet(quarantine),
         )
     finally:
         blocks.unpersist()
-    numeric = [name for header, name in names.items() if types[header] in ("bigint", "double")]
-    categorical = [name for name in names.values() if name not in (*numeric, names[target])]
+    return table
+
+
+def _typed_table(blocks: DataFrame, target: str) -> ExportTable:
+    types = dict(infer_types(blocks).select("column_name", "column_type").collect())
+    types.pop(IDENTIFIER_HEADERS[0], None)
+    if target not in types:
+        raise ValueError(f"No export has the target column {target}")
+    names = {header: f"c{number:05d}" for number, header in enumerate(sorted(types))}
+
+    def typed(header: str) -> str:
+        if header in COERCED_HEADERS:
+            return parse_number(names[header])
+        is_number = header != target and types[header] in ("bigint", "double")
+        return f"CAST({strip(names[header])} AS {types[header] if is_number else 'string'})"
+
+    aligned = align_records(blocks, {name: [header] for header, name in names.items()})
+    texts = compiled_apart(accepted_records(aligned).drop("extras"))
+    rows = materialize(with_columns(texts, {names[header]: typed(header) for header in names}))
+    kinds = split_by_kind(rows, [name for header, name in names.items() if header != target])
     headers = {name: header for header, name in names.items()}
-    return ExportTable(rows, headers, numeric, categorical, names[target])
-
-
-def _typed(text: str, column_type: str) -> str:
-    if column_type == "double":
-        return parse_number(text)
-    return f"bigint({strip(text)})" if column_type == "bigint" else strip(text)
+    return ExportTable(rows, headers, *kinds, names[target])

@@ -9,7 +9,6 @@ from tests.awkward_data import write_awkward_warehouse
 # Limits so low that even tiny tables take the plans meant for huge ones.
 _AT_SCALE = {
     "smallInputBytes": 0,
-    "sortedValues": 0,
     "largeFileBytes": 1_000,
     "inlineCategories": 12,
 }

@@ -16,19 +16,20 @@ from tests import brute_force
 from tests.comparing import records, run_sql
 
 
-def test_quantiles_stay_exact_when_brackets_are_narrowed_again(spark, at_scale):
+def test_quantiles_are_exact_however_the_values_are_spread(spark):
     rng = np.random.default_rng(1)
     values = pd.DataFrame(
         {
             "smooth": rng.normal(size=60_001),
             "tied": np.where(rng.random(60_001) < 0.4, 0.0, rng.normal(size=60_001)),
+            "crowded": np.append(1e9 + rng.random(60_000) ** 8, 1e9 + 1e5),
             "spread": np.exp(rng.uniform(-300, 300, size=60_001)),
         }
     )
     shares = [0.0, 0.1234, 0.3, 0.5, 0.99999, 1.0]
     found = describe(spark.createDataFrame(values).repartition(5), list(values), shares)
     for name in values:
-        assert found[name].quantiles == pytest.approx(np.quantile(values[name], shares), rel=1e-9)
+        assert found[name].quantiles == pytest.approx(np.quantile(values[name], shares), rel=1e-15)
 
 
 def test_outliers_of_short_flat_infinite_and_empty_columns(spark):
