@@ -129,7 +129,8 @@ def _score(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _verify(spark: SparkSession, args: Arguments) -> DataFrame:
     """Check files of proba,pred lines."""
-    return verify_output(open_files(spark, args.output), args.prefix, args.ending)
+    files = open_files(spark, args.output, keep_empty=True)
+    return verify_output(files, args.prefix, args.ending)
 
 
 def _workflow(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import cached_property, partial
@@ -60,7 +61,8 @@ class TrainingSet:
         self.is_wide = width > size_limit(encoded.sparkSession, "newtonWidth")
         name = f"string({quote(part)})" if part else literal(WHOLE)
         self._rows = encoded.selectExpr(f"{name} AS part", "label", "numbers", "slots")
-        self._blocks = self._rows.mapInArrow(_pack, _BLOCK_SCHEMA)
+        grouped = self._rows.sortWithinPartitions("part") if part else self._rows
+        self._blocks = grouped.mapInArrow(_pack, _BLOCK_SCHEMA)
 
     @classmethod
     def of_array(
@@ -102,7 +104,8 @@ class TrainingSet:
         """Answer all probes in one pass. Only sums leave the tasks, never rows."""
         size = self.width + 1
         totals = np.zeros((len(probes), 1 + size + size * size))
-        sums = self._blocks.mapInArrow(
+        wanted = sorted({part for probe in probes for part in probe.parts})
+        sums = self._blocks.where(one_of("part", wanted)).mapInArrow(
             partial(_sum_losses, probes=probes, width=self.width),
             "probe bigint, sums array<double>",
         )
@@ -146,21 +149,20 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels = batch["label"].to_numpy().astype(bool)
         numbers = batch["numbers"].flatten().to_numpy().reshape(len(batch), -1)
         slots = batch["slots"].flatten().fill_null(-1).to_numpy().reshape(len(batch), -1)
-        parts = batch["part"].dictionary_encode()
-        codes = parts.indices.to_numpy()
-        members = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
+        codes = batch["part"].dictionary_encode().indices.to_numpy()
+        part_starts = np.flatnonzero(np.diff(codes)) + 1
+        bounds = sorted({*part_starts.tolist(), *range(0, len(batch), _BLOCK_ROWS), len(batch)})
         yield pa.RecordBatch.from_pylist(
             [
                 {
-                    "part": part,
-                    "n_rows": len(block),
-                    "positives": int(labels[block].sum()),
-                    "labels": labels[block].tobytes(),
-                    "numbers": numbers[block].tobytes(),
-                    "slots": slots[block].tobytes(),
+                    "part": batch["part"][start].as_py(),
+                    "n_rows": end - start,
+                    "positives": int(labels[start:end].sum()),
+                    "labels": labels[start:end].tobytes(),
+                    "numbers": numbers[start:end].tobytes(),
+                    "slots": slots[start:end].tobytes(),
                 }
-                for part, own in zip(parts.dictionary.to_pylist(), members)
-                for block in np.split(own, range(_BLOCK_ROWS, len(own), _BLOCK_ROWS))
+                for start, end in itertools.pairwise(bounds)
             ]
         )
 

@@ -52,7 +52,8 @@ def model_card(group: str, document: Mapping) -> str:
     lines = [
         f"# {document['job_name']}",
         "",
-        f"Ranks {group} customers by their chance of leaving, to direct retention outreach.",
+        "Ranks customers by their chance of leaving, to direct retention outreach.",
+        f"Model group: {group}.",
         f"Evaluated on {tn + fp + fn + tp} test records at {document['generated_at']}.",
         "",
         "| ROC AUC | PR AUC | Best threshold |",

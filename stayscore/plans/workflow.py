@@ -104,7 +104,9 @@ def _outcome(
     predictions = read_csv(
         spark, f"{scores}/{batch_scoring.PREDICTIONS}", batch_scoring.PREDICTION_SCHEMA
     )
-    records = read_written_splits(spark, splits, schema).join(predictions, list(RECORD_KEY), "left")
-    return records.selectExpr(
+    records = read_written_splits(spark, splits, schema)
+    test = records.where("split_name = 'test'").join(predictions, list(RECORD_KEY), "left")
+    unscored = records.where("split_name != 'test'")
+    return test.unionByName(unscored, allowMissingColumns=True).selectExpr(
         *RECORD_KEY, "label", "split_name", "proba", f"{literal(threshold)} AS threshold", "pred"
     )

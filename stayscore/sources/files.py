@@ -8,38 +8,54 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from pathlib import PurePosixPath
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscore.functions.sql import literal, matches, one_of
-from stayscore.storage.documents import locate
+from stayscore.runtime.frames import local_table
+from stayscore.storage.documents import escape_glob, locate
 
 
 def read_folder(
-    spark: SparkSession, folder: str, pattern: str = "*", subfolder: str = ""
+    spark: SparkSession,
+    folder: str,
+    pattern: str = "*",
+    subfolder: str = "",
+    keep_empty: bool = False,
 ) -> DataFrame:
     """The files below a folder on any Hadoop file system, keyed by their path within it.
 
-    Files outside the subfolder, or whose names do not match the pattern, are never opened.
+    Files outside the subfolder, or whose names do not match the pattern, are never opened. Spark
+    lists empty files but does not scan them; ``keep_empty`` adds them back, without a time.
     """
     root = locate(spark, folder)[1].toString().rstrip("/")
-    files = spark.read.load(
-        f"{root}/{subfolder}", "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern
-    )
-    return files.selectExpr(
-        f"substr(path, {len(root) + 2}) AS object_key",
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    files = reader.load(escape_glob(f"{root}/{subfolder}"), "binaryFile").selectExpr(
         "convert_timezone('UTC', modificationTime) AS modified_at",
         "content AS body",
         "length AS size_bytes",
         "path",
         "_metadata.file_path AS uri",
     )
-
-
-def open_files(spark: SparkSession, path: str) -> DataFrame:
+    if keep_empty:
+        paths = (unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles())
+        listed = local_table(
+            spark,
+            [(path, b"", 0) for path in paths if PurePosixPath(path).match(pattern)],
+            "path string, body binary, size_bytes bigint",
+        )
+        empty = listed.join(files.select("path"), "path", "left_anti")
+        files = files.unionByName(empty, allowMissingColumns=True)
+    return files.selectExpr(f"substr(path, {len(root) + 2}) AS object_key", "*")
+
+
+def open_files(spark: SparkSession, path: str, keep_empty: bool = False) -> DataFrame:
     """A packed file table if the path ends in ``.parquet``, else the files below that folder."""
-    packed = path.rstrip("/").endswith(".parquet")
-    return spark.read.parquet(path) if packed else read_folder(spark, path)
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path)
+    return read_folder(spark, path, keep_empty=keep_empty)
 
 
 def below(prefix: str, ending: str = "") -> str:

@@ -29,6 +29,16 @@ def test_the_stages_run_one_by_one_on_a_folder_of_exports(spark, tmp_path):
     assert len(written) == 25 and 0 < written.pred.sum() < 25
 
 
+def test_verifying_a_folder_sees_its_empty_files(spark, tmp_path):
+    folder = tmp_path / "batch [1] %41"
+    folder.mkdir()
+    (folder / "good.out").write_text("proba,pred\n0.5,1\n")
+    (folder / "nothing.out").touch()
+    main(["verify", str(folder), "--save", f"{tmp_path}/result"])
+    statuses = pd.read_parquet(tmp_path / "result").set_index("object_key").file_status
+    assert sorted(statuses.items()) == [("good.out", "ok"), ("nothing.out", "empty")]
+
+
 def test_a_query_runs_by_name_and_keeps_its_documents(spark, warehouse, tmp_path):
     places = ["--location", f"{tmp_path}/report", "--save", f"{tmp_path}/result"]
     main(["query", "profile_report", warehouse, *places])
