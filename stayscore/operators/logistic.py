@@ -9,6 +9,7 @@ L-BFGS takes up to a hundred for each. Wide models go to MLlib.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -24,9 +25,12 @@ log = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 200
 
-# Fitting stops within this share of the minimum, or when gains vanish in rounding noise.
+# Fitting stops within this share of the minimum.
 _TOLERANCE = 1e-5
-_NOISE = 1e-13
+# A gain below this share of the objective is lost in rounding.
+_NOISE = 1e-15
+# An objective below this share of a coin toss's leaves nothing to gain.
+_PERFECT = 1e-10
 
 
 @dataclass(frozen=True)
@@ -137,9 +141,8 @@ class _Descent:
         self._max_iterations = max_iterations
         self._penalised = np.append(np.ones(width), 0.0)
         self._point = np.append(self.fit.model.coefficients, self.fit.model.intercept)
+        self._gradient = np.zeros(width + 1)
         self._step = np.zeros(width + 1)
-        self._expected_gain = 0.0
-        self._overshoots = 0
 
     def probe(self) -> Probe:
         return Probe(self._problem.parts, self._problem.weights, self._point + self._step)
@@ -148,29 +151,41 @@ class _Descent:
         """Accept the probed point and aim from there, or shorten the step if it was no better."""
         point, c, moved = self._point + self._step, self._problem.c, bool(self._step.any())
         objective = float(c * loss.value + point[:-1] @ point[:-1] / 2)
+        gradient = c * loss.gradient + self._penalised * point
         if moved and not objective < self.fit.objective:
-            self._shorten()
+            self._shorten(objective - self.fit.objective, gradient)
             return
-        gradient = c * loss.gradient + self._penalised * point
-        self._point, self._overshoots = point, 0
+        self._point, self._gradient = point, gradient
         self._step = _newton_step(gradient, c * loss.curvature + np.diag(self._penalised))
-        self._expected_gain = -(gradient @ self._step) / 2
-        # The penalty alone gives curvature 1, so half the squared gradient bounds what is left.
-        left = max(self._expected_gain, gradient @ gradient / 2)
+        guessing = c * loss.weight * math.log(2)
         self.fit = Fit(
             LinearModel(point[:-1].tolist(), float(point[-1])),
             objective,
             objective if self.fit.start_objective is None else self.fit.start_objective,
             self.fit.iterations + moved,
-            bool(left <= _TOLERANCE * objective or self._expected_gain <= _NOISE * objective),
+            bool(self._is_minimal(objective) or objective <= _PERFECT * guessing),
         )
         self.finished = self.fit.converged or self.fit.iterations >= self._max_iterations
-
-    def _shorten(self) -> None:
-        self._overshoots += 1
-        self._step = self._step / 2**self._overshoots
-        self._expected_gain /= 2**self._overshoots
-        if self._expected_gain <= _NOISE * self.fit.objective:
+        # A start that is worse than guessing misleads Newton steps, so go to all zeros first.
+        if objective > guessing * (1 + _TOLERANCE):
+            self._step = -point
+
+    def _is_minimal(self, objective: float) -> bool:
+        """The penalty alone gives curvature 1, so half the squared gradient bounds what is left."""
+        expected_gain = -(self._gradient @ self._step) / 2
+        left = max(expected_gain, self._gradient @ self._gradient / 2)
+        return left <= _TOLERANCE * objective or expected_gain <= _NOISE * objective
+
+    def _shorten(self, rise: float, gradient: np.ndarray) -> None:
+        """Cut the step back to where the tangents at its two ends meet.
+
+        That halves it in a smooth valley, and finds at once the foot of the wall that a row with an
+        extreme feature puts up.
+        """
+        first_slope, last_slope = self._gradient @ self._step, gradient @ self._step
+        if -first_slope > _NOISE * self.fit.objective and last_slope > rise:
+            self._step = self._step * (last_slope - rise) / (last_slope - first_slope)
+        else:
             self.fit, self.finished = replace(self.fit, converged=True), True
 
 
@@ -180,7 +195,7 @@ def _newton_step(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
         raise ValueError("A feature is too large to train on: its square overflows")
     scale = np.sqrt(np.maximum(np.diag(curvature), 1e-9))
     balanced = curvature / np.outer(scale, scale)
-    np.fill_diagonal(balanced, 1 + 1e-12)
+    np.fill_diagonal(balanced, 1 + 1e-14)
     return -np.linalg.solve(balanced, gradient / scale) / scale
 
 

@@ -41,12 +41,19 @@ class Probe(NamedTuple):
 
 
 class Loss(NamedTuple):
-    """The answer to a probe: the loss with its first and second derivatives."""
+    """The answer to a probe: the rows' total weight, and the loss with its two derivatives."""
 
+    weight: float
     value: float
     gradient: np.ndarray
     curvature: np.ndarray
 
+    @classmethod
+    def unpack(cls, sums: np.ndarray, width: int) -> Loss:
+        """Read the four parts from the flat array in which tasks add them up."""
+        gradient, curvature = np.split(sums[2:], [width + 1])
+        return cls(sums[0], sums[1], gradient, curvature.reshape(width + 1, width + 1))
+
 
 class TrainingSet:
     """Rows of ``label``, ``numbers`` and ``slots``, in named parts such as groups or folds.
@@ -103,7 +110,7 @@ class TrainingSet:
     def measure(self, probes: Sequence[Probe]) -> list[Loss]:
         """Answer all probes in one pass. Only sums leave the tasks, never rows."""
         size = self.width + 1
-        totals = np.zeros((len(probes), 1 + size + size * size))
+        totals = np.zeros((len(probes), 2 + size + size * size))
         wanted = sorted({part for probe in probes for part in probe.parts})
         sums = self._blocks.where(one_of("part", wanted)).mapInArrow(
             partial(_sum_losses, probes=probes, width=self.width),
@@ -117,9 +124,7 @@ class TrainingSet:
             entries = sums.selectExpr("probe", "posexplode(sums) AS (entry, value)")
             found = aggregate(entries, ["probe", "entry"], "sum(value) AS value").toArrow()
             totals[found["probe"].to_numpy(), found["entry"].to_numpy()] = found["value"].to_numpy()
-        return [
-            Loss(row[0], row[1 : size + 1], row[size + 1 :].reshape(size, size)) for row in totals
-        ]
+        return [Loss.unpack(total, self.width) for total in totals]
 
     @cached_property
     def _task_count(self) -> int:
@@ -207,4 +212,4 @@ def _loss_sums(design: np.ndarray, labels: np.ndarray, probe: Probe) -> np.ndarr
     miss = np.where(margin > 0, tail, 1.0) / (1.0 + tail)
     scaled = design * (np.sqrt(weight * tail) / (1.0 + tail))[:, None]
     gradient, curvature = -(weight * sign * miss) @ design, scaled.T @ scaled
-    return np.concatenate([[weight @ loss], gradient, curvature.ravel()])
+    return np.concatenate([[weight.sum(), weight @ loss], gradient, curvature.ravel()])

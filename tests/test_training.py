@@ -57,6 +57,22 @@ def test_a_distant_start_and_a_huge_feature_still_converge(spark, limits):
     _assert_minimal(x, y, [*fit.model.coefficients, fit.model.intercept], fit.objective)
 
 
+def test_one_extreme_value_does_not_stall_a_warm_start(spark):
+    x, y = _noisy_rows()
+    x[0, 0], y[0] = 1e6, 0
+    weights = tuple(len(y) / (2 * np.bincount(y)))
+    problems = {
+        slope: Problem(weights, start=Fit(LinearModel([slope, 0.0, 0.0], 0.0)))
+        for slope in (1.5, -1e-3)
+    }
+    passes = []
+    with _small_set(spark, x, y) as rows:
+        fits = fit_models(rows, problems, after_pass=passes.append)
+    assert len(passes) < 25
+    for fit in fits.values():
+        _assert_minimal(x, y, [*fit.model.coefficients, fit.model.intercept], fit.objective)
+
+
 def test_the_iteration_limit_warns_and_one_label_fails(spark, caplog):
     x, y = _noisy_rows()
     fit, _ = fit_model(_small_set(spark, x, y), max_iterations=1)
