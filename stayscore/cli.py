@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,13 @@ from stayscore.streaming.delivery import StreamJob
 
 Arguments = argparse.Namespace
 
+
+def _plain_name(name: str) -> str:
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", name):
+        raise argparse.ArgumentTypeError("use letters and digits, joined by _, . or -")
+    return name
+
+
 _OPTIONS = {
     "exports": {"help": "folder of raw CSV exports, or a packed file table (.parquet)"},
     "splits": {"help": "output of preprocess, or a folder with train, val, test and artifacts"},
@@ -39,7 +47,7 @@ _OPTIONS = {
     "output": {"help": "where to publish the results"},
     "warehouse": {"help": "folder with one Parquet file or folder per table"},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "the query to run"},
-    "job_name": {"help": "the name that the trained model goes by"},
+    "job_name": {"type": _plain_name, "help": "the name that the trained model goes by"},
     "version_id": {"type": int},
     "--target": {"default": TARGET_HEADER},
     "--prefix": {"default": "", "help": "read only the files whose key starts like this"},

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stayscore.functions.sql import literal
 from stayscore.runtime.frames import aggregate
 from stayscore.storage.scratch import materialize, scratch_scope
-from stayscore.storage.tables import KeyedTable
+from stayscore.storage.tables import StoredTable
 
 
 def _per_customer(rows: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ class CustomerRisk:
     """Per customer, the latest scored request and the number of scored requests."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._table = KeyedTable(spark, location, _per_customer)
+        self._table = StoredTable(spark, location, _per_customer)
 
     @scratch_scope()
     def merge(self, scored: DataFrame) -> None:

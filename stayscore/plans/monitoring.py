@@ -16,7 +16,7 @@ from stayscore.runtime.frames import aggregate, greatest_per, local_table
 from stayscore.runtime.tasks import concurrently
 from stayscore.storage.commits import publish, published
 from stayscore.storage.documents import read_json, write_json
-from stayscore.storage.tables import KeyedTable
+from stayscore.storage.tables import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -98,7 +98,7 @@ class DriftMonitor:
         folder = published(self._spark, self._location)
         if folder is None:
             raise FileNotFoundError(f"There is no baseline at {self._location}")
-        results = KeyedTable(self._spark, f"{folder}/checks", _newest_checks)
+        results = StoredTable(self._spark, f"{folder}/checks", _newest_checks)
         arrived = requests
         if checked_until := results.progress.get("received_until"):
             since = literal(datetime.fromisoformat(checked_until))

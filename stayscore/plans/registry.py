@@ -17,7 +17,7 @@ from stayscore.runtime.frames import aggregate, greatest_per, local_table, over,
 from stayscore.runtime.tasks import concurrently
 from stayscore.sources.files import require_files
 from stayscore.sources.tables import SCHEMAS
-from stayscore.storage.tables import KeyedTable, StoredTable
+from stayscore.storage.tables import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +42,7 @@ class Registry:
         self._spark = spark
         self._seed = seed
         self._table = StoredTable(spark, f"{location}/versions")
-        self.quarantine = KeyedTable(spark, f"{location}/quarantine", lambda rows: rows.distinct())
+        self.quarantine = StoredTable(spark, f"{location}/quarantine", lambda rows: rows.distinct())
 
     def versions(self) -> DataFrame:
         """All versions."""

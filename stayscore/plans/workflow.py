@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,9 +21,11 @@ from stayscore.sources.encoded_files import read_csv, read_written_splits
 from stayscore.sources.files import read_folder
 from stayscore.sources.raw_exports import RECORD_KEY, TARGET_HEADER
 from stayscore.storage.commits import published
-from stayscore.storage.documents import exists
+from stayscore.storage.documents import exists, read_json, write_json
 from stayscore.storage.scratch import scratch_scope
 
+_JOB_NAME = "workflow-model"
+
 
 def as_training_run(spark: SparkSession, model_output: str, group: str, job_name: str) -> DataFrame:
     """A published model as the table of training runs that evaluating and registering take."""
@@ -52,7 +54,8 @@ class Workflow:
     @scratch_scope()
     def run(self, files: DataFrame) -> DataFrame:
         """Run the unfinished stages; return every labelled record with its split and prediction."""
-        spark, job_name = files.sparkSession, f"{self.group}-train"
+        spark = files.sparkSession
+        self._pin_settings(spark)
         prepared, trained, evaluated, scored = (
             f"{self.root}/{stage}" for stage in ("preprocess", "train", "evaluate", "score")
         )
@@ -65,11 +68,11 @@ class Workflow:
         if not published(spark, trained):
             split_files = read_folder(spark, splits, "*.csv")
             train_from_files(split_files, saved, trained, self.training, prefix="")
-        run = as_training_run(spark, trained, self.group, job_name)
+        run = as_training_run(spark, trained, self.group, _JOB_NAME)
 
         test_files = read_folder(spark, splits, "*.csv", "test")
         artifacts = f"{evaluated}/{ARTIFACTS}"
-        if not exists(spark, evaluation_path(artifacts, job_name)):
+        if not exists(spark, evaluation_path(artifacts, _JOB_NAME)):
             evaluate_newest_runs(run, test_files, saved.contract, artifacts, prefix="")
         evaluations = read_folder(spark, evaluated, "*.json")
 
@@ -85,6 +88,15 @@ class Workflow:
             spark, splits, saved.contract, published(spark, scored), serving["threshold"]
         )
 
+    def _pin_settings(self, spark: SparkSession) -> None:
+        """Refuse to resume with other settings than the finished stages ran with."""
+        path = f"{self.root}/settings.json"
+        settings = {name: value for name, value in asdict(self).items() if name != "root"}
+        if not exists(spark, path):
+            write_json(spark, path, settings)
+        elif read_json(spark, path) != settings:
+            raise ValueError(f"This workflow was started with other settings; see {path}")
+
 
 def _approvals(versions: DataFrame) -> DataFrame:
     return versions.where(f"approval_status = {literal(PENDING)}").selectExpr(

@@ -9,13 +9,14 @@ root takes one writer at a time.
 from __future__ import annotations
 
 import bisect
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from stayscore.storage.documents import exists, read_json, write_json
+from stayscore.storage.documents import exists, list_names, read_json, write_json
 
 
 class CommitLog:
@@ -27,6 +28,11 @@ class CommitLog:
         self.version = self._count_records()
         self.latest: dict = read_json(spark, self._record(self.version)) if self.version else {}
 
+    @property
+    def folders(self) -> list[str]:
+        """The names of the data folders that the newest record points to."""
+        return self.latest.get("folders", [])
+
     def new_folder_name(self) -> str:
         """An unused name for data that the next record may point to."""
         return f"v{self.version + 1:05d}-{uuid.uuid4().hex[:12]}"
@@ -58,13 +64,21 @@ def publish(spark: SparkSession, root: str) -> Iterator[str]:
     log = CommitLog(spark, root)
     name = log.new_folder_name()
     yield f"{log.root}/{name}"
-    log.commit({"folder": name})
+    log.commit({"folders": [name]})
 
 
 def published(spark: SparkSession, root: str) -> str | None:
     """The folder with the root's current output, or None if no job has finished there."""
     log = CommitLog(spark, root)
-    return f"{log.root}/{log.latest['folder']}" if log.latest else None
+    return f"{log.root}/{log.folders[0]}" if log.folders else None
+
+
+def superseded(spark: SparkSession, root: str) -> list[str]:
+    """The root's data folders that no new reader will use, and that its owner may remove."""
+    log = CommitLog(spark, root)
+    attempts = (re.fullmatch(r"v(\d+)-\w+", name) for name in list_names(spark, log.root))
+    past = {found[0] for found in attempts if found and int(found[1]) <= log.version}
+    return [f"{log.root}/{name}" for name in sorted(past - set(log.folders))]
 
 
 def current_folder(spark: SparkSession, path: str) -> str:

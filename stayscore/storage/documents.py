@@ -45,6 +45,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies directly in a folder."""
+    system, location = locate(spark, folder)
+    return [entry.getPath().getName() for entry in system.listStatus(location)]
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    system, location = locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a UTF-8 document."""
     system, location = locate(spark, path)

@@ -8,17 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stayscore.storage.commits import CommitLog
+from stayscore.storage.documents import folder_bytes
 
 
 class StoredTable:
-    """A list of Parquet folders, with a note of how far the writing job has come.
+    """A few Parquet folders, with a note of how far the writing job has come.
 
     The note (``progress``) is committed together with the data, which lets a restarted job skip
     exactly the batches that the table already holds.
+
+    With ``combine`` the table has one row per key, and ``add`` inserts new keys and updates known
+    ones. The function folds rows into one per key, whatever their order or grouping. A batch is
+    stored beside the earlier rows and folded in on reading, so an update costs the size of the
+    batch and not of the table.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        max_folders: int = 16,
+    ) -> None:
         self._log = CommitLog(spark, root)
+        self._combine = combine
+        self._max_folders = max_folders
 
     @property
     def exists(self) -> bool:
@@ -30,63 +44,44 @@ class StoredTable:
         """The notes of all commits so far, later ones overriding earlier ones."""
         return self._log.latest.get("progress", {})
 
-    @property
-    def _parts(self) -> list[str]:
-        return self._log.latest.get("parts", [])
-
     def read(self) -> DataFrame:
         """The committed rows."""
         if not self.exists:
             raise FileNotFoundError(f"There is no table at {self._log.root}")
-        reader = self._log.spark.read.schema(StructType.fromJson(self._log.latest["schema"]))
-        return reader.parquet(*(f"{self._log.root}/{part}" for part in self._parts))
+        stored = self._read(self._log.folders)
+        return self._combine(stored) if len(self._log.folders) > 1 else stored
 
-    def replace(self, rows: DataFrame, progress: dict | None = None) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole content."""
-        self._commit(rows, [], progress)
+        self._commit(self._combine(rows), [], {})
 
     def add(self, rows: DataFrame, progress: dict | None = None) -> None:
-        """Add the rows to the content."""
-        self._commit(rows, self._parts, progress)
+        """Add the rows. Once too many folders have gathered, the newest are rewritten with them."""
+        batch, kept = self._combine(rows), self._settled_folders()
+        if rewritten := self._log.folders[len(kept) :]:
+            batch = self._combine(batch.unionByName(self._read(rewritten)))
+        self._commit(batch, kept, progress or {})
+
+    def _settled_folders(self) -> list[str]:
+        """The older folders that dwarf all newer ones. Sparing them keeps rewrites rare."""
+        folders = self._log.folders
+        if len(folders) < self._max_folders:
+            return folders
+        sizes = [folder_bytes(self._log.spark, f"{self._log.root}/{name}") for name in folders]
+        settled = (n for n in range(1, len(sizes) - 1) if sizes[n - 1] > 2 * sum(sizes[n:]))
+        return folders[: max(settled, default=0)]
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        reader = self._log.spark.read.schema(StructType.fromJson(self._log.latest["schema"]))
+        return reader.parquet(*(f"{self._log.root}/{name}" for name in folders))
 
-    def _commit(self, rows: DataFrame, kept: list[str], progress: dict | None) -> None:
-        part = self._log.new_folder_name()
-        rows.write.parquet(f"{self._log.root}/{part}")
+    def _commit(self, rows: DataFrame, kept: list[str], progress: dict) -> None:
+        name = self._log.new_folder_name()
+        rows.write.parquet(f"{self._log.root}/{name}")
         self._log.commit(
             {
-                "parts": [*kept, part],
+                "folders": [*kept, name],
                 "schema": rows.schema.jsonValue(),
-                "progress": self.progress | (progress or {}),
+                "progress": self.progress | progress,
             }
         )
-
-
-class KeyedTable(StoredTable):
-    """A table with one row per key, in which ``add`` inserts new keys and updates known ones.
-
-    ``combine`` folds rows into one per key, and must not care about their order or grouping. A
-    batch is stored beside the earlier rows and folded in when the table is read, so an update
-    costs the size of the batch and not of the table. Once ``max_parts`` folders have gathered,
-    the next update rewrites them as one.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        combine: Callable[[DataFrame], DataFrame],
-        max_parts: int = 16,
-    ) -> None:
-        super().__init__(spark, root)
-        self._combine = combine
-        self._max_parts = max_parts
-
-    def read(self) -> DataFrame:
-        stored = super().read()
-        return self._combine(stored) if len(self._parts) > 1 else stored
-
-    def add(self, rows: DataFrame, progress: dict | None = None) -> None:
-        if len(self._parts) < self._max_parts:
-            super().add(self._combine(rows), progress)
-        else:
-            self.replace(self._combine(rows.unionByName(super().read())), progress)

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stayscore.runtime.tasks import ship_with_tasks
 from stayscore.storage.scratch import scratch_scope
-from stayscore.storage.tables import KeyedTable, StoredTable
+from stayscore.storage.tables import StoredTable
 
 ship_with_tasks(__name__)
 
@@ -89,13 +89,13 @@ class StreamJob:
 
         @scratch_scope()
         def merge(batch: DataFrame, batch_id: int) -> None:
-            table = KeyedTable(batch.sparkSession, location, combine)
+            table = StoredTable(batch.sparkSession, location, combine)
             if not add_batch(table, changes(batch), batch_id):
                 # A replayed batch must still be computed, or the stream's state would lack its ids.
                 batch.write.format("noop").mode("append").save()
 
         self.run(spark, events.writeStream.foreachBatch(merge))
-        result = KeyedTable(spark, location, combine)
+        result = StoredTable(spark, location, combine)
         return result.read() if result.exists else combine(changes(empty_batch(events)))
 
 

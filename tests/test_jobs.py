@@ -182,6 +182,8 @@ def test_a_stopped_workflow_resumes_after_its_finished_stages(spark, warehouse,
         for finished in ("preprocess", "train_from_files", "evaluate_newest_runs"):
             patch.setattr(workflow, finished, _stop)
         rows = records(jobs.raw_to_predictions_job(spark, warehouse, str(tmp_path)))
+    with pytest.raises(ValueError, match="other settings"):
+        workflow.Workflow(str(tmp_path), target="Left").run(file_table(spark, {}))
     [version] = Registry(spark, f"{tmp_path}/registry").versions().collect()
     assert (version.version_no, version.approval_status) == (1, "Approved")
 

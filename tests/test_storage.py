@@ -1,11 +1,14 @@
+from collections import Counter
+from pathlib import Path
+
 import pytest
 
 from stayscore.runtime.frames import summed
 from stayscore.runtime.tasks import concurrently
-from stayscore.storage.commits import CommitLog, publish, published
+from stayscore.storage.commits import CommitLog, publish, published, superseded
 from stayscore.storage.documents import exists, path_segment, read_json, write_json
 from stayscore.storage.scratch import materialize, scratch_scope
-from stayscore.storage.tables import KeyedTable
+from stayscore.storage.tables import StoredTable
 
 
 def test_only_finished_output_is_published(spark, tmp_path):
@@ -18,6 +21,7 @@ def test_only_finished_output_is_published(spark, tmp_path):
     with publish(spark, str(tmp_path)) as second:
         write_json(spark, f"{second}/a.json", 3)
     assert read_json(spark, f"{published(spark, str(tmp_path))}/a.json") == 3
+    assert superseded(spark, str(tmp_path)) == [first, unfinished]
 
 
 def test_the_newest_commit_is_found_and_a_second_writer_is_refused(spark, tmp_path):
@@ -29,13 +33,18 @@ def test_the_newest_commit_is_found_and_a_second_writer_is_refused(spark, tmp_pa
         stale.commit({"number": 0})
 
 
-def test_a_keyed_table_is_the_same_before_and_after_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), lambda rows: summed(rows, ["id"]), max_parts=2)
-    for size, expected in ((1, {0: 1}), (2, {0: 2, 1: 1}), (3, {0: 3, 1: 2, 2: 1})):
-        table.add(spark.range(size).selectExpr("id", "1L AS n"), {f"batch{size}": True})
+def test_rewriting_small_batches_spares_a_large_one_and_changes_no_row(spark, tmp_path):
+    def per_id(rows):
+        return summed(rows.select("id", "n"), ["id"])
+
+    table = StoredTable(spark, str(tmp_path), per_id, max_folders=3)
+    expected = Counter()
+    for size in (20_000, 1, 2, 3):
+        table.add(spark.range(size).selectExpr("id", "1 AS n", "'x' AS unused"), {size: True})
+        expected.update(range(size))
         assert dict(table.read().collect()) == expected
-    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 1
-    assert list(table.progress) == ["batch1", "batch2", "batch3"]
+    unused = [Path(folder).name[:6] for folder in superseded(spark, str(tmp_path))]
+    assert unused == ["v00002", "v00003"] and len(table.progress) == 4
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):

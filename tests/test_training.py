@@ -73,6 +73,14 @@ def test_one_extreme_value_does_not_stall_a_warm_start(spark):
         _assert_minimal(x, y, [*fit.model.coefficients, fit.model.intercept], fit.objective)
 
 
+def test_losing_the_cached_rows_between_passes_changes_nothing(spark):
+    x, y = _noisy_rows()
+    problems = {"all": Problem(tuple(len(y) / (2 * np.bincount(y))))}
+    with _small_set(spark, x, y) as rows:
+        fit = fit_models(rows, problems, after_pass=lambda _: spark.catalog.clearCache())["all"]
+    _assert_minimal(x, y, [*fit.model.coefficients, fit.model.intercept], fit.objective)
+
+
 def test_the_iteration_limit_warns_and_one_label_fails(spark, caplog):
     x, y = _noisy_rows()
     fit, _ = fit_model(_small_set(spark, x, y), max_iterations=1)
