@@ -20,7 +20,7 @@ from stayscore.plans.preprocess import ARTIFACTS, preprocess
 from stayscore.plans.registry import Registry, register_evaluated
 from stayscore.plans.training import TrainSettings, train_from_files
 from stayscore.plans.workflow import Workflow, as_training_run
-from stayscore.queries.catalog import all_queries
+from stayscore.queries.catalog import all_queries, overview
 from stayscore.runtime.session import build_session
 from stayscore.sources.column_contract import SavedArtifacts
 from stayscore.sources.files import below, open_files, read_folder
@@ -183,7 +183,13 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
     parser = argparse.ArgumentParser(prog="stayscore", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for run, options in _COMMANDS.items():
-        command = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
+        command = commands.add_parser(
+            run.__name__.lstrip("_"),
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=overview() if run is _query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(run=run)
         for option in (*options, "--save"):
             command.add_argument(option, **_OPTIONS[option])

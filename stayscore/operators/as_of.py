@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
 from pyspark.sql import DataFrame
 from pyspark.sql.types import TimestampType
 
 from stayscore.functions.sql import one_of, quote
 from stayscore.operators.lookup import Lookup
-from stayscore.operators.ordering import quantile_grid, slice_count, with_slice
+from stayscore.operators.ordering import slice_count, with_slice
 from stayscore.runtime.frames import aggregate, over
 from stayscore.runtime.sizing import is_small
 from stayscore.storage.scratch import materialize
 
 _TIME_ORDER = "_at, _event IS NOT NULL"
+_BUCKETS_PER_SLICE = 16
 
 
 def join_as_of(
@@ -34,22 +33,34 @@ def join_as_of(
     events = events.selectExpr(
         f"{quote(key)} AS _key", f"{quote(event_time)} AS _at", "struct(*) AS _event"
     )
-    timeline = facts.unionByName(events, allowMissingColumns=True)
-    if is_small(timeline):
-        return _scan(timeline, ["_key"])
-
-    # A key that fills a whole step of the grid over key hashes shows up in it more than once.
-    steps = slice_count(timeline)
-    grids = quantile_grid("hash(_key)", steps), quantile_grid(_seconds(timeline), steps)
-    hashes, instants = aggregate(timeline, [], *grids).first()
-    hot_hashes = [int(value) for value, times in Counter(hashes or []).items() if times > 1]
-    if not hot_hashes:
+    if is_small(_timeline(events, facts)):
+        return _scan(_timeline(events, facts), ["_key"])
+    events = materialize(events)
+    timeline = _timeline(events, facts)
+    hot = _hot_keys(timeline)
+    if hot is None:
         return _scan(timeline, ["_key"])
-    hot = one_of("hash(_key)", hot_hashes)
-    sliced = _scan_in_slices(events.where(hot), facts.where(hot), instants)
+    sliced = _scan_in_slices(events.where(hot), facts.where(hot))
     return _scan(timeline.where(f"NOT {hot}"), ["_key"]).unionByName(sliced)
 
 
+def _timeline(events: DataFrame, facts: DataFrame) -> DataFrame:
+    return facts.unionByName(events, allowMissingColumns=True)
+
+
+def _hot_keys(timeline: DataFrame) -> str | None:
+    """A condition that holds for every key with more rows than a slice should have, if any has.
+
+    Rows are counted by hash bucket instead of by key, which needs next to no shuffle.
+    """
+    slices = slice_count(timeline)
+    bucket = f"pmod(xxhash64(_key), {_BUCKETS_PER_SLICE * slices})"
+    sizes = dict(aggregate(timeline, [bucket], "count(*)").collect())
+    most = sum(sizes.values()) / slices
+    crowded = [number for number, size in sizes.items() if size > most]
+    return one_of(bucket, crowded) if crowded else None
+
+
 def _seconds(timeline: DataFrame) -> str:
     if isinstance(timeline.schema["_at"].dataType, TimestampType):
         return "unix_seconds(_at)"
@@ -62,11 +73,10 @@ def _scan(timeline: DataFrame, partition: list[str], carried: str = "NULL") -> D
     return scanned.where("_event IS NOT NULL").selectExpr("_event.*", "match")
 
 
-def _scan_in_slices(events: DataFrame, facts: DataFrame, instants: list[float]) -> DataFrame:
+def _scan_in_slices(events: DataFrame, facts: DataFrame) -> DataFrame:
     """Scan hot keys in time slices, each starting from the last fact of the slices before it."""
     facts = aggregate(facts, ["_key", "_at"], "max(_fact) AS _fact")
-    timeline = facts.unionByName(events, allowMissingColumns=True)
-    timeline = materialize(with_slice(timeline, _seconds(timeline), instants))
+    timeline = with_slice(materialize(_timeline(events, facts)), _seconds(facts))
     cell = ["_key", "_slice"]
     earlier = f"lag(_last) IGNORE NULLS {over(['_key'], '_slice')} AS _carried"
     carries = aggregate(timeline, cell, "max(_fact) AS _last").selectExpr(*cell, earlier)

@@ -10,7 +10,7 @@ from stayscore.functions.metrics import ACCURACY, F1, PRECISION, RECALL, confusi
 from stayscore.functions.sql import array_of, literal, quote, struct_of
 from stayscore.layout import DEFAULT_THRESHOLD
 from stayscore.operators.lookup import Lookup
-from stayscore.operators.ordering import quantile_grid, slice_count, with_slice
+from stayscore.operators.ordering import with_slice
 from stayscore.runtime.frames import aggregate, over
 from stayscore.runtime.sizing import is_small
 from stayscore.storage.scratch import materialize
@@ -79,8 +79,7 @@ def rank_levels(levels: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def _with_other_slices(levels: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Append each level's slice and what it needs to know of its group's other slices."""
-    edges = aggregate(levels, [], quantile_grid("threshold", slice_count(levels))).first()[0]
-    sliced = with_slice(levels, "threshold", edges)
+    sliced = with_slice(levels, "threshold")
     cell = [*groups, "_slice"]
     top = struct_of(
         threshold="max(threshold)", pos="max_by(pos, threshold)", neg="max_by(neg, threshold)"

@@ -29,18 +29,19 @@ def slice_count(rows: DataFrame) -> int:
     return min(_SLICES_PER_TASK * task_count(rows.sparkSession), _MOST_SLICES)
 
 
-def quantile_grid(value: str, steps: int) -> str:
-    """An aggregate: ``steps + 1`` evenly ranked values, each within a quarter step of its rank."""
-    shares = doubles(step / steps for step in range(steps + 1))
-    return f"percentile_approx(double({value}), {shares}, {4 * steps})"
-
-
-def with_slice(rows: DataFrame, value: str, edges: Sequence[float] | None) -> DataFrame:
-    """Append ``_slice``, which never falls as the value rises and changes only at the edges."""
+def with_slice(rows: DataFrame, value: str) -> DataFrame:
+    """Append ``_slice``, which never falls as the value rises and gives slices of like size.
+
+    One pass estimates the quantiles at which slices begin. Their error only shifts the work.
+    """
+    slices = slice_count(rows)
+    # Adding zero turns -0.0 into 0.0, which the bucketizer would otherwise tell apart.
+    measured = rows.selectExpr("*", f"double({value}) + 0D AS _measure")
+    shares = doubles(number / slices for number in range(1, slices))
+    [edges] = measured.selectExpr(f"percentile_approx(_measure, {shares}, {4 * slices})").first()
     splits = sorted({-math.inf, *(edges or [0.0]), math.inf})
-    slicer = Bucketizer(splits=splits, inputCol="_sliced_value", outputCol="_slice")
-    measured = rows.selectExpr("*", f"double({value}) + 0D AS _sliced_value")
-    return slicer.transform(measured).drop("_sliced_value")
+    slicer = Bucketizer(splits=splits, inputCol="_measure", outputCol="_slice")
+    return slicer.transform(measured).drop("_measure")
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from stayscore.functions.sql import literal, one_of, quote
-from stayscore.functions.values import finite
+from stayscore.functions.values import is_finite
 from stayscore.operators.cleaning import clean_values
 from stayscore.operators.preprocessing import NumberRule
 
@@ -62,17 +62,13 @@ class SavedEncoding:
         )
         return self.clean(rows).selectExpr("*", *encoded)
 
-    def is_missing(self, source: str) -> str:
-        """The condition that a cleaned source value must be filled in."""
-        return f"({finite(quote(source)) if source in self.numeric else quote(source)} IS NULL)"
-
-    def is_unseen(self, source: str) -> str:
-        """The condition that a cleaned source value is a category without an indicator."""
+    def is_known(self, source: str) -> str:
+        """Whether a cleaned source value has an encoding of its own; null if it is missing."""
         if source in self.numeric:
-            return "FALSE"
+            return f"IF({is_finite(quote(source))}, TRUE, NULL)"
         known = {feature.category for feature in self.features if feature.source_column == source}
-        is_known = one_of(quote(source), sorted(known - {None}))
-        return f"({quote(source)} IS NOT NULL AND NOT {is_known})"
+        has_indicator = one_of(quote(source), sorted(known - {None}))
+        return f"IF({quote(source)} IS NULL, NULL, {has_indicator})"
 
     def _value(self, feature: SavedFeature) -> str:
         if feature.source_column in self.numeric:

@@ -22,6 +22,14 @@ from stayscore.queries import (
 _MODULES = (files, profiling, features, training, scoring, evaluation, monitoring, jobs, streams)
 
 
+def overview() -> str:
+    """Every query's name and purpose, as text."""
+    return "\n".join(
+        f"{name}\n    {inspect.getdoc(query).splitlines()[0]}"
+        for name, query in all_queries().items()
+    )
+
+
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that the query modules define."""
     return {

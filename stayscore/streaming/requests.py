@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from stayscore.functions.sql import quote, struct_of
+from stayscore.functions.sql import quote
 from stayscore.operators.saved_encoding import SavedEncoding
 from stayscore.operators.scoring import RequestScorer
 from stayscore.runtime.frames import aggregate, per_column, summed
@@ -87,18 +87,14 @@ def maintain_input_quality(
     requests: DataFrame, encoding: SavedEncoding, job: StreamJob
 ) -> DataFrame:
     """Keep daily counts of the values that the saved encoding must fill in or does not know."""
-    verdicts = (
-        f"{struct_of(missing=encoding.is_missing(name), unseen=encoding.is_unseen(name))}"
-        f" AS {quote(name)}"
-        for name in encoding.sources
-    )
+    verdicts = (f"{encoding.is_known(name)} AS {quote(name)}" for name in encoding.sources)
     events = encoding.clean(requests).selectExpr("request_id", _DAY, *verdicts)
 
-    def counts(verdict: str) -> dict[str, str]:
+    def counts(known: str) -> dict[str, str]:
         return {
             "n_requests": "count(*)",
-            "n_missing": f"count_if({verdict}.missing)",
-            "n_unseen": f"count_if({verdict}.unseen)",
+            "n_missing": f"count_if({known} IS NULL)",
+            "n_unseen": f"count_if(NOT {known})",
         }
 
     def per_day(batch: DataFrame) -> DataFrame:

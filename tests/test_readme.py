@@ -1,0 +1,14 @@
+import re
+from pathlib import Path
+
+from stayscore.sources.tables import read_table
+
+
+def test_the_python_example_runs_and_learns_something(spark, larger_warehouse, tmp_path):
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    [example] = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
+    customers = read_table(spark, larger_warehouse, "subscribers")
+    names = {"spark": spark, "customers": customers, "output": str(tmp_path)}
+    exec(example, names)
+    held_out = names["evaluate"](names["scored"], ["split_name"]).collect()
+    assert len(held_out) == 2 and all(split.roc_auc > 0.7 for split in held_out)
