@@ -94,10 +94,10 @@ def _settle(
 ) -> DataFrame:
     """Keep the estimates whose ``error`` is within the bound, and compute the others exactly."""
     doubtful = f"(error > {literal(tolerance)} + try_divide(1, positives)) IS TRUE AS doubtful"
-    found = Lookup.of(estimates.selectExpr("* EXCEPT (error)", doubtful))
-    settled = found.table.where("NOT doubtful").drop("doubtful")
-    if not any(estimate["doubtful"] for estimate in found):
+    judged = Lookup.of(estimates.selectExpr("* EXCEPT (error)", doubtful)).table
+    settled, unsettled = judged.where("NOT doubtful").drop("doubtful"), judged.where("doubtful")
+    if unsettled.isEmpty():
         return settled
-    remaining = Lookup.of(found.table.where("doubtful").select(*groups, "doubtful"))
+    remaining = Lookup.of(unsettled.select(*groups, "doubtful"))
     ranked = evaluate(remaining.join_to(scored, groups), groups)
     return settled.unionByName(ranked.selectExpr(*groups, *exact))

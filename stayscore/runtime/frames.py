@@ -94,7 +94,7 @@ def per_column(
     ``figures`` maps a column's expression to the named aggregates wanted for it.
     """
     if not columns:
-        blank = rows.selectExpr(*keys, "double(NULL) AS _blank")
+        blank = rows.selectExpr("*", "double(NULL) AS _blank")
         return per_column(blank, ["_blank"], figures, keys).where("FALSE")
     entries = array_of(
         struct_of(column_name=literal(column), **figures(quote(column))) for column in columns

@@ -43,6 +43,11 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= size_limit(rows.sparkSession, "smallInputBytes")
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that keeps the cluster busy after a shuffle."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from stayscore.runtime.sizing import is_single_machine, task_count
 from stayscore.runtime.tasks import ship_with_tasks
 from stayscore.storage.scratch import scratch_scope
 from stayscore.storage.tables import StoredTable
@@ -102,11 +103,14 @@ class StreamJob:
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Supply settings that the session leaves open; a stream copies them when it starts."""
+    # State keeps its number of partitions for good, and only a cluster can grow.
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_single_machine(spark) else task_count(spark)
     defaults = {
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(partitions),
     }
     supplied = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in supplied:

@@ -8,7 +8,10 @@ import pandas as pd
 import pytest
 
 from stayscore.operators.preprocessing import Preprocessing
+from stayscore.operators.splitting import SplitSettings
 from stayscore.plans import batch_scoring, workflow
+from stayscore.plans.exploration import explore
+from stayscore.plans.preprocess import preprocess
 from stayscore.plans.registry import Registry
 from stayscore.plans.training import load_model, train_from_files
 from stayscore.queries import jobs
@@ -89,6 +92,15 @@ def test_preprocessing_fits_on_train_only(spark, awkward_warehouse, at_scale, tm
     assert Preprocessing.load(spark, f"{folder}/artifacts").width == expected.shape[1]
 
 
+def test_exports_with_no_numbers_and_clashing_headers(spark, tmp_path):
+    files = file_table(spark, {"a.csv": b"label,object_key,Churn\n" + b"a,x,Yes\nb,x,No\n" * 10})
+    figures = {(section, name): n for section, name, n in explore(files, f"{tmp_path}/e").collect()}
+    assert figures["top_categorical_mi", "label"] == 0.693
+    encoded = preprocess(files, f"{tmp_path}/p", settings=SplitSettings(0, 0)).collect()
+    found = Counter((row.split_name, row.label, *row.features) for row in encoded)
+    assert found == {("train", 1, 1, 0, 1): 10, ("train", 0, 0, 1, 1): 10}
+
+
 def test_training_weighs_by_the_saved_class_weights(spark, larger_warehouse, tmp_path):
     figures = jobs.train_job(spark, larger_warehouse, str(tmp_path)).collect()
     bodies = {
