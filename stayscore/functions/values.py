@@ -75,10 +75,13 @@ def parse_label(text: str) -> str:
 def json_field(body: str, path: str) -> str:
     """The variant at a dotted path of a JSON text; null if it is absent or the JSON is broken.
 
-    The parser stops after one value, so the text is enclosed in an array to make it notice
-    anything that trails the document.
+    The parser ignores what trails a complete value. So the text is parsed as the first entry of an
+    array, and counts only if the marker placed after it comes out as the second.
     """
-    return f"try_variant_get(try_parse_json(concat('[', {body}, ']')), '$[0].{path}', 'variant')"
+    closing = literal(', "end"]')
+    pair = f"try_parse_json(concat('[', {body}, {closing}))"
+    is_whole = f"try_variant_get({pair}, '$[1]', 'string') = 'end'"
+    return f"IF({is_whole}, try_variant_get({pair}, '$[0].{path}', 'variant'), NULL)"
 
 
 def json_number(field: str) -> str:

@@ -144,12 +144,13 @@ def register_evaluated(registry: Registry, artifacts: DataFrame, runs: DataFrame
     job_name = f"regexp_extract(object_key, {literal(_EVALUATION_KEY)}, 1) AS job_name"
     evaluations = artifacts.selectExpr("*", job_name).where("job_name != ''")
     evaluated = require_files(evaluations, "evaluation file").join(trained_runs(runs), "job_name")
-    figures = (
-        f"{json_number(json_field('string(body)', f'test.{name}'))} AS {name}"
-        for name in ("roc_auc", "pr_auc")
+    run, areas = ["model_group", "job_name", "coefficients", "intercept"], ["roc_auc", "pr_auc"]
+    newest = greatest_per(evaluated, ["model_group"], "modified_at", "object_key").selectExpr(
+        *run,
+        "object_key",
+        *(f"{json_field('string(body)', f'test.{name}')} AS {name}" for name in areas),
     )
-    run = "model_group", "job_name", "coefficients", "intercept"
-    newest = greatest_per(evaluated, ["model_group"], "modified_at", "object_key")
+    figures = (f"{json_number(name)} AS {name}" for name in areas)
     latest = Lookup.of(newest.selectExpr(*run, "object_key AS evaluation_key", *figures))
     for found in latest:
         if None in (found["roc_auc"], found["pr_auc"]):

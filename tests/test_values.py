@@ -42,11 +42,11 @@ def test_labels_ignore_case_and_padding(spark):
 
 
 def test_json_numbers_need_whole_documents_and_real_numbers(spark):
+    whole = '{"a": {"b": 1}}'
+    expected = {whole: 1.0, '{"a": {"b": 0.25}}': 0.25, '{"a": {"b": 1e-7}}': 1e-7}
     # The broken documents are made up for this test.
-    expected = {'{"a": {"b": 0.25}}': 0.25, '{"a": {"b": 1}}': 1.0, '{"a": {"b": 1e-7}}': 1e-7}
-    expected |= dict.fromkeys(
-        ['{"a": {"b": "1"}}', '{"a": {"b": 1}', '{"a": {"b": 1}} x', "", "{}"]
-    )
+    broken = [whole[:-1], whole + " x", whole + "]", whole + ", {}", ""]
+    expected |= dict.fromkeys(['{"a": {"b": "1"}}', "{}", *broken])
     assert _apply(spark, lambda text: json_number(json_field(text, "a.b")), expected) == expected
 
 
