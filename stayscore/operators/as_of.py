@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import TimestampType
 
 from stayscore.functions.sql import one_of, quote
 from stayscore.operators.lookup import Lookup
-from stayscore.operators.ordering import slice_count, with_slice
+from stayscore.operators.ordering import in_slices, slice_count
 from stayscore.runtime.frames import aggregate, over
 from stayscore.runtime.sizing import is_small
 from stayscore.storage.scratch import materialize
@@ -61,12 +60,6 @@ def _hot_keys(timeline: DataFrame) -> str | None:
     return one_of(bucket, crowded) if crowded else None
 
 
-def _seconds(timeline: DataFrame) -> str:
-    if isinstance(timeline.schema["_at"].dataType, TimestampType):
-        return "unix_seconds(_at)"
-    return "bigint(_at - TIMESTAMP_NTZ'1970-01-01 00:00:00')"
-
-
 def _scan(timeline: DataFrame, partition: list[str], carried: str = "NULL") -> DataFrame:
     latest = f"max(_fact) {over(partition, _TIME_ORDER, running=True)}"
     scanned = timeline.selectExpr("_event", f"coalesce({latest}, {carried}) AS match")
@@ -76,7 +69,7 @@ def _scan(timeline: DataFrame, partition: list[str], carried: str = "NULL") -> D
 def _scan_in_slices(events: DataFrame, facts: DataFrame) -> DataFrame:
     """Scan hot keys in time slices, each starting from the last fact of the slices before it."""
     facts = aggregate(facts, ["_key", "_at"], "max(_fact) AS _fact")
-    timeline = with_slice(materialize(_timeline(events, facts)), _seconds(facts))
+    timeline = in_slices(_timeline(events, facts), ["_key", "_at"])
     cell = ["_key", "_slice"]
     earlier = f"lag(_last) IGNORE NULLS {over(['_key'], '_slice')} AS _carried"
     carries = aggregate(timeline, cell, "max(_fact) AS _last").selectExpr(*cell, earlier)

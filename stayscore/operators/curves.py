@@ -10,10 +10,9 @@ from stayscore.functions.metrics import ACCURACY, F1, PRECISION, RECALL, confusi
 from stayscore.functions.sql import array_of, literal, quote, struct_of
 from stayscore.layout import DEFAULT_THRESHOLD
 from stayscore.operators.lookup import Lookup
-from stayscore.operators.ordering import with_slice
+from stayscore.operators.ordering import in_slices
 from stayscore.runtime.frames import aggregate, over
 from stayscore.runtime.sizing import is_small
-from stayscore.storage.scratch import materialize
 
 METRICS = {
     "roc_auc": "roc_auc",
@@ -55,8 +54,6 @@ def rank_levels(levels: DataFrame, groups: Sequence[str]) -> DataFrame:
     that even a single huge group is ranked by all tasks.
     """
     columns = list(map(quote, levels.columns))
-    if not is_small(levels):
-        levels = materialize(levels)
     if is_small(levels):
         cell = groups
         outside = "0", "0", f"sum(pos) {over(groups)}", f"sum(neg) {over(groups)}", "NULL"
@@ -79,7 +76,7 @@ def rank_levels(levels: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def _with_other_slices(levels: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Append each level's slice and what it needs to know of its group's other slices."""
-    sliced = with_slice(levels, "threshold")
+    sliced = in_slices(levels, [*groups, "threshold"])
     cell = [*groups, "_slice"]
     top = struct_of(
         threshold="max(threshold)", pos="max_by(pos, threshold)", neg="max_by(neg, threshold)"

@@ -7,21 +7,17 @@ row therefore window within (group, slice), and carry one summary row per slice
 from __future__ import annotations
 
 import itertools
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
-from stayscore.functions.sql import array_of, doubles, literal
-from stayscore.runtime.frames import aggregate, with_columns, with_place
+from stayscore.functions.sql import array_of, literal
+from stayscore.runtime.frames import aggregate, over, with_columns, with_place
 from stayscore.runtime.sizing import is_small, task_count
 from stayscore.storage.scratch import materialize
 
 _SLICES_PER_TASK = 4
-_MOST_SLICES = 16_384
-# monotonically_increasing_id keeps the position within a partition in this many low bits.
-_POSITION_BITS = 33
+_MOST_SLICES = 32_768
 
 
 def slice_count(rows: DataFrame) -> int:
@@ -29,30 +25,23 @@ def slice_count(rows: DataFrame) -> int:
     return min(_SLICES_PER_TASK * task_count(rows.sparkSession), _MOST_SLICES)
 
 
-def with_slice(rows: DataFrame, value: str) -> DataFrame:
-    """Append ``_slice``, which never falls as the value rises and gives slices of like size.
+def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Append ``_slice``, which rises along the order and gives slices of about equal size.
 
-    One pass estimates the quantiles at which slices begin. Their error only shifts the work.
+    The result is stored, so that every later pass sees the same cuts. Rows that tie in the order
+    share a slice, so collapse heavy ties first.
     """
-    slices = slice_count(rows)
-    # Adding zero turns -0.0 into 0.0, which the bucketizer would otherwise tell apart.
-    measured = rows.selectExpr("*", f"double({value}) + 0D AS _measure")
-    shares = doubles(number / slices for number in range(1, slices))
-    [edges] = measured.selectExpr(f"percentile_approx(_measure, {shares}, {4 * slices})").first()
-    splits = sorted({-math.inf, *(edges or [0.0]), math.inf})
-    slicer = Bucketizer(splits=splits, inputCol="_measure", outputCol="_slice")
-    return slicer.transform(measured).drop("_measure")
+    ranges = rows.repartitionByRange(slice_count(rows), *order)
+    return materialize(ranges.selectExpr("*", "spark_partition_id() AS _slice"))
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number any amount of rows from 0 in the order of some columns, sorting in parallel."""
     if is_small(rows):
         return with_columns(with_place(rows, *order, name=name), {name: f"{name} - 1L"})
-    rising_id = "monotonically_increasing_id() AS _id"
-    ordered = materialize(rows.orderBy(*order).selectExpr("*", rising_id))
-    part = f"int(shiftright(_id, {_POSITION_BITS}))"
-    sizes = dict(aggregate(ordered, [part], "count(*)").collect())
+    sliced = in_slices(rows, order)
+    sizes = dict(aggregate(sliced, ["_slice"], "count(*)").collect())
     every_size = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
     offsets = array_of(map(literal, itertools.accumulate(every_size, initial=0)))
-    position = f"(_id & {literal((1 << _POSITION_BITS) - 1)})"
-    return ordered.selectExpr("* EXCEPT (_id)", f"{offsets}[{part}] + {position} AS {name}")
+    within = f"row_number() {over(['_slice'], ', '.join(order))} - 1"
+    return sliced.selectExpr("* EXCEPT (_slice)", f"{offsets}[_slice] + {within} AS {name}")

@@ -25,6 +25,7 @@ from stayscore.runtime.frames import aggregate, compiled_apart, level_counts, lo
 from stayscore.runtime.sizing import size_limit
 from stayscore.runtime.tasks import concurrently
 from stayscore.storage.documents import read_json, write_json
+from stayscore.storage.scratch import materialize
 
 UNSEEN = -1
 
@@ -122,7 +123,7 @@ def fit_categories(
 def _long_vocabulary(cleaned: DataFrame, columns: list[str]) -> tuple[DataFrame, dict[str, int]]:
     """Every category with its ``code``, its rank within the column, and each column's size."""
     levels = level_counts(cleaned, columns).where("category IS NOT NULL").drop("n_rows")
-    ranked = numbered(levels, ["column_name", "category"], "position")
+    ranked = materialize(numbered(levels, ["column_name", "category"], "position"))
     spans = aggregate(ranked, ["column_name"], "min(position)", "count(*)").collect()
     start = _by_column({name: first for name, first, _ in spans})
     code = f"int(position - {start}) + 1 AS code"
