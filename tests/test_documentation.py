@@ -1,11 +1,19 @@
 import re
 from pathlib import Path
 
+from stayscore.queries.catalog import all_queries
 from stayscore.sources.tables import read_table
 
+_ROOT = Path(__file__).parents[1]
+
+
+def test_every_query_is_documented():
+    documented = re.findall(r"^### (\w+)$", (_ROOT / "docs/queries.md").read_text(), re.MULTILINE)
+    assert sorted(documented) == sorted(all_queries())
+
 
 def test_the_python_example_runs_and_learns_something(spark, larger_warehouse, tmp_path):
-    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    readme = (_ROOT / "README.md").read_text()
     [example] = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
     customers = read_table(spark, larger_warehouse, "subscribers")
     names = {"spark": spark, "customers": customers, "output": str(tmp_path)}
