@@ -23,11 +23,12 @@ from stayscore.plans.workflow import Workflow, as_training_run
 from stayscore.queries.catalog import all_queries, overview
 from stayscore.runtime.session import build_session
 from stayscore.sources.column_contract import SavedArtifacts
-from stayscore.sources.files import below, open_files, read_folder
+from stayscore.sources.files import below, open_files, read_folder, watch_folder
 from stayscore.sources.predictions import verify_output
 from stayscore.sources.raw_exports import TARGET_HEADER
 from stayscore.storage.commits import current_folder
 from stayscore.streaming.delivery import StreamJob
+from stayscore.streaming.exports import ingest_exports
 
 Arguments = argparse.Namespace
 
@@ -40,6 +41,7 @@ def _plain_name(name: str) -> str:
 
 _OPTIONS = {
     "exports": {"help": "folder of raw CSV exports, or a packed file table (.parquet)"},
+    "uploads": {"help": "folder that raw CSV exports are uploaded to"},
     "splits": {"help": "output of preprocess, or a folder with train, val, test and artifacts"},
     "model": {"help": "output of train"},
     "store": {"help": "folder that holds artifacts/evaluation"},
@@ -65,8 +67,9 @@ _OPTIONS = {
     "--threshold": {"type": float, "help": "decide here instead of at the version's threshold"},
     "--ending": {"default": ".out", "help": "the ending of the output files"},
     "--location": {"help": "where the query keeps its tables, documents or checkpoint"},
-    "--interval": {"help": "keep a streaming query running, polling like '1 minute'"},
+    "--interval": {"help": "keep a stream running, polling like '1 minute'"},
     "--save": {"help": "write the result to this new Parquet folder instead of showing it"},
+    "--conf": {"action": "append", "metavar": "KEY=VALUE", "help": "override a session setting"},
 }
 _SPLIT = ("--target", "--test-size", "--val-size")
 _FIT = ("--c", "--max-iterations", "--weight-mode")
@@ -85,6 +88,11 @@ def _open_splits(spark: SparkSession, path: str) -> tuple[DataFrame, SavedArtifa
     return read_folder(spark, folder, "*.csv"), SavedArtifacts.load(spark, f"{folder}/{ARTIFACTS}")
 
 
+def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load the exports that are new in a folder into a cleaned customer table."""
+    return ingest_exports(watch_folder(spark, args.uploads), StreamJob(args.output, args.interval))
+
+
 def _explore(spark: SparkSession, args: Arguments) -> DataFrame:
     """Summarise raw exports."""
     return explore(open_files(spark, args.exports), args.output, args.prefix, args.target)
@@ -162,6 +170,7 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 _COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame], tuple[str, ...]] = {
+    _ingest: ("uploads", "output", "--interval"),
     _explore: ("exports", "output", "--prefix", "--target"),
     _preprocess: ("exports", "output", *_SPLIT, "--seed"),
     _train: ("splits", "output", *_FIT, "--seed"),
@@ -191,7 +200,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(run=run)
-        for option in (*options, "--save"):
+        for option in (*options, "--save", "--conf"):
             command.add_argument(option, **_OPTIONS[option])
     return parser.parse_args(argv)
 
@@ -200,7 +209,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show, or save, its result."""
     args = parse_arguments(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    result = args.run(build_session(), args)
+    settings = dict(setting.split("=", 1) for setting in args.conf or ())
+    result = args.run(build_session(settings=settings), args)
     if args.save:
         result.write.parquet(args.save)
     else:

@@ -26,6 +26,7 @@ class Lookup:
         """Compute the table and measure it. A large one goes to the shared scratch folder."""
         spark = table.sparkSession
         most_rows, most_bytes = size_limit(spark, "localRows"), size_limit(spark, "broadcastBytes")
+        # One row more than may be kept shows whether the probe is the whole table.
         probe = table.limit(most_rows + 1).toArrow()
         if probe.num_rows <= most_rows and probe.nbytes <= most_bytes:
             return cls(spark.createDataFrame(probe, table.schema), True, probe.to_pylist())

@@ -1,7 +1,7 @@
 """Repeatable random samples, splits and folds of exact size.
 
-Rows are shuffled by a seeded hash of their key, so results do not depend on how they are stored.
-The hash's leading bits divide each label's rows into equal cells. Counting the cells tells how
+A seeded hash of the key, a row's draw, gives a random order that does not depend on how rows are
+stored. Its leading bits divide each label's rows into equal cells. Counting the cells tells how
 many rows precede each one, and only rows within a cell ever need sorting.
 """
 
@@ -66,12 +66,12 @@ def sample_rows(rows: DataFrame, key: Sequence[str], count: int, seed: int = 42)
     """
 
     def draw(candidates: DataFrame) -> DataFrame:
-        return _shuffled(candidates, key, seed).orderBy("_draw", "_redraw").limit(count)
+        return _with_draws(candidates, key, seed).orderBy("_draw", "_redraw").limit(count)
 
     keys = draw(rows.select(*map(quote, key))).collect()
     near = (one_of(quote(name), {row[name] for row in keys}) for name in key)
-    drawn = draw(rows.where(" AND ".join(near)))
-    numbered = with_place(drawn, "_draw", "_redraw", name="draw_no")
+    chosen = draw(rows.where(" AND ".join(near)))
+    numbered = with_place(chosen, "_draw", "_redraw", name="draw_no")
     return numbered.selectExpr("draw_no", *map(quote, rows.columns))
 
 
@@ -82,25 +82,28 @@ def stratified_split(
 
     The first step holds rows out of train, and the second divides those into val and test. A step
     that cannot be stratified draws without regard to labels and warns. The rows themselves are
-    never shuffled: each is compared with the hash at which its label's splits begin.
+    never shuffled: each is compared with the draw at which its label's splits begin.
     """
-    shuffled = _shuffled(rows, key, settings.seed)
-    firsts = _first_rows(shuffled, _with_split_starts(_cells(shuffled, []), settings, []))
-    steps = {"first": settings.held_share, "second": settings.test_size * settings.val_size}
-    for step, divides in steps.items():
+    drawn = _with_draws(rows, key, settings.seed)
+    firsts = _first_rows(drawn, _with_split_starts(_cells(drawn, []), settings, []))
+    has_two_sides = {
+        "first": settings.held_share > 0,
+        "second": settings.test_size > 0 and settings.val_size > 0,
+    }
+    for step, divides in has_two_sides.items():
         if divides and firsts and not firsts[0][f"{step}_stratified"]:
             log.warning("Too few rows to stratify the split's %s step; it ignores labels", step)
-    return _deal(shuffled, firsts, SPLITS, "split_name", "string")
+    return _deal(drawn, firsts, SPLITS, "split_name", "string")
 
 
 def stratified_folds(rows: DataFrame, key: Sequence[str], folds: int = 5, seed: int = 42) -> Dealt:
     """Add ``fold``, from 1, such that within each ``label`` the folds differ by at most one row."""
-    shuffled = _shuffled(rows, key, seed)
+    drawn = _with_draws(rows, key, seed)
     starts = array_of(
         f"IF(label = 1, positives, negatives) * {n} DIV {folds:d}" for n in range(folds)
     )
-    firsts = _first_rows(shuffled, _cells(shuffled, []).selectExpr("*", f"{starts} AS starts"))
-    return _deal(shuffled, firsts, range(1, folds + 1), "fold", "int")
+    firsts = _first_rows(drawn, _cells(drawn, []).selectExpr("*", f"{starts} AS starts"))
+    return _deal(drawn, firsts, range(1, folds + 1), "fold", "int")
 
 
 def split_by_segment(
@@ -122,14 +125,14 @@ def split_by_segment(
     if fell_back := totals.selectExpr(*first_step).where("NOT first_stratified").count():
         log.warning("%d segments are too small to stratify and ignore labels", fell_back)
 
-    shuffled = _shuffled(tagged, key, settings.seed)
+    drawn = _with_draws(tagged, key, settings.seed)
     cell = ["_segment", "label", "_cell"]
-    cells = _with_split_starts(_cells(shuffled, ["_segment"]), settings, ["_segment"]).selectExpr(
+    cells = _with_split_starts(_cells(drawn, ["_segment"]), settings, ["_segment"]).selectExpr(
         *cell,
         "struct(preceding, starts, negatives + positives AS total, first_stratified) AS _plan",
     )
     train, val, test = map(literal, SPLITS)
-    ranked = shuffled.selectExpr("*", f"row_number() {over(cell, '_draw, _redraw')} AS _rank")
+    ranked = drawn.selectExpr("*", f"row_number() {over(cell, '_draw, _redraw')} AS _rank")
     # A merge join reuses the window's shuffle and order, and never broadcasts the rows.
     planned = ranked.join(cells.hint("merge"), cell)
     return planned.selectExpr("*", "_plan.preceding + _rank - 1 AS _position").selectExpr(
@@ -141,8 +144,8 @@ def split_by_segment(
     )
 
 
-def _shuffled(rows: DataFrame, key: Sequence[str], seed: int) -> DataFrame:
-    """Append each row's place in the shuffle; the second hash settles collisions of the first."""
+def _with_draws(rows: DataFrame, key: Sequence[str], seed: int) -> DataFrame:
+    """Append each row's draw and cell; a second draw settles collisions of the first."""
     hashed = ", ".join([literal(seed), *map(quote, key)])
     bits = max(_FEWEST_CELL_BITS, slice_count(rows).bit_length())
     return rows.selectExpr(
@@ -153,9 +156,9 @@ def _shuffled(rows: DataFrame, key: Sequence[str], seed: int) -> DataFrame:
     )
 
 
-def _cells(shuffled: DataFrame, segment: list[str]) -> DataFrame:
+def _cells(drawn: DataFrame, segment: list[str]) -> DataFrame:
     """Per segment, label and cell: its size, the label's rows before it, and both label totals."""
-    counts = aggregate(shuffled, [*segment, "_cell"], "sum(1 - label) AS n0", "sum(label) AS n1")
+    counts = aggregate(drawn, [*segment, "_cell"], "sum(1 - label) AS n0", "sum(label) AS n1")
     by_label = counts.selectExpr("*", "stack(2, 0L, n0, 1L, n1) AS (label, size)")
     stratum = [*segment, "label"]
     return by_label.selectExpr(
@@ -192,7 +195,7 @@ def _step(
 
 
 def _with_split_starts(cells: DataFrame, settings: SplitSettings, segment: list[str]) -> DataFrame:
-    """Append ``starts``: where in the label's shuffle train, val and test begin."""
+    """Append ``starts``: where in the label's random order train, val and test begin."""
     held = "(negatives - first_kept0)", "(positives - first_kept1)"
     first = _step("first", "negatives", "positives", settings.held_share, settings.seed, segment)
     second = _step("second", *held, settings.test_share_of_held, settings.seed, segment)
@@ -200,20 +203,21 @@ def _with_split_starts(cells: DataFrame, settings: SplitSettings, segment: list[
     return cells.selectExpr("*", *first, *second, f"array(0L, {train}, {train} + {val}) AS starts")
 
 
-def _first_rows(shuffled: DataFrame, cells: DataFrame) -> list[Row]:
+def _first_rows(drawn: DataFrame, cells: DataFrame) -> list[Row]:
     """The first row of every label's every part, found by sorting just the cell it lies in."""
     starts = cells.selectExpr("*", "posexplode_outer(starts) AS (part, start)").where(
         "start >= preceding AND start < preceding + size"
     )
     # There is one start per label and part, so this side has a handful of rows.
-    candidates = shuffled.select("label", *_WORKING_COLUMNS).join(
+    candidates = drawn.select("label", *_WORKING_COLUMNS).join(
         starts.hint("broadcast"), ["label", "_cell"]
     )
     position = f"preceding + row_number() {over(['label', 'part'], '_draw, _redraw')} - 1"
     return candidates.selectExpr("*", f"{position} AS position").where("position = start").collect()
 
 
-def _deal(shuffled: DataFrame, firsts: list[Row], parts: Sequence, name: str, kind: str) -> Dealt:
+def _deal(drawn: DataFrame, firsts: list[Row], parts: Sequence, name: str, kind: str) -> Dealt:
+    """Give each row the last part of its label whose first row it does not precede."""
     branches, sizes, ends = ["WHEN FALSE THEN NULL"], {}, {}
     for first in sorted(firsts, key=lambda row: -row.part):
         draw, redraw = literal(first["_draw"]), literal(first["_redraw"])
@@ -224,5 +228,5 @@ def _deal(shuffled: DataFrame, firsts: list[Row], parts: Sequence, name: str, ki
         end = ends.get(first.label, first.positives if first.label else first.negatives)
         sizes[parts[first.part], first.label] = end - first.start
         ends[first.label] = first.start
-    dealt = computed_once(shuffled, **{name: f"CAST(CASE {' '.join(branches)} END AS {kind})"})
+    dealt = computed_once(drawn, **{name: f"CAST(CASE {' '.join(branches)} END AS {kind})"})
     return Dealt(dealt.drop(*_WORKING_COLUMNS), sizes)

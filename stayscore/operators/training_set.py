@@ -58,6 +58,8 @@ class Loss(NamedTuple):
 class TrainingSet:
     """Rows of ``label``, ``numbers`` and ``slots``, in named parts such as groups or folds.
 
+    ``numbers`` holds the first features, and ``slots`` the numbers of the later ones that are 1.
+
     Rows stay in the partitions they were read in, so a part that holds most of them is no slower
     than the rest. Each task packs its rows into matrices once; a pass then costs a few matrix
     products per block. Lost blocks are rebuilt from the source. Use it as a context manager.
@@ -108,7 +110,10 @@ class TrainingSet:
         return sizes.get(WHOLE, (0, 0))
 
     def measure(self, probes: Sequence[Probe]) -> list[Loss]:
-        """Answer all probes in one pass. Only sums leave the tasks, never rows."""
+        """Answer all probes in one pass.
+
+        Only sums leave the tasks. If there are too many to fetch, Spark first adds them up.
+        """
         size = self.width + 1
         totals = np.zeros((len(probes), 2 + size + size * size))
         wanted = sorted({part for probe in probes for part in probe.parts})
@@ -150,6 +155,7 @@ class TrainingSet:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each run of rows of one part into blocks of raw arrays."""
     for batch in batches:
         labels = batch["label"].to_numpy().astype(bool)
         numbers = batch["numbers"].flatten().to_numpy().reshape(len(batch), -1)
@@ -194,10 +200,9 @@ def _sum_losses(
     totals = defaultdict(float)
     for batch in batches:
         for block in batch.to_pylist():
-            if block["part"] in probes_of:
-                design, labels = _design_matrix(block, width), np.frombuffer(block["labels"], bool)
-                for number in probes_of[block["part"]]:
-                    totals[number] += _loss_sums(design, labels, probes[number])
+            design, labels = _design_matrix(block, width), np.frombuffer(block["labels"], bool)
+            for number in probes_of[block["part"]]:
+                totals[number] += _loss_sums(design, labels, probes[number])
     if totals:
         yield pa.RecordBatch.from_pydict({"probe": list(totals), "sums": list(totals.values())})
 

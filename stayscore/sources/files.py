@@ -17,6 +17,12 @@ from stayscore.functions.sql import literal, matches, one_of
 from stayscore.runtime.frames import local_table
 from stayscore.storage.documents import escape_glob, locate
 
+_FILE_COLUMNS = (
+    "convert_timezone('UTC', modificationTime) AS modified_at",
+    "content AS body",
+    "length AS size_bytes",
+)
+
 
 def read_folder(
     spark: SparkSession,
@@ -33,11 +39,7 @@ def read_folder(
     root = locate(spark, folder)[1].toString().rstrip("/")
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
     files = reader.load(escape_glob(f"{root}/{subfolder}"), "binaryFile").selectExpr(
-        "convert_timezone('UTC', modificationTime) AS modified_at",
-        "content AS body",
-        "length AS size_bytes",
-        "path",
-        "_metadata.file_path AS uri",
+        *_FILE_COLUMNS, "path", "_metadata.file_path AS uri"
     )
     if keep_empty:
         paths = (unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles())
@@ -48,7 +50,19 @@ def read_folder(
         )
         empty = listed.join(files.select("path"), "path", "left_anti")
         files = files.unionByName(empty, allowMissingColumns=True)
-    return files.selectExpr(f"substr(path, {len(root) + 2}) AS object_key", "*")
+    return files.selectExpr(_key_within(root), "*")
+
+
+def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
+    """A stream of the files, each under 2 GB, that are uploaded below a folder."""
+    root = locate(spark, folder)[1].toString().rstrip("/")
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return reader.load(root, "binaryFile", schema).selectExpr(_key_within(root), *_FILE_COLUMNS)
+
+
+def _key_within(root: str) -> str:
+    return f"substr(path, {len(root) + 2}) AS object_key"
 
 
 def open_files(spark: SparkSession, path: str, keep_empty: bool = False) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from stayscore.cli import main
 from stayscore.storage.commits import published
+from stayscore.storage.tables import StoredTable
 
 
 def test_the_stages_run_one_by_one_on_a_folder_of_exports(spark, tmp_path):
@@ -29,6 +30,16 @@ def test_the_stages_run_one_by_one_on_a_folder_of_exports(spark, tmp_path):
     assert len(written) == 25 and 0 < written.pred.sum() < 25
 
 
+def test_ingesting_a_folder_again_loads_only_the_new_upload(spark, tmp_path):
+    (tmp_path / "uploads").mkdir()
+    for name, text in (("a.csv", "tenure,Churn\n1,Yes\n"), ("b.csv", "Churn,tenure\nNo, 2\n")):
+        (tmp_path / "uploads" / name).write_text(text)
+        main(["ingest", f"{tmp_path}/uploads", f"{tmp_path}/loaded"])
+    customers = StoredTable(spark, f"{tmp_path}/loaded/customers").read()
+    found = customers.select("object_key", "tenure", "label").collect()
+    assert sorted(found) == [("a.csv", 1, 1), ("b.csv", 2, 0)]
+
+
 def test_verifying_a_folder_sees_its_empty_files(spark, tmp_path):
     folder = tmp_path / "batch [1] %41"
     folder.mkdir()
