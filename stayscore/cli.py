@@ -18,8 +18,8 @@ from stayscore.plans.evaluation import evaluate_newest_runs
 from stayscore.plans.exploration import explore
 from stayscore.plans.preprocess import ARTIFACTS, preprocess
 from stayscore.plans.registry import Registry, register_evaluated
-from stayscore.plans.training import TrainSettings, train_from_files
-from stayscore.plans.workflow import Workflow, as_training_run
+from stayscore.plans.training import TrainSettings, as_training_run, train_from_files
+from stayscore.plans.workflow import Workflow
 from stayscore.queries.catalog import all_queries, overview
 from stayscore.runtime.session import build_session
 from stayscore.sources.column_contract import SavedArtifacts

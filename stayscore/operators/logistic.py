@@ -63,6 +63,11 @@ class Fit:
     iterations: int = 0
     converged: bool = False
 
+    @classmethod
+    def from_dict(cls, saved: Mapping) -> Fit:
+        """Undo ``dataclasses.asdict``."""
+        return cls(**{**saved, "model": LinearModel(**saved["model"])})
+
 
 @dataclass(frozen=True)
 class Problem:
@@ -180,7 +185,7 @@ class _Descent:
         """Cut the step back to where the tangents at its two ends meet.
 
         That halves it in a smooth valley, and finds at once the foot of the wall that a row with an
-        extreme feature puts up.
+        extreme feature puts up. If only rounding noise is left to gain, the fit is final.
         """
         first_slope, last_slope = self._gradient @ self._step, gradient @ self._step
         if -first_slope > _NOISE * self.fit.objective and last_slope > rise:

@@ -34,6 +34,11 @@ class Lookup:
         measured = stored.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
         return cls(stored, (measured or 0) <= most_bytes)
 
+    @property
+    def is_empty(self) -> bool:
+        """Whether the table has no rows."""
+        return self.table.isEmpty() if self.local_records is None else not self.local_records
+
     def __iter__(self) -> Iterator[dict]:
         """The rows as dictionaries; a large table is fetched one partition at a time."""
         if self.local_records is not None:

@@ -48,6 +48,11 @@ class Loss(NamedTuple):
     gradient: np.ndarray
     curvature: np.ndarray
 
+    @staticmethod
+    def length(width: int) -> int:
+        """How many numbers the four parts hold for a model of this width."""
+        return 2 + (width + 1) + (width + 1) ** 2
+
     @classmethod
     def unpack(cls, sums: np.ndarray, width: int) -> Loss:
         """Read the four parts from the flat array in which tasks add them up."""
@@ -96,6 +101,12 @@ class TrainingSet:
     def __exit__(self, *_) -> None:
         self._blocks.unpersist()
 
+    @cached_property
+    def probes_per_pass(self) -> int:
+        """How many probes' sums fit within the size limit of one pass."""
+        most_bytes = size_limit(self._rows.sparkSession, "trainingSumBytes")
+        return max(1, most_bytes // (8 * Loss.length(self.width)))
+
     def part_sizes(self) -> DataFrame:
         """``n_rows`` and ``positives`` of every ``part``."""
         if self.is_wide:
@@ -114,14 +125,13 @@ class TrainingSet:
 
         Only sums leave the tasks. If there are too many to fetch, Spark first adds them up.
         """
-        size = self.width + 1
-        totals = np.zeros((len(probes), 2 + size + size * size))
+        totals = np.zeros((len(probes), Loss.length(self.width)))
         wanted = sorted({part for probe in probes for part in probe.parts})
         sums = self._blocks.where(one_of("part", wanted)).mapInArrow(
             partial(_sum_losses, probes=probes, width=self.width),
             "probe bigint, sums array<double>",
         )
-        if self._task_count * totals.nbytes <= size_limit(sums.sparkSession, "trainingSumBytes"):
+        if self._task_count * len(probes) < self.probes_per_pass:
             found = sums.toArrow()
             for probe, values in zip(found["probe"].to_pylist(), found["sums"].to_numpy()):
                 totals[probe] += values

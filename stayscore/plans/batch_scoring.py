@@ -33,9 +33,10 @@ def newest_scoring_input(files: DataFrame) -> DataFrame:
 
 def approved_model(versions: DataFrame, artifacts: DataFrame, group: str) -> dict:
     """The registry entry, with its threshold, that serves a group."""
-    for serving in serving_models(versions.where(f"model_group = {literal(group)}"), artifacts):
-        return serving
-    raise LookupError(f"Model group {group} has no approved version")
+    serving = serving_models(versions.where(f"model_group = {literal(group)}"), artifacts)
+    if serving.is_empty:
+        raise LookupError(f"Model group {group} has no approved version")
+    return next(iter(serving))
 
 
 def score_files(

@@ -56,11 +56,10 @@ def evaluate_newest_runs(
         lambda: Lookup.of(greatest_per(candidates, ["model_group"], "created_at", "job_name")),
         lambda: read_splits(files, contract, ["test"], prefix),
     )
-    passes = itertools.batched(newest, _RUNS_PER_PASS)
-    results = [_evaluate_runs(some, test, output) for some in passes]
-    if not results:
+    if newest.is_empty:
         raise LookupError("There is no trained run to evaluate")
-    return union_all(results)
+    passes = itertools.batched(newest, _RUNS_PER_PASS)
+    return union_all(_evaluate_runs(some, test, output) for some in passes)
 
 
 def _evaluate_runs(runs: Sequence[dict], test: EncodedSplits, output: str) -> DataFrame:
@@ -77,7 +76,7 @@ def _evaluate_runs(runs: Sequence[dict], test: EncodedSplits, output: str) -> Da
         lambda: _by_run(_operating_points(curves.summarize(levels, _RUN)), _RUN),
         *(partial(write_curve, name) for name in _CURVES),
     )
-    if not any(evaluations):
+    if evaluations.is_empty:
         raise ValueError("The test files hold no usable record")
     for run in evaluations:
         document = evaluation_document(run, "best") | {"tables": tables}

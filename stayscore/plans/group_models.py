@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, astuple, dataclass
 
 from pyspark.sql import DataFrame
 
@@ -18,9 +18,9 @@ from stayscore.operators.versions import newest_versions
 from stayscore.operators.weights import resolve_weights
 from stayscore.plans.registry import Registry
 from stayscore.runtime.frames import aggregate, local_table
-from stayscore.runtime.sizing import size_limit
 from stayscore.runtime.tasks import concurrently
 from stayscore.storage.commits import CommitLog, publish
+from stayscore.storage.documents import exists
 
 _MODEL_SCHEMA = (
     "model_group string, version_id bigint, n_rows bigint, positives bigint,"
@@ -29,6 +29,38 @@ _MODEL_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
+class _Group:
+    """A model group's row counts and, for a refit, the version it starts from."""
+
+    part: str
+    n_rows: int
+    positives: int
+    version_id: int | None = None
+    coefficients: list[float] | None = None
+    intercept: float | None = None
+
+    @property
+    def name(self) -> str:
+        """What progress is saved under. It names the inputs, so stale progress is never found."""
+        origin = "" if self.version_id is None else f" from version {self.version_id}"
+        return f"{self.part}{origin} ({self.positives} of {self.n_rows} rows positive)"
+
+    def problem(self, c: float, start: Fit | None) -> Problem:
+        """The group's balanced problem, going on from ``start`` or else from its version."""
+        if start is None and self.version_id is not None:
+            start = Fit(LinearModel(self.coefficients, self.intercept))
+        weights = resolve_weights("balanced", (self.n_rows - self.positives, self.positives))
+        return Problem(weights, c, [self.part], start)
+
+    def record(self, fit: Fit | None) -> tuple:
+        """The group's row of the table of models."""
+        own = self.part, self.version_id, self.n_rows, self.positives
+        if fit is None:
+            return (*own, None, None, None, None, None)
+        return (*own, *astuple(fit.model), fit.objective, fit.start_objective, fit.iterations)
+
+
 def _by_group(train: DataFrame, features: Sequence[str]) -> TrainingSet:
     grouped = train.where("model_group IS NOT NULL")
     return TrainingSet.of_columns(grouped, features, part="model_group")
@@ -77,56 +109,40 @@ def _fit_groups(
 ) -> DataFrame:
     """Fit the groups in waves, each of as many as keep a pass's sums within their size limit."""
     spark = groups.sparkSession
-    wave_size = max(1, size_limit(spark, "trainingSumBytes") // (8 * (training.width + 2) ** 2))
-    waves = itertools.batched(Lookup.of(groups.orderBy("part")), wave_size)
+    listed = (_Group(**entry) for entry in Lookup.of(groups.orderBy("part")))
     with publish(spark, output) as folder:
-        for number, wave in enumerate(itertools.chain([next(waves, ())], waves)):
-            saved = CommitLog(spark, f"{progress}/wave{number}") if progress else None
-            records = _fit_wave(training, wave, c, max_iterations, saved)
+
+        def append(records: list[tuple]) -> None:
             models = local_table(spark, records, _MODEL_SCHEMA).coalesce(1)
             marked = models.selectExpr("*", "intercept IS NOT NULL AS trained")
             marked.write.partitionBy("trained").parquet(f"{folder}/models", mode="append")
+
+        for number, wave in enumerate(itertools.batched(listed, training.probes_per_pass)):
+            saved = CommitLog(spark, f"{progress}/wave{number}") if progress else None
+            fits = _fit_wave(training, wave, c, max_iterations, saved)
+            append([group.record(fits.get(group.name)) for group in wave])
+        if not exists(spark, f"{folder}/models"):
+            append([])
     return spark.read.schema(f"{_MODEL_SCHEMA}, trained boolean").parquet(f"{folder}/models")
 
 
 def _fit_wave(
     training: TrainingSet,
-    wave: Sequence[dict],
+    wave: Sequence[_Group],
     c: float,
     max_iterations: int,
     saved: CommitLog | None,
-) -> list[tuple]:
-    def identity(group: dict) -> tuple:
-        return group["part"], group.get("version_id"), group["n_rows"], group["positives"]
-
+) -> dict[str, Fit]:
     def save(fits: dict[str, Fit]) -> None:
         saved.commit({name: asdict(fit) for name, fit in fits.items()})
 
-    # Progress is saved under the whole identity, so it is ignored once the inputs have changed.
-    problems = {}
-    for group in wave:
-        counts = group["n_rows"] - group["positives"], group["positives"]
-        if all(counts):
-            name = repr(identity(group))
-            start = _starting_fit(group, saved.latest.get(name) if saved else None)
-            problems[name] = Problem(resolve_weights("balanced", counts), c, [group["part"]], start)
-    fits = fit_models(training, problems, max_iterations, save if saved else None)
-    return [(*identity(group), *_fit_fields(fits.get(repr(identity(group))))) for group in wave]
-
-
-def _starting_fit(group: dict, progress: dict | None) -> Fit | None:
-    if progress:
-        return Fit(**progress | {"model": LinearModel(**progress["model"])})
-    if "coefficients" in group:
-        return Fit(LinearModel(group["coefficients"], group["intercept"]))
-    return None
-
-
-def _fit_fields(fit: Fit | None) -> tuple:
-    if fit is None:
-        return (None,) * 5
-    model = fit.model
-    return model.coefficients, model.intercept, fit.objective, fit.start_objective, fit.iterations
+    so_far = {name: Fit.from_dict(fit) for name, fit in saved.latest.items()} if saved else {}
+    problems = {
+        group.name: group.problem(c, so_far.get(group.name))
+        for group in wave
+        if 0 < group.positives < group.n_rows
+    }
+    return fit_models(training, problems, max_iterations, save if saved else None)
 
 
 def retrain_and_compare(

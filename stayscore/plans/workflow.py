@@ -14,8 +14,7 @@ from stayscore.plans.evaluation import evaluate_newest_runs
 from stayscore.plans.evaluation_documents import evaluation_path
 from stayscore.plans.preprocess import ARTIFACTS, preprocess
 from stayscore.plans.registry import Registry, register_evaluated
-from stayscore.plans.training import TrainSettings, load_model, train_from_files
-from stayscore.runtime.frames import local_table
+from stayscore.plans.training import TrainSettings, as_training_run, train_from_files
 from stayscore.sources.column_contract import ColumnContract, SavedArtifacts
 from stayscore.sources.encoded_files import read_csv, read_written_splits
 from stayscore.sources.files import read_folder
@@ -27,17 +26,6 @@ from stayscore.storage.scratch import scratch_scope
 _JOB_NAME = "workflow-model"
 
 
-def as_training_run(spark: SparkSession, model_output: str, group: str, job_name: str) -> DataFrame:
-    """A published model as the table of training runs that evaluating and registering take."""
-    model = load_model(spark, model_output)
-    run = local_table(
-        spark,
-        [(job_name, group, model.coefficients, model.intercept)],
-        "job_name string, model_group string, coefficients array<double>, intercept double",
-    )
-    return run.selectExpr("*", "localtimestamp() AS created_at")
-
-
 @dataclass(frozen=True)
 class Workflow:
     """Preprocess, train, evaluate, register, approve and score, all below one root folder.
@@ -56,37 +44,47 @@ class Workflow:
         """Run the unfinished stages; return every labelled record with its split and prediction."""
         spark = files.sparkSession
         self._pin_settings(spark)
-        prepared, trained, evaluated, scored = (
-            f"{self.root}/{stage}" for stage in ("preprocess", "train", "evaluate", "score")
-        )
-
-        if not published(spark, prepared):
-            preprocess(files, prepared, self.target, self.split)
-        splits = published(spark, prepared)
+        splits = self._preprocess(files)
         saved = SavedArtifacts.load(spark, f"{splits}/{ARTIFACTS}")
-
-        if not published(spark, trained):
-            split_files = read_folder(spark, splits, "*.csv")
-            train_from_files(split_files, saved, trained, self.training, prefix="")
-        run = as_training_run(spark, trained, self.group, _JOB_NAME)
-
+        run = self._train(read_folder(spark, splits, "*.csv"), saved)
         test_files = read_folder(spark, splits, "*.csv", "test")
-        artifacts = f"{evaluated}/{ARTIFACTS}"
-        if not exists(spark, evaluation_path(artifacts, _JOB_NAME)):
-            evaluate_newest_runs(run, test_files, saved.contract, artifacts, prefix="")
-        evaluations = read_folder(spark, evaluated, "*.json")
-
-        registry, finished = Registry(spark, f"{self.root}/registry"), published(spark, scored)
-        if not finished:
-            registry.decide(_approvals(register_evaluated(registry, evaluations, run)))
-        serving = batch_scoring.approved_model(registry.versions(), evaluations, self.group)
-        if not finished:
-            batch_scoring.score_files(
-                test_files, saved.contract, serving, scored, key_columns=RECORD_KEY
-            )
-        return _outcome(
-            spark, splits, saved.contract, published(spark, scored), serving["threshold"]
-        )
+        evaluations = self._evaluate(run, test_files, saved.contract)
+        serving = self._register_and_approve(run, evaluations)
+        scores = self._score(test_files, saved.contract, serving)
+        return _outcome(spark, splits, saved.contract, scores, serving["threshold"])
+
+    def _preprocess(self, files: DataFrame) -> str:
+        spark, output = files.sparkSession, f"{self.root}/preprocess"
+        if not published(spark, output):
+            preprocess(files, output, self.target, self.split)
+        return published(spark, output)
+
+    def _train(self, split_files: DataFrame, saved: SavedArtifacts) -> DataFrame:
+        spark, output = split_files.sparkSession, f"{self.root}/train"
+        if not published(spark, output):
+            train_from_files(split_files, saved, output, self.training, prefix="")
+        return as_training_run(spark, output, self.group, _JOB_NAME)
+
+    def _evaluate(self, run: DataFrame, files: DataFrame, contract: ColumnContract) -> DataFrame:
+        spark, store = files.sparkSession, f"{self.root}/evaluate"
+        if not exists(spark, evaluation_path(f"{store}/{ARTIFACTS}", _JOB_NAME)):
+            evaluate_newest_runs(run, files, contract, f"{store}/{ARTIFACTS}", prefix="")
+        return read_folder(spark, store, "*.json")
+
+    def _register_and_approve(self, run: DataFrame, evaluations: DataFrame) -> dict:
+        registry = Registry(run.sparkSession, f"{self.root}/registry")
+        if registry.versions().isEmpty():
+            register_evaluated(registry, evaluations, run)
+        version = registry.versions().first()
+        if version and version.approval_status == PENDING:
+            registry.set_status(version.version_id, APPROVED, "Approved by the workflow")
+        return batch_scoring.approved_model(registry.versions(), evaluations, self.group)
+
+    def _score(self, files: DataFrame, contract: ColumnContract, serving: dict) -> str:
+        spark, output = files.sparkSession, f"{self.root}/score"
+        if not published(spark, output):
+            batch_scoring.score_files(files, contract, serving, output, key_columns=RECORD_KEY)
+        return published(spark, output)
 
     def _pin_settings(self, spark: SparkSession) -> None:
         """Refuse to resume with other settings than the finished stages ran with."""
@@ -98,16 +96,6 @@ class Workflow:
             raise ValueError(f"This workflow was started with other settings; see {path}")
 
 
-def _approvals(versions: DataFrame) -> DataFrame:
-    return versions.where(f"approval_status = {literal(PENDING)}").selectExpr(
-        "version_id AS decision_id",
-        "version_id",
-        "created_at AS decided_at",
-        f"{literal(APPROVED)} AS new_status",
-        "'Approved by the workflow' AS review_note",
-    )
-
-
 def _outcome(
     spark: SparkSession, splits: str, contract: ColumnContract, scores: str, threshold: float
 ) -> DataFrame:

@@ -28,6 +28,8 @@ ship_with_tasks(__name__)
 
 OVERLONG = "size(fields) > size(header)"
 
+# A field runs to the next comma and a record to the next LF or CRLF, unless those are quoted. A
+# quote opens a field only at its start, so a stray one cannot swallow the lines after it.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"((?:{_QUOTED})?+[^,]*+),"
 _CSV_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
@@ -58,7 +60,7 @@ def read_blocks(files: DataFrame, quoted: bool = True) -> DataFrame:
     if "path" in files.columns and input_bytes(files) * _GZIP_RATIO > most_bytes:
         is_huge = _exceeds(files, most_bytes)
         huge = Lookup.of(files.where(is_huge).select("object_key", "path", "uri"))
-        if any(huge):
+        if not huge.is_empty:
             parts.append(cut_huge_files(huge, pattern, quoted, _BLOCK_RECORDS))
             files = files.where(f"NOT {is_huge}")
     return with_header(union_all([_cut_whole_files(files, pattern), *parts]))

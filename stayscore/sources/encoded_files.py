@@ -31,7 +31,10 @@ _CELLS_PER_FILE = 5_000_000
 
 
 def _locate_features(blocks: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Append the present features' header ``positions``, from 1, and the ``missing`` ones."""
+    """Append the present features' header ``positions``, from 1, and the ``missing`` ones.
+
+    ``adjoining`` marks the usual file, in which they stand side by side in the contract's order.
+    """
     names = array_of(map(literal, features))
     found = f"transform({names}, name -> int(array_position(header, name)))"
     return blocks.selectExpr(
@@ -98,23 +101,15 @@ def judge_records(
     A file that lacks a needed column is rejected whole, in one row without a ``record_no``. The
     text of the columns named in ``carry``, such as a row key, is kept in the array ``carried``.
     """
-    also_needed = array_of(map(literal, [*carry, *[contract.label] * labelled]))
-    located = _locate_features(blocks, contract.features).selectExpr(
-        "* EXCEPT (records)",
-        f"concat(missing, array_except({also_needed}, header)) AS lacking",
-        f"transform({also_needed}, name -> int(array_position(header, name)) - 1) AS others",
-        "IF(size(lacking) = 0, records, NULL) AS records",
-        "IF(size(lacking) > 0 AND first_record_no = 1,"
-        " concat('the file lacks ', array_join(lacking, ', ')), NULL) AS file_fault",
-    )
-    columns = [f"{array_of(f'get(fields, others[{n}])' for n in range(len(carry)))} AS carried"]
-    faults = ["file_fault", "fault"]
+    also_needed = [*carry, contract.label] if labelled else list(carry)
+    screened = _screen_files(_locate_features(blocks, contract.features), also_needed)
+    records = _parse_features(screened).where("record_no IS NOT NULL OR file_fault IS NOT NULL")
+    texts = [f"get(fields, others[{number}])" for number in range(len(also_needed))]
+    columns, faults = [f"{array_of(texts[: len(carry)])} AS carried"], ["file_fault", "fault"]
     if labelled:
-        text = f"get(fields, others[{len(carry)}])"
-        number = f"IF({matches(text, DECIMAL)}, double({text}), NULL)"
+        number = f"IF({matches(texts[-1], DECIMAL)}, double({texts[-1]}), NULL)"
         columns.append(f"CASE {number} WHEN 0 THEN 0L WHEN 1 THEN 1L END AS label")
         faults.append("IF(label IS NULL, 'the label is neither 0 nor 1', NULL)")
-    records = _parse_features(located).where("record_no IS NOT NULL OR file_fault IS NOT NULL")
     return records.selectExpr(
         "object_key",
         "record_no",
@@ -125,6 +120,19 @@ def judge_records(
     )
 
 
+def _screen_files(located: DataFrame, also_needed: Sequence[str]) -> DataFrame:
+    """Locate further columns as ``others``, and swap a lacking file's records for a fault."""
+    names = array_of(map(literal, also_needed))
+    return located.selectExpr(
+        "* EXCEPT (records)",
+        f"concat(missing, array_except({names}, header)) AS lacking",
+        f"transform({names}, name -> int(array_position(header, name)) - 1) AS others",
+        "IF(size(lacking) = 0, records, NULL) AS records",
+        "IF(size(lacking) > 0 AND first_record_no = 1,"
+        " concat('the file lacks ', array_join(lacking, ', ')), NULL) AS file_fault",
+    )
+
+
 def rejections(judged: DataFrame) -> DataFrame:
     """The rejected files and records, as a quarantine keeps them."""
     return judged.where("reason IS NOT NULL").select("object_key", "record_no", "reason", "record")

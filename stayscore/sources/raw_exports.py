@@ -11,6 +11,7 @@ from stayscore.functions.sql import array_of, literal, one_of, quote, struct_of
 from stayscore.functions.values import BOOLEAN, INTEGER, NUMBER, parse_number, reads_as, strip
 from stayscore.layout import DATA_COLUMNS, IDENTIFIER
 from stayscore.operators.cleaning import split_by_kind
+from stayscore.operators.lookup import Lookup
 from stayscore.runtime.frames import aggregate, compiled_apart, with_columns
 from stayscore.runtime.tasks import concurrently
 from stayscore.sources.csv_records import (
@@ -209,7 +210,10 @@ def load_exports(files: DataFrame, target: str, quarantine: str) -> ExportTable:
 
 
 def _typed_table(blocks: DataFrame, target: str) -> ExportTable:
-    types = dict(infer_types(blocks).select("column_name", "column_type").collect())
+    inferred = Lookup.of(infer_types(blocks))
+    if not inferred.broadcastable:
+        raise ValueError("The exports name too many columns for a table; do some lack a header?")
+    types = {column["column_name"]: column["column_type"] for column in inferred}
     types.pop(IDENTIFIER_HEADERS[0], None)
     if target not in types:
         raise ValueError(f"No export has the target column {target}")

@@ -89,7 +89,11 @@ def write_text(spark: SparkSession, path: str, text: str, replace: bool = False)
         return
     if not replace:
         raise FileExistsError(path)
-    # HDFS refuses a plain rename onto an existing file, but can swap it atomically on request.
+    _rename_over(spark, system, draft, location)
+
+
+def _rename_over(spark: SparkSession, system, draft, location) -> None:
+    """HDFS refuses a plain rename onto an existing file, but swaps it atomically on request."""
     option = _hadoop(spark, "Options$Rename")
     overwrite = spark.sparkContext._gateway.new_array(option, 1)
     overwrite[0] = option.OVERWRITE
