@@ -1,5 +1,6 @@
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -7,7 +8,7 @@ from stayscore.runtime.frames import summed
 from stayscore.runtime.tasks import concurrently
 from stayscore.storage.commits import CommitLog, publish, published, superseded
 from stayscore.storage.documents import exists, path_segment, read_json, write_json
-from stayscore.storage.scratch import materialize, scratch_scope
+from stayscore.storage.scratch import materialize, scratch_root, scratch_scope
 from stayscore.storage.tables import StoredTable
 
 
@@ -55,6 +56,13 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
     assert exists(spark, lasting) and not exists(spark, passing)
 
 
+def test_a_cluster_must_name_a_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    unconfigured = SimpleNamespace(sparkContext=context, conf={})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_root(unconfigured)
+
+
 def test_names_from_the_data_give_distinct_harmless_folders():
     segments = list(map(path_segment, ["a-1", "..", ".", "", "a/b", "a%2Fb", "c:d"]))
     assert len(set(segments)) == len(segments) and segments[0] == "a-1"

@@ -9,6 +9,7 @@ import pytest
 from stayscore.layout import NUMERIC
 from stayscore.queries import streams, streams_sql
 from stayscore.sources.raw_exports import USUAL_HEADERS
+from stayscore.sources.tables import SCHEMAS
 from stayscore.storage.tables import StoredTable
 from stayscore.streaming.delivery import StreamJob
 from tests import brute_force
@@ -85,6 +86,21 @@ def test_every_export_is_loaded_once(spark, awkward_warehouse, tmp_path):
     assert customers.where("extras['a.b'] = '2'").count() == 1
 
 
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        (streams.stream_ingest_raw_files, "raw_files"),
+        (streams.stream_outcome_confusion, "churn_outcomes"),
+    ],
+)
+def test_a_stream_may_start_before_anything_has_arrived(spark, warehouse, tmp_path, query, table):
+    tables = tmp_path / "tables"
+    (tables / f"{table}.parquet").mkdir(parents=True)
+    for name in SCHEMAS.keys() - {table}:
+        shutil.copyfile(f"{warehouse}/{name}.parquet", tables / f"{name}.parquet")
+    assert query(spark, str(tables)).collect() == []
+
+
 def test_a_stream_without_a_source_column_fails_at_the_start(spark, awkward_warehouse, tmp_path):
     warehouse = _copy_without(awkward_warehouse, "score_requests", tmp_path / "tables")
     requests = pq.read_table(f"{awkward_warehouse}/score_requests.parquet").drop_columns("tenure")
