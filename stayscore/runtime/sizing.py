@@ -44,8 +44,8 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def is_single_machine(spark: SparkSession) -> bool:
-    """Whether all of the session's tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all of the session's tasks run inside this application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def task_count(spark: SparkSession) -> int:

@@ -4,28 +4,39 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscore.runtime.sizing import is_single_machine
 from stayscore.storage.documents import locate
 
+_OWN_ROOT = "spark.stayscore.scratchRoot"
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared folder. Only a single-machine session may do without one being configured."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    """The shared folder.
+
+    Only a single-machine session may do without one being configured. It gets a temporary folder
+    that is removed when the application ends.
+    """
+    configured = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get(_OWN_ROOT, None)
+    )
     if configured:
         return configured.rstrip("/")
     if not is_single_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stayscore-"))
-    return context.getCheckpointDir()
+    system, location = locate(spark, f"file://{tempfile.mkdtemp(prefix='stayscore-')}")
+    system.deleteOnExit(location)
+    spark.conf.set(_OWN_ROOT, location.toString())
+    return location.toString()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -39,11 +50,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache this survives the loss of executors, and later passes read only the columns
     they need. The table lasts until the enclosing ``scratch_scope``, or the application, ends.
     """
+    return _materialize_in(_scope.get(), rows)
+
+
+def _materialize_in(scope: ExitStack | None, rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
     rows.write.parquet(folder)
     system, location = locate(spark, folder)
-    if scope := _scope.get():
+    if scope:
         scope.callback(system.delete, location, True)
     else:
         system.deleteOnExit(location)
@@ -51,8 +66,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """On leaving, remove the tables that ``materialize`` itself wrote within the block."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """On leaving, remove the tables that ``materialize`` itself wrote within the block.
+
+    Yields a variant of ``materialize`` for results that must outlast the block.
+    """
+    enclosing = _scope.get()
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
-        yield
+        yield partial(_materialize_in, enclosing)
