@@ -93,7 +93,7 @@ def with_text_columns(
         return pa.concat_arrays(parts)
 
     # Declaring the function nondeterministic stops a later filter from evaluating it again.
-    function = F.arrow_udf(evaluate, result_type, F.ArrowUDFType.SCALAR).asNondeterministic()
+    function = F.arrow_udf(evaluate, result_type).asNondeterministic()
     result = unused_name()
     unpacked = {name: F.col(result)[name] for name in result_type.names}
     with_result = documents.withColumn(result, function("text", *others))
