@@ -12,7 +12,6 @@ from stayscore.functions.sql import literal, quote
 from stayscore.functions.values import LABEL_MAPPING
 from stayscore.operators.association import mutual_information, rate_by_category, target_correlation
 from stayscore.operators.cleaning import has_any_value, labelled
-from stayscore.operators.lookup import Lookup
 from stayscore.operators.missing import null_profile
 from stayscore.operators.profiling import ColumnProfile, histograms, outlier_table, profile_columns
 from stayscore.operators.splitting import SplitSettings
@@ -25,6 +24,7 @@ from stayscore.storage.documents import utc_stamp, write_json
 from stayscore.storage.scratch import scratch_scope
 
 _TOP_ASSOCIATIONS = 5
+_MOST_TARGET_VALUES = 500_000
 _NO_TARGET = "nan"
 
 # The choices that the preprocessing and training jobs make unless told otherwise.
@@ -42,10 +42,10 @@ MODELLING_PLAN = {
 def target_counts(rows: DataFrame, target: str) -> dict[str, int]:
     """Rows per target value, commonest first, as reports list them; null goes by ``nan``."""
     value = f"coalesce(string({quote(target)}), {literal(_NO_TARGET)}) AS value"
-    counts = Lookup.of(aggregate(rows, [value], "count(*) AS n"))
-    if not counts.broadcastable:
+    counts = aggregate(rows, [value], "count(*)").limit(_MOST_TARGET_VALUES + 1).collect()
+    if len(counts) > _MOST_TARGET_VALUES:
         raise ValueError("The target column has far too many distinct values to be an outcome")
-    return dict(Counter({entry["value"]: entry["n"] for entry in counts}).most_common())
+    return dict(Counter(dict(sorted(counts))).most_common())
 
 
 @dataclass(frozen=True)

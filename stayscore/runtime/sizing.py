@@ -14,18 +14,20 @@ DEFAULT_LIMITS = {
     "localRows": 2_000,
     # A larger lookup table is broadcast up to this measured size, and shuffled beyond it.
     "broadcastBytes": 32 << 20,
-    # A CSV file beyond this size is parsed by many tasks instead of the one that read it.
+    # CSV files are spread over tasks so that each parses about this many stored bytes.
     "largeFileBytes": 32 << 20,
     # A file in a folder beyond this size is not even read by one task.
     "hugeFileBytes": 256 << 20,
     # The most gradient and curvature sums that one training pass hands back.
     "trainingSumBytes": 64 << 20,
-    # Wider models are fitted by MLlib's L-BFGS, which needs no width-by-width matrix.
+    # Wider new models are fitted by MLlib's L-BFGS, which needs no width-by-width matrix.
     "newtonWidth": 512,
     # A column with more categories is encoded by a join instead of an inline list.
     "inlineCategories": 256,
 }
 
+UNKNOWN_BYTES = 2**63 - 1
+
 
 def size_limit(spark: SparkSession, name: str) -> int:
     """The session's value for one of ``DEFAULT_LIMITS``."""
@@ -33,7 +35,7 @@ def size_limit(spark: SparkSession, name: str) -> int:
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The stored size of all that the DataFrame reads; an unknown size counts as huge."""
+    """The stored size of all that the DataFrame reads; at least ``UNKNOWN_BYTES`` if not known."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
 

@@ -7,10 +7,13 @@ numbered records. Fields are split, aligned and typed in Spark SQL.
 
 from __future__ import annotations
 
+import codecs
 import gzip
+import itertools
 import re
 from collections.abc import Iterator
 from functools import partial
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,7 +23,7 @@ from stayscore.functions.sql import array_of, literal
 from stayscore.functions.values import occurrences
 from stayscore.operators.lookup import Lookup
 from stayscore.runtime.frames import computed_once, union_all
-from stayscore.runtime.sizing import input_bytes, size_limit, task_count
+from stayscore.runtime.sizing import UNKNOWN_BYTES, input_bytes, size_limit, task_count
 from stayscore.runtime.tasks import ship_with_tasks
 from stayscore.sources.huge_files import cut_huge_files
 
@@ -33,11 +36,15 @@ OVERLONG = "size(fields) > size(header)"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"((?:{_QUOTED})?+[^,]*+),"
 _CSV_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
+# In text that has been cut short, a quoted field may also run to the end.
+_OPEN_RECORD = _CSV_RECORD.replace(_QUOTED, r'"(?:[^"]++|"")*+(?:"|\Z)')
 _PLAIN_LINE = r"(?:[^\r\n]++|\r(?!\n))++"
 
 _BLOCK_RECORDS = 500
 _BATCH_CHARACTERS = 8 << 20
+_CHUNK_BYTES = 4 << 20
 _GZIP_RATIO = 8
+_LARGEST_BODY = 2 << 30
 _BLOCK_SCHEMA = pa.schema(
     {
         "object_key": pa.string(),
@@ -58,12 +65,12 @@ def read_blocks(files: DataFrame, quoted: bool = True) -> DataFrame:
     most_bytes = size_limit(files.sparkSession, "hugeFileBytes")
     parts = []
     if "path" in files.columns and input_bytes(files) * _GZIP_RATIO > most_bytes:
-        is_huge = _exceeds(files, most_bytes)
+        is_huge = f"({_exceeds(most_bytes)} AND uri IS NOT NULL)"
         huge = Lookup.of(files.where(is_huge).select("object_key", "path", "uri"))
         if not huge.is_empty:
             parts.append(cut_huge_files(huge, pattern, quoted, _BLOCK_RECORDS))
             files = files.where(f"NOT {is_huge}")
-    return with_header(union_all([_cut_whole_files(files, pattern), *parts]))
+    return with_header(union_all([_cut_whole_files(files, quoted), *parts]))
 
 
 def with_header(rows: DataFrame) -> DataFrame:
@@ -71,32 +78,28 @@ def with_header(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"coalesce({_fields('header_line')}, {array_of([])}) AS header")
 
 
-def _exceeds(files: DataFrame, most_bytes: int) -> str:
-    """The condition that a file unpacks to more, in a form that lets a folder scan skip files."""
-    size = "size_bytes" if "size_bytes" in files.columns else "length(body)"
-    zipped = f"endswith(object_key, '.gz') AND {size} > {most_bytes // _GZIP_RATIO}"
-    return f"({size} > {most_bytes} OR ({zipped}))"
+def _exceeds(most_bytes: int) -> str:
+    """The condition that a folder's file unpacks to more. The scan skips the others unopened."""
+    zipped = f"endswith(object_key, '.gz') AND size_bytes > {most_bytes // _GZIP_RATIO}"
+    return f"(size_bytes > {most_bytes} OR ({zipped}))"
 
 
-def _cut_whole_files(files: DataFrame, record_pattern: str) -> DataFrame:
-    """Cut each file in the task that reads it.
+def _cut_whole_files(files: DataFrame, quoted: bool) -> DataFrame:
+    """Cut each file in the task that reads it, in a single scan.
 
-    A large file's blocks are then shuffled, so that many tasks parse it. Other files are parsed
-    where they were read, unless the whole input is too small to give every core a task.
+    The blocks are then shuffled, so that many tasks parse a large file. That is left out once each
+    core's share of the input outweighs the largest body that there can be.
     """
-    spark, block_key = files.sparkSession, ["object_key", "first_record_no"]
-    most_bytes, cores = size_limit(spark, "largeFileBytes"), spark.sparkContext.defaultParallelism
-
-    def cut(chosen: DataFrame) -> DataFrame:
-        return chosen.select("object_key", "body").mapInArrow(
-            partial(_cut_bodies, record_pattern=record_pattern), from_arrow_schema(_BLOCK_SCHEMA)
-        )
-
-    if input_bytes(files) < cores * most_bytes:
-        return cut(files).repartition(cores, *block_key)
-    is_large = _exceeds(files, most_bytes)
-    spread = cut(files.where(is_large)).repartition(task_count(spark), *block_key)
-    return cut(files.where(f"NOT {is_large}")).union(spread)
+    spark, size = files.sparkSession, input_bytes(files)
+    blocks = files.select("object_key", "body").mapInArrow(
+        partial(_cut_bodies, quoted=quoted), from_arrow_schema(_BLOCK_SCHEMA)
+    )
+    largest = size_limit(spark, "hugeFileBytes") if "path" in files.columns else _LARGEST_BODY
+    cores = spark.sparkContext.defaultParallelism
+    if cores * largest <= size < UNKNOWN_BYTES:
+        return blocks
+    tasks = min(size // max(size_limit(spark, "largeFileBytes"), 1), task_count(spark))
+    return blocks.repartition(max(tasks, cores), "object_key", "first_record_no")
 
 
 def read_lines(blocks: DataFrame) -> DataFrame:
@@ -120,7 +123,11 @@ def overlong_records(blocks: DataFrame) -> DataFrame:
     Only records with enough commas are split to find out.
     """
     suspects = read_lines(blocks).where(f"{occurrences('record', ',')} >= size(header)")
-    overlong = computed_once(suspects, fields=_fields("record")).where(OVERLONG)
+    return as_quarantined(computed_once(suspects, fields=_fields("record")).where(OVERLONG))
+
+
+def as_quarantined(overlong: DataFrame) -> DataFrame:
+    """Overlong records with their key and the reason."""
     reason = "'more fields than the header' AS reason"
     return overlong.selectExpr("object_key", "record_no", reason, "record")
 
@@ -137,23 +144,46 @@ def _fields(line: str) -> str:
     return f"IF(contains({line}, {mark}), {with_quotes}, split({line}, ','))"
 
 
-def _decode(key: str, body: bytes) -> tuple[str, str]:
-    content = gzip.decompress(body) if key.lower().endswith(".gz") else body
-    try:
-        return content.decode("utf-8-sig"), "utf-8"
-    except UnicodeDecodeError:
-        return content.decode("latin-1"), "latin-1"
+def _open(key: str, body: pa.Buffer) -> BinaryIO:
+    stored = pa.BufferReader(body)
+    return gzip.GzipFile(fileobj=stored) if key.lower().endswith(".gz") else stored
 
 
-def _cut_bodies(batches: Iterator[pa.RecordBatch], record_pattern: str) -> Iterator[pa.RecordBatch]:
+def _encoding(content: BinaryIO) -> str:
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    try:
+        while chunk := content.read(_CHUNK_BYTES):
+            decoder.decode(chunk)
+        decoder.decode(b"", final=True)
+    except UnicodeDecodeError:
+        return "latin-1"
+    return "utf-8"
+
+
+def cut_records(
+    content: BinaryIO, encoding: str, quoted: bool, chunk_bytes: int = _CHUNK_BYTES
+) -> Iterator[str]:
+    """A file's non-empty records, holding one chunk of it at a time."""
+    decoder = codecs.getincrementaldecoder("utf-8-sig" if encoding == "utf-8" else encoding)()
+    whole, cut_short = (_CSV_RECORD, _OPEN_RECORD) if quoted else (_PLAIN_LINE, _PLAIN_LINE)
+    text = decoder.decode(content.read(chunk_bytes))
+    while chunk := content.read(max(chunk_bytes, len(text) // 2)):
+        pieces = re.split(f"({cut_short})", text)
+        yield from pieces[1:-2:2]
+        # The last record may go on in the next chunk.
+        text = "".join(pieces[-2:]) + decoder.decode(chunk)
+    yield from re.findall(whole, text)
+
+
+def _cut_bodies(batches: Iterator[pa.RecordBatch], quoted: bool) -> Iterator[pa.RecordBatch]:
     blocks, characters = [], 0
     for batch in batches:
         for key, body in zip(batch["object_key"].to_pylist(), batch["body"]):
-            text, encoding = _decode(key, body.as_py())
-            lines = re.findall(record_pattern, text) or [None]
-            for first in range(1, max(len(lines), 2), _BLOCK_RECORDS):
-                records = lines[first : first + _BLOCK_RECORDS]
-                blocks.append((key, encoding, lines[0], first, records))
+            encoding = _encoding(_open(key, body.as_buffer()))
+            lines = cut_records(_open(key, body.as_buffer()), encoding, quoted)
+            header, rest = next(lines, None), itertools.batched(lines, _BLOCK_RECORDS)
+            for number, records in enumerate(itertools.chain([next(rest, ())], rest)):
+                blocks.append((key, encoding, header, 1 + number * _BLOCK_RECORDS, records))
                 characters += sum(map(len, records))
                 if characters > _BATCH_CHARACTERS:
                     yield pa.record_batch(list(zip(*blocks)), schema=_BLOCK_SCHEMA)

@@ -7,21 +7,30 @@ Parquet table, which is the cheaper way to keep millions of small uploads.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from pathlib import PurePosixPath
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayscore.functions.sql import literal, matches, one_of
 from stayscore.runtime.frames import local_table
+from stayscore.runtime.tasks import ship_with_tasks
 from stayscore.storage.documents import escape_glob, locate
+from stayscore.storage.task_files import arrow_location
+
+ship_with_tasks(__name__)
 
 _FILE_COLUMNS = (
     "convert_timezone('UTC', modificationTime) AS modified_at",
     "content AS body",
     "length AS size_bytes",
+    "path",
+    "_metadata.file_path AS uri",
 )
+_WRITER_FILES = re.compile(r"/_temporary/|/_SUCCESS$")
 
 
 def read_folder(
@@ -33,14 +42,13 @@ def read_folder(
 ) -> DataFrame:
     """The files below a folder on any Hadoop file system, keyed by their path within it.
 
-    Files outside the subfolder, or whose names do not match the pattern, are never opened. Spark
-    lists empty files but does not scan them; ``keep_empty`` adds them back, without a time.
+    Files outside the subfolder, or whose names do not match the pattern, are never opened, and
+    hidden ones are left out. Spark lists empty files but does not scan them; ``keep_empty`` adds
+    them back, without a time.
     """
-    root = locate(spark, folder)[1].toString().rstrip("/")
+    root = _qualified(spark, folder)
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    files = reader.load(escape_glob(f"{root}/{subfolder}"), "binaryFile").selectExpr(
-        *_FILE_COLUMNS, "path", "_metadata.file_path AS uri"
-    )
+    files = reader.load(escape_glob(f"{root}/{subfolder}"), "binaryFile").selectExpr(*_FILE_COLUMNS)
     if keep_empty:
         paths = (unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles())
         listed = local_table(
@@ -53,12 +61,81 @@ def read_folder(
     return files.selectExpr(_key_within(root), "*")
 
 
+def _qualified(spark: SparkSession, folder: str) -> str:
+    return locate(spark, folder)[1].toString().rstrip("/")
+
+
+def _hidden_files(spark: SparkSession, root: str) -> Iterator[tuple[str, int, int]]:
+    """Path, time and size of the files that Spark skips for a leading dot or underscore.
+
+    Output that a Hadoop writer has not committed yet stays hidden.
+    """
+    level = escape_glob(root)
+    system, _ = locate(spark, root)
+
+    def matching(pattern: str):
+        return system.globStatus(locate(spark, pattern)[1])
+
+    while matching(f"{level}/*"):
+        for entry in matching(f"{level}/[._]*"):
+            found = system.listFiles(entry.getPath(), True)
+            while found.hasNext():
+                file = found.next()
+                path = file.getPath().toString()
+                if not _WRITER_FILES.search(path, len(root)):
+                    yield path, file.getModificationTime(), file.getLen()
+        level += "/[!._]*"
+
+
+def _read_bodies(paths: pa.Array) -> pa.Array:
+    def read(path: str) -> bytes:
+        system, location = arrow_location(path)
+        with system.open_input_file(location) as file:
+            return file.read()
+
+    return pa.array(map(read, paths.to_pylist()), pa.binary())
+
+
+def _with_hidden_files(files: DataFrame, root: str) -> DataFrame:
+    hidden = list(_hidden_files(files.sparkSession, root))
+    if not hidden:
+        return files
+    listed = local_table(files.sparkSession, hidden, "path string, at bigint, size_bytes bigint")
+    described = listed.repartition(len(hidden)).selectExpr(
+        _key_within(root),
+        "convert_timezone('UTC', timestamp_millis(at)) AS modified_at",
+        "size_bytes",
+        "path",
+    )
+    read = F.arrow_udf(_read_bodies, "binary")
+    return files.unionByName(described.withColumn("body", read("path")), allowMissingColumns=True)
+
+
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """A stream of the files, each under 2 GB, that are uploaded below a folder."""
-    root = locate(spark, folder)[1].toString().rstrip("/")
+    """A stream of the keys and paths of the files that are uploaded below a folder.
+
+    A name that starts with a dot or an underscore marks an upload in progress, to be renamed when
+    it is whole. ``read_listed`` turns a micro-batch into a file table.
+    """
+    root = _qualified(spark, folder)
     reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return reader.load(root, "binaryFile", schema).selectExpr(_key_within(root), *_FILE_COLUMNS)
+    return reader.load(root, "binaryFile", schema).selectExpr(_key_within(root), "path")
+
+
+def read_listed(batch: DataFrame) -> DataFrame:
+    """The file table for a micro-batch of a packed table, or of ``watch_folder``.
+
+    The latter is bounded by its files per batch, and its files may have any size.
+    """
+    if "body" in batch.columns:
+        return batch
+    listed = batch.collect()
+    if not listed:
+        return batch.selectExpr("object_key", "binary(NULL) AS body")
+    root = listed[0].path.removesuffix(f"/{listed[0].object_key}")
+    files = batch.sparkSession.read.load([escape_glob(file.path) for file in listed], "binaryFile")
+    return files.selectExpr(_key_within(root), *_FILE_COLUMNS)
 
 
 def _key_within(root: str) -> str:
@@ -66,10 +143,11 @@ def _key_within(root: str) -> str:
 
 
 def open_files(spark: SparkSession, path: str, keep_empty: bool = False) -> DataFrame:
-    """A packed file table if the path ends in ``.parquet``, else the files below that folder."""
+    """A packed file table if the path ends in ``.parquet``, else all files below that folder."""
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path)
-    return read_folder(spark, path, keep_empty=keep_empty)
+    visible = read_folder(spark, path, keep_empty=keep_empty)
+    return _with_hidden_files(visible, _qualified(spark, path))
 
 
 def below(prefix: str, ending: str = "") -> str:

@@ -1,17 +1,16 @@
 """Cutting CSV files that are too large for one task into blocks of numbered records.
 
 Spark's text source reads such a file in many splits at once. Whether a line starts a record or
-continues a quoted field depends on the quotes before it. So every split numbers its lines for both
+continues a quoted field depends on the lines before it. So every split numbers its lines for both
 cases, and one summary row per split then settles which case holds and where numbering resumes.
-This needs well-formed quoting.
+As in smaller files, a quote opens a field only at the field's start.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from stayscore.functions.sql import literal, one_of
-from stayscore.functions.values import occurrences
+from stayscore.functions.sql import literal, matches, one_of
 from stayscore.operators.lookup import Lookup
 from stayscore.runtime.frames import aggregate, over
 from stayscore.storage.documents import escape_glob
@@ -19,6 +18,8 @@ from stayscore.storage.scratch import materialize
 
 _SPLIT = ["uri", "split"]
 _BLANK_LINES = ("", "\r")
+_OPENED = r'"(?:[^"]++|"")*+'
+_ENDS_IN_QUOTES = rf'(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}'
 
 
 def cut_huge_files(
@@ -30,39 +31,63 @@ def cut_huge_files(
         "*", "records_before + IF(in_quotes, starts_if_inside, starts_if_outside) - 1 AS record_no"
     )
 
-    def reassemble(chosen: DataFrame, *keys: str) -> DataFrame:
+    def reassemble(chosen: DataFrame) -> DataFrame:
         line_feed = literal("\n")
         in_order = "sort_array(collect_list(struct(split, line, value))).value"
-        joined = f"array_join({in_order}, {line_feed})"
-        texts = aggregate(chosen, ["object_key", "text_encoding", *keys], f"{joined} AS bytes")
+        block = ["object_key", "text_encoding", f"record_no DIV {block_records} AS block"]
+        texts = aggregate(chosen, block, f"array_join({in_order}, {line_feed}) AS bytes")
         text = "IF(text_encoding = 'utf-8', bytes, decode(binary(bytes), 'ISO-8859-1'))"
         records = f"regexp_extract_all({text} || {line_feed}, {literal(record_pattern)}, 0)"
         return texts.selectExpr("* EXCEPT (bytes)", f"{records} AS records")
 
     headers = reassemble(numbered.where("record_no <= 0")).selectExpr(
-        "object_key", "text_encoding", "get(records, 0) AS header_line"
+        "object_key", "get(records, 0) AS header_line"
+    )
+    return Lookup.of(headers).join_to(reassemble(numbered), ["object_key"]).selectExpr(
+        "* EXCEPT (block, records)",
+        f"greatest(block * {block_records}, 1) AS first_record_no",
+        "IF(block = 0, slice(records, 2, size(records)), records) AS records",
+    )
+
+
+def _with_entry_states(steps: DataFrame, partition: list[str], order: str) -> DataFrame:
+    """Say of each line or split whether it begins in quotes, for both states of the first one.
+
+    ``opens`` and ``stays`` tell whether a step ends in quotes if it begins outside or inside them.
+    So a step keeps the state, flips it, or fixes it, and the state is the last fixed one with all
+    later flips applied.
+    """
+    earlier = (
+        f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {order}"
+        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    )
+    flipped = steps.selectExpr("*", f"count_if(opens AND NOT stays) {earlier} % 2 = 1 AS flipped")
+    fixed = f"last(IF(opens = stays, opens != flipped, NULL), TRUE) {earlier}"
+    return flipped.selectExpr(
+        "* EXCEPT (flipped)",
+        f"coalesce({fixed}, FALSE) != flipped AS quoted_if_outside",
+        f"coalesce({fixed}, TRUE) != flipped AS quoted_if_inside",
     )
-    first = f"record_no - (record_no - 1) % {block_records} AS first_record_no"
-    blocks = reassemble(numbered.where("record_no > 0"), first)
-    return Lookup.of(headers).join_to(blocks, ["object_key", "text_encoding"])
 
 
 def _count_within_splits(files: Lookup, quoted: bool) -> DataFrame:
     """Each line with the records begun so far, if its split begins outside or inside quotes."""
-    paths = [escape_glob(file["path"]) for file in files]
+    paths, mark = [escape_glob(file["path"]) for file in files], literal('"')
+    has_quote = f"({literal(quoted)} AND contains(value, {mark}))"
     lines = files.table.sparkSession.read.text(paths, lineSep="\n").selectExpr(
         "_metadata.file_path AS uri",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS line",
         "value",
-        (occurrences("value", '"') if quoted else "0") + " AS quotes",
+        f"{has_quote} AND {matches('value', _ENDS_IN_QUOTES)} AS opens",
+        f"NOT {has_quote} OR {matches(f'concat({mark}, value)', _ENDS_IN_QUOTES)} AS stays",
     )
     running = over(_SPLIT, "line", running=True)
     filled = f"NOT {one_of('value', _BLANK_LINES)}"
-    return lines.selectExpr("*", f"(sum(quotes) {running} - quotes) % 2 = 1 AS flipped").selectExpr(
-        "* EXCEPT (flipped)",
-        f"count_if({filled} AND NOT flipped) {running} AS starts_if_outside",
-        f"count_if({filled} AND flipped) {running} AS starts_if_inside",
+    return _with_entry_states(lines, _SPLIT, "line").selectExpr(
+        "*",
+        f"count_if({filled} AND NOT quoted_if_outside) {running} AS starts_if_outside",
+        f"count_if({filled} AND NOT quoted_if_inside) {running} AS starts_if_inside",
     )
 
 
@@ -71,20 +96,19 @@ def _splits(lines: DataFrame, files: Lookup) -> Lookup:
     totals = aggregate(
         lines,
         _SPLIT,
-        "sum(quotes) AS quotes",
+        "max_by(IF(quoted_if_outside, stays, opens), line) AS opens",
+        "max_by(IF(quoted_if_inside, stays, opens), line) AS stays",
         "max(starts_if_outside) AS if_outside",
         "max(starts_if_inside) AS if_inside",
         "bool_and(is_valid_utf8(value)) AS valid",
     )
-    running = over(["uri"], "split", running=True)
-    settled = totals.selectExpr("*", f"(sum(quotes) {running} - quotes) % 2 = 1 AS in_quotes")
-    starts = "IF(in_quotes, if_inside, if_outside)"
+    starts = "IF(quoted_if_outside, if_inside, if_outside)"
     return Lookup.of(
-        files.join_to(settled, ["uri"]).selectExpr(
+        files.join_to(_with_entry_states(totals, ["uri"], "split"), ["uri"]).selectExpr(
             *_SPLIT,
             "object_key",
             f"IF(bool_and(valid) {over(['uri'])}, 'utf-8', 'latin-1') AS text_encoding",
-            "in_quotes",
-            f"sum({starts}) {running} - {starts} AS records_before",
+            "quoted_if_outside AS in_quotes",
+            f"sum({starts}) {over(['uri'], 'split', running=True)} - {starts} AS records_before",
         )
     )

@@ -11,11 +11,11 @@ from stayscore.functions.sql import array_of, literal, one_of, quote, struct_of
 from stayscore.functions.values import BOOLEAN, INTEGER, NUMBER, parse_number, reads_as, strip
 from stayscore.layout import DATA_COLUMNS, IDENTIFIER
 from stayscore.operators.cleaning import split_by_kind
-from stayscore.operators.lookup import Lookup
 from stayscore.runtime.frames import aggregate, compiled_apart, with_columns
 from stayscore.runtime.tasks import concurrently
 from stayscore.sources.csv_records import (
     OVERLONG,
+    as_quarantined,
     overlong_records,
     read_blocks,
     read_records,
@@ -27,6 +27,7 @@ from stayscore.storage.scratch import materialize
 RECORD_KEY = ("object_key", "record_no")
 EXPORT_ENDINGS = (".csv", ".csv.gz")
 TARGET_HEADER = "Churn"
+_MOST_COLUMNS = 100_000
 
 # The header spellings of the customer identifier.
 IDENTIFIER_HEADERS = ("customerID", "CustomerID", "customer_id")
@@ -104,11 +105,17 @@ def accepted_records(aligned: DataFrame) -> DataFrame:
     return aligned.where("NOT overlong").drop("overlong", "record")
 
 
-def read_exports(files: DataFrame, quarantine: str) -> DataFrame:
-    """All plain and gzipped exports as one table of text, after writing overlong records aside."""
+def read_exports(
+    files: DataFrame, quarantine: str, headers: Mapping[str, Sequence[str]] = USUAL_HEADERS
+) -> DataFrame:
+    """All plain and gzipped exports as one table of text, after writing overlong records aside.
+
+    The files are parsed once, into a scratch table.
+    """
     blocks = read_blocks(require_files(files.where(ends_in(EXPORT_ENDINGS)), "CSV file"))
-    overlong_records(blocks).write.parquet(quarantine)
-    return accepted_records(align_records(blocks))
+    aligned = materialize(align_records(blocks, headers))
+    as_quarantined(aligned.where("overlong")).write.parquet(quarantine)
+    return accepted_records(aligned)
 
 
 def audit_exports(files: DataFrame) -> DataFrame:
@@ -210,8 +217,8 @@ def load_exports(files: DataFrame, target: str, quarantine: str) -> ExportTable:
 
 
 def _typed_table(blocks: DataFrame, target: str) -> ExportTable:
-    inferred = Lookup.of(infer_types(blocks))
-    if not inferred.broadcastable:
+    inferred = infer_types(blocks).limit(_MOST_COLUMNS + 1).collect()
+    if len(inferred) > _MOST_COLUMNS:
         raise ValueError("The exports name too many columns for a table; do some lack a header?")
     types = {column["column_name"]: column["column_type"] for column in inferred}
     types.pop(IDENTIFIER_HEADERS[0], None)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Iterable
 from datetime import datetime, timezone
 from typing import Any
 from urllib.parse import quote
@@ -74,15 +75,21 @@ def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(read_text(spark, path))
 
 
-def write_text(spark: SparkSession, path: str, text: str, replace: bool = False) -> None:
-    """Write a document under a hidden name and rename it, so that no reader sees half of it."""
+def write_text(
+    spark: SparkSession, path: str, text: str | Iterable[str], replace: bool = False
+) -> None:
+    """Write a document under a hidden name and rename it, so that no reader sees half of it.
+
+    A long document may be given piece by piece.
+    """
     system, location = locate(spark, path)
     if not replace and system.exists(location):
         raise FileExistsError(path)
     draft = _hadoop(spark, "Path")(location.getParent(), f".draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        for piece in [text] if isinstance(text, str) else text:
+            stream.write(piece.encode())
     finally:
         stream.close()
     if system.rename(draft, location):

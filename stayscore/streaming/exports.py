@@ -6,18 +6,23 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from stayscore.functions.values import strip
-from stayscore.layout import CATEGORICAL, DATA_COLUMNS, IDENTIFIER, NUMERIC, TARGET
+from stayscore.functions.sql import literal, matches
+from stayscore.functions.values import INTEGER, parse_number, strip
+from stayscore.layout import CATEGORICAL, DATA_COLUMNS, IDENTIFIER, TARGET
 from stayscore.operators.cleaning import clean_values, has_any_value, with_label
 from stayscore.runtime.frames import aggregate, with_columns
 from stayscore.runtime.tasks import concurrently
 from stayscore.sources import raw_exports
 from stayscore.sources.csv_records import read_blocks
-from stayscore.sources.files import ends_in
+from stayscore.sources.files import ends_in, read_listed
 from stayscore.storage.tables import StoredTable
 from stayscore.streaming.delivery import StreamJob, add_batch, empty_batch
 
 _STORED = f"(NOT overlong AND ({has_any_value(DATA_COLUMNS)} OR size(extras) > 0))"
+_TYPED = {
+    name: f"IF({matches(name, INTEGER)}, try_cast({name} AS BIGINT), NULL)"
+    for name in ("senior_citizen", "tenure")
+} | {"monthly_charges": parse_number("monthly_charges")}
 
 
 def ingest_exports(files: DataFrame, job: StreamJob) -> DataFrame:
@@ -25,6 +30,7 @@ def ingest_exports(files: DataFrame, job: StreamJob) -> DataFrame:
 
     Cleaned records are appended to the table ``customers`` and overlong ones to ``quarantine``.
     Columns beyond the usual ones are kept in the map ``extras``, so later files may bring new ones.
+    So is text that does not fit a numeric column; only in total charges does that mean no value.
     """
     spark = files.sparkSession
 
@@ -49,10 +55,17 @@ def ingest_exports(files: DataFrame, job: StreamJob) -> DataFrame:
 
 
 def _cleaned_records(files: DataFrame) -> DataFrame:
-    aligned = raw_exports.align_records(read_blocks(files)).drop(IDENTIFIER)
-    cleaned = with_label(clean_values(aligned, NUMERIC, [*CATEGORICAL, TARGET]), TARGET)
-    extras = f"transform_values(extras, (name, value) -> {strip('value')})"
-    return with_columns(cleaned, {"extras": extras})
+    aligned = raw_exports.align_records(read_blocks(read_listed(files))).drop(IDENTIFIER)
+    cleaned = clean_values(aligned, ["total_charges"], [*_TYPED, *CATEGORICAL, TARGET])
+    misfits = ", ".join(
+        f"{literal(raw_exports.USUAL_HEADERS[name][0])}, IF({typed} IS NULL, {name}, NULL)"
+        for name, typed in _TYPED.items()
+    )
+    extras = (
+        f"map_concat(transform_values(extras, (name, value) -> {strip('value')}),"
+        f" map_filter(map({misfits}), (name, value) -> value IS NOT NULL))"
+    )
+    return with_columns(with_label(cleaned, TARGET), {**_TYPED, "extras": extras})
 
 
 def _load_log(records: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@ import csv
 import io
 import random
 
-from stayscore.sources.csv_records import read_blocks, read_records
+from stayscore.sources.csv_records import cut_records, read_blocks, read_records
 from tests.awkward_data import file_table
 
 _PIECES = ["a", " ", ",", '"', '""', "\n", "\r\n", "\\", "\t", "\0", "\x85", "\xe9", "\U0001f600"]
@@ -44,3 +44,12 @@ def test_whatever_a_csv_writer_wrote_reads_back_unchanged(spark):
 def test_a_field_of_a_megabyte_is_kept_whole(spark):
     rows = [["note", "n"], ['say "hi",\n' * 100_000, "1"], ["short", "2"]]
     assert _parsed(spark, {"a.csv": _written(rows)}) == {"a.csv": rows}
+
+
+def test_records_do_not_depend_on_where_chunks_end():
+    rng = random.Random(12)
+    for _ in range(3_000):
+        content = "".join(rng.choices([*_PIECES, "\r", '"', "\n"], k=30)).encode("utf-8-sig")
+        quoted = rng.random() < 0.8
+        whole = list(cut_records(io.BytesIO(content), "utf-8", quoted))
+        assert list(cut_records(io.BytesIO(content), "utf-8", quoted, rng.randint(1, 9))) == whole

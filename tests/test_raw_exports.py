@@ -5,7 +5,8 @@ import re
 import pytest
 
 from stayscore.queries import files
-from stayscore.sources.files import read_folder
+from stayscore.sources.csv_records import read_blocks, read_lines
+from stayscore.sources.files import open_files, read_folder
 from stayscore.sources.raw_exports import (
     IDENTIFIER_HEADERS,
     USUAL_HEADERS,
@@ -119,6 +120,28 @@ def test_huge_files_read_in_splits_give_the_same_records(spark, limits, tiny_spl
     assert_same_rows(in_splits, read_exports(file_table(spark, bodies), f"{tmp_path}/second"))
 
 
+def test_stray_quotes_give_the_same_keys_in_huge_files(spark, limits, tiny_splits, tmp_path):
+    rng = random.Random(5)
+    pieces = ['5" box', '"', '""', ",", "x", "\n", "\n", "\r\n", "\r"]
+    texts = ["a,b\n" + "".join(rng.choices(pieces, k=6_000)) for _ in range(3)]
+    texts += ["a,b\n" + '5" box,1\n' * 700, "only,a,header", '"never closed\n' + "1\n" * 600]
+    bodies = {f"{number}.csv": text.encode() for number, text in enumerate(texts)}
+    for key, body in bodies.items():
+        (tmp_path / key).write_bytes(body)
+    with limits(hugeFileBytes=5):
+        in_splits = read_lines(read_blocks(read_folder(spark, str(tmp_path))))
+    assert_same_rows(in_splits, read_lines(read_blocks(file_table(spark, bodies))))
+
+
+def test_files_that_spark_would_hide_are_read(spark, tmp_path):
+    keys = ["a.csv", "_b.csv", "deep/er/.c.csv", "_old/d.csv"]
+    for key in [*keys, "_temporary/0/unfinished.csv"]:
+        (tmp_path / "in [1]" / key).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in [1]" / key).write_text(f"PlanName\n{key}\n")
+    rows = read_exports(open_files(spark, f"{tmp_path}/in [1]"), f"{tmp_path}/q").collect()
+    assert sorted((row.object_key, row.plan_name) for row in rows) == sorted(zip(keys, keys))
+
+
 def test_a_stray_quote_stays_inside_its_record(spark, tmp_path):
     stray = file_table(spark, {"a.csv": b'PlanName,Churn\n5" box,Yes\n7" box,No\n'})
     rows = records(read_exports(stray, f"{tmp_path}/q"))
