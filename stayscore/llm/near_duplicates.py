@@ -59,11 +59,21 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The rows whose id is the smallest of its group, or null, with all their columns."""
+    """The rows whose id is the smallest of its group, or null, with all their columns.
+
+    Of rows that have the same id and the same text, one stays.
+    """
+    name = unused_name()
     with stored_steps(documents) as keep:
-        groups, name = near_duplicate_groups(documents, minhash), unused_name()
-        dropped = keep(groups.where("NOT kept").selectExpr(f"doc_id AS {name}").distinct())
-    return documents.join(sized(dropped), documents["doc_id"] == dropped[name], "left_anti")
+        groups = near_duplicate_groups(documents, minhash).where("doc_id IS NOT NULL")
+        ids = aggregate(groups, [f"doc_id AS {name}", "kept"], "count(*) AS n_rows")
+        affected = keep(ids.where("NOT kept OR n_rows > 1"))
+    same_id, repeated = F.expr(f"doc_id = {name}"), affected.where("kept")
+    single = documents.join(sized(affected.select(name)), same_id, "left_anti")
+    if repeated.isEmpty():
+        return single
+    several = documents.join(sized(repeated.select(name)), same_id, "left_semi")
+    return single.union(several.dropDuplicates(["doc_id", "text"]))
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator[pa.RecordBatch]:

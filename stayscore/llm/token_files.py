@@ -19,11 +19,9 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +30,11 @@ from stayscore.llm.addressable_codes import Codes, encode_values
 from stayscore.llm.tables import keyed_texts, sized, stored_steps, with_offsets
 from stayscore.llm.tokenizing import TextEncoder
 from stayscore.llm.words import bounds_of, list_array, text_slices
-from stayscore.runtime.sizing import input_bytes, task_count
+from stayscore.runtime.sizing import UNKNOWN_BYTES, input_bytes, task_count
 from stayscore.storage.commits import publish, published
 from stayscore.storage.documents import escape_glob, locate
 from stayscore.storage.scratch import materialize
+from stayscore.storage.task_files import arrow_location
 
 _SEGMENTS = "part int, file string, offset bigint, n_documents bigint, n_tokens bigint"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint"
@@ -67,8 +66,7 @@ def write_token_files(
     number of ``files`` follows the size of the input unless it is given.
     """
     spark, order = documents.sparkSession, [F.col("doc_id").asc_nulls_last(), F.col("row_key")]
-    by_size = min(math.ceil(input_bytes(documents) / _STORED_BYTES_PER_FILE), task_count(spark))
-    files = files or max(by_size, spark.sparkContext.defaultParallelism)
+    files = files or _file_count(documents)
     ordered = keyed_texts(documents).repartitionByRange(files, *order).sortWithinPartitions(*order)
     with stored_steps(documents), publish(spark, root) as folder:
         location = _qualified(spark, folder)
@@ -113,7 +111,7 @@ def tokens_at(positions: DataFrame, root: str) -> DataFrame:
     located = wanted.join(sized(stretches), F.expr(inside)).sortWithinPartitions("position")
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, folder = _file_system(location)
+        system, folder = arrow_location(location)
         for batch in batches:
             for start, rows in itertools.groupby(batch.to_pylist(), lambda row: row["start"]):
                 rows = list(rows)
@@ -126,14 +124,15 @@ def tokens_at(positions: DataFrame, root: str) -> DataFrame:
     return located.mapInArrow(look_up, "position bigint, token_id bigint")
 
 
-def _qualified(spark: SparkSession, folder: str) -> str:
-    return locate(spark, folder)[1].toString()
+def _file_count(documents: DataFrame) -> int:
+    spark, size = documents.sparkSession, input_bytes(documents)
+    if size >= UNKNOWN_BYTES:
+        return task_count(spark)
+    return max(math.ceil(size / _STORED_BYTES_PER_FILE), spark.sparkContext.defaultParallelism)
 
 
-def _file_system(location: str) -> tuple[FileSystem, str]:
-    """Arrow's view of a qualified Hadoop path."""
-    scheme, _, path = location.partition(":")
-    return FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{quote(path, '/:@')}")
+def _qualified(spark: SparkSession, folder: str) -> str:
+    return locate(spark, folder)[1].toString()
 
 
 def _encode(batch: pa.RecordBatch, encoder: TextEncoder, end_id: int) -> _Tokens:
@@ -165,7 +164,7 @@ def _write_file(location: str, segments: Iterator[_Tokens]) -> Iterator[pa.Recor
         return
     part = TaskContext.get().partitionId()
     name, index = f"tokens/part-{part:06d}-{uuid.uuid4().hex[:12]}.dac", []
-    system, folder = _file_system(location)
+    system, folder = arrow_location(location)
     system.create_dir(f"{folder}/tokens")
     with system.open_output_stream(f"{folder}/{name}") as file:
         for doc_ids, counts, ids in itertools.chain(first, segments):
@@ -202,7 +201,7 @@ def _read_documents(spark: SparkSession, root: str, column: str, derive: Callabl
     names = ["doc_id", "start", "n_tokens", column.split()[0]]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, folder = _file_system(location)
+        system, folder = arrow_location(location)
         for segment in (row for batch in batches for row in batch.to_pylist()):
             with system.open_input_file(f"{folder}/{segment['file']}") as file:
                 doc_ids, counts, ids = _read_segment(file, segment)

@@ -33,7 +33,7 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
         docs = materialize(stage(spark, docs, warehouse))
         ids[name] = Counter(row.doc_id for row in docs.select("doc_id").collect())
     assert set(ids["input"] - ids["language_id"]) == {30, 100, 101, 102, None}
-    assert set(ids["language_id"] - ids["near_dedup"]) == {31, 32}
+    assert set(ids["language_id"] - ids["near_dedup"]) == {31, 32, 110}
     assert set(ids["near_dedup"] - ids["decontamination"]) == {33}
     assert set(ids["source_mixing"]) <= set(ids["decontamination"])
     assert all(ids["source_mixing"][doc_id] == 2 for doc_id in range(30))
