@@ -3,7 +3,8 @@
 The objective is half the sum of squared coefficients plus C times the weighted log loss, with a
 free intercept and unscaled features. Passes over the rows are what training costs at scale, so
 narrow models take Newton steps: about six passes, shared by all the models being fitted, where
-L-BFGS takes up to a hundred for each. Wide models go to MLlib.
+L-BFGS takes up to a hundred for each. Wide models go to MLlib, unless they continue an earlier fit
+or save their progress, which MLlib cannot do.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import functions as F
 
 from stayscore.functions.metrics import array_dot, sigmoid
 from stayscore.functions.sql import doubles, literal, struct_of
@@ -113,7 +117,8 @@ def fit_models(
     after_pass: Callable[[dict[Hashable, Fit]], None] | None = None,
 ) -> dict[Hashable, Fit]:
     """Fit all problems together. ``after_pass`` sees the best fits so far, to save progress."""
-    if training.is_wide:
+    continues = after_pass or any(problem.start for problem in problems.values())
+    if training.is_wide and not continues:
         fits = {
             key: _fit_wide(training, problem, max_iterations) for key, problem in problems.items()
         }
@@ -132,7 +137,7 @@ def fit_models(
                 after_pass(fits)
     for key, fit in fits.items():
         if not fit.converged:
-            log.warning("Model %s hit the limit of %d iterations unconverged", key, max_iterations)
+            log.warning("Model %s is unconverged at a limit of %d iterations", key, max_iterations)
     return fits
 
 
@@ -213,11 +218,14 @@ def _fit_wide(training: TrainingSet, problem: Problem, max_iterations: int) -> F
         standardization=False,
         weightCol="weight",
         maxIter=max_iterations,
-        tol=1e-9,
+        tol=1e-12,
     ).fit(rows)
     history = fitted.summary.objectiveHistory
     model = LinearModel(fitted.coefficients.toArray().tolist(), fitted.intercept)
-    iterations = len(history) - 1
-    return Fit(
-        model, factor * history[-1], factor * history[0], iterations, iterations < max_iterations
-    )
+    objective, gradient = factor * history[-1], np.append(model.coefficients, 0.0)
+    miss = F.col("weight") * F.abs(F.col("label") - vector_to_array(F.col("probability"))[1])
+    pulls = Summarizer.sum(F.col("features"), miss + _NOISE), F.sum(miss)
+    for label, *pull in fitted.transform(rows).groupBy("label").agg(*pulls).collect():
+        gradient += problem.c * (1 - 2 * label) * np.append(*pull)
+    converged = bool(gradient @ gradient / 2 <= _TOLERANCE * objective)
+    return Fit(model, objective, factor * math.log(2), len(history) - 1, converged)
