@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame
 
 from stayscore.functions.sql import one_of, quote
 from stayscore.operators.lookup import Lookup
-from stayscore.operators.ordering import in_slices, slice_count
+from stayscore.operators.ordering import slice_count, slice_of
 from stayscore.runtime.frames import aggregate, over
 from stayscore.runtime.sizing import is_small
 from stayscore.storage.scratch import materialize
 
 _TIME_ORDER = "_at, _event IS NOT NULL"
 _BUCKETS_PER_SLICE = 16
+# Times as numbers that rise with them in every session time zone.
+_AS_NUMBER = {
+    "timestamp": "unix_micros(_at)",
+    "timestamp_ntz": "CAST(_at - TIMESTAMP_NTZ'1970-01-01' AS DECIMAL(24, 6))",
+}
 
 
 def join_as_of(
@@ -20,9 +25,10 @@ def join_as_of(
 ) -> DataFrame:
     """The events with a struct column ``match``: the matching fact without its key, or null.
 
-    Facts of the same instant are decided by the highest ``tie_break``, and a null key matches
-    nothing. Both sides are merged into one timeline, so no pairs are formed. Events that share a
-    key and an instant stay together, so count those up first where there may be very many.
+    Times are timestamps or numbers. Facts of the same instant are decided by the highest
+    ``tie_break``, and a null key matches nothing. Both sides are read once and merged into one
+    timeline, so no pairs are formed. Events that share a key and an instant stay together, so
+    count those up first where there may be very many.
     """
     others = [column for column in facts.columns if column not in (key, fact_time, tie_break)]
     fact = ", ".join(map(quote, [fact_time, tie_break, *others]))
@@ -32,15 +38,12 @@ def join_as_of(
     events = events.selectExpr(
         f"{quote(key)} AS _key", f"{quote(event_time)} AS _at", "struct(*) AS _event"
     )
-    if is_small(_timeline(events, facts)):
-        return _scan(_timeline(events, facts), ["_key"])
-    events = materialize(events)
     timeline = _timeline(events, facts)
-    hot = _hot_keys(timeline)
-    if hot is None:
+    if is_small(timeline):
         return _scan(timeline, ["_key"])
-    sliced = _scan_in_slices(events.where(hot), facts.where(hot))
-    return _scan(timeline.where(f"NOT {hot}"), ["_key"]).unionByName(sliced)
+    timeline = materialize(timeline)
+    hot = _hot_keys(timeline)
+    return _scan(timeline, ["_key"]) if hot is None else _scan_in_slices(timeline, hot)
 
 
 def _timeline(events: DataFrame, facts: DataFrame) -> DataFrame:
@@ -66,11 +69,16 @@ def _scan(timeline: DataFrame, partition: list[str], carried: str = "NULL") -> D
     return scanned.where("_event IS NOT NULL").selectExpr("_event.*", "match")
 
 
-def _scan_in_slices(events: DataFrame, facts: DataFrame) -> DataFrame:
+def _scan_in_slices(timeline: DataFrame, hot: str) -> DataFrame:
     """Scan hot keys in time slices, each starting from the last fact of the slices before it."""
-    facts = aggregate(facts, ["_key", "_at"], "max(_fact) AS _fact")
-    timeline = in_slices(_timeline(events, facts), ["_key", "_at"])
-    cell = ["_key", "_slice"]
+    busy, cell = timeline.where(hot), ["_key", "_slice"]
+    moment = _AS_NUMBER.get(dict(timeline.dtypes)["_at"], "_at")
+    slice_number = f"IF({hot}, {slice_of(busy, moment)}, 0) AS _slice"
+    lasts = aggregate(busy.selectExpr("*", slice_number), cell, "max(_fact) AS _last")
     earlier = f"lag(_last) IGNORE NULLS {over(['_key'], '_slice')} AS _carried"
-    carries = aggregate(timeline, cell, "max(_fact) AS _last").selectExpr(*cell, earlier)
-    return _scan(Lookup.of(carries).join_to(timeline, cell), cell, "_carried")
+    carries = Lookup.of(lasts.selectExpr(*cell, earlier))
+    # No slice can divide an instant, so a hot key's facts of one instant are reduced to the winner.
+    winners = aggregate(busy.where("_fact IS NOT NULL"), ["_key", "_at"], "max(_fact) AS _fact")
+    thinned = _timeline(timeline.where(f"_fact IS NULL OR NOT {hot}"), winners)
+    sliced = carries.join_to(thinned.selectExpr("*", slice_number), cell, "left")
+    return _scan(sliced, cell, "_carried")

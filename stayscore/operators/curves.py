@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stayscore.functions.metrics import ACCURACY, F1, PRECISION, RECALL, confusion_cells, ratio
 from stayscore.functions.sql import array_of, literal, quote, struct_of
 from stayscore.layout import DEFAULT_THRESHOLD
-from stayscore.operators.lookup import Lookup
-from stayscore.operators.ordering import in_slices
+from stayscore.operators.ordering import slice_of
 from stayscore.runtime.frames import aggregate, over
 from stayscore.runtime.sizing import is_small
 
@@ -44,22 +44,24 @@ def score_levels(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     levels = aggregate(
         scored, [*groups, "proba AS threshold"], "sum(label) AS pos", "sum(1 - label) AS neg"
     )
-    return rank_levels(levels, groups)
+    return rank_levels(levels, groups, scored.selectExpr("proba AS threshold"))
 
 
-def rank_levels(levels: DataFrame, groups: Sequence[str]) -> DataFrame:
+def rank_levels(levels: DataFrame, groups: Sequence[str], scores: DataFrame) -> DataFrame:
     """Append the running columns of ``score_levels`` to counts per group and ``threshold``.
 
     Unless the counts are known to fit one task, they are cut into score slices of equal size, so
-    that even a single huge group is ranked by all tasks.
+    that even a single huge group is ranked by all tasks. The cuts come from one pass over the
+    ``threshold`` column of ``scores``.
     """
     columns = list(map(quote, levels.columns))
     if is_small(levels):
         cell = groups
         outside = "0", "0", f"sum(pos) {over(groups)}", f"sum(neg) {over(groups)}", "NULL"
     else:
-        cell = [*groups, "_slice"]
-        levels = _with_other_slices(levels, groups)
+        cell, parts = ["_slice"], [*groups, f"{slice_of(scores, 'threshold')} AS _slice_no"]
+        sliced = levels.selectExpr("*", f"struct({', '.join(parts)}) AS _slice")
+        levels = _with_other_slices(sliced.repartition("_slice"), groups)
         outside = "pos_above", "neg_above", "all_pos", "all_neg", "next_top"
     pos_above, neg_above, positives, negatives, next_top = outside
     running = over(cell, "threshold DESC", running=True)
@@ -74,24 +76,26 @@ def rank_levels(levels: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def _with_other_slices(levels: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Append each level's slice and what it needs to know of its group's other slices."""
-    sliced = in_slices(levels, [*groups, "threshold"])
-    cell = [*groups, "_slice"]
+def _with_other_slices(sliced: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Append what each level needs to know of its group's other slices.
+
+    The totals, this join and the windows after it all reuse the one shuffle by slice.
+    """
     top = struct_of(
         threshold="max(threshold)", pos="max_by(pos, threshold)", neg="max_by(neg, threshold)"
     )
-    running = over(groups, "_slice DESC", running=True)
-    totals = aggregate(sliced, cell, "sum(pos) AS pos", "sum(neg) AS neg", f"{top} AS top")
-    others = totals.selectExpr(
-        *cell,
+    running = over(groups, "_slice_no DESC", running=True)
+    whole = over(groups, "_slice_no DESC", until="UNBOUNDED FOLLOWING")
+    totals = aggregate(sliced, ["_slice"], "sum(pos) AS pos", "sum(neg) AS neg", f"{top} AS top")
+    others = totals.selectExpr("*", "_slice.*").selectExpr(
+        "_slice",
         f"sum(pos) {running} - pos AS pos_above",
         f"sum(neg) {running} - neg AS neg_above",
-        f"sum(pos) {over(groups)} AS all_pos",
-        f"sum(neg) {over(groups)} AS all_neg",
-        f"lead(top) {over(groups, '_slice DESC')} AS next_top",
+        f"sum(pos) {whole} AS all_pos",
+        f"sum(neg) {whole} AS all_neg",
+        f"lead(top) {over(groups, '_slice_no DESC')} AS next_top",
     )
-    return Lookup.of(others).join_to(sliced, cell)
+    return sliced.join(others, "_slice", "left")
 
 
 def summarize(

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscore.functions.sql import quote
-from stayscore.runtime.sizing import size_limit, task_count
+from stayscore.runtime.frames import aggregate
+from stayscore.runtime.sizing import is_small, size_limit, task_count
 from stayscore.storage.scratch import materialize
 
 
@@ -23,14 +24,20 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame) -> Lookup:
-        """Compute the table and measure it. A large one goes to the shared scratch folder."""
+        """Compute the table and measure it.
+
+        It goes through the shared scratch folder unless all its input fits one task, so a costly
+        table is never computed twice.
+        """
         spark = table.sparkSession
         most_rows, most_bytes = size_limit(spark, "localRows"), size_limit(spark, "broadcastBytes")
+        cheap = is_small(table)
+        source = table if cheap else materialize(table)
         # One row more than may be kept shows whether the probe is the whole table.
-        probe = table.limit(most_rows + 1).toArrow()
+        probe = source.limit(most_rows + 1).toArrow()
         if probe.num_rows <= most_rows and probe.nbytes <= most_bytes:
-            return cls(spark.createDataFrame(probe, table.schema), True, probe.to_pylist())
-        stored = materialize(table)
+            return cls(spark.createDataFrame(probe, source.schema), True, probe.to_pylist())
+        stored = materialize(table) if cheap else source
         measured = stored.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
         return cls(stored, (measured or 0) <= most_bytes)
 
@@ -50,17 +57,25 @@ class Lookup:
     ) -> DataFrame:
         """Join the rows with this table on equal keys, null equal to null, and a further condition.
 
-        Beyond the broadcast limit the rows are salted, and an entry is copied only to the salts
-        its key occurs with. A hot key is thus spread over all tasks, and a rare one costs nothing.
+        Beyond the broadcast limit, the rows of a hot key are salted by the partition they come
+        from, which also spreads exact copies, and only the entries of hot keys are replicated.
         """
         if self.broadcastable or rows.isStreaming:
             side = F.broadcast(self.table) if self.broadcastable else self.table
             return self._join(rows, side, on, how, condition)
-        salt = f"pmod(xxhash64(*), {task_count(rows.sparkSession)}) AS _salt"
-        salted = rows.selectExpr("*", salt)
-        wanted = salted.select(*map(quote, on), "_salt").distinct()
-        copies = self._join(wanted, self.table, on, "inner", "TRUE")
-        return self._join(salted, copies, [*on, "_salt"], how, condition).drop("_salt")
+        keys, tasks = list(map(quote, on)), task_count(rows.sparkSession)
+        counts = materialize(aggregate(rows, keys, "count(*) AS _rows"))
+        share = (counts.selectExpr("sum(_rows)").first()[0] or 0) // (2 * tasks)
+        # Fewer than 2 * tasks keys can each have more than that share of the rows.
+        hot = F.broadcast(counts.where(f"_rows > {share}").selectExpr(*keys, f"{tasks} AS _salts"))
+
+        def salted(table: DataFrame, salt: str) -> DataFrame:
+            marked = self._join(table, hot, on, "left", "TRUE")
+            return marked.selectExpr("* EXCEPT (_salts)", f"{salt} AS _salt")
+
+        spread = salted(rows, "spark_partition_id() % coalesce(_salts, 1)")
+        copies = salted(self.table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+        return self._join(spread, copies, [*on, "_salt"], how, condition).drop("_salt")
 
     def _join(
         self, rows: DataFrame, side: DataFrame, on: Sequence[str], how: str, condition: str

@@ -11,13 +11,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from stayscore.functions.sql import array_of, literal
+from stayscore.functions.sql import array_of, doubles, literal
 from stayscore.runtime.frames import aggregate, over, with_columns, with_place
 from stayscore.runtime.sizing import is_small, task_count
 from stayscore.storage.scratch import materialize
 
 _SLICES_PER_TASK = 4
 _MOST_SLICES = 32_768
+_SKETCH_ENTRIES_PER_SLICE = 8
 
 
 def slice_count(rows: DataFrame) -> int:
@@ -25,21 +26,29 @@ def slice_count(rows: DataFrame) -> int:
     return min(_SLICES_PER_TASK * task_count(rows.sparkSession), _MOST_SLICES)
 
 
-def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Append ``_slice``, which rises along the order and gives slices of about equal size.
+def slice_of(rows: DataFrame, number: str) -> str:
+    """An expression that rises with a numeric one and cuts the rows into slices of like size.
 
-    The result is stored, so that every later pass sees the same cuts. Rows that tie in the order
-    share a slice, so collapse heavy ties first.
+    One sketch of the rows gives the bounds, and the expression searches them, so every later pass
+    sees the same cuts and nothing is stored. Equal numbers share a slice.
     """
-    ranges = rows.repartitionByRange(slice_count(rows), *order)
-    return materialize(ranges.selectExpr("*", "spark_partition_id() AS _slice"))
+    depth = (slice_count(rows) - 1).bit_length()
+    shares = doubles(step / 2**depth for step in range(1, 2**depth))
+    sketch = f"approx_percentile(double({number}), {shares}, {_SKETCH_ENTRIES_PER_SLICE << depth})"
+    bounds = rows.selectExpr(sketch).first()[0]
+    if bounds is None:
+        return "0"
+    steps = (1 << level for level in reversed(range(depth)))
+    tree = array_of(doubles(bounds[step - 1 :: 2 * step]) for step in steps)
+    return f"aggregate({tree}, 0, (node, cuts) -> 2 * node + int(double({number}) >= cuts[node]))"
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number any amount of rows from 0 in the order of some columns, sorting in parallel."""
     if is_small(rows):
         return with_columns(with_place(rows, *order, name=name), {name: f"{name} - 1L"})
-    sliced = in_slices(rows, order)
+    ranges = rows.repartitionByRange(slice_count(rows), *order)
+    sliced = materialize(ranges.selectExpr("*", "spark_partition_id() AS _slice"))
     sizes = dict(aggregate(sliced, ["_slice"], "count(*)").collect())
     every_size = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
     offsets = array_of(map(literal, itertools.accumulate(every_size, initial=0)))

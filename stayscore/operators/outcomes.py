@@ -10,6 +10,8 @@ from stayscore.operators.as_of import join_as_of
 from stayscore.operators.cleaning import with_label
 from stayscore.operators.curves import ROC_AUC, rank_levels
 from stayscore.runtime.frames import aggregate
+from stayscore.runtime.sizing import is_small
+from stayscore.storage.scratch import materialize
 
 _CELLS = ("tn", "fp", "fn", "tp")
 
@@ -68,4 +70,5 @@ def monthly_quality(outcomes: DataFrame, history: DataFrame) -> DataFrame:
     )
     groups = ["model_group", "month_start"]
     cells = (f"sum(cells.{cell}) AS {cell}" for cell in _CELLS)
-    return aggregate(rank_levels(levels, groups), groups, *cells, f"{ROC_AUC} AS roc_auc")
+    levels = levels if is_small(levels) else materialize(levels)
+    return aggregate(rank_levels(levels, groups, levels), groups, *cells, f"{ROC_AUC} AS roc_auc")

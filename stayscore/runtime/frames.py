@@ -65,13 +65,17 @@ def compiled_apart(rows: DataFrame) -> DataFrame:
     return rows.coalesce(2**31 - 1)
 
 
-def over(partition: Iterable[str], order: str = "", running: bool = False) -> str:
-    """A window clause; a running one covers the rows up to and including the current one."""
+def over(partition: Iterable[str], order: str = "", running: bool = False, until: str = "") -> str:
+    """A window clause.
+
+    A running one covers the rows from the first to the current one, or else to the bound that
+    ``until`` names, such as ``1 PRECEDING``.
+    """
     keys = ", ".join(partition)
     clauses = (
         keys and f"PARTITION BY {keys}",
         order and f"ORDER BY {order}",
-        running and "ROWS UNBOUNDED PRECEDING",
+        (running or until) and f"ROWS BETWEEN UNBOUNDED PRECEDING AND {until or 'CURRENT ROW'}",
     )
     return f"OVER ({' '.join(filter(None, clauses))})"
 

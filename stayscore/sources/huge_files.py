@@ -57,10 +57,7 @@ def _with_entry_states(steps: DataFrame, partition: list[str], order: str) -> Da
     So a step keeps the state, flips it, or fixes it, and the state is the last fixed one with all
     later flips applied.
     """
-    earlier = (
-        f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {order}"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
+    earlier = over(partition, order, until="1 PRECEDING")
     flipped = steps.selectExpr("*", f"count_if(opens AND NOT stays) {earlier} % 2 = 1 AS flipped")
     fixed = f"last(IF(opens = stays, opens != flipped, NULL), TRUE) {earlier}"
     return flipped.selectExpr(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from stayscore.operators.lookup import Lookup
 from stayscore.operators.outcomes import daily_confusion, labelled_outcomes, prediction_history
 from stayscore.runtime.frames import summed
 from stayscore.storage.scratch import materialize
@@ -14,14 +15,15 @@ def maintain_daily_confusion(outcomes: DataFrame, scored: DataFrame, job: Stream
     """Keep daily confusion counts of outcomes against the prediction in force when they were seen.
 
     The scored requests are computed once. Every micro-batch is stored, because matching reads it
-    more than once, and meets only the predictions of its own customers.
+    more than once, and meets only the predictions of its own customers. Those are broadcast or,
+    if they are too many, joined with the busy ones salted.
     """
     history = materialize(prediction_history(scored))
 
     def match(batch: DataFrame) -> DataFrame:
         arrived = materialize(batch)
-        customers = arrived.select("customer_id").distinct()
-        return daily_confusion(arrived, history.join(customers, "customer_id", "left_semi"))
+        customers = Lookup.of(arrived.select("customer_id").dropna().distinct())
+        return daily_confusion(arrived, customers.join_to(history, ["customer_id"], "left_semi"))
 
     return job.maintain(
         "daily_confusion",

@@ -1,6 +1,7 @@
 """The two joins that are built for hot keys: as of a time, and against a side table."""
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
@@ -52,3 +53,19 @@ def test_a_side_table_joins_alike_at_every_size(spark, limits, sizes):
     ]
     assert side.broadcastable == ("broadcastBytes" not in sizes)
     assert sorted(side.join_to(rows, ["key"], "left").collect()) == expected
+
+
+def test_exact_copies_of_a_hot_key_are_spread_over_tasks(spark, limits):
+    copies = spark.range(0, 4_000, numPartitions=4).selectExpr("id DIV 4000 AS key")
+    with limits(broadcastBytes=0):
+        side = Lookup.of(local_table(spark, [(0,)], "key bigint"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        tasks = side.join_to(copies, ["key"], "left_semi").selectExpr("spark_partition_id()")
+        sizes = Counter(tasks.collect())
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert sizes.total() == 4_000 and len(sizes) > 1

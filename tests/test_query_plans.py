@@ -7,6 +7,8 @@ import pytest
 from stayscore.operators.splitting import stratified_split
 from stayscore.queries.catalog import all_queries
 from stayscore.queries.inputs import scored_requests
+from stayscore.sources.csv_records import read_blocks
+from stayscore.sources.tables import read_table
 
 # The JVM interprets longer methods instead of compiling them.
 _LONGEST_COMPILED_METHOD = 8_000
@@ -31,6 +33,18 @@ def test_scoring_reads_only_what_it_needs_and_stays_in_its_task(spark, warehouse
     assert not re.search(r"\bExchange|Python|Arrow|agent_note|town", plan)
 
 
+def test_salted_scoring_reads_no_more_columns(spark, warehouse, limits, explain):
+    with limits(localRows=0, broadcastBytes=0):
+        plan = explain(scored_requests(spark, warehouse).select("request_id", "proba"), "formatted")
+    assert "_salt" in plan and not re.search("agent_note|town", plan)
+
+
+def test_csv_bodies_are_scanned_once(spark, warehouse, at_scale, explain):
+    blocks = explain(read_blocks(read_table(spark, warehouse, "raw_files")), "formatted")
+    assert len(re.findall("ReadSchema: .*body", blocks)) == 1
+    assert "MapInArrow" not in explain(all_queries()["read_raw_files"](spark, warehouse))
+
+
 def test_assigning_splits_needs_no_shuffle(spark, explain):
     rows = spark.range(100).selectExpr("id", "id % 2 AS label")
     assert "Exchange" not in explain(stratified_split(rows, ["id"]).rows)
@@ -51,6 +65,7 @@ def test_a_large_run_is_ranked_in_slices(spark, warehouse, at_scale, explain):
     plan = explain(all_queries()["roc_curve"](spark, warehouse))
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows and all("_slice" in window for window in windows)
+    assert plan.count("FileScan") == 1
 
 
 @pytest.mark.parametrize(

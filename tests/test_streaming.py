@@ -6,12 +6,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from stayscore.layout import NUMERIC
 from stayscore.queries import streams, streams_sql
-from stayscore.sources.raw_exports import USUAL_HEADERS
+from stayscore.sources.files import watch_folder
 from stayscore.sources.tables import SCHEMAS
 from stayscore.storage.tables import StoredTable
 from stayscore.streaming.delivery import StreamJob
+from stayscore.streaming.exports import ingest_exports
 from tests import brute_force
 from tests.awkward_data import write_parts
 from tests.comparing import assert_same_rows, run_sql
@@ -50,10 +50,32 @@ def test_restarts_and_late_copies_change_nothing(spark, awkward_warehouse, tmp_p
     assert_same_rows(result, run_sql(awkward_warehouse, definition))
 
 
+def test_outcomes_match_alike_when_busy_customers_are_split(
+    spark, awkward_warehouse, at_scale, limits
+):
+    with limits(localRows=0, broadcastBytes=0):
+        result = streams.stream_outcome_confusion(spark, awkward_warehouse)
+    assert_same_rows(result, run_sql(awkward_warehouse, streams_sql.STREAM_OUTCOME_CONFUSION))
+
+
 def _has_value(row: dict) -> bool:
-    numeric = [USUAL_HEADERS[name][0] for name in NUMERIC]
-    cleaned = (brute_force.number(row[h]) if h in numeric else h for h in row if h != "customerID")
-    return any(value is not None for value in cleaned)
+    others = row.keys() - {"customerID", "TotalCharges"}
+    return bool(others) or brute_force.number(row.get("TotalCharges")) is not None
+
+
+def test_text_in_numeric_columns_is_kept_whatever_the_file_size(spark, limits, tmp_path):
+    (tmp_path / "in").mkdir()
+    text = "tenure,SeniorCitizen,MonthlyCharges,TotalCharges\n12 months,,,\n 3 ,Yes,$70,8\n,,,n.a.\n"
+    (tmp_path / "in/a.csv").write_text(text)
+    with limits(hugeFileBytes=10):
+        log = ingest_exports(watch_folder(spark, f"{tmp_path}/in"), StreamJob(f"{tmp_path}/job"))
+    assert log.select("object_key", "stored", "dropped_empty").collect() == [("a.csv", 2, 1)]
+    customers = StoredTable(spark, f"{tmp_path}/job/customers").read().orderBy("record_no")
+    assert dict(customers.dtypes)["tenure"] == "bigint"
+    assert customers.select("tenure", "extras").collect() == [
+        (None, {"tenure": "12 months"}),
+        (3, {"SeniorCitizen": "Yes", "MonthlyCharges": "$70"}),
+    ]
 
 
 def test_every_export_is_loaded_once(spark, awkward_warehouse, tmp_path):
