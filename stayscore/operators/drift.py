@@ -13,6 +13,8 @@ from stayscore.operators.cleaning import clean_values, finite_values
 from stayscore.operators.lookup import Lookup
 from stayscore.runtime.frames import aggregate, level_counts, melt, melted_names, per_column
 
+_WEEK = f"{week_start('requested_at')} AS week_start"
+
 
 def numeric_baseline(training: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column the missing rate, mean and deviation; the last is null for a constant column."""
@@ -35,24 +37,47 @@ def category_baseline(training: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _once_per_request(cleaned: DataFrame, columns: Sequence[str]) -> DataFrame:
-    week = f"{week_start('requested_at')} AS week_start"
-    return cleaned.selectExpr("request_id", week, *map(quote, columns)).distinct()
+def cleaned_requests(
+    requests: DataFrame, numeric: Sequence[str] = (), categorical: Sequence[str] = ()
+) -> DataFrame:
+    """Each request's id and time, and the cleaned values of the given columns."""
+    cleaned = finite_values(clean_values(requests, numeric, categorical), numeric)
+    return cleaned.selectExpr("request_id", "requested_at", *map(quote, [*numeric, *categorical]))
 
 
-def numeric_drift(requests: DataFrame, columns: Sequence[str], baseline: DataFrame) -> DataFrame:
-    """Per week and column: missing rate, mean, and the mean's shift in baseline deviations."""
-    cleaned = finite_values(clean_values(requests, numeric=columns), columns)
-    weeks = per_column(
-        _once_per_request(cleaned, columns),
+def weekly_sums(distinct_requests: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per week and numeric column: the requests, their values, and the total of those."""
+    return per_column(
+        distinct_requests.selectExpr("*", _WEEK),
         columns,
         lambda value: {
-            "n_requests": "count(*)",
-            "missing_rate": f"avg(int({value} IS NULL))",
-            "week_mean": f"avg({value})",
+            "n_rows": "count(*)",
+            "n_values": f"count({value})",
+            "total": f"sum({value})",
         },
         ["week_start"],
     )
+
+
+def weekly_counts(distinct_requests: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The requests per week, category column and level."""
+    return level_counts(distinct_requests.selectExpr("*", _WEEK), columns, ["week_start"])
+
+
+def numeric_drift(requests: DataFrame, columns: Sequence[str], baseline: DataFrame) -> DataFrame:
+    """Per week and column: missing rate, mean, and the mean's shift in baseline deviations."""
+    distinct = cleaned_requests(requests, numeric=columns).distinct()
+    return drift_of_sums(weekly_sums(distinct, columns), baseline)
+
+
+def drift_of_sums(sums: DataFrame, baseline: DataFrame) -> DataFrame:
+    """The figures of ``numeric_drift``, from ``weekly_sums``."""
+    weeks = sums.selectExpr(
+        "*",
+        "n_rows AS n_requests",
+        "(n_rows - n_values) / n_rows AS missing_rate",
+        "try_divide(total, n_values) AS week_mean",
+    )
     # The baseline has one row per column.
     return weeks.join(F.broadcast(baseline), "column_name").selectExpr(
         "week_start",
@@ -67,14 +92,18 @@ def numeric_drift(requests: DataFrame, columns: Sequence[str], baseline: DataFra
 
 
 def category_drift(requests: DataFrame, columns: Sequence[str], baseline: DataFrame) -> DataFrame:
-    """Per week and column: nulls, unseen values and the total variation distance of the mix.
+    """Per week and column: nulls, unseen values and the total variation distance of the mix."""
+    distinct = cleaned_requests(requests, categorical=columns).distinct()
+    return drift_of_counts(weekly_counts(distinct, columns), len(columns), baseline)
+
+
+def drift_of_counts(counts: DataFrame, n_columns: int, baseline: DataFrame) -> DataFrame:
+    """The figures of ``category_drift``, from the ``weekly_counts`` of so many columns.
 
     What some levels gain the others lose, so the distance is the sum of the gains alone, and
     levels that a week lacks need no row.
     """
-    distinct = _once_per_request(clean_values(requests, text=columns), columns)
-    counts = level_counts(distinct, columns, ["week_start"])
-    totals = aggregate(counts, ["week_start"], f"sum(n_rows) DIV {len(columns)} AS n_requests")
+    totals = aggregate(counts, ["week_start"], f"sum(n_rows) DIV {n_columns} AS n_requests")
     level = "struct(column_name, category) AS level"
     shares = (
         counts.join(totals, "week_start")

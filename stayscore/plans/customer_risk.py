@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
-from stayscore.functions.sql import literal
 from stayscore.runtime.frames import aggregate
-from stayscore.storage.scratch import materialize, scratch_scope
-from stayscore.storage.tables import StoredTable
+from stayscore.storage.ledger import LedgerTable, Periods
+
+_ARRIVAL_MONTHS = Periods("request_id", "received_at", "month")
+_PREDICTION = ("request_id", "model_group", "proba", "pred")
+
+
+def _as_changes(requests: DataFrame) -> DataFrame:
+    latest = f"struct(requested_at, {', '.join(_PREDICTION)}) AS latest"
+    return requests.selectExpr("customer_id", latest, "1L AS n_requests")
 
 
 def _per_customer(rows: DataFrame) -> DataFrame:
@@ -21,35 +25,19 @@ class CustomerRisk:
     """Per customer, the latest scored request and the number of scored requests."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._table = StoredTable(spark, location, _per_customer)
+        self._table = LedgerTable(spark, location, _ARRIVAL_MONTHS, _per_customer)
 
-    @scratch_scope()
     def merge(self, scored: DataFrame) -> None:
         """Merge scored requests, in one atomic batch per calendar month of their arrival.
 
-        The table notes up to which arrival time it holds each month, and a redelivered copy keeps
-        its first arrival time. So months may come in any order, again, or grown since last time.
+        A request is new if its id is, so deliveries may overlap, repeat or come in any order.
         """
-        requests = scored.where("customer_id IS NOT NULL").selectExpr(
-            "customer_id",
-            "received_at",
-            "left(string(to_date(received_at)), 7) AS month",
-            "struct(requested_at, request_id, model_group, proba, pred) AS latest",
-        )
-        held = " ".join(
-            f"WHEN {literal(month)} THEN received_at <= {literal(datetime.fromisoformat(until))}"
-            for month, until in self._table.progress.items()
+        requests = scored.where("customer_id IS NOT NULL").select(
+            "customer_id", "received_at", "requested_at", *_PREDICTION
         )
-        unmerged = requests.where(f"CASE month {held} END IS NOT TRUE") if held else requests
-        fresh = materialize(unmerged.distinct().sortWithinPartitions("month"))
-        changes = fresh.selectExpr("*", "1L AS n_requests")
-        months = aggregate(fresh, ["month"], "string(max(received_at))").collect()
-        for month, until in sorted(months):
-            self._table.add(changes.where(f"month = {literal(month)}"), {month: until})
-        if not self._table.exists:
-            self._table.add(changes)
+        self._table.absorb(requests, _as_changes, period_by_period=True)
 
     def read(self) -> DataFrame:
         """One row per customer."""
-        latest = (f"latest.{name}" for name in ("request_id", "model_group", "proba", "pred"))
+        latest = (f"latest.{name}" for name in _PREDICTION)
         return self._table.read().selectExpr("customer_id", *latest, "n_requests")

@@ -5,22 +5,21 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayscore.functions.sql import array_of, literal, one_of, struct_of
-from stayscore.functions.values import week_start
+from stayscore.functions.sql import array_of, literal, struct_of
 from stayscore.operators import drift
-from stayscore.runtime.frames import aggregate, greatest_per, local_table
+from stayscore.operators.lookup import Lookup
+from stayscore.runtime.frames import local_table, summed
 from stayscore.runtime.tasks import concurrently
 from stayscore.storage.commits import publish, published
 from stayscore.storage.documents import read_json, write_json
-from stayscore.storage.tables import StoredTable
+from stayscore.storage.ledger import LedgerTable, Periods
 
 log = logging.getLogger(__name__)
 
-_WEEK = week_start("requested_at")
+_REQUEST_WEEKS = Periods("request_id", "requested_at", "week")
 _NUMERIC_SCHEMA = (
     "column_name string, baseline_missing_rate double, baseline_mean double,"
     " baseline_deviation double"
@@ -91,41 +90,42 @@ class DriftMonitor:
             write_json(self._spark, f"{folder}/constraints.json", constraints)
 
     def check(self, requests: DataFrame) -> DataFrame:
-        """Check the weeks that got requests since the last call, and return all violations so far.
+        """Take in the requests that are new since the last call, and return all violations so far.
 
-        A week is checked again, whole, when a late request arrives for it.
+        The monitor keeps weekly totals, so the input may be the whole log or any part of it, and a
+        late request changes the verdict on its own week.
         """
         folder = published(self._spark, self._location)
         if folder is None:
             raise FileNotFoundError(f"There is no baseline at {self._location}")
-        results = StoredTable(self._spark, f"{folder}/checks", _newest_checks)
-        arrived = requests
-        if checked_until := results.progress.get("received_until"):
-            since = literal(datetime.fromisoformat(checked_until))
-            arrived = requests.where(f"received_at > {since}")
-        weeks = dict(aggregate(arrived, [_WEEK], "string(max(received_at))").collect())
-        if weeks or not results.exists:
-            until = max(weeks.values(), default=None)
-            checks = self._run_checks(requests.where(one_of(_WEEK, weeks)), folder)
-            stamped = checks.selectExpr("*", f"string({literal(until)}) AS as_of")
-            results.add(stamped, {"received_until": until})
-        violations = results.read().where("observed > allowed").drop("as_of")
-        if weeks and (fresh := violations.where(one_of("week_start", weeks)).count()):
+        constraints = read_json(self._spark, f"{folder}/constraints.json")
+        numeric = [profile["column_name"] for profile in constraints["numeric"]]
+        categorical = constraints["categorical"]
+
+        def weekly(fresh: DataFrame) -> DataFrame:
+            counts = drift.weekly_counts(fresh, categorical)
+            return drift.weekly_sums(fresh, numeric).unionByName(counts, allowMissingColumns=True)
+
+        totals = LedgerTable(self._spark, f"{folder}/weeks", _REQUEST_WEEKS, _per_level)
+        weeks = totals.absorb(drift.cleaned_requests(requests, numeric, categorical), weekly)
+        checks = self._judge(totals.read(), constraints, folder)
+        violations = Lookup.of(checks.where("observed > allowed"))
+        if fresh := sum(violation["week_start"] in weeks for violation in violations):
             log.warning("%d drift violations in the %d weeks just checked", fresh, len(weeks))
-        return violations
+        return violations.table
 
-    def _run_checks(self, requests: DataFrame, folder: str) -> DataFrame:
-        constraints = read_json(self._spark, f"{folder}/constraints.json")
+    def _judge(self, totals: DataFrame, constraints: dict, folder: str) -> DataFrame:
         tolerances, profiles = Tolerances(**constraints["tolerances"]), constraints["numeric"]
         numbers = local_table(self._spark, [each.values() for each in profiles], _NUMERIC_SCHEMA)
         shares = self._spark.read.schema(_SHARE_SCHEMA).parquet(f"{folder}/shares")
+        sums, counts = totals.where("n_values IS NOT NULL"), totals.where("n_values IS NULL")
         numeric_checks = tolerances.judge(
-            drift.numeric_drift(requests, [each["column_name"] for each in profiles], numbers),
+            drift.drift_of_sums(sums, numbers),
             missing_rate_rise="missing_rate - baseline_missing_rate",
             mean_shift="abs(mean_shift)",
         )
         category_checks = tolerances.judge(
-            drift.category_drift(requests, constraints["categorical"], shares),
+            drift.drift_of_counts(counts, len(constraints["categorical"]), shares),
             missing_rate_rise="null_rate_rise",
             unseen_rate="n_unseen / n_requests",
             category_distance="distance",
@@ -133,5 +133,5 @@ class DriftMonitor:
         return numeric_checks.union(category_checks)
 
 
-def _newest_checks(checks: DataFrame) -> DataFrame:
-    return greatest_per(checks, ["week_start", "column_name", "check_name"], "as_of")
+def _per_level(totals: DataFrame) -> DataFrame:
+    return summed(totals, ["week_start", "column_name", "category"])

@@ -1,5 +1,6 @@
 """Batch jobs that keep a table current: customer risk and the drift monitor."""
 
+import re
 from datetime import date
 
 import pytest
@@ -9,7 +10,9 @@ from stayscore.plans.monitoring import DriftMonitor
 from stayscore.queries.inputs import scored_requests
 from stayscore.queries.monitoring import drift_monitor_job
 from stayscore.queries.scoring_sql import UPSERT_CUSTOMER_RISK
+from stayscore.runtime.frames import summed, with_columns
 from stayscore.storage.commits import CommitLog
+from stayscore.storage.ledger import LedgerTable, Periods
 from stayscore.storage.scratch import materialize
 from tests.comparing import assert_same_rows, records, run_sql
 
@@ -34,6 +37,37 @@ def test_risk_batches_may_be_reordered_repeated_and_interrupted(spark, warehouse
     assert_same_rows(table.read(), run_sql(warehouse, UPSERT_CUSTOMER_RISK))
 
 
+def test_risk_is_the_same_for_reversed_and_tied_deliveries(spark, warehouse, tmp_path):
+    requests = scored_requests(spark, warehouse)
+    arrival = "IF(request_id % 3 = 0, TIMESTAMP_NTZ'2025-05-02', TIMESTAMP_NTZ'2025-05-20')"
+    scored = materialize(with_columns(requests, {"received_at": arrival}))
+    for remainder in (2, 0, 1, 2):
+        CustomerRisk(spark, str(tmp_path)).merge(scored.where(f"request_id % 3 = {remainder}"))
+    table = CustomerRisk(spark, str(tmp_path)).read()
+    assert_same_rows(table, run_sql(warehouse, UPSERT_CUSTOMER_RISK))
+
+
+def test_only_changed_periods_are_read_and_their_range_reaches_the_scan(
+    spark, warehouse, tmp_path, capsys
+):
+    log = scored_requests(spark, warehouse).select("request_id", "received_at", "proba")
+    months = Periods("request_id", "received_at", "month")
+    ledger = LedgerTable(spark, str(tmp_path), months, lambda rows: summed(rows, []))
+    in_may = log.where("month(received_at) = 5").first().request_id
+
+    def absorb(requests) -> list[date]:
+        return ledger.absorb(requests, lambda fresh: fresh.selectExpr("count(*) AS n"))
+
+    assert len(absorb(log.where(f"request_id != {in_may}"))) > 3
+    assert absorb(log) == [date(2025, 5, 1)] and absorb(log) == []
+    assert ledger.read().first().n == log.distinct().count()
+    ledger.unseen(log, [date(2025, 5, 1)]).explain("formatted")
+    pushed = "".join(re.findall("PushedFilters: .*", capsys.readouterr().out))
+    for column in ("received_at", "_event_time"):
+        assert f"GreaterThanOrEqual({column},2025-05-01T00:00)" in pushed
+        assert f"LessThan({column},2025-06-01T00:00)" in pushed
+
+
 def _week(spark, first_id: int, requested: str, received: str, price: str, plan: str):
     return spark.range(first_id, first_id + 1_000).selectExpr(
         "id AS request_id",
@@ -64,6 +98,19 @@ def test_the_monitor_finds_drift_and_rechecks_weeks_with_late_requests(spark, tm
         assert violations(steady.union(dearer).union(late)) == price_rise | broken_feed
 
 
+def test_the_monitor_is_the_same_for_reversed_tied_and_repeated_deliveries(spark, tmp_path):
+    steady = _week(spark, 0, "2025-03-04", "2025-03-20", "id % 10", "id % 2")
+    tied = _week(spark, 1_000, "2025-03-04", "2025-03-20", "id % 10 + 9", "id % 2")
+    earlier = _week(spark, 2_000, "2025-03-11", "2025-03-11", "id % 10", "'new'")
+    stepwise, fresh = (DriftMonitor(spark, f"{tmp_path}/{name}") for name in ("steps", "fresh"))
+    for monitor in (stepwise, fresh):
+        monitor.set_baseline(steady, ["price"], ["plan"])
+    for delivery in (steady, tied, earlier.union(tied)):
+        violations = stepwise.check(delivery)
+    assert violations.count() == 3
+    assert_same_rows(violations, fresh.check(steady.union(tied).union(earlier)))
+
+
 def test_the_monitor_notices_the_week_without_tech_support(spark, larger_warehouse):
     violations = drift_monitor_job(spark, larger_warehouse).where(
         "check_name = 'missing_rate_rise'"
