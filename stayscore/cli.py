@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from stayscore.operators.splitting import SplitSettings
 from stayscore.operators.versions import APPROVED, STATUSES
 from stayscore.operators.weights import WEIGHT_MODES
-from stayscore.plans.batch_scoring import approved_model, newest_scoring_input, score_files
+from stayscore.plans.batch_scoring import (
+    approved_model,
+    newest_scoring_input,
+    reconcile,
+    score_exports,
+    score_files,
+    verify_folder,
+)
 from stayscore.plans.evaluation import evaluate_newest_runs
 from stayscore.plans.exploration import explore
 from stayscore.plans.preprocess import ARTIFACTS, preprocess
@@ -22,9 +29,8 @@ from stayscore.plans.training import TrainSettings, as_training_run, train_from_
 from stayscore.plans.workflow import Workflow
 from stayscore.queries.catalog import all_queries, overview
 from stayscore.runtime.session import build_session
-from stayscore.sources.column_contract import SavedArtifacts
+from stayscore.sources.column_contract import ColumnContract, SavedArtifacts
 from stayscore.sources.files import below, open_files, read_folder, watch_folder
-from stayscore.sources.predictions import verify_output
 from stayscore.sources.raw_exports import TARGET_HEADER
 from stayscore.storage.commits import current_folder
 from stayscore.streaming.delivery import StreamJob
@@ -64,7 +70,7 @@ _OPTIONS = {
     "--note": {},
     "--input": {"help": "encoded files to score instead of the test split"},
     "--newest": {"action": "store_true", "help": "score only the input's newest snapshot"},
-    "--threshold": {"type": float, "help": "decide here instead of at the version's threshold"},
+    "--threshold": {"type": float, "help": "flag from here on, not from the usual threshold"},
     "--ending": {"default": ".out", "help": "the ending of the output files"},
     "--location": {"help": "where the query keeps its tables, documents or checkpoint"},
     "--interval": {"help": "keep a stream running, polling like '1 minute'"},
@@ -129,8 +135,7 @@ def _decide(spark: SparkSession, args: Arguments) -> DataFrame:
     return Registry(spark, args.registry).set_status(args.version_id, args.status, args.note)
 
 
-def _score(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Score encoded files with a group's approved model."""
+def _scoring_input(spark: SparkSession, args: Arguments) -> tuple[DataFrame, ColumnContract]:
     files, saved = _open_splits(spark, args.splits)
     if args.input is None:
         chosen = files.where(below("test/"))
@@ -138,15 +143,29 @@ def _score(spark: SparkSession, args: Arguments) -> DataFrame:
         chosen = newest_scoring_input(open_files(spark, args.input))
     else:
         chosen = open_files(spark, args.input).where(below("", ".csv"))
+    return chosen, saved.required_contract()
+
+
+def _score(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Score encoded files with a group's approved model."""
     versions = Registry(spark, args.registry).versions()
     serving = approved_model(versions, read_folder(spark, args.store, "*.json"), args.group)
-    return score_files(chosen, saved.required_contract(), serving, args.output, args.threshold)
+    return score_files(*_scoring_input(spark, args), serving, args.output, args.threshold)
+
+
+def _score_exports(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Score raw exports with a trained model and the preprocessing saved with it."""
+    return score_exports(open_files(spark, args.exports), args.model, args.output, args.threshold)
+
+
+def _reconcile(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Account for every input record of a finished score run."""
+    return reconcile(*_scoring_input(spark, args), args.output)
 
 
 def _verify(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Check files of proba,pred lines."""
-    files = open_files(spark, args.output, keep_empty=True)
-    return verify_output(files, args.prefix, args.ending)
+    """Check the output of a scoring run, or a folder of files of proba,pred lines."""
+    return verify_folder(spark, args.output, args.prefix, args.ending)
 
 
 def _workflow(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -181,6 +200,8 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame], tuple[str, ...]]
         *("splits", "store", "registry", "output"),
         *("--group", "--input", "--newest", "--threshold"),
     ),
+    _score_exports: ("model", "exports", "output", "--threshold"),
+    _reconcile: ("splits", "output", "--input", "--newest"),
     _verify: ("output", "--prefix", "--ending"),
     _workflow: ("exports", "output", "--group", *_SPLIT, *_FIT, "--seed"),
     _query: ("name", "warehouse", "--location", "--interval"),
@@ -193,7 +214,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
     commands = parser.add_subparsers(required=True, metavar="command")
     for run, options in _COMMANDS.items():
         command = commands.add_parser(
-            run.__name__.lstrip("_"),
+            run.__name__.lstrip("_").replace("_", "-"),
             help=run.__doc__,
             description=run.__doc__,
             epilog=overview() if run is _query else None,

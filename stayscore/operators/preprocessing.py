@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import itertools
 import math
+import platform
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayscore import __version__
 from stayscore.functions.sql import array_of, doubles, literal, one_of, quote
 from stayscore.functions.values import finite
 from stayscore.operators.cleaning import clean_values, finite_values
@@ -29,6 +31,7 @@ from stayscore.storage.scratch import materialize
 
 UNSEEN = -1
 
+_FORMAT = 1
 _FEATURE_SCHEMA = (
     "feature_no int, feature_name string, source_column string, category string,"
     " fill_number double, fill_category string, divisor double"
@@ -174,6 +177,11 @@ class Preprocessing:
         """The number of encoded features."""
         return len(self.numbers) + sum(rule.size for rule in self.categories)
 
+    @property
+    def columns(self) -> list[str]:
+        """The source columns that encoding reads."""
+        return [rule.column for rule in (*self.numbers, *self.categories)]
+
     @property
     def _scaled(self) -> list[str]:
         return [f"_scaled{number}" for number in range(len(self.numbers))]
@@ -242,14 +250,35 @@ class Preprocessing:
                 parts.append(f"slice(concat({zeros}, array(1D), {zeros}), {start}, {rule.size})")
         return f"concat({', '.join(parts)})"
 
-    def weighted_sum(self, weights: Sequence[float]) -> str:
-        """The dot product of an encoded row's features with the weights, one lookup per column."""
+    def feature_text(self) -> str:
+        """All features of an encoded row as CSV text, each followed by a comma."""
+        parts = [f"concat({name}, ',')" for name in self._scaled]
+        for rule, code, _ in self._blocks:
+            parts += [
+                f"repeat('0.0,', int({code} - 1))",
+                f"IF({code} > 0, '1.0,', '')",
+                f"repeat('0.0,', int({rule.size} - {code}))",
+            ]
+        return f"concat_ws('', {array_of(parts)})"
+
+    def weigh(self, rows: DataFrame, weights: Sequence[float], keep: Sequence[str]) -> DataFrame:
+        """The kept columns and ``weighted_sum``, the dot product of features and weights.
+
+        Each category column costs one lookup. The weights of a long vocabulary are a joined table.
+        """
+        encoded = compiled_apart(self.encode(rows, keep))
         terms = [f"{literal(weight)} * {name}" for weight, name in zip(weights, self._scaled)]
         for rule, code, before in self._blocks:
-            if rule.size:
-                own = [0.0, *weights[before + 1 : before + 1 + rule.size]]
+            own = [0.0, *weights[before + 1 : before + 1 + rule.size]]
+            if rule.categories is None:
+                schema = f"{code} int, {code}_weight double"
+                table = local_table(rows.sparkSession, enumerate(own), schema)
+                encoded = Lookup.of(table).join_to(encoded, [code])
+                terms.append(f"{code}_weight")
+            elif rule.size:
                 terms.append(f"get({doubles(own)}, int({code}))")
-        return f"({' + '.join(terms) or '0D'})"
+        total = f"{' + '.join(terms) or '0D'} AS weighted_sum"
+        return encoded.selectExpr(*map(quote, keep), total)
 
     def feature_table(self, spark: SparkSession) -> DataFrame:
         """One row per encoded feature, with the statistics that produce it."""
@@ -285,10 +314,16 @@ class Preprocessing:
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write ``preprocessing.json`` and, if there is one, the vocabulary table."""
+        """Write ``preprocessing.json``, stamped with what wrote it, and any vocabulary table."""
         if self.vocabulary is not None:
             self.vocabulary.write.parquet(f"{folder}/vocabulary")
         rules = {
+            "format": _FORMAT,
+            "versions": {
+                "stayscore": __version__,
+                "spark": spark.version,
+                "python": platform.python_version(),
+            },
             "numbers": list(map(asdict, self.numbers)),
             "categories": list(map(asdict, self.categories)),
         }
@@ -296,8 +331,10 @@ class Preprocessing:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Preprocessing:
-        """Read what ``save`` wrote."""
+        """Read what ``save`` wrote. A format that this release does not know is an error."""
         rules = read_json(spark, f"{folder}/preprocessing.json")
+        if rules.get("format", _FORMAT) != _FORMAT:
+            raise ValueError(f"{folder} holds preprocessing in the format of {rules['versions']}")
         categories = [CategoryRule(**rule) for rule in rules["categories"]]
         has_table = any(rule.categories is None for rule in categories)
         return cls(

@@ -1,4 +1,4 @@
-"""Scoring whole data sets with the approved models, and writing the predictions."""
+"""Scoring whole data sets with trained models, writing the predictions and checking them."""
 
 from __future__ import annotations
 
@@ -8,23 +8,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from stayscore.functions.sql import literal
-from stayscore.layout import PREPROCESS_PREFIX, PROCESSED_PREFIX
+from stayscore.layout import DEFAULT_THRESHOLD, IDENTIFIER, PREPROCESS_PREFIX, PROCESSED_PREFIX
 from stayscore.operators.logistic import LinearModel
 from stayscore.operators.scoring import RequestScorer
 from stayscore.operators.versions import serving_models
+from stayscore.plans.training import Bundle
+from stayscore.runtime.frames import aggregate
 from stayscore.runtime.tasks import concurrently
 from stayscore.sources.column_contract import ColumnContract
 from stayscore.sources.csv_records import read_blocks
-from stayscore.sources.encoded_files import judge_records, read_csv, rejections, write_csv
-from stayscore.sources.files import newest_snapshot, require_files
-from stayscore.storage.commits import publish
-from stayscore.storage.scratch import materialize
+from stayscore.sources.encoded_files import (
+    judge_records,
+    read_csv,
+    rejections,
+    screen_records,
+    write_csv,
+)
+from stayscore.sources.files import newest_snapshot, open_files, read_folder, require_files
+from stayscore.sources.predictions import verify_output
+from stayscore.sources.raw_exports import IDENTIFIER_HEADERS, RECORD_KEY, read_exports
+from stayscore.storage.commits import current_folder, publish
+from stayscore.storage.documents import exists
+from stayscore.storage.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
 PREDICTIONS = "predictions"
 PREDICTION_SCHEMA = "object_key string, record_no bigint, proba double, pred int"
 
+_FILES_NAMED = 100
+
 
 def newest_scoring_input(files: DataFrame) -> DataFrame:
     """The files of the most recent encoded snapshot, which is scored when no input is named."""
@@ -39,6 +52,7 @@ def approved_model(versions: DataFrame, artifacts: DataFrame, group: str) -> dic
     return next(iter(serving))
 
 
+@scratch_scope()
 def score_files(
     files: DataFrame,
     contract: ColumnContract,
@@ -62,25 +76,105 @@ def score_files(
     records = judge_records(blocks, contract, labelled=False, carry=key_columns)
     judged = materialize(records.selectExpr("* EXCEPT (features)", proba))
 
-    own_key = "object_key", "record_no"
     carried_key = "carried[0] AS object_key", "bigint(carried[1]) AS record_no"
     cut = literal(float(serving["threshold"] if threshold is None else threshold))
     predictions = judged.where("reason IS NULL").selectExpr(
-        *(carried_key if key_columns else own_key), "proba", f"int(proba >= {cut}) AS pred"
+        *(carried_key if key_columns else RECORD_KEY), "proba", f"int(proba >= {cut}) AS pred"
     )
     with publish(spark, output) as folder:
-        expected, *_ = concurrently(
+        written, _ = concurrently(
             spark,
-            predictions.count,
-            lambda: write_csv(predictions, f"{folder}/{PREDICTIONS}"),
+            lambda: _write_checked(predictions, folder),
             lambda: rejections(judged).write.parquet(f"{folder}/quarantine"),
         )
-        written = read_csv(spark, f"{folder}/{PREDICTIONS}", PREDICTION_SCHEMA)
-        complete = written.selectExpr(f"count({', '.join(written.columns)})").first()[0]
-        if complete != expected:
-            raise OSError(f"Wrote {expected} predictions to {folder}, but read back {complete}")
     version = f"{literal(serving['version_id'])} AS version_id"
-    return written.selectExpr(*own_key, version, "proba", "pred")
+    return written.selectExpr(*RECORD_KEY, version, "proba", "pred")
+
+
+def _write_checked(predictions: DataFrame, folder: str) -> DataFrame:
+    """Write the CSV folder ``predictions``, and return it once every row has been read back."""
+    spark = predictions.sparkSession
+    expected, _ = concurrently(
+        spark, predictions.count, lambda: write_csv(predictions, f"{folder}/{PREDICTIONS}")
+    )
+    written = read_scores(spark, folder)
+    complete = written.selectExpr(f"count({', '.join(written.columns)})").first()[0]
+    if complete != expected:
+        raise OSError(f"Wrote {expected} predictions to {folder}, but read back {complete}")
+    return written
+
+
+def read_scores(spark: SparkSession, output: str) -> DataFrame:
+    """The predictions of the latest run of ``score_files`` or ``score_exports`` at an output."""
+    return read_csv(spark, f"{current_folder(spark, output)}/{PREDICTIONS}", PREDICTION_SCHEMA)
+
+
+def score_exports(
+    files: DataFrame, model: str, output: str, threshold: float | None = None
+) -> DataFrame:
+    """Score raw exports, labelled or not, with nothing but the bundle that training saved.
+
+    Columns that a file lacks are filled in like missing values. Publishes the CSV folder
+    ``predictions`` and the ``quarantine``, and returns the predictions with their ``customer_id``.
+    """
+    spark = files.sparkSession
+    saved = Bundle.load(spark, model)
+    # Headers are data and may clash with any name, so the columns get neutral ones.
+    names = {header: f"c{number}" for number, header in enumerate(saved.preprocessing.columns)}
+    bundle = Bundle(saved.preprocessing.renamed(names), saved.model)
+    headers = {IDENTIFIER: IDENTIFIER_HEADERS} | {name: [header] for header, name in names.items()}
+    cut = DEFAULT_THRESHOLD if threshold is None else float(threshold)
+    with scratch_scope() as keep, publish(spark, output) as folder:
+        records = read_exports(files, f"{folder}/quarantine", headers)
+        scored = keep(bundle.score(records, [*RECORD_KEY, IDENTIFIER], cut))
+        _write_checked(scored.drop(IDENTIFIER), folder)
+    return scored
+
+
+def verify_folder(
+    spark: SparkSession, output: str, prefix: str = "", ending: str = ".out"
+) -> DataFrame:
+    """Check each prediction file of a scoring run, or else those below a prefix of the folder."""
+    own = f"{current_folder(spark, output)}/{PREDICTIONS}"
+    if exists(spark, own):
+        return verify_output(read_folder(spark, own, keep_empty=True), "", ".csv", keyed=True)
+    return verify_output(open_files(spark, output, keep_empty=True), prefix, ending)
+
+
+def reconcile(files: DataFrame, contract: ColumnContract, output: str) -> DataFrame:
+    """Account, per input file of a finished ``score_files`` run, for each record.
+
+    The input is judged afresh and matched with the predictions as written. Fails if an output file
+    is faulty or, naming the input files, if a prediction is lost, repeated or has no record.
+    """
+    spark = files.sparkSession
+    if faulty := verify_folder(spark, output).where("file_status != 'ok' OR bad_lines > 0").first():
+        raise ValueError(f"The output file {faulty.object_key} breaks the output contract")
+    figures = "count(*) AS predictions", "sum(pred) AS flagged", "sum(proba) AS total"
+    written = aggregate(read_scores(spark, output), RECORD_KEY, *figures)
+    accounts = aggregate(
+        screen_records(files, contract).join(written, list(RECORD_KEY), "full"),
+        ["object_key"],
+        "bool_or(lacks) AS lacks",
+        "count(record_no) AS n_records",
+        "count(record_no) - count_if(accepted) AS rejected",
+        "coalesce(sum(predictions), 0) AS predictions",
+        "coalesce(sum(flagged), 0) AS flagged",
+        "sum(total) / sum(predictions) AS mean_proba",
+        "bool_and(coalesce(predictions, 0) = int(accepted IS TRUE)) AS balanced",
+    )
+    report = materialize(accounts)
+    unbalanced = report.where("NOT balanced").orderBy("object_key")
+    if named := [file.object_key for file in unbalanced.take(_FILES_NAMED)]:
+        raise ValueError(
+            f"Predictions are lost, repeated or without a record in {unbalanced.count()}"
+            f" input file(s): {', '.join(named)}"
+        )
+    status = (
+        "CASE WHEN lacks THEN 'missing_features' WHEN n_records = 0 THEN 'empty'"
+        " WHEN rejected > 0 THEN 'incomplete' ELSE 'complete' END AS file_status"
+    )
+    return report.selectExpr("object_key", status, "* EXCEPT (object_key, lacks, balanced)")
 
 
 def score_requests(requests: DataFrame, scorer: RequestScorer, output: str) -> DataFrame:

@@ -22,7 +22,7 @@ from stayscore.runtime.tasks import concurrently
 from stayscore.sources.column_contract import ColumnContract
 from stayscore.sources.encoded_files import EncodedSplits, read_splits
 from stayscore.storage.documents import write_json, write_text
-from stayscore.storage.scratch import materialize
+from stayscore.storage.scratch import materialize, scratch_scope
 
 _RUN = ["model_group", "job_name"]
 _CELLS = ("tn", "fp", "fn", "tp")
@@ -35,6 +35,7 @@ _CURVES = {
 }
 
 
+@scratch_scope()
 def evaluate_newest_runs(
     runs: DataFrame,
     files: DataFrame,
@@ -62,7 +63,9 @@ def evaluate_newest_runs(
     return union_all(_evaluate_runs(some, test, output) for some in passes)
 
 
+@scratch_scope()
 def _evaluate_runs(runs: Sequence[dict], test: EncodedSplits, output: str) -> DataFrame:
+    """Returns three rows per run, held in memory so that they outlast the scratch tables."""
     spark = test.rows.sparkSession
     levels = materialize(curves.score_levels(_score_with_each(runs, test), _RUN))
     attempt = uuid.uuid4().hex
@@ -83,9 +86,10 @@ def _evaluate_runs(runs: Sequence[dict], test: EncodedSplits, output: str) -> Da
         card = evaluation_path(output, run["job_name"], "model_card.md")
         write_text(spark, card, model_card(run["model_group"], document), replace=True)
         write_json(spark, evaluation_path(output, run["job_name"]), document, replace=True)
-    return evaluations.table.selectExpr("*", "inline(points)").selectExpr(
+    points = evaluations.table.selectExpr("*", "inline(points)").selectExpr(
         "model_group", "point", "job_name", "threshold", *_CELLS, f"{F1} AS f1", *_AREAS
     )
+    return spark.createDataFrame(points.toArrow(), points.schema)
 
 
 def _score_with_each(runs: Sequence[dict], test: EncodedSplits) -> DataFrame:

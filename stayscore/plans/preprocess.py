@@ -17,7 +17,7 @@ from stayscore.operators.weights import balanced_weights
 from stayscore.plans.exploration import Profile
 from stayscore.runtime.tasks import concurrently
 from stayscore.sources.column_contract import ColumnContract
-from stayscore.sources.encoded_files import read_written_splits, write_splits
+from stayscore.sources.encoded_files import csv_field, read_written_splits, write_splits
 from stayscore.sources.files import ends_in
 from stayscore.sources.raw_exports import (
     EXPORT_ENDINGS,
@@ -26,12 +26,13 @@ from stayscore.sources.raw_exports import (
     ExportTable,
     load_exports,
 )
-from stayscore.storage.commits import publish
+from stayscore.storage.commits import current_folder, publish
 from stayscore.storage.documents import write_json
 
 log = logging.getLogger(__name__)
 
 ARTIFACTS = "artifacts"
+_MEMBERSHIP = "membership"
 
 
 def preprocess(
@@ -43,8 +44,8 @@ def preprocess(
     """Clean, label, split and encode raw exports, fitting the encoding on the train split alone.
 
     Publishes the CSV folders ``train``, ``val`` and ``test``; ``artifacts`` with the fitted
-    preprocessing, class weights and column contract; ``report.json``; and the ``quarantine``.
-    Returns the encoded records with their split and class weight.
+    preprocessing, class weights and column contract; ``report.json``; the table ``membership``;
+    and the ``quarantine``. Returns the encoded records with their split and class weight.
     """
     spark = files.sparkSession
     with publish(spark, output) as folder:
@@ -77,23 +78,36 @@ def _split_and_encode(
     split = stratified_split(labelled(table.rows, table.target), RECORD_KEY, settings)
     train = split.rows.where("split_name = 'train'")
     fitted = Preprocessing.fit(train, table.numeric, table.categorical)
-    encoded = fitted.transform(split.rows, [*RECORD_KEY, "label", "split_name"])
-    contract = ColumnContract(encoded_names(fitted.width))
+    membership = [*RECORD_KEY, "label", "split_name"]
 
     def save_splits() -> None:
-        cells = (f"features[{number}] AS {name}" for number, name in enumerate(contract.features))
-        columns = [*RECORD_KEY, *contract.features, "label"]
-        write_splits(encoded.selectExpr("*", *cells), folder, columns)
+        names = f"transform(array_repeat('f', {fitted.width}), (f, number) -> concat(f, number))"
+        header = f"concat_ws(',', 'object_key', 'record_no', {names}, 'label')"
+        key = f"{csv_field('object_key')}, ',', record_no, ','"
+        line = f"concat({key}, {fitted.feature_text()}, label)"
+        write_splits(fitted.encode(split.rows, membership), folder, header, line, fitted.width + 3)
 
     def save_artifacts() -> None:
         by_header = fitted.renamed(table.headers)
         by_header.save(spark, artifacts)
-        meanings = [row.feature_name for row in sorted(by_header.feature_table(spark).collect())]
-        contract.save(spark, artifacts)
-        contract.save_schema(spark, artifacts, meanings, table.headers[table.target])
+        features = by_header.feature_table(spark).orderBy("feature_no").select("feature_name")
+        meanings = (row.feature_name for row in features.toLocalIterator())
+        contract = ColumnContract(encoded_names(fitted.width))
+        contract.save(spark, artifacts, meanings, table.headers[table.target])
 
-    concurrently(spark, save_splits, save_artifacts)
-    return split, fitted.width, encoded
+    concurrently(
+        spark,
+        save_splits,
+        save_artifacts,
+        lambda: split.rows.select(membership).write.parquet(f"{folder}/{_MEMBERSHIP}"),
+    )
+    return split, fitted.width, fitted.transform(split.rows, membership)
+
+
+def read_membership(spark: SparkSession, output: str) -> DataFrame:
+    """The key, ``label`` and ``split_name`` of every record in the splits that were published."""
+    schema = "object_key string, record_no bigint, label bigint, split_name string"
+    return spark.read.schema(schema).parquet(f"{current_folder(spark, output)}/{_MEMBERSHIP}")
 
 
 def export_matrix(rows: DataFrame, features: Sequence[str], output: str) -> DataFrame:
@@ -102,15 +116,16 @@ def export_matrix(rows: DataFrame, features: Sequence[str], output: str) -> Data
     Logs how many rows are left out, and returns what reading the written files gives.
     """
     spark = rows.sparkSession
-    contract = ColumnContract(list(features))
+    contract, columns = ColumnContract(list(features)), [*features, "label"]
+    header = f"concat_ws(',', {array_of(csv_field(literal(name)) for name in columns)})"
+    line = f"concat_ws(',', {', '.join(map(quote, columns))})"
     exported = f"{is_usable(features)} AND {one_of('split_name', SPLITS)}"
     with publish(spark, output) as folder:
         left_out, *_ = concurrently(
             spark,
             rows.where(f"({exported}) IS NOT TRUE").count,
-            lambda: write_splits(usable_rows(rows, features), folder, [*features, "label"]),
+            lambda: write_splits(usable_rows(rows, features), folder, header, line, len(columns)),
             lambda: contract.save(spark, f"{folder}/{ARTIFACTS}"),
-            lambda: contract.save_schema(spark, f"{folder}/{ARTIFACTS}", features),
         )
     if left_out:
         log.warning("Left out %d rows for their split, features or label", left_out)

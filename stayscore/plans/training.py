@@ -88,10 +88,11 @@ def train_from_files(
 ) -> DataFrame:
     """Fit on the train folder below the prefix, and return the model's figures on val and test.
 
-    Publishes ``model`` with its column contract, ``metrics.json`` and the ``quarantine``.
+    Publishes ``metrics.json``, the ``quarantine``, and ``model`` with its column contract. If the
+    fitted preprocessing was saved, that goes with the model too, which makes it a ``Bundle``.
     """
     spark = files.sparkSession
-    splits = read_splits(files, saved.contract, prefix=prefix)
+    splits = read_splits(files, saved.contract, prefix=prefix, label=saved.label)
     train = splits.rows.where("split_name = 'train'")
     training = TrainingSet.of_array(train, "features", len(splits.contract.features))
     with publish(spark, output) as folder:
@@ -102,6 +103,8 @@ def train_from_files(
             lambda: splits.contract.save(spark, f"{folder}/{MODEL}"),
         )
         save_model(spark, folder, fit, settings)
+        if saved.preprocessing:
+            saved.preprocessing.save(spark, f"{folder}/{MODEL}")
         figures = _held_out_metrics(splits.rows.where("split_name != 'train'"), fit.model)
         metrics = {f"{row.split_name}/{row.metric}": row.metric_value for row in figures.collect()}
         for place in (folder, f"{folder}/{MODEL}"):
@@ -215,9 +218,13 @@ class Bundle:
     preprocessing: Preprocessing
     model: LinearModel
 
+    def __post_init__(self) -> None:
+        if len(self.model.coefficients) != self.preprocessing.width:
+            raise ValueError("The model was not trained on this preprocessing's features")
+
     @classmethod
     def load(cls, spark: SparkSession, output: str) -> Bundle:
-        """The bundle that ``train_bundle`` published."""
+        """The bundle that ``train_bundle`` or ``train_from_files`` published."""
         folder = current_folder(spark, output)
         return cls(Preprocessing.load(spark, f"{folder}/{MODEL}"), load_model(spark, folder))
 
@@ -225,8 +232,8 @@ class Bundle:
         self, rows: DataFrame, keep: Sequence[str], threshold: float = DEFAULT_THRESHOLD
     ) -> DataFrame:
         """The kept columns with ``proba`` and ``pred``, also where values are missing or unseen."""
-        proba = self.model.on_sum(self.preprocessing.weighted_sum(self.model.coefficients))
-        return compiled_apart(self.preprocessing.encode(rows, keep)).selectExpr(
+        proba = self.model.on_sum("weighted_sum")
+        return self.preprocessing.weigh(rows, self.model.coefficients, keep).selectExpr(
             *map(quote, keep), f"{proba} AS proba", f"int(proba >= {literal(threshold)}) AS pred"
         )
 

@@ -12,11 +12,10 @@ from stayscore.operators.versions import APPROVED, PENDING
 from stayscore.plans import batch_scoring
 from stayscore.plans.evaluation import evaluate_newest_runs
 from stayscore.plans.evaluation_documents import evaluation_path
-from stayscore.plans.preprocess import ARTIFACTS, preprocess
+from stayscore.plans.preprocess import ARTIFACTS, preprocess, read_membership
 from stayscore.plans.registry import Registry, register_evaluated
 from stayscore.plans.training import TrainSettings, as_training_run, train_from_files
 from stayscore.sources.column_contract import ColumnContract, SavedArtifacts
-from stayscore.sources.encoded_files import read_csv, read_written_splits
 from stayscore.sources.files import read_folder
 from stayscore.sources.raw_exports import RECORD_KEY, TARGET_HEADER
 from stayscore.storage.commits import published
@@ -51,7 +50,7 @@ class Workflow:
         evaluations = self._evaluate(run, test_files, saved.contract)
         serving = self._register_and_approve(run, evaluations)
         scores = self._score(test_files, saved.contract, serving)
-        return _outcome(spark, splits, saved.contract, scores, serving["threshold"])
+        return _outcome(spark, splits, scores, serving["threshold"])
 
     def _preprocess(self, files: DataFrame) -> str:
         spark, output = files.sparkSession, f"{self.root}/preprocess"
@@ -96,15 +95,9 @@ class Workflow:
             raise ValueError(f"This workflow was started with other settings; see {path}")
 
 
-def _outcome(
-    spark: SparkSession, splits: str, contract: ColumnContract, scores: str, threshold: float
-) -> DataFrame:
-    features = "".join(f"{name} double, " for name in contract.features)
-    schema = f"object_key string, record_no bigint, {features}label bigint"
-    predictions = read_csv(
-        spark, f"{scores}/{batch_scoring.PREDICTIONS}", batch_scoring.PREDICTION_SCHEMA
-    )
-    records = read_written_splits(spark, splits, schema)
+def _outcome(spark: SparkSession, splits: str, scores: str, threshold: float) -> DataFrame:
+    predictions = batch_scoring.read_scores(spark, scores)
+    records = read_membership(spark, splits)
     test = records.where("split_name = 'test'").join(predictions, list(RECORD_KEY), "left")
     unscored = records.where("split_name != 'test'")
     return test.unionByName(unscored, allowMissingColumns=True).selectExpr(

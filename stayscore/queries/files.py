@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscore.layout import BATCH_PREFIX
-from stayscore.plans.batch_scoring import newest_scoring_input
+from stayscore.plans.batch_scoring import newest_scoring_input, verify_folder
 from stayscore.plans.preprocess import export_matrix
 from stayscore.queries.inputs import saved_artifacts
 from stayscore.sources import encoded_files, predictions, raw_exports
@@ -67,9 +67,11 @@ def newest_snapshot(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def verify_predictions_job(
-    spark: SparkSession, warehouse: str, folder: str = BATCH_PREFIX
+    spark: SparkSession, warehouse: str, folder: str = BATCH_PREFIX, output: str | None = None
 ) -> DataFrame:
-    """Status and line counts of every batch output file below a folder."""
+    """Status and line counts of every batch output file below a folder, or of a scoring run."""
+    if output:
+        return verify_folder(spark, output)
     return predictions.verify_output(read_table(spark, warehouse, "processed_files"), folder)
 
 

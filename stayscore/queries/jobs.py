@@ -7,19 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscore.operators.splitting import SplitSettings
-from stayscore.plans.batch_scoring import approved_model, newest_scoring_input, score_files
+from stayscore.plans.batch_scoring import (
+    approved_model,
+    newest_scoring_input,
+    reconcile,
+    score_exports,
+    score_files,
+)
 from stayscore.plans.evaluation import evaluate_newest_runs
 from stayscore.plans.exploration import explore
-from stayscore.plans.preprocess import preprocess
+from stayscore.plans.preprocess import ARTIFACTS, preprocess, read_membership
 from stayscore.plans.registry import Registry, register_evaluated
 from stayscore.plans.training import TrainSettings, train_from_files
 from stayscore.plans.workflow import Workflow
 from stayscore.queries.inputs import saved_artifacts
 from stayscore.runtime.tasks import concurrently
-from stayscore.sources.files import below
-from stayscore.sources.raw_exports import TARGET_HEADER
+from stayscore.sources.column_contract import SavedArtifacts
+from stayscore.sources.files import below, read_folder
+from stayscore.sources.raw_exports import RECORD_KEY, TARGET_HEADER
 from stayscore.sources.tables import read_table
-from stayscore.storage.scratch import scratch_folder
+from stayscore.storage.commits import current_folder
+from stayscore.storage.scratch import scratch_folder, scratch_scope
 
 
 def eda_job(
@@ -128,6 +136,37 @@ def batch_score_job(
     return score_files(chosen, contract, serving, output, threshold)
 
 
+def reconcile_predictions_job(
+    spark: SparkSession, warehouse: str, output: str | None = None
+) -> DataFrame:
+    """Score the newest snapshot, then account for each of its records as predicted or rejected."""
+    output = output or scratch_folder(spark, "batch")
+    _, snapshot, contract = concurrently(
+        spark,
+        lambda: batch_score_job(spark, warehouse, output),
+        lambda: newest_scoring_input(read_table(spark, warehouse, "processed_files")),
+        lambda: saved_artifacts(spark, warehouse).required_contract(),
+    )
+    return reconcile(snapshot, contract, output)
+
+
+def score_raw_exports_job(
+    spark: SparkSession, warehouse: str, root: str | None = None
+) -> DataFrame:
+    """Train a model that carries its preprocessing, and score every raw record with that alone."""
+    root = root or scratch_folder(spark, "raw-scoring")
+    files = read_table(spark, warehouse, "raw_files")
+    with scratch_scope():
+        preprocess(files, f"{root}/splits")
+    splits = current_folder(spark, f"{root}/splits")
+    saved = SavedArtifacts.load(spark, f"{splits}/{ARTIFACTS}")
+    train_from_files(read_folder(spark, splits, "*.csv"), saved, f"{root}/model", prefix="")
+    scored = score_exports(files, f"{root}/model", f"{root}/scores")
+    return scored.join(read_membership(spark, splits), list(RECORD_KEY), "left").select(
+        *RECORD_KEY, "customer_id", "label", "split_name", "proba", "pred"
+    )
+
+
 def raw_to_predictions_job(
     spark: SparkSession, warehouse: str, root: str | None = None
 ) -> DataFrame:

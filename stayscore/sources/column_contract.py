@@ -1,21 +1,26 @@
-"""The documents that tell later jobs what encoded files hold: column order and class weights."""
+"""The documents that tell later jobs what encoded files hold and how they were made."""
 
 from __future__ import annotations
 
+import itertools
 import json
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscore.functions.values import LABEL_MAPPING
 from stayscore.layout import PREPROCESS_PREFIX
+from stayscore.operators.preprocessing import Preprocessing
 from stayscore.runtime.frames import aggregate
 from stayscore.sources.files import read_documents
-from stayscore.storage.documents import exists, read_text, write_json
+from stayscore.storage.documents import exists, read_text, write_json, write_text
 
 LABEL = "label"
 
+_DOCUMENTS = ("columns.json", "schema.json", "class_weights.json")
+_NAMES_PER_WRITE = 10_000
+
 
 @dataclass(frozen=True)
 class ColumnContract:
@@ -25,7 +30,7 @@ class ColumnContract:
     label: str = LABEL
 
     @classmethod
-    def parse(cls, text: str) -> ColumnContract:
+    def parse(cls, text: str, label: str = LABEL) -> ColumnContract:
         """Read ``columns.json``, which is ``{"columns": [...]}`` or just the list."""
         try:
             document = json.loads(text)
@@ -34,66 +39,81 @@ class ColumnContract:
         names = document.get("columns") if isinstance(document, dict) else document
         if not (isinstance(names, list) and all(isinstance(name, str) for name in names)):
             raise ValueError("The column contract must be a list of names, bare or under 'columns'")
-        return cls([name for name in names if name != LABEL])
+        return cls([name for name in names if name not in (label, LABEL)], label)
 
     @classmethod
-    def infer(cls, blocks: DataFrame) -> ColumnContract:
+    def infer(cls, blocks: DataFrame, label: str = LABEL) -> ColumnContract:
         """The files' own columns in order of appearance; the label is named so, or comes last."""
         names = blocks.selectExpr("object_key", "posexplode(header) AS (position, name)")
         firsts = aggregate(names, ["name"], "min(struct(object_key, position)) AS first").collect()
         columns = [row.name for row in sorted(firsts, key=lambda row: row.first)]
         if not columns:
             raise ValueError("There is no column contract, and no header to infer one from")
-        label = LABEL if LABEL in columns else columns[-1]
+        label = label if label in columns else columns[-1]
         return cls([name for name in columns if name != label], label)
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write ``columns.json``."""
-        write_json(spark, f"{folder}/columns.json", {"columns": [*self.features, LABEL]})
-
-    def save_schema(
+    def save(
         self,
         spark: SparkSession,
         folder: str,
-        meanings: Sequence[str],
+        meanings: Iterable[str] | None = None,
         raw_target: str | None = None,
     ) -> None:
-        """Write ``schema.json``, which says what each feature and the label stand for."""
-        document = {
+        """Write ``columns.json``, and ``schema.json`` with the label and what each feature means.
+
+        The meanings are written as they come, so they need not fit in memory.
+        """
+        write_json(spark, f"{folder}/columns.json", {"columns": [*self.features, self.label]})
+        facts = {
             "raw_target": raw_target,
             "label_column": self.label,
-            "feature_count": len(self.features),
-            "feature_names_after_encoding": list(meanings),
             "label_mapping": LABEL_MAPPING,
+            "feature_count": len(self.features),
+            "feature_names_after_encoding": [],
         }
-        write_json(spark, f"{folder}/schema.json", document)
+
+        def pieces() -> Iterator[str]:
+            yield json.dumps(facts, indent=2).rpartition("]")[0]
+            batches = itertools.batched(meanings or self.features, _NAMES_PER_WRITE)
+            for number, names in enumerate(batches):
+                yield (", " if number else "") + json.dumps(names, ensure_ascii=False)[1:-1]
+            yield "]\n}\n"
+
+        write_text(spark, f"{folder}/schema.json", pieces())
 
 
 @dataclass(frozen=True)
 class SavedArtifacts:
-    """What preprocessing left for later jobs. Either part is None if its document is absent."""
+    """What preprocessing left for later jobs. A part is None if its document is absent."""
 
     contract: ColumnContract | None = None
     class_weights: dict[int, float] | None = None
+    label: str = LABEL
+    preprocessing: Preprocessing | None = None
 
     @classmethod
     def read(cls, artifacts: DataFrame, prefix: str = PREPROCESS_PREFIX) -> SavedArtifacts:
-        """Read ``columns.json`` and ``class_weights.json`` from a folder of a file table."""
-        keys = f"{prefix}columns.json", f"{prefix}class_weights.json"
+        """Read the column contract, its schema and the class weights from a file table."""
+        keys = [f"{prefix}{name}" for name in _DOCUMENTS]
         return cls._parse(*map(read_documents(artifacts, keys).get, keys))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SavedArtifacts:
-        """Read the same two documents from a folder on a file system."""
-        paths = f"{folder}/columns.json", f"{folder}/class_weights.json"
+        """Read the same documents, and the fitted preprocessing, from a folder on a file system."""
+        paths = (f"{folder}/{name}" for name in _DOCUMENTS)
         texts = (read_text(spark, path) if exists(spark, path) else None for path in paths)
-        return cls._parse(*texts)
+        saved = cls._parse(*texts)
+        if exists(spark, f"{folder}/preprocessing.json"):
+            return replace(saved, preprocessing=Preprocessing.load(spark, folder))
+        return saved
 
     @classmethod
-    def _parse(cls, columns: str | None, weights: str | None) -> SavedArtifacts:
+    def _parse(cls, columns: str | None, schema: str | None, weights: str | None) -> SavedArtifacts:
+        label = json.loads(schema or "{}").get("label_column") or LABEL
         return cls(
-            None if columns is None else ColumnContract.parse(columns),
+            None if columns is None else ColumnContract.parse(columns, label),
             None if weights is None else {int(k): float(v) for k, v in json.loads(weights).items()},
+            label,
         )
 
     def required_contract(self) -> ColumnContract:

@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayscore.functions.sql import array_of, literal, matches, quote
+from stayscore.functions.sql import array_of, literal, matches, one_of
 from stayscore.functions.values import DECIMAL
 from stayscore.layout import PROCESSED_PREFIX, SPLITS
 from stayscore.runtime.frames import aggregate, computed_once
-from stayscore.runtime.tasks import concurrently
-from stayscore.sources.column_contract import ColumnContract
+from stayscore.sources.column_contract import LABEL, ColumnContract
 from stayscore.sources.csv_records import read_blocks, read_records, with_header
 from stayscore.sources.files import directly_in
+from stayscore.storage.documents import escape_glob, exists, locate, write_text
 from stayscore.storage.scratch import materialize
 
 # Standard quoting, with text kept exactly as it is.
@@ -93,6 +92,19 @@ def check_files(files: DataFrame, contract: ColumnContract) -> DataFrame:
     )
 
 
+def screen_records(files: DataFrame, contract: ColumnContract) -> DataFrame:
+    """Every record's key, whether it is ``accepted`` for scoring, and if its file ``lacks`` features.
+
+    A file without records has one row, with a null ``record_no``.
+    """
+    return _parse_features(_locate_features(read_blocks(files), contract.features)).selectExpr(
+        "object_key",
+        "record_no",
+        "size(missing) > 0 AS lacks",
+        "record_no IS NOT NULL AND NOT lacks AND fault IS NULL AS accepted",
+    )
+
+
 def judge_records(
     blocks: DataFrame, contract: ColumnContract, labelled: bool = True, carry: Sequence[str] = ()
 ) -> DataFrame:
@@ -153,10 +165,12 @@ def read_splits(
     splits: Sequence[str] = SPLITS,
     prefix: str = PROCESSED_PREFIX,
     strict: bool = False,
+    label: str = LABEL,
 ) -> EncodedSplits:
     """Parse the CSV files that lie directly in each split's folder, once, into a scratch table.
 
-    Fails if a split has no file and, in strict mode, if anything is rejected.
+    Without a contract, one is inferred around the ``label`` column. Fails if a split has no file
+    and, in strict mode, if anything is rejected.
     """
     chosen = files.where(" OR ".join(directly_in(f"{prefix}{split}/", ".csv") for split in splits))
     split_name = "substring_index(substring_index(object_key, '/', -2), '/', 1) AS split_name"
@@ -164,7 +178,7 @@ def read_splits(
     if absent := [split for split in splits if split not in found]:
         raise FileNotFoundError(f"Found no CSV file for these splits: {', '.join(absent)}")
     blocks = read_blocks(chosen)
-    contract = contract or ColumnContract.infer(blocks)
+    contract = contract or ColumnContract.infer(blocks, label)
     judged = materialize(judge_records(blocks, contract).drop("carried"))
     if strict and (first := rejections(judged).orderBy("object_key", "record_no").first()):
         raise ValueError(f"Rejected {first.object_key}, record {first.record_no}: {first.reason}")
@@ -186,14 +200,50 @@ def read_csv(spark: SparkSession, folders: str | list[str], schema: str) -> Data
     return spark.read.schema(schema).options(**options).csv(folders)
 
 
-def write_splits(rows: DataFrame, folder: str, columns: Sequence[str]) -> None:
-    """Write the given columns into one CSV folder per ``split_name``, with no shuffle or sort."""
+def csv_field(text: str) -> str:
+    """The text as one CSV field, which is quoted only if it has to be."""
+    mark, special = literal('"'), literal('[",\r\n]')
+    quoted = f"concat({mark}, replace({text}, {mark}, repeat({mark}, 2)), {mark})"
+    return f"IF(rlike({text}, {special}), {quoted}, {text})"
+
 
-    def write(split: str) -> None:
-        own = rows.where(f"split_name = {literal(split)}")
-        write_csv(own.selectExpr(*map(quote, columns)), f"{folder}/{split}")
+def write_splits(rows: DataFrame, folder: str, header: str, line: str, width: int) -> None:
+    """Write one CSV folder per ``split_name`` into a new folder, in one pass and with no shuffle.
 
-    concurrently(rows.sparkSession, *(partial(write, split) for split in SPLITS))
+    ``header`` and ``line`` are text expressions for about ``width`` fields, so the plan does not
+    grow with that width. Rows are put in file order while they are still compact.
+    """
+    spark, staging = rows.sparkSession, f"{folder}/_staging"
+    most_records = max(1, _CELLS_PER_FILE // width)
+    place = f"monotonically_increasing_id() % {2**33} AS _place"
+    every_split = ", ".join(f"struct({literal(split)}, FALSE)" for split in SPLITS)
+    own = "named_struct('col1', split_name, 'col2', TRUE)"
+    lines = f"IF(_place % {most_records} = 0, array({every_split}, {own}), array({own}))"
+    (
+        rows.where(one_of("split_name", SPLITS))
+        .selectExpr("*", place)
+        .selectExpr("*", f"_place DIV {most_records} AS _file", f"inline({lines}) AS (_split, _row)")
+        .sortWithinPartitions("_split", "_file", "_row")
+        .selectExpr("_split", "_file", f"IF(_row, {line}, {header})")
+        .write.partitionBy("_split", "_file")
+        .text(staging)
+    )
+    _name_as_csv(spark, staging, folder)
+    for split in SPLITS:
+        if not exists(spark, f"{folder}/{split}"):
+            only_line = spark.range(1).selectExpr(header).first()[0]
+            write_text(spark, f"{folder}/{split}/header.csv", f"{only_line}\n")
+
+
+def _name_as_csv(spark: SparkSession, staging: str, folder: str) -> None:
+    """Turn Spark's ``_split=train/_file=0/part.txt`` into ``train/part-0.csv``."""
+    system, written = locate(spark, staging)
+    for entry in system.globStatus(locate(spark, f"{escape_glob(staging)}/*/*/*.txt")[1]):
+        split, file, name = (part.split("=")[-1] for part in str(entry.getPath()).split("/")[-3:])
+        _, target = locate(spark, f"{folder}/{split}/{name.removesuffix('.txt')}-{file}.csv")
+        if not (system.mkdirs(target.getParent()) and system.rename(entry.getPath(), target)):
+            raise OSError(f"Cannot move {entry.getPath()} to {target}")
+    system.delete(written, True)
 
 
 def read_written_splits(spark: SparkSession, folder: str, schema: str) -> DataFrame:

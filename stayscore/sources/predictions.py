@@ -17,23 +17,26 @@ from stayscore.storage.scratch import materialize
 log = logging.getLogger(__name__)
 
 HEADER = "proba,pred"
+KEYED_HEADER = f"object_key,record_no,{HEADER}"
+_ROW_KEY = '(?:"(?:[^"]++|"")*+"|[^,"]*+),[0-9]++,'
 
 
 def read_output_lines(
-    files: DataFrame, folder: str = BATCH_PREFIX, ending: str = ".out"
+    files: DataFrame, folder: str = BATCH_PREFIX, ending: str = ".out", keyed: bool = False
 ) -> DataFrame:
     """Every line after a file's header; ``proba`` and ``pred`` are null unless it is a prediction.
 
     ``file_status`` is ``ok``, ``bad_header`` or ``empty``. A file without such lines has one row,
-    with a null ``record_no``.
+    with a null ``record_no``. In ``keyed`` files, a row key stands before every prediction.
     """
+    header, key = (KEYED_HEADER, _ROW_KEY) if keyed else (HEADER, "")
     status = (
         "CASE WHEN header_line IS NULL THEN 'empty'"
-        f" WHEN {reads_as('header_line', f'(?i:{HEADER})')} THEN 'ok' ELSE 'bad_header' END"
+        f" WHEN {reads_as('header_line', f'(?i:{header})')} THEN 'ok' ELSE 'bad_header' END"
     )
-    blocks = read_blocks(files.where(below(folder, ending)), quoted=False)
-    well_formed = matches("record", f"{DECIMAL},[01]")
-    number = f"IF({well_formed}, double(substring_index(record, ',', 1)), NULL)"
+    blocks = read_blocks(files.where(below(folder, ending)), quoted=keyed)
+    well_formed = matches("record", f"{key}{DECIMAL},[01]")
+    number = f"IF({well_formed}, double(split_part(record, ',', -2)), NULL)"
     lines = read_lines(blocks.selectExpr("*", f"{status} AS file_status"))
     return lines.selectExpr("*", f"{number} AS number").selectExpr(
         "object_key",
@@ -44,11 +47,13 @@ def read_output_lines(
     )
 
 
-def verify_output(files: DataFrame, folder: str = BATCH_PREFIX, ending: str = ".out") -> DataFrame:
+def verify_output(
+    files: DataFrame, folder: str = BATCH_PREFIX, ending: str = ".out", keyed: bool = False
+) -> DataFrame:
     """Per output file its status and line counts. Warns of empty files and unexpected headers."""
     report = materialize(
         aggregate(
-            read_output_lines(files, folder, ending),
+            read_output_lines(files, folder, ending, keyed),
             ["object_key", "file_status"],
             "count(proba) AS predictions",
             "count(record_no) - count(proba) AS bad_lines",

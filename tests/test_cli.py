@@ -28,6 +28,16 @@ def test_the_stages_run_one_by_one_on_a_folder_of_exports(spark, tmp_path):
     main(["score", splits, store, registry, scores])
     written = pd.concat(map(pd.read_csv, Path(published(spark, scores)).glob("predictions/*.csv")))
     assert len(written) == 25 and 0 < written.pred.sum() < 25
+    main(["reconcile", splits, scores, "--save", f"{tmp_path}/accounts"])
+    assert pd.read_parquet(tmp_path / "accounts").predictions.sum() == 25
+
+    (tmp_path / "april").mkdir()
+    (tmp_path / 'april/new, "unlabelled".csv').write_text("town,months\nX,2\nY,95\nZ,\n")
+    main(["score-exports", model, f"{tmp_path}/april", scores])
+    main(["verify", scores, "--save", f"{tmp_path}/verified"])
+    verified = pd.read_parquet(tmp_path / "verified")
+    assert set(verified.file_status) == {"ok"}
+    assert verified[["predictions", "bad_lines", "flagged"]].sum().tolist() == [3, 0, 1]
 
 
 def test_ingesting_a_folder_again_loads_only_the_new_upload(spark, tmp_path):

@@ -15,8 +15,11 @@ from stayscore.plans.preprocess import preprocess
 from stayscore.plans.registry import Registry
 from stayscore.plans.training import load_model, train_from_files
 from stayscore.queries import jobs
+from stayscore.queries.files import verify_predictions_job
 from stayscore.queries.inputs_sql import VERSIONS
-from stayscore.sources.column_contract import SavedArtifacts
+from stayscore.queries.profiling import profile_report
+from stayscore.runtime.frames import local_table
+from stayscore.sources.column_contract import ColumnContract, SavedArtifacts
 from stayscore.storage.commits import published
 from tests import brute_force
 from tests.awkward_data import file_table
@@ -101,6 +104,43 @@ def test_exports_with_no_numbers_and_clashing_headers(spark, tmp_path):
     assert found == {("train", 1, 1, 0, 1): 10, ("train", 0, 0, 1, 1): 10}
 
 
+def test_input_checks_do_not_depend_on_the_broadcast_limit(spark, warehouse, limits, tmp_path):
+    files = file_table(spark, {"a.csv": b"n,plan,Churn\n" + b"1,x,Yes\n2,y,No\n" * 10})
+    with limits(broadcastBytes=0):
+        assert ("shape", "rows", 20) in explore(files, f"{tmp_path}/e").collect()
+        assert preprocess(files, f"{tmp_path}/p").count() == 20
+        assert profile_report(spark, warehouse).count() == 20
+
+
+def test_thousands_of_categories_stay_in_tables(spark, tmp_path, capsys):
+    body = "code,Churn\n" + "".join(f"k{n},{n % 2}\n" for n in range(3_000))
+    preprocess(file_table(spark, {'a,"b"\n.csv': body.encode()}), str(tmp_path))
+    folder = Path(published(spark, str(tmp_path)))
+    meanings = _document(folder, "artifacts/schema.json")["feature_names_after_encoding"]
+    train = pd.concat(map(pd.read_csv, folder.glob("train/*.csv")))
+    assert len(meanings) == len(train) == 2_099 and set(train.object_key) == {'a,"b"\n.csv'}
+    features = train.filter(regex=r"^f\d+$").to_numpy()
+    assert (features.sum(axis=1) == 1).all()
+    indicated = [meanings[number] for number in features.argmax(axis=1)]
+    assert indicated == [f"code_k{record_no - 1}" for record_no in train.record_no]
+
+    fitted = Preprocessing.load(spark, f"{folder}/artifacts")
+    rows = local_table(spark, [(meanings[7].removeprefix("code_"),), ("new",)], "code string")
+    weighed = fitted.weigh(rows, [n + 0.125 for n in range(fitted.width)], [])
+    weighed.explain("extended")
+    assert sorted(weighed.collect()) == [(0,), (7.125,)] and ".125" not in capsys.readouterr().out
+
+
+def test_training_takes_the_label_named_in_the_schema(spark, tmp_path):
+    ColumnContract(["f0"], "gone").save(spark, f"{tmp_path}/artifacts")
+    saved = SavedArtifacts.load(spark, f"{tmp_path}/artifacts")
+    assert saved.contract == ColumnContract(["f0"], "gone")
+    body = b"gone,f0,label\n1,5,0\n0,-5,1\n"
+    files = file_table(spark, {f"{split}/a.csv": body for split in ("train", "val", "test")})
+    train_from_files(files, saved, f"{tmp_path}/model", prefix="")
+    assert load_model(spark, f"{tmp_path}/model").coefficients[0] > 0
+
+
 def test_training_weighs_by_the_saved_class_weights(spark, larger_warehouse, tmp_path):
     figures = jobs.train_job(spark, larger_warehouse, str(tmp_path)).collect()
     bodies = {
@@ -182,6 +222,53 @@ def test_batch_scoring_takes_the_newest_snapshot(spark, larger_warehouse, tmp_pa
         jobs.batch_score_job(spark, larger_warehouse, str(tmp_path), group="wholesale")
 
 
+def test_every_input_record_is_accounted_for(spark, tmp_path):
+    bodies = {"a": b"f0\n0\n0", "b": b"f0\n0\nx\n1,2", "c": b"g\n1\n2", "d": b"f0\n", "e": b""}
+    files, contract, output = file_table(spark, bodies), ColumnContract(["f0"]), str(tmp_path)
+    serving = {"coefficients": [1.0], "intercept": 0.0, "version_id": 1, "threshold": 0.5}
+    with pytest.raises(FileNotFoundError):
+        batch_scoring.reconcile(files, contract, output)
+    batch_scoring.score_files(files, contract, serving, output)
+    assert sorted(batch_scoring.reconcile(files, contract, output).collect()) == [
+        ("a", "complete", 2, 0, 2, 2, 0.5),
+        ("b", "incomplete", 3, 2, 1, 1, 0.5),
+        ("c", "missing_features", 2, 2, 0, 0, None),
+        ("d", "empty", 0, 0, 0, 0, None),
+        ("e", "missing_features", 0, 0, 0, 0, None),
+    ]
+    # Made-up faults: a repeated prediction, one without a record, and a record without one.
+    extra = "object_key,record_no,proba,pred\na,1,0.5,1\nstray,1,0.5,1\n"
+    Path(published(spark, output), "predictions/extra.csv").write_text(extra)
+    with pytest.raises(ValueError, match="a, lost, stray"):
+        batch_scoring.reconcile(file_table(spark, bodies | {"lost": b"f0\n1\n"}), contract, output)
+
+
+def test_the_newest_snapshot_reconciles_and_verifies(spark, warehouse, tmp_path):
+    accounts = jobs.reconcile_predictions_job(spark, warehouse, str(tmp_path)).collect()
+    assert all(file.predictions + file.rejected == file.n_records for file in accounts)
+    written = verify_predictions_job(spark, warehouse, output=str(tmp_path)).collect()
+    assert {(file.file_status, file.bad_lines) for file in written} == {("ok", 0)}
+    assert sum(file.flagged for file in written) == sum(file.flagged for file in accounts) > 0
+
+
+def test_the_saved_model_alone_scores_every_raw_record(spark, awkward_warehouse, tmp_path):
+    rows = records(jobs.score_raw_exports_job(spark, awkward_warehouse, str(tmp_path)))
+    numeric, categorical, cleaned = brute_force.typed_exports(awkward_warehouse)
+    raw = brute_force.export_records(awkward_warehouse)[1]
+    keys = [(row["object_key"], row["record_no"]) for row in rows]
+    assert sorted(keys) == sorted(cleaned)
+    assert [row["customer_id"] for row in rows] == [raw[key].get("customerID") for key in keys]
+    brute_force.assert_split_sizes([row for row in rows if row["label"] is not None])
+    train = [row | cleaned[key] for key, row in zip(keys, rows) if row["split_name"] == "train"]
+    encode = brute_force.encoder(train, numeric, categorical)
+    y = np.array([row["label"] for row in train])
+    point = minimiser(encode(train), y, brute_force.balanced(y))
+    expected = predict(encode([cleaned[key] for key in keys]), point)
+    assert [row["proba"] for row in rows] == pytest.approx(expected, abs=0.005)
+    saved = _document(Path(published(spark, f"{tmp_path}/model")), "model/preprocessing.json")
+    assert saved["versions"]["spark"] == spark.version
+
+
 def _stop(*_, **__):
     raise InterruptedError
 
