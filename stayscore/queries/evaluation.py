@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayscore.operators import confusion, curves, estimates
+from stayscore.operators import calibration, confusion, curves, estimates
+from stayscore.plans.calibration import load_corrections, publish_corrections
 from stayscore.plans.evaluation import holdout_report, write_split_metrics
 from stayscore.sources.tables import read_table
 from stayscore.storage.scratch import scratch_folder
@@ -102,3 +103,13 @@ def approx_ranking_metrics(spark: SparkSession, warehouse: str) -> DataFrame:
 def approx_best_threshold(spark: SparkSession, warehouse: str) -> DataFrame:
     """A threshold with nearly the best F1, without sorting the scores."""
     return estimates.estimate_best_threshold(_scores(spark, warehouse), _GROUPS)
+
+
+def calibrate_scores_job(
+    spark: SparkSession, warehouse: str, output: str | None = None
+) -> DataFrame:
+    """Learn on val how each run's scores map to real churn rates, and correct its test scores."""
+    scores, output = _scores(spark, warehouse), output or scratch_folder(spark, "calibration")
+    publish_corrections(scores.where("split_name = 'val'"), output)
+    levels = calibration.count_levels(scores.where("split_name = 'test'"))
+    return calibration.correct(levels, load_corrections(spark, output))

@@ -113,7 +113,8 @@ scored AS (
 
 MATCHED_OUTCOMES = f"""{SCORED_REQUESTS},
 matched AS (
-    SELECT observed_at, {label("o.churn")} AS label, model_group, proba, pred
+    SELECT observed_at, {label("o.churn")} AS label, model_group, proba, pred, features,
+           greatest(observed_at, o.received_at, s.received_at) AS known_at
     FROM (SELECT DISTINCT * FROM churn_outcomes) o
     LEFT JOIN scored s ON s.customer_id = o.customer_id AND requested_at <= observed_at
     QUALIFY row_number() OVER (

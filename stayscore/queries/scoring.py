@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayscore.operators import outreach, scoring
+from stayscore.operators import outreach, reasons, scoring
 from stayscore.operators.versions import PENDING, approved_periods, newest_versions
 from stayscore.plans.batch_scoring import score_requests
 from stayscore.plans.customer_risk import CustomerRisk
@@ -89,3 +89,12 @@ def risk_by_segment(spark: SparkSession, warehouse: str) -> DataFrame:
     """Expected leavers and monthly charges at risk per contract and internet service."""
     scored = inputs.scored_requests(spark, warehouse)
     return outreach.risk_by_segment(scored, ["contract", "internet_service"], "monthly_charges")
+
+
+def explain_flagged_requests(spark: SparkSession, warehouse: str) -> DataFrame:
+    """For every flagged request, the three attributes that raise its score most above average."""
+    return reasons.top_reasons(
+        read_table(spark, warehouse, "score_requests"),
+        inputs.request_scorer(spark, warehouse),
+        read_table(spark, warehouse, "subscribers"),
+    )

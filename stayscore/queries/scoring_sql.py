@@ -1,6 +1,7 @@
 """What the scoring queries return, in DuckDB SQL."""
 
 from stayscore.queries.inputs_sql import (
+    CUSTOMERS,
     ENCODED_REQUESTS,
     FEATURES,
     MATRIX,
@@ -109,3 +110,25 @@ SELECT contract, internet_service, count(*) AS customers, sum(pred)::BIGINT AS f
        sum(proba * coalesce({finite("monthly_charges")}, 0)) AS charges_at_risk
 FROM latest GROUP BY ALL
 """
+
+EXPLAIN_FLAGGED_REQUESTS = f"""
+WITH {CUSTOMERS}, {SCORED_REQUESTS},
+means AS (
+    SELECT feature_name[2:]::INT + 1 AS n, source_column,
+           avg(coalesce({finite("x")}, TRY_CAST(fill_value AS DOUBLE)) / divisor) AS mean
+    FROM customer_numbers JOIN saved_features ON column_name = source_column GROUP BY ALL
+    UNION ALL
+    SELECT feature_name[2:]::INT + 1, source_column,
+           avg((coalesce(c.category, fill_value) IS NOT DISTINCT FROM s.category)::DOUBLE)
+    FROM customer_levels c JOIN saved_features s ON column_name = source_column GROUP BY ALL
+),
+contributions AS (
+    SELECT request_id, version_id, source_column,
+           sum(coefficients[n] * (features[n] - mean)) AS contribution
+    FROM scored JOIN serving USING (version_id), means WHERE pred = 1 GROUP BY ALL
+)
+SELECT request_id,
+       row_number() OVER (PARTITION BY request_id ORDER BY -contribution, source_column) AS place,
+       version_id, source_column, contribution
+FROM contributions WHERE contribution > 1e-9 QUALIFY place <= 3
+"""

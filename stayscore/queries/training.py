@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscore.layout import CATEGORICAL, NUMERIC, TARGET
+from stayscore.operators.cleaning import with_label
 from stayscore.plans import group_models, training
+from stayscore.plans.backtest import backtest
 from stayscore.plans.registry import Registry
-from stayscore.queries.inputs import usable_split
+from stayscore.queries.inputs import scored_requests, usable_split
 from stayscore.sources.tables import STORED_FEATURES, read_table
 from stayscore.storage.scratch import scratch_folder
 
@@ -82,3 +84,9 @@ def retrain_and_compare(
         Registry(spark, location, seed=read_table(spark, warehouse, "model_versions")),
         f"{location}/candidates",
     )
+
+
+def backtest_retraining_job(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Retrain each group on what was known at each month's start, and compare with its model."""
+    outcomes = with_label(read_table(spark, warehouse, "churn_outcomes"), TARGET)
+    return backtest(outcomes, scored_requests(spark, warehouse), STORED_FEATURES)

@@ -9,7 +9,7 @@ from stayscore.operators.training_set import TrainingSet
 from stayscore.plans.registry import Registry
 from stayscore.plans.training import cross_validate, load_model
 from stayscore.queries import training
-from stayscore.queries.inputs_sql import CUSTOMERS, REQUESTS
+from stayscore.queries.inputs_sql import CUSTOMERS, MATCHED_OUTCOMES, REQUESTS
 from stayscore.runtime.frames import local_table
 from stayscore.storage.commits import published
 from tests import brute_force
@@ -141,7 +141,24 @@ def test_every_group_gets_its_own_minimiser(spark, warehouse, limits, sum_bytes)
             assert group["coefficients"] is group["intercept"] is group["objective"] is None
 
 
-def test_a_stopped_refit_goes_on_from_its_last_pass(spark, warehouse, tmp_path, monkeypatch):
+@pytest.fixture(params=[512, 8], ids=["narrow", "wide"])
+def any_width(request, limits):
+    with limits(newtonWidth=request.param):
+        yield
+
+
+def test_convergence_is_judged_by_the_gradient(spark, any_width):
+    x, y = _noisy_rows()
+    x = np.hstack([x, x**2, x**3])
+    with _small_set(spark, x, y) as rows:
+        (stopped, _), (finished, _) = fit_model(rows, max_iterations=1), fit_model(rows)
+    assert finished.converged and not stopped.converged
+    assert finished.start_objective == pytest.approx(len(y) * np.log(2))
+
+
+def test_a_stopped_refit_goes_on_from_its_last_pass(
+    spark, warehouse, tmp_path, monkeypatch, any_width
+):
     measure, probed = TrainingSet.measure, []
 
     def stop_at_third_pass(self, probes):
@@ -199,3 +216,27 @@ def test_retraining_compares_on_test_and_submits_once(spark, warehouse, tmp_path
         assert group["new_version_no"] == max(row["version_no"] for row in own.values()) + 1
     assert_same_rows(training.retrain_and_compare(spark, warehouse, str(tmp_path)), groups)
     assert Registry(spark, str(tmp_path)).versions().count() == len(versions) + len(groups)
+
+
+def test_a_backtest_trains_on_what_each_month_knew(spark, awkward_warehouse, at_scale):
+    months = records(training.backtest_retraining_job(spark, awkward_warehouse))
+    sql = f"WITH {MATCHED_OUTCOMES} FROM matched WHERE label IS NOT NULL AND proba IS NOT NULL"
+    examples = run_sql(awkward_warehouse, sql).to_pandas()
+    examples["month"] = examples.observed_at.dt.to_period("M").dt.start_time.dt.date
+    assert sum(month["test_rows"] for month in months) == len(examples)
+    assert any(month["coefficients"] for month in months)
+    for month in months:
+        own = examples[examples.model_group == month["model_group"]]
+        train = own[own.known_at.dt.date < month["month_start"]]
+        test = own[own.month == month["month_start"]]
+        assert (month["train_rows"], month["test_rows"]) == (len(train), len(test))
+        serving = brute_force.metrics(test.label.to_numpy(), test.proba.to_numpy())
+        assert month["serving_roc_auc"] == pytest.approx(serving["roc_auc"])
+        if train.label.nunique() < 2:
+            assert month["coefficients"] is month["objective"] is month["retrained_roc_auc"] is None
+            continue
+        x, y = np.stack(train.features), train.label.to_numpy()
+        _assert_minimal(x, y, _point(month), month["objective"])
+        scores = predict(np.stack(test.features), _point(month))
+        retrained = brute_force.metrics(test.label.to_numpy(), scores)
+        assert month["retrained_roc_auc"] == pytest.approx(retrained["roc_auc"])
