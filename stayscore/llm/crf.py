@@ -162,7 +162,8 @@ class WordTagger:
             origins = np.take_along_axis(landings, np.maximum.accumulate(jumps, axis=1), axis=1)
             chains = (origins + places) % len(texts.codes)
             words = texts.vocabulary.take(texts.codes[chains.ravel()])
-            for optimizer, gradient in zip(optimizers, tagger.gradients(words, word_labels[chains])):
+            gradients = tagger.gradients(words, word_labels[chains])
+            for optimizer, gradient in zip(optimizers, gradients):
                 optimizer.descend(gradient)
         return tagger
 

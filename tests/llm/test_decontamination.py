@@ -56,7 +56,8 @@ def test_every_row_is_judged_by_its_own_text(spark):
     leak, restyled = " ".join(item), "So: " + ", -- ".join(item).upper() + "!"
     flagged = [(1, leak), (1, leak), (2, restyled), (None, leak)]
     clean = [(1, "another text"), (3, " ".join(item[:12])), *odd_rows(100)]
-    benchmark = local_table(spark, [(9, leak), (9, leak), (5, leak), (6, None), (7, "")], _BENCHMARK)
+    items = [(9, leak), (9, leak), (5, leak), (6, None), (7, "")]
+    benchmark = local_table(spark, items, _BENCHMARK)
     judged = flag_contaminated(documents(spark, flagged + clean), benchmark)
     found = judged.select("doc_id", "text", "contaminated", "n_items", "overlap_words", "item_id")
     expected = [(*row, True, 2, 20, 5) for row in flagged]

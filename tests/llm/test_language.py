@@ -10,7 +10,7 @@ from stayscore.llm.crf import forward_backward
 from stayscore.llm.language import fit_languages, identify_language, keep_identified, label_words
 from tests.llm.corpora import documents, odd_rows
 
-_SYLLABLES = {"north": ["kr", "\xf6", "sk", "ung", "tz"], "south": ["la", "mi", "\xf1o", "ve", "ia"]}
+_SYLLABLES = {"north": "kr \xf6 sk ung tz".split(), "south": "la mi \xf1o ve ia".split()}
 _SCHEMA = "doc_id bigint, text string, lang string"
 
 
@@ -29,7 +29,8 @@ def model(spark):
 
 def test_forward_backward_equals_summing_over_all_labellings():
     rng = np.random.default_rng(0)
-    emissions, transitions, bounds = rng.normal(size=(9, 3)), rng.normal(size=(3, 3)), [0, 3, 3, 4, 9]
+    emissions, transitions = rng.normal(size=(9, 3)), rng.normal(size=(3, 3))
+    bounds = [0, 3, 3, 4, 9]
     marginals, moves = np.zeros((9, 3)), np.zeros((3, 3))
     for start, stop in itertools.pairwise(sorted(set(bounds))):
         places = np.arange(start, stop)

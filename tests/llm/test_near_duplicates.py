@@ -33,7 +33,7 @@ def _by_all_pairs(rows: list[tuple]) -> list[tuple]:
     links = [
         (one, other)
         for (one, ours), (other, theirs) in itertools.combinations(named, 2)
-        if (shared := len(ours & theirs)) and 100 * shared >= 85 * (len(ours) + len(theirs) - shared)
+        if (both := len(ours & theirs)) and 100 * both >= 85 * (len(ours) + len(theirs) - both)
     ]
     component = smallest_in_component(dict(named), links)
     return [(n, len(shingles), component.get(n), n == component.get(n)) for n, shingles in sets]

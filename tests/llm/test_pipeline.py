@@ -45,7 +45,9 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and not result.collect()
 
 
-@pytest.mark.parametrize("stage", [corpus_pipeline.remove_near_copies, corpus_pipeline.decontaminate])
+@pytest.mark.parametrize(
+    "stage", [corpus_pipeline.remove_near_copies, corpus_pipeline.decontaminate]
+)
 def test_rows_of_nulls_are_not_taken_for_copies_or_leaks(spark, tmp_path, stage):
     rows = [(None, None, None, None)] * 2 + [(1, None, None, None), (2, "", None, None)]
     warehouse = _warehouse(spark, tmp_path, [], [None, ""])
