@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stayscore.functions.metrics import ACCURACY, F1, PRECISION, RECALL, confusion_cells, ratio
 from stayscore.functions.sql import array_of, literal, quote, struct_of

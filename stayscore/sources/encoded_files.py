@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayscore.functions.sql import array_of, literal, matches, one_of
+from stayscore.functions.sql import array_of, literal, matches, one_of, struct_of
 from stayscore.functions.values import DECIMAL
 from stayscore.layout import PROCESSED_PREFIX, SPLITS
 from stayscore.runtime.frames import aggregate, computed_once
@@ -93,7 +93,7 @@ def check_files(files: DataFrame, contract: ColumnContract) -> DataFrame:
 
 
 def screen_records(files: DataFrame, contract: ColumnContract) -> DataFrame:
-    """Every record's key, whether it is ``accepted`` for scoring, and if its file ``lacks`` features.
+    """Each record's key, whether scoring has ``accepted`` it, and if its file ``lacks`` features.
 
     A file without records has one row, with a null ``record_no``.
     """
@@ -215,19 +215,18 @@ def write_splits(rows: DataFrame, folder: str, header: str, line: str, width: in
     """
     spark, staging = rows.sparkSession, f"{folder}/_staging"
     most_records = max(1, _CELLS_PER_FILE // width)
-    place = f"monotonically_increasing_id() % {2**33} AS _place"
-    every_split = ", ".join(f"struct({literal(split)}, FALSE)" for split in SPLITS)
-    own = "named_struct('col1', split_name, 'col2', TRUE)"
-    lines = f"IF(_place % {most_records} = 0, array({every_split}, {own}), array({own}))"
-    (
-        rows.where(one_of("split_name", SPLITS))
-        .selectExpr("*", place)
-        .selectExpr("*", f"_place DIV {most_records} AS _file", f"inline({lines}) AS (_split, _row)")
-        .sortWithinPartitions("_split", "_file", "_row")
-        .selectExpr("_split", "_file", f"IF(_row, {line}, {header})")
-        .write.partitionBy("_split", "_file")
-        .text(staging)
+    placed = rows.where(one_of("split_name", SPLITS)).selectExpr(
+        "*",
+        f"monotonically_increasing_id() % {2**33} AS _place",
+        f"_place DIV {most_records} AS _file",
     )
+    # The row that opens a file number brings the header lines of all splits with it.
+    own = struct_of(_split="split_name", _is_record="TRUE")
+    headers = (struct_of(_split=literal(split), _is_record="FALSE") for split in SPLITS)
+    roles = f"inline(IF(_place % {most_records} = 0, {array_of([*headers, own])}, array({own})))"
+    ordered = placed.selectExpr("*", roles).sortWithinPartitions("_split", "_file", "_is_record")
+    lines = ordered.selectExpr("_split", "_file", f"IF(_is_record, {line}, {header}) AS value")
+    lines.write.partitionBy("_split", "_file").text(staging)
     _name_as_csv(spark, staging, folder)
     for split in SPLITS:
         if not exists(spark, f"{folder}/{split}"):

@@ -1,4 +1,4 @@
-"""Stored totals that take in every event exactly once, however its deliveries are cut or ordered."""
+"""Stored totals that take in every event exactly once, however deliveries are cut or ordered."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ from stayscore.storage.tables import StoredTable
 
 @dataclass(frozen=True)
 class Periods:
-    """Events cut by ``unit``, week or month, of a ``time`` that is never null and equal in copies."""
+    """Events by ``unit``, week or month, of a ``time`` that is never null and equal in copies."""
 
     event_id: str
     time: str

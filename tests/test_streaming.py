@@ -65,8 +65,8 @@ def _has_value(row: dict) -> bool:
 
 def test_text_in_numeric_columns_is_kept_whatever_the_file_size(spark, limits, tmp_path):
     (tmp_path / "in").mkdir()
-    text = "tenure,SeniorCitizen,MonthlyCharges,TotalCharges\n12 months,,,\n 3 ,Yes,$70,8\n,,,n.a.\n"
-    (tmp_path / "in/a.csv").write_text(text)
+    header = "tenure,SeniorCitizen,MonthlyCharges,TotalCharges"
+    (tmp_path / "in/a.csv").write_text(f"{header}\n12 months,,,\n 3 ,Yes,$70,8\n,,,n.a.\n")
     with limits(hugeFileBytes=10):
         log = ingest_exports(watch_folder(spark, f"{tmp_path}/in"), StreamJob(f"{tmp_path}/job"))
     assert log.select("object_key", "stored", "dropped_empty").collect() == [("a.csv", 2, 1)]
