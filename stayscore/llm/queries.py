@@ -23,7 +23,7 @@ from stayscore.llm.quality import fit_quality
 from stayscore.llm.repeats import remove_repeats
 from stayscore.llm.token_counts import PieceAutomaton, count_tokens
 from stayscore.llm.token_files import checksum_token_files, write_token_files
-from stayscore.llm.tokenizing import TextEncoder
+from stayscore.llm.tokenizing import WordEncoder
 from stayscore.llm.warc import describe_records, page_records
 from stayscore.storage.documents import utc_stamp
 from stayscore.storage.scratch import scratch_folder
@@ -47,7 +47,7 @@ def export_tokens(
     """Write the documents' token files, and read each one's place and checksum back from them."""
     spark = documents.sparkSession
     location = location or scratch_folder(spark, "tokens")
-    encoder = TextEncoder(_tokenizer_file(tokenizer_dir, "word_bpe_49k.json"), by_word=True)
+    encoder = WordEncoder(_tokenizer_file(tokenizer_dir, "word_bpe_49k.json"))
     write_token_files(documents, location, encoder, end_id=2)
     return checksum_token_files(spark, location)
 

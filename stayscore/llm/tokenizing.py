@@ -1,8 +1,11 @@
-"""Turning slices of texts into token ids with a published tokenizer."""
+"""Turning slices of texts into token ids with a tokenizer file of the ``tokenizers`` library."""
 
 from __future__ import annotations
 
 import itertools
+import re
+from array import array
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
@@ -13,52 +16,89 @@ from tokenizers import Tokenizer
 from stayscore.llm.words import Words, as_bytes, bounds_of, byte_lengths, segment_sums
 
 _REMEMBERED_WORDS = 1 << 19
-_WORDS_PER_CALL = 64
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
 
 
 class TextEncoder:
-    """A tokenizer file of the ``tokenizers`` library, which travels to the tasks.
+    """Encodes each text in one call, which suits any tokenizer. The file travels to the tasks."""
 
-    Set ``by_word`` only for a tokenizer that drops white space and never looks across it. Each task
-    then encodes a frequent word once instead of at every occurrence, with the same result.
-    """
-
-    def __init__(self, path: str, by_word: bool = False) -> None:
+    def __init__(self, path: str) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._by_word = by_word
-        self._known: dict[bytes, bytes] = {}
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         return Tokenizer.from_str(self._definition)
 
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, without added special tokens, and each text's number."""
-        if not self._by_word:
-            encoded = [
-                self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-                for text in as_bytes(texts)
-            ]
-            ids = np.fromiter(itertools.chain.from_iterable(encoded), np.uint32)
-            return ids, np.array([len(text) for text in encoded])
-        words = Words.of(texts)
-        packed = self._packed_ids(as_bytes(words.vocabulary))
-        counts = segment_sums((byte_lengths(packed) // 4)[words.codes], words.bounds)
-        return np.frombuffer(packed.take(words.codes).buffers()[2], np.uint32, counts.sum()), counts
-
-    def _packed_ids(self, words: list[bytes]) -> pa.Array:
-        packed = list(map(self._known.get, words))
-        missing = [number for number, ids in enumerate(packed) if ids is None]
-        for numbers in itertools.batched(missing, _WORDS_PER_CALL):
-            for number, ids in zip(numbers, self._encode_words([words[n] for n in numbers])):
-                packed[number] = ids
-                if len(self._known) < _REMEMBERED_WORDS:
-                    self._known[words[number]] = ids
-        return pa.array(packed, pa.large_binary())
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        texts = b" ".join(words).decode(errors="replace").split(" ")
-        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.uint32).tobytes()
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return [ids[start:stop] for start, stop in itertools.pairwise(bounds_of(4 * counts).tolist())]
+        encoded = [self._ids(text.decode(errors="replace")) for text in as_bytes(texts)]
+        ids = np.fromiter(itertools.chain.from_iterable(encoded), np.uint32)
+        return ids, np.array([len(text) for text in encoded])
+
+
+class WordEncoder(TextEncoder):
+    """Gives the same ids several times faster, by encoding a task's frequent words only once.
+
+    It is for tokenizers that drop white space, normalise Latin letters one by one, and always cut
+    at white space and between a letter and a following full stop or comma.
+    """
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """As ``TextEncoder.encode``."""
+        words = Words.of(_detach_stops(texts))
+        packed = list(map(self._packed_ids.__getitem__, as_bytes(words.vocabulary)))
+        distinct = pa.array(packed, pa.large_binary())
+        counts = segment_sums((byte_lengths(distinct) // 4)[words.codes], words.bounds)
+        _, _, ids = distinct.take(words.codes).buffers()
+        return np.frombuffer(ids, np.uint32, counts.sum()), counts
+
+    @cached_property
+    def _packed_ids(self) -> _Memo:
+        """A word of plain letters goes straight to the tokenizer's model, in its spelling."""
+        spellings, tokenize = self._letter_spellings(), self._tokenizer.model.tokenize
+        is_plain = re.compile(f"[{''.join(map(chr, spellings))}]+" if spellings else "").fullmatch
+
+        def pack(word: bytes) -> bytes:
+            text = word.decode(errors="replace")
+            if text and is_plain(text):
+                return array("I", [t.id for t in tokenize(text.translate(spellings))]).tobytes()
+            return array("I", self._ids(text)).tobytes()
+
+        return _Memo(pack)
+
+    def _letter_spellings(self) -> dict[int, str]:
+        """How the tokenizer presents to its model each letter at which it does not cut a word."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        spellings = {}
+        for letter in _LATIN_LETTERS:
+            word = normalizer.normalize_str(f"a{letter}a") if normalizer else f"a{letter}a"
+            (piece, _), *others = splitter.pre_tokenize_str(word)
+            if not others and piece[0] == piece[-1] == "a":
+                spellings[ord(letter)] = piece[1:-1]
+        return spellings
+
+
+class _Memo(dict):
+    """Keeps the first results that it computes; frequent words are among the first to be seen."""
+
+    def __init__(self, compute: Callable[[bytes], bytes]) -> None:
+        self._compute = compute
+
+    def __missing__(self, word: bytes) -> bytes:
+        result = self._compute(word)
+        if len(self) < _REMEMBERED_WORDS:
+            self[word] = result
+        return result
+
+
+def _detach_stops(texts: pa.Array) -> pa.Array:
+    """Put a space before each full stop or comma that follows an ASCII letter."""
+    data = np.frombuffer(b"".join(as_bytes(texts)), np.uint8)
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    stops = stops[np.char.isalpha(data[stops - 1].view("S1"))]
+    bounds = bounds_of(byte_lengths(texts))
+    buffers = bounds + np.searchsorted(stops, bounds), np.insert(data, stops, ord(" "))
+    return pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers))

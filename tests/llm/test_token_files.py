@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from stayscore.llm.addressable_codes import Codes, encode_values
 from stayscore.llm.token_files import read_token_files, tokens_at, write_token_files
-from stayscore.llm.tokenizing import TextEncoder
+from stayscore.llm.tokenizing import TextEncoder, WordEncoder
 from stayscore.runtime.frames import local_table
 from stayscore.storage.commits import published
 from tests.llm.corpora import documents, in_order, odd_rows, prose
@@ -41,14 +41,15 @@ def test_frequent_values_take_little_more_than_a_byte():
 
 
 @pytest.mark.parametrize(
-    ("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+    ("name", "kind"), [("word_bpe_49k.json", WordEncoder), ("byte_bpe_50k.json", TextEncoder)]
 )
-def test_encoding_agrees_with_the_library_on_hostile_text(name, by_word):
+def test_encoding_agrees_with_the_library_on_hostile_text(name, kind):
     rng, tokenizer = random.Random(9), Tokenizer.from_file(_tokenizer_file(name))
-    pieces = [*" \t\n\v\f\r\x1c\x85\xa0　\0J̌́Σİ'sa1.", "<|endoftext|>"]
-    texts = [None, "", *("".join(rng.choices(pieces, k=12)) for _ in range(1_500))]
+    pieces = [*" \t\n\v\f\r\x1c\x85\xa0　\0J̌́Σİ'sa1.,", "<|endoftext|>"]
+    latin = [*map(chr, range(0x250)), *" " * 150]
+    texts = [None, "", *("".join(rng.choices(pool, k=14)) for pool in [pieces, latin] * 1_500)]
     expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
-    encoder = TextEncoder(_tokenizer_file(name), by_word)
+    encoder = kind(_tokenizer_file(name))
     ids, counts = encoder.encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
     assert [len(part) for part in encoder.encode(pa.array([None, ""]))] == [0, 2]
@@ -58,7 +59,7 @@ def test_files_hold_every_row_in_id_order_with_random_access(spark, tmp_path):
     rng, path, root = random.Random(10), _tokenizer_file("word_bpe_49k.json"), f"{tmp_path}/a b%20"
     rows = [(n, " ".join(prose(rng, 30))) for n in rng.sample(range(-99, 99), 60)] + odd_rows(100)
     rows.append((99, "long " * 500_000))
-    write_token_files(documents(spark, rows), root, TextEncoder(path, True), 2, 3, 1_000)
+    write_token_files(documents(spark, rows), root, WordEncoder(path), 2, 3, 1_000)
     Path(published(spark, root), "tokens/left-by-a-lost-task.dac").write_bytes(b"half a file")
 
     stored = sorted(read_token_files(spark, root).toArrow().to_pylist(), key=lambda r: r["start"])
