@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import functools
 from collections import deque
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -103,11 +103,9 @@ class _TextCounter:
         self.automaton = automaton
 
     @functools.cached_property
-    def _count_word(self):
-        def count(word: bytes) -> int:
-            return self.automaton.count(word.decode(errors="replace"))
-
-        return functools.lru_cache(_REMEMBERED_WORDS)(count)
+    def _count_word(self) -> Callable[[bytes], int]:
+        count, remembered = self.automaton.count, functools.lru_cache(_REMEMBERED_WORDS)
+        return remembered(lambda word: count(word.decode(errors="replace")))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         words = Words.of(texts)

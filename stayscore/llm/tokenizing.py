@@ -29,12 +29,9 @@ class TextEncoder:
     def _tokenizer(self) -> Tokenizer:
         return Tokenizer.from_str(self._definition)
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, without added special tokens, and each text's number."""
-        encoded = [self._ids(text.decode(errors="replace")) for text in as_bytes(texts)]
+        encoded = [_ids(self._tokenizer, text) for text in as_bytes(texts)]
         ids = np.fromiter(itertools.chain.from_iterable(encoded), np.uint32)
         return ids, np.array([len(text) for text in encoded])
 
@@ -58,14 +55,15 @@ class WordEncoder(TextEncoder):
     @cached_property
     def _packed_ids(self) -> _Memo:
         """A word of plain letters goes straight to the tokenizer's model, in its spelling."""
-        spellings, tokenize = self._letter_spellings(), self._tokenizer.model.tokenize
+        tokenizer, spellings = self._tokenizer, self._letter_spellings()
+        tokenize = tokenizer.model.tokenize
         is_plain = re.compile(f"[{''.join(map(chr, spellings))}]+" if spellings else "").fullmatch
 
         def pack(word: bytes) -> bytes:
             text = word.decode(errors="replace")
             if text and is_plain(text):
                 return array("I", [t.id for t in tokenize(text.translate(spellings))]).tobytes()
-            return array("I", self._ids(text)).tobytes()
+            return array("I", _ids(tokenizer, word)).tobytes()
 
         return _Memo(pack)
 
@@ -81,6 +79,10 @@ class WordEncoder(TextEncoder):
         return spellings
 
 
+def _ids(tokenizer: Tokenizer, text: bytes) -> list[int]:
+    return tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+
+
 class _Memo(dict):
     """Keeps the first results that it computes; frequent words are among the first to be seen."""
 
