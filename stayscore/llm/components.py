@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stayscore.llm.tables import stored_steps
+from stayscore.llm.tables import sized, stored_steps
 from stayscore.runtime.frames import aggregate
 from stayscore.storage.scratch import materialize
 
@@ -27,14 +27,15 @@ def connected_components(links: DataFrame, task_links: int = 1 << 19) -> DataFra
     ``component`` is then the smallest id that the member can reach. That id has no row itself.
     """
     with stored_steps(links) as keep:
-        links = materialize(_downward(links))
+        # Once links have been dealt singly, no member is left with more than one per share.
+        links, dealt_by = materialize(_downward(links)), "member, component"
         while count := links.count():
-            share = f"pmod(xxhash64(member), {math.ceil(count / task_links)}) AS share"
+            share = f"pmod(xxhash64({dealt_by}), {math.ceil(count / task_links)}) AS share"
             shares = links.selectExpr("*", share).groupBy("share")
             links = materialize(shares.applyInArrow(_contract, LINKS))
             if _are_stars(links):
                 break
-            links = materialize(_pass_on(links))
+            links, dealt_by = materialize(_pass_on(links)), "member"
         return keep(links)
 
 
@@ -71,5 +72,5 @@ def _are_stars(links: DataFrame) -> bool:
 
 def _pass_on(links: DataFrame) -> DataFrame:
     lowest = aggregate(links, ["member"], "min(component)").toDF("component", "lowest")
-    passed = links.join(lowest, "component", "left")
+    passed = links.join(sized(materialize(lowest)), "component", "left")
     return passed.selectExpr("member", "coalesce(lowest, component) AS component").distinct()

@@ -62,12 +62,15 @@ def write_token_files(
     """Publish at ``root`` each text's ids and then ``end_id``, in ascending ``doc_id`` order.
 
     A null text is empty, so it is the end id alone. Every row is written, repeated ones too. Rows
-    that share an id are ordered by a hash of their text, and rows without an id come last. The
-    number of ``files`` follows the size of the input unless it is given.
+    that share an id are ordered by a hash of their text, and rows without an id come last. Texts
+    of any length are encoded whole, other columns are ignored, and an empty table gives an empty
+    index. The number of ``files`` follows the size of the input unless it is given.
     """
     spark, order = documents.sparkSession, [F.col("doc_id").asc_nulls_last(), F.col("row_key")]
-    files = files or _file_count(documents)
-    ordered = keyed_texts(documents).repartitionByRange(files, *order).sortWithinPartitions(*order)
+    # Repeated rows are interchangeable, so their partition of origin may spread them over files.
+    rows = keyed_texts(documents).withColumn("origin", F.spark_partition_id())
+    ranged = rows.repartitionByRange(files or _file_count(documents), *order, "origin")
+    ordered = ranged.sortWithinPartitions(*order).select("doc_id", "text")
     with stored_steps(documents), publish(spark, root) as folder:
         location = _qualified(spark, folder)
 
@@ -75,7 +78,7 @@ def write_token_files(
             encoded = (_encode(batch, encoder, end_id) for batch in text_slices(batches))
             return _write_file(location, _segments(encoded, segment_tokens))
 
-        segments = materialize(ordered.drop("row_key").mapInArrow(write, _SEGMENTS))
+        segments = materialize(ordered.mapInArrow(write, _SEGMENTS))
         index = with_offsets(segments, ["part", "offset"], "n_tokens", "start")
         index.write.parquet(f"{folder}/index")
 
