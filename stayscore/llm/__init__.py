@@ -1,8 +1,9 @@
 """Operators that prepare text corpora for training language models.
 
 They take tables with the columns ``doc_id`` and ``text``. Other columns are passed through or
-ignored, and one that has the name of a result column is replaced. A word is a run of characters
-other than ASCII white space. Nothing else in the library depends on this package.
+ignored, and one that has the name of a result column is replaced. Texts of any length are processed
+whole, and an empty table gives an empty result. A word is a run of characters other than ASCII
+white space. Nothing else in the library depends on this package.
 """
 
 from stayscore.runtime.tasks import ship_with_tasks

@@ -64,6 +64,8 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Add ``contaminated``, ``n_items``, and the longest overlap's ``overlap_words`` and item.
 
     Every row is judged by its own text. Of equally long overlaps the smallest ``item_id`` is named.
+    Null and empty texts are clean, as is everything if the benchmark is empty, and long texts are
+    searched whole. Columns that have these names are replaced, and an empty table stays empty.
     """
     with stored_steps(documents) as keep:
         summary = aggregate(

@@ -43,7 +43,7 @@ def embedding_groups(
     A row is linked with nothing if its id, label or vector is null, or if the vector is empty, zero
     or has a null or non-finite component. Vectors of different lengths are never linked. Repeated
     rows are linked with each other, rows that share an id share a component, and a row without an
-    id has no component and is kept.
+    id has no component and is kept. Other columns are ignored, and an empty table gives no rows.
     """
     identity = [f"IF({_USABLE}, {value}, NULL) AS {name}" for name, value in _IDENTITY.items()]
     rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "label", "embedding", *identity)

@@ -85,6 +85,8 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Words without a letter do not count, and a tie goes to the first language. A text that is null
     or has no letter is ``und`` with score 0, as is every text if the model has learned nothing.
+    Each row is judged by its own whole text. Columns that have these names are replaced, and an
+    empty table stays empty.
     """
     schema = "lang_pred string, score double"
     return with_text_columns(documents, lambda texts: _main_language(texts, model), schema)

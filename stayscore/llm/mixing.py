@@ -86,6 +86,7 @@ def plan_mix(
 
     A null source is a source, a null text has size 0, and a source without a positive weight gets
     nothing. Rows with the same id and text are taken or left together, like one larger document.
+    No text is ever cut, other columns play no part, and an empty table gives an empty mix.
     """
     with stored_steps(documents) as keep:
         measured = documents.selectExpr("doc_id", "source", f"{_SIZE} AS size", f"{_DRAW} AS draw")

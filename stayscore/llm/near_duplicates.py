@@ -44,7 +44,8 @@ def near_duplicate_groups(
 
     A text with fewer words than a shingle is one shingle. A null or blank text has none and is
     linked with nothing. Rows that share an id are one document with the links of all its texts.
-    A row without an id is linked with nothing, has no component and is kept.
+    A row without an id is linked with nothing, has no component and is kept. Long texts count
+    whole, other columns are ignored, and an empty table gives no rows.
     """
     with stored_steps(documents) as keep:
         texts = keyed_texts(documents)

@@ -47,7 +47,11 @@ class QualityModel:
     metadata: tuple[str, ...]
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Add ``score``, the chance of good quality. A null text is scored as an empty one."""
+        """Add ``score``, the chance of good quality, replacing any column of that name.
+
+        Each row is scored by its own whole text, a null text as an empty one. An empty table stays
+        empty.
+        """
         machine, centre, spread = self.machine, self.centre, self.spread
 
         def compute(texts: pa.Array, metadata: pa.Array) -> list[np.ndarray]:

@@ -90,7 +90,8 @@ def count_tokens(documents: DataFrame, automaton: PieceAutomaton) -> DataFrame:
     """Add ``n_words``, ``n_tokens`` and ``n_unknown``, with no shuffle.
 
     A word that the vocabulary cannot cover is one unknown token. Words of any length are counted,
-    each row by itself, and a null or blank text gives three zeros.
+    each row by itself, and a null or blank text gives three zeros. Columns that have these names
+    are replaced, and an empty table stays empty.
     """
     schema = "n_words bigint, n_tokens bigint, n_unknown bigint"
     return with_text_columns(documents, _TextCounter(automaton), schema)

@@ -30,7 +30,8 @@ def page_records(pages: DataFrame, captured_at: str, revisit_bytes: int = 1000)
     The payload is the html in UTF-8, and empty for null. Among equal payloads of at least
     ``revisit_bytes``, the page with the largest id is the response and the others revisit it
     without the payload. Rows that tie on that id are all responses, and a null id ranks lowest.
-    A null url is written as ``about:blank``, and line breaks in a url are percent-encoded.
+    A null url is written as ``about:blank``, and line breaks in a url are percent-encoded. Pages
+    of any size are kept whole, other columns are ignored, and an empty table gives no records.
     """
     uri = "replace(replace(coalesce(url, 'about:blank'), char(13), '%0D'), char(10), '%0A')"
     rows = pages.selectExpr(
