@@ -1,7 +1,8 @@
 """From raw documents to the token files that a language model is trained on.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the warehouse folder. All but the
-last return the columns of their input.
+last return the columns of their input, whatever extra ones it has. Every stage takes texts of any
+length whole, and passes an empty table on as an empty table.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose five-word shingles are at least 0.8 alike.
 
-    Documents without words or without an id are in no group and stay.
+    Documents without words or without an id are in no group and stay. Of rows with the same id and
+    text, one stays.
     """
     return drop_near_duplicates(docs, MinHash(threshold=0.8, shingle_words=5))
 
