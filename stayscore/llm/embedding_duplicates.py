@@ -1,11 +1,14 @@
 """Groups of nearly parallel embeddings, by multi-probe E8 lattice hashing.
 
-Equal vectors are collapsed first. Vectors that share a lattice cell then meet in exactly one tile,
-which verifies their cosine and hands back one row per vector, never the pairs.
+Equal vectors are collapsed first. Where cells are crowded, the vectors within half the threshold
+angle of the crowd's centre form a core: by the triangle inequality they are all linked, so they are
+counted and never compared. All other vectors that share a cell meet in exactly one tile, which
+verifies their cosine and hands back one row per vector, never the pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,12 +16,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from stayscore.functions.sql import literal
 from stayscore.llm.components import connected_components, smallest_reachable
 from stayscore.llm.lattice import LatticeHash
 from stayscore.llm.tables import sized, stored_steps
-from stayscore.llm.tiles import by_tile, covering_tiles, shared_buckets
+from stayscore.llm.tiles import by_tile, covering_tiles, in_mixed_buckets, shared_buckets
 from stayscore.llm.words import list_array
-from stayscore.runtime.frames import aggregate
+from stayscore.runtime.frames import aggregate, computed_once
 from stayscore.storage.scratch import materialize
 
 _USABLE = (
@@ -29,6 +33,7 @@ _USABLE = (
 _IDENTITY = {"row_key": "xxhash64(label, embedding)", "check": "xxhash64(1, embedding, label)"}
 _FOUND = "row_key bigint, check bigint, n_links bigint, member bigint, component bigint"
 _HASHED_TOGETHER = 128
+_ROUNDING_MARGIN = 1e-9
 
 
 def embedding_groups(
@@ -38,7 +43,7 @@ def embedding_groups(
 
     Rows are linked if they have the same ``label``, share a cell, and the cosine of their
     ``embedding``, in double precision, reaches the threshold. The component is the smallest id
-    reachable by links. ``block_vectors`` bounds a task's memory and does not change the result.
+    reachable by links. ``block_vectors`` bounds a task's memory, and no value of it loses a link.
 
     A row is linked with nothing if its id, label or vector is null, or if the vector is empty, zero
     or has a null or non-finite component. Vectors of different lengths are never linked. Repeated
@@ -57,12 +62,70 @@ def embedding_groups(
         ).selectExpr("* EXCEPT (label)", "xxhash64(label, size(embedding)) AS scope")
         with_cells = f"{distinct.schema.toDDL()}, cells array<bigint>"
         vectors = materialize(distinct.mapInArrow(lambda part: _locate(part, hashing), with_cells))
-        members = shared_buckets(
-            vectors.selectExpr("row_key", "1L AS load", "explode(cells) AS bucket")
+        return keep(_report(rows, vectors, materialize(_links(vectors, hashing, block_vectors))))
+
+
+def _links(vectors: DataFrame, hashing: LatticeHash, block_vectors: int) -> DataFrame:
+    """Partial link counts of the distinct vectors, each with a smaller id that it reaches."""
+
+    def verified(rows: DataFrame, bucket_members: DataFrame) -> DataFrame:
+        tiles = by_tile(rows, covering_tiles(bucket_members, block_vectors))
+        return tiles.applyInArrow(lambda tile: _link(tile, hashing), _FOUND)
+
+    cells = vectors.selectExpr("row_key", "1L AS load", "explode(cells) AS bucket")
+    members = shared_buckets(cells)
+    crowded = members.where(f"bucket_load > {block_vectors // 2}")
+    if crowded.isEmpty():
+        alone = vectors.selectExpr("*", "row_key AS component")
+        return verified(alone, members.selectExpr("*", "FALSE AS settled"))
+    cores = _cores(vectors.join(_crowds(crowded), "row_key"), hashing.threshold)
+    side = sized(cores.select("row_key", "core", "size"))
+
+    def with_cores(rows: DataFrame) -> DataFrame:
+        component = "coalesce(core, row_key) AS component"
+        return rows.join(side, "row_key", "left").selectExpr("*", component)
+
+    within = cores.selectExpr(*_IDENTITY, "size - copies", "first_id", "core_id")
+    return verified(with_cores(vectors), in_mixed_buckets(with_cores(members))).union(within)
+
+
+def _crowds(crowded: DataFrame) -> DataFrame:
+    """Name each row's crowd after the fullest cell of any of its cell mates."""
+    fullest = aggregate(crowded, ["row_key"], "max(struct(bucket_load, bucket)) AS top")
+    with_top = crowded.join(sized(materialize(fullest)), "row_key")
+    cells = aggregate(with_top, ["bucket"], "max(top) AS top")
+    named = crowded.join(sized(materialize(cells)), "bucket")
+    return aggregate(named, ["row_key"], "max(top).bucket AS crowd")
+
+
+def _cores(vectors: DataFrame, threshold: float) -> DataFrame:
+    """The vectors near their crowd's centre, with their ``core``, its ``size`` and smallest id."""
+
+    def dot(one: str, other: str) -> str:
+        products = f"zip_with({one}, {other}, (x, y) -> double(x) * y)"
+        return f"aggregate({products}, 0D, (total, term) -> total + term)"
+
+    measured = computed_once(vectors, norm=f"sqrt({dot('embedding', 'embedding')})")
+    units = materialize(
+        measured.where("norm > 1e-100 AND norm < 1e100").selectExpr(
+            *(*_IDENTITY, "first_id", "copies"),
+            "xxhash64(crowd, scope) AS core",
+            "transform(embedding, x -> x / norm) AS unit",
         )
-        visits = covering_tiles(members.selectExpr("*", "FALSE AS settled"), block_vectors)
-        found = by_tile(vectors, visits).applyInArrow(lambda tile: _link(tile, hashing), _FOUND)
-        return keep(_report(rows, vectors, materialize(found)))
+    )
+    entries = units.selectExpr("core", "posexplode(unit) AS (axis, value)")
+    centres = aggregate(
+        aggregate(entries, ["core", "axis"], "sum(value) AS total"),
+        ["core"],
+        "sort_array(collect_list(struct(axis, total))).total AS centre",
+        "sqrt(sum(total * total)) AS norm",
+    )
+    half_angle_cosine = literal(math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN)
+    centred = units.join(sized(materialize(centres)), "core")
+    near = centred.where(f"{dot('unit', 'centre')} > norm * {half_angle_cosine}")
+    inside = materialize(near.drop("unit", "centre", "norm"))
+    totals = aggregate(inside, ["core"], "sum(copies) AS size", "min(first_id) AS core_id")
+    return materialize(inside.join(sized(materialize(totals)), "core"))
 
 
 def _report(rows: DataFrame, vectors: DataFrame, found: DataFrame) -> DataFrame:
@@ -131,14 +194,16 @@ def _link(tile: pa.Table, hashing: LatticeHash) -> pa.Table:
 def _similar_pairs(tile: pa.Table, hashing: LatticeHash) -> np.ndarray:
     """The pairs of rows, all of one scope, that belong to this tile, are close and share a cell.
 
-    Cosines come first because one matrix product costs less than matching the cells.
+    Pairs within a core are left out. Cosines come first because one matrix product costs less than
+    matching the cells.
     """
     vectors, blocks = _scaled(tile["embedding"].combine_chunks()), tile["block"].to_numpy()
     low = np.flatnonzero(blocks == tile["low_block"][0].as_py())
     high = np.flatnonzero(blocks == tile["high_block"][0].as_py())
     norms = np.linalg.norm(vectors, axis=1)
     cosines = vectors[low] @ vectors[high].T / np.outer(norms[low], norms[high])
-    close = cosines >= hashing.threshold
+    cores = tile["component"].to_numpy()
+    close = (cosines >= hashing.threshold) & (cores[low, None] != cores[high])
     one, other = np.nonzero(np.triu(close, 1) if np.array_equal(low, high) else close)
     pairs = np.column_stack([low[one], high[other]])
     strangers = np.arange(len(pairs))

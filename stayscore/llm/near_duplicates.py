@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from stayscore.llm.components import LINKS, connected_components
 from stayscore.llm.minhash import MinHash
 from stayscore.llm.tables import keyed_texts, sized, stored_steps, unused_name
-from stayscore.llm.tiles import by_tile, covering_tiles, shared_buckets
+from stayscore.llm.tiles import by_tile, covering_tiles, in_mixed_buckets, shared_buckets
 from stayscore.llm.words import bounds_of, list_array, text_slices
 from stayscore.runtime.frames import aggregate
 from stayscore.storage.scratch import materialize
@@ -121,12 +121,14 @@ def _near_links(
         return by_tile(rows, visits).applyInArrow(lambda tile: _link(tile, minhash), LINKS)
 
     crowded = members.where(f"bucket_load > {block_shingles}")
+    unlinked = candidates.selectExpr("*", "doc_id AS component")
     if crowded.isEmpty():
-        known = materialize(texts.sparkSession.createDataFrame([], LINKS).limit(0))
-    else:
-        unlinked = candidates.selectExpr("*", "doc_id AS component")
-        known = connected_components(verified(unlinked, _sample_tiles(crowded, block_shingles)))
-    visits = covering_tiles(_in_mixed_buckets(members, known), block_shingles)
+        unsettled = members.selectExpr("*", "FALSE AS settled")
+        return verified(unlinked, covering_tiles(unsettled, block_shingles))
+    known = connected_components(verified(unlinked, _sample_tiles(crowded, block_shingles)))
+    sizes = materialize(aggregate(known, ["component"], "count(*) AS size"))
+    labelled = _with_components(members, known).join(sized(sizes), "component", "left")
+    visits = covering_tiles(in_mixed_buckets(labelled), block_shingles)
     return known.union(verified(_with_components(candidates, known), visits))
 
 
@@ -149,22 +151,6 @@ def _sample_tiles(crowded: DataFrame, block_shingles: int) -> DataFrame:
     return materialize(aggregate(crowded, ["row_key"], tiles).selectExpr("*", "0L AS block"))
 
 
-def _in_mixed_buckets(members: DataFrame, known: DataFrame) -> DataFrame:
-    """The members of buckets with several components; those of the largest one are ``settled``."""
-    sizes = materialize(aggregate(known, ["component"], "count(*) AS size"))
-    labelled = _with_components(members, known).join(sized(sizes), "component", "left")
-    buckets = aggregate(
-        labelled,
-        ["bucket"],
-        "max(struct(size, component)).component AS largest",
-        "min(component) < max(component) AS mixed",
-    )
-    mixed = materialize(buckets.where("mixed").drop("mixed"))
-    settled = "component = largest AND size IS NOT NULL AS settled"
-    in_mixed = labelled.join(sized(mixed), "bucket")
-    return materialize(in_mixed.selectExpr("row_key", "bucket", "leader", "load", settled))
-
-
 def _link(tile: pa.Table, minhash: MinHash) -> pa.Table:
     """Links that join the components between which the tile holds a similar pair."""
     tile = tile.sort_by("block")

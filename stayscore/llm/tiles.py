@@ -24,6 +24,23 @@ def shared_buckets(members: DataFrame) -> DataFrame:
     return materialize(members.join(sized(materialize(buckets)), "bucket"))
 
 
+def in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold more than one ``component``, with the flag ``settled``.
+
+    Rows of one component need not meet. ``size`` is the size of a row's component, or null if it
+    stands alone, and in each bucket the rows of the largest component are the settled ones.
+    """
+    buckets = aggregate(
+        members,
+        ["bucket"],
+        "max(struct(size, component)).component AS largest",
+        "min(component) < max(component) AS mixed",
+    )
+    mixed = members.join(sized(materialize(buckets.where("mixed").drop("mixed"))), "bucket")
+    settled = "component = largest AND size IS NOT NULL AS settled"
+    return materialize(mixed.selectExpr("row_key", "bucket", "leader", "load", settled))
+
+
 def covering_tiles(members: DataFrame, block_load: int) -> DataFrame:
     """Per ``row_key``, its ``block`` and the ``tiles`` in which it meets its bucket mates.
 

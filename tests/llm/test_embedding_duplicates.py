@@ -57,7 +57,7 @@ def _by_all_pairs(rows: list[tuple]) -> list[tuple]:
 )
 def test_links_and_groups_are_those_of_all_pairs(spark, limits, block_vectors, broadcast_bytes):
     rng = np.random.default_rng(2)
-    crowd = _unit(rng.normal(size=32)) + rng.normal(0, 0.024, (140, 32))
+    crowd = _unit(rng.normal(size=32)) + rng.normal(0, [[0.024], [0.012]] * 70, (140, 32))
     vectors = np.vstack([crowd, crowd[:9], 3 * crowd[:5], rng.normal(size=(80, 32))])
     labels = [0] * 100 + [1] * 40 + [0] * 94
     ids = rng.permutation(len(vectors)).tolist()
