@@ -70,6 +70,8 @@ def remove_repeats(
     """Add the ``spans`` of ``with_repeated_spans``, ``n_words``, ``n_removed`` and ``kept_text``.
 
     The kept text is the words outside the spans, joined by one space; it is empty for a null text.
+    Long texts count whole, columns that have these names are replaced, and an empty table stays
+    empty.
     """
     marked = with_repeated_spans(documents, window, group_suffixes)
     schema = "n_words bigint, n_removed bigint, kept_text binary"
@@ -177,7 +179,7 @@ def _split_equal_suffixes(suffixes: DataFrame) -> tuple[DataFrame, DataFrame]:
     firsts = materialize(aggregate(rows, ["digest"], "min(doc_id) AS first_id"))
     rows = rows.join(sized(firsts), "digest")
     later = rows.where("doc_id > first_id").select(*_OWNER, "lead", "follow")
-    return later, rows.where("NOT doc_id > first_id")
+    return later, rows.where("doc_id <= first_id").distinct()
 
 
 def _single_windows(suffixes: DataFrame, window: int) -> DataFrame:
@@ -201,10 +203,7 @@ def _merged_spans(repeats: DataFrame) -> DataFrame:
     text = ["doc_id", "row_key"]
     placed = repeats.selectExpr(*text, "lead", "follow", "explode(positions) AS place")
     spans = placed.selectExpr(*text, "place - lead AS start", "place + follow AS stop").distinct()
-    earlier = (
-        "OVER (PARTITION BY doc_id, row_key ORDER BY start, stop"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
+    earlier = over(text, "start, stop", until="1 PRECEDING")
     opening = spans.selectExpr("*", f"IF(start <= max(stop) {earlier}, NULL, start) AS opening")
     opened = opening.selectExpr(
         *text, f"max(opening) {over(text, 'start, stop', running=True)} AS first", "stop"
