@@ -9,16 +9,16 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayscore.functions.sql import literal
 from stayscore.functions.values import LABEL_MAPPING
 from stayscore.layout import PREPROCESS_PREFIX
 from stayscore.operators.preprocessing import Preprocessing
 from stayscore.runtime.frames import aggregate
 from stayscore.sources.files import read_documents
-from stayscore.storage.documents import exists, read_text, write_json, write_text
+from stayscore.storage.documents import escape_glob, exists, read_text, write_json, write_text
 
 LABEL = "label"
 
-_DOCUMENTS = ("columns.json", "schema.json", "class_weights.json")
 _NAMES_PER_WRITE = 10_000
 
 
@@ -93,23 +93,26 @@ class SavedArtifacts:
 
     @classmethod
     def read(cls, artifacts: DataFrame, prefix: str = PREPROCESS_PREFIX) -> SavedArtifacts:
-        """Read the column contract, its schema and the class weights from a file table."""
-        keys = [f"{prefix}{name}" for name in _DOCUMENTS]
-        return cls._parse(*map(read_documents(artifacts, keys).get, keys))
+        """Read the column contract, the label's name and the class weights from a file table."""
+        keys = [f"{prefix}{name}.json" for name in ("columns", "class_weights", "schema")]
+        label = "get_json_object(string(body), '$.label_column')"
+        needed = f"IF(object_key = {literal(keys[-1])}, {label}, string(body)) AS body"
+        texts = read_documents(artifacts.selectExpr("object_key", needed), keys)
+        return cls._parse(*map(texts.get, keys))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SavedArtifacts:
         """Read the same documents, and the fitted preprocessing, from a folder on a file system."""
-        paths = (f"{folder}/{name}" for name in _DOCUMENTS)
+        paths = f"{folder}/columns.json", f"{folder}/class_weights.json"
         texts = (read_text(spark, path) if exists(spark, path) else None for path in paths)
-        saved = cls._parse(*texts)
+        saved = cls._parse(*texts, _saved_label(spark, f"{folder}/schema.json"))
         if exists(spark, f"{folder}/preprocessing.json"):
             return replace(saved, preprocessing=Preprocessing.load(spark, folder))
         return saved
 
     @classmethod
-    def _parse(cls, columns: str | None, schema: str | None, weights: str | None) -> SavedArtifacts:
-        label = json.loads(schema or "{}").get("label_column") or LABEL
+    def _parse(cls, columns: str | None, weights: str | None, label: str | None) -> SavedArtifacts:
+        label = label or LABEL
         return cls(
             None if columns is None else ColumnContract.parse(columns, label),
             None if weights is None else {int(k): float(v) for k, v in json.loads(weights).items()},
@@ -121,3 +124,11 @@ class SavedArtifacts:
         if self.contract is None:
             raise FileNotFoundError("Found no column contract (columns.json)")
         return self.contract
+
+
+def _saved_label(spark: SparkSession, schema_path: str) -> str | None:
+    """Spark picks out the one field, because the document also lists the whole vocabulary."""
+    if not exists(spark, schema_path):
+        return None
+    found = spark.read.json(escape_glob(schema_path), "label_column string", multiLine=True).first()
+    return found.label_column if found else None

@@ -30,14 +30,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _test_data(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def warehouse() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _test_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_warehouse() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _test_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
