@@ -33,6 +33,7 @@ _LEAD = WINDOW - min(map(len, MASKS))
 _CONTEXT = np.arange(-_LEAD, WINDOW)
 _FILTER_BITS = 26
 _SEEDS_PER_BATCH = 1 << 16
+_VALID_TEXT = "make_valid_utf8(text) AS text"
 _SEEDS = "seed bigint, place int, n_words int, context binary"
 
 
@@ -44,10 +45,11 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     count once, and a null id is a value like any other.
     """
     with stored_steps(documents) as keep:
-        items = benchmark.selectExpr("bigint(item_id) AS item_id", "text").distinct()
+        items = benchmark.selectExpr("bigint(item_id) AS item_id", _VALID_TEXT).distinct()
         wanted = materialize(items.mapInArrow(_seeds, f"item_id bigint, {_SEEDS}"))
         bits = _seed_filter(wanted)
-        found = keyed_texts(documents).mapInArrow(
+        texts = keyed_texts(documents).selectExpr("doc_id", "row_key", _VALID_TEXT)
+        found = texts.mapInArrow(
             lambda batches: _seeds(batches, bits), f"doc_id bigint, row_key bigint, {_SEEDS}"
         )
         renamed = {name: f"item_{name}" for name in ("place", "n_words", "context")}

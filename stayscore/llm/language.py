@@ -23,12 +23,14 @@ from stayscore.llm.tables import (
     unused_name,
     with_text_columns,
 )
-from stayscore.llm.words import Words, segment_sums
+from stayscore.llm.words import Words, ranges, segment_sums
 from stayscore.runtime.frames import aggregate
 from stayscore.storage.scratch import materialize
 
 UNDETERMINED = "und"
 
+_LONGEST_CHAIN = 1_024
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -47,7 +49,7 @@ class LanguageModel:
         bounds = chains.bounds[lines.offsets.to_numpy()]
         if self.tagger is None:
             return np.ones((len(chains.codes), 1)), bounds
-        marginals, has_letters = self.tagger.tag(chains)
+        marginals, has_letters = self.tagger.tag(_in_stretches(chains))
         return np.column_stack([~has_letters, marginals * has_letters[:, None]]), bounds
 
     def names(self, columns: np.ndarray) -> pa.Array:
@@ -116,6 +118,14 @@ def label_words(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return with_text_columns(documents, compute, "word_langs array<string>")
 
 
+def _in_stretches(lines: Words) -> Words:
+    """The same words with very long lines divided, so that their stretches advance together."""
+    counts = -(-lines.lengths // _LONGEST_CHAIN)
+    steps = ranges(np.zeros_like(counts), counts) * _LONGEST_CHAIN
+    starts = np.repeat(lines.bounds[:-1], counts) + steps
+    return lines._replace(bounds=np.append(starts, lines.bounds[-1]))
+
+
 def _main_language(texts: pa.Array, model: LanguageModel) -> tuple[pa.Array, np.ndarray]:
     votes = segment_sums(*model.tag(texts))
     votes[:, 0] = 0

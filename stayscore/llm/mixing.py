@@ -32,6 +32,7 @@ class Mix:
 
     sizes: DataFrame
     rules: DataFrame
+    budgets: Sequence[float]
 
     def report(self, budget: float) -> DataFrame:
         """Per row, its ``size``, its source's size and ``target``, and what the mix takes of it."""
@@ -51,6 +52,8 @@ class Mix:
         return self._with_rule(documents, budget, rule).withColumn(copy, repeats).drop(rule, copy)
 
     def _with_rule(self, rows: DataFrame, budget: float, name: str) -> DataFrame:
+        if budget not in self.budgets:
+            raise ValueError(f"This mix was planned for the budgets {self.budgets}, not {budget}")
         rules = self.rules.where(f"budget = {literal(float(budget))}")
         side = sized(rules.selectExpr(f"struct(*) AS {name}"))
         return rows.join(side, F.expr(f"{name}.source <=> source"))
@@ -101,7 +104,7 @@ def plan_mix(
             )
         )
         targets = union_all(_targets(sources, budget) for budget in sorted(set(budgets)))
-        return Mix(sizes, keep(_with_thresholds(targets, sizes)))
+        return Mix(sizes, keep(_with_thresholds(targets, sizes)), budgets)
 
 
 def _targets(sources: DataFrame, budget: float) -> DataFrame:

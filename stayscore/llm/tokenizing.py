@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from stayscore.llm.words import Words, as_bytes, bounds_of, byte_lengths, segment_sums
 
 _REMEMBERED_WORDS = 1 << 19
+_LONGEST_REMEMBERED = 32
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
 
 
@@ -91,7 +92,7 @@ class _Memo(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         result = self._compute(word)
-        if len(self) < _REMEMBERED_WORDS:
+        if len(self) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
             self[word] = result
         return result
 

@@ -4,6 +4,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stayscore.llm.crf import forward_backward
@@ -51,6 +52,15 @@ def test_words_are_labelled_across_a_switch_and_shared_ones_by_context(spark, mo
     assert row.word_langs == ["north"] * 5 + ["und"] + ["south"] * 5
 
 
+def test_a_switch_deep_inside_one_long_line_is_found(model):
+    rng = random.Random(15)
+    texts = [None, f"{_speak(rng, 'north', 2_500)} {_speak(rng, 'south', 1_500)}", ""]
+    chances, bounds = model.tag(pa.array(texts))
+    assert bounds.tolist() == [0, 0, 4_000, 4_000]
+    assert model.names(chances.argmax(axis=1)).to_pylist() == ["north"] * 2_500 + ["south"] * 1_500
+    assert not len(model.tag(pa.array([None], pa.string()))[0])
+
+
 def test_every_row_gets_a_learned_language_unless_it_has_no_letter(spark, model):
     rng = random.Random(14)
     mixed = f"{_speak(rng, 'north', 6)}\n{_speak(rng, 'south', 14).upper()}"

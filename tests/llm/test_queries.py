@@ -1,8 +1,9 @@
-"""The corpus queries on a warehouse: against SQL, on held-out rows, and on empty tables."""
+"""The corpus queries on a warehouse: against SQL, on held-out rows, and on blank tables."""
 
 import os
 import zlib
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -64,13 +65,15 @@ def test_a_published_vocabulary_covers_nearly_all_words(spark, warehouse):
     assert 100 * unknown < words < tokens < 4 * words
 
 
-@pytest.fixture(scope="module")
-def empty_warehouse(warehouse, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("empty")
+@pytest.fixture(scope="module", params=[0, 2], ids=["empty", "null"])
+def blank_warehouse(request, warehouse, tmp_path_factory) -> tuple[str, int]:
+    """Tables without rows, or with one row of nulls and one that has nothing but an id."""
+    folder = tmp_path_factory.mktemp("blank")
     for name in _TABLES:
-        empty = pq.read_schema(f"{warehouse}/{name}.parquet").empty_table()
-        pq.write_table(empty, folder / f"{name}.parquet")
-    return str(folder)
+        schema = pq.read_schema(f"{warehouse}/{name}.parquet")
+        rows = [{}, {schema.names[0]: 1}][: request.param]
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+    return str(folder), request.param
 
 
 @pytest.mark.parametrize(
@@ -88,5 +91,6 @@ def empty_warehouse(warehouse, tmp_path_factory) -> str:
         queries.document_languages,
     ],
 )
-def test_empty_tables_give_empty_results(spark, empty_warehouse, query):
-    assert query(spark, empty_warehouse).collect() == []
+def test_blank_tables_give_as_many_rows_as_they_have(spark, blank_warehouse, query):
+    folder, n_rows = blank_warehouse
+    assert len(query(spark, folder).collect()) == n_rows
