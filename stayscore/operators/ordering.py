@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame
 
 from stayscore.functions.sql import array_of, doubles, literal
 from stayscore.runtime.frames import aggregate, over, with_columns, with_place
-from stayscore.runtime.sizing import is_small, task_count
+from stayscore.runtime.sizing import input_bytes, is_small, task_count
 from stayscore.storage.scratch import materialize
 
 _SLICES_PER_TASK = 4
 _MOST_SLICES = 32_768
 _SKETCH_ENTRIES_PER_SLICE = 8
+_SAMPLED_ROWS_PER_SLICE = 256
+_SKETCHED_WHOLE_BYTES = 8 << 30
 
 
 def slice_count(rows: DataFrame) -> int:
@@ -35,6 +37,10 @@ def slice_of(rows: DataFrame, number: str) -> str:
     depth = (slice_count(rows) - 1).bit_length()
     shares = doubles(step / 2**depth for step in range(1, 2**depth))
     sketch = f"approx_percentile(double({number}), {shares}, {_SKETCH_ENTRIES_PER_SLICE << depth})"
+    if input_bytes(rows) > _SKETCHED_WHOLE_BYTES:
+        # One task merges the sketches of all others, so each of very many may add only a few rows.
+        wanted = _SAMPLED_ROWS_PER_SLICE << depth
+        rows = rows.sample(wanted / max(rows.count(), wanted), seed=0)
     bounds = rows.selectExpr(sketch).first()[0]
     if bounds is None:
         return "0"
