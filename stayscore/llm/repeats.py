@@ -97,7 +97,8 @@ def _anchored_suffixes(texts: DataFrame, window: int, gram_words: int) -> DataFr
     spread = aggregate(grams, ["gram"], "min(doc_id) < max(doc_id) AS shared")
     shared = grams.join(sized(materialize(spread.where("shared").select("gram"))), "gram")
     per_text = materialize(aggregate(shared, ["row_key"], "collect_set(gram) AS grams"))
-    return texts.join(sized(per_text), "row_key").mapInArrow(
+    # These lists grow with the repeated text itself, so they are never broadcast.
+    return texts.join(per_text.hint("merge"), "row_key").mapInArrow(
         cut_suffixes, f"{_OWNER_TYPES}, context string, suffix string"
     )
 
