@@ -40,7 +40,7 @@ def slice_of(rows: DataFrame, number: str) -> str:
     if input_bytes(rows) > _SKETCHED_WHOLE_BYTES:
         # One task merges the sketches of all others, so each of very many may add only a few rows.
         wanted = _SAMPLED_ROWS_PER_SLICE << depth
-        rows = rows.sample(wanted / max(rows.count(), wanted), seed=0)
+        rows = rows.sample(fraction=wanted / max(rows.count(), wanted), seed=0)
     bounds = rows.selectExpr(sketch).first()[0]
     if bounds is None:
         return "0"
