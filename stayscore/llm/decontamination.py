@@ -53,7 +53,9 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             lambda batches: _seeds(batches, bits), f"doc_id bigint, row_key bigint, {_SEEDS}"
         )
         renamed = {name: f"item_{name}" for name in ("place", "n_words", "context")}
-        hits = found.drop("n_words").join(sized(wanted.withColumnsRenamed(renamed)), "seed")
+        # Storing the seeds keeps a task from needing two Python workers at once.
+        passed = materialize(found.drop("n_words"))
+        hits = passed.join(sized(wanted.withColumnsRenamed(renamed)), "seed")
         windows = hits.mapInArrow(
             _verify, "doc_id bigint, row_key bigint, item_id bigint, shift int, start int, stop int"
         )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,10 @@ from stayscore.storage.scratch import materialize, scratch_scope
 # Tells apart rows that share an id but not their text.
 ROW_KEY = "xxhash64(bigint(doc_id), text)"
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 @contextmanager
@@ -29,16 +32,14 @@ def stored_steps(rows: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A ``scratch_scope`` for work whose steps all end in stored tables.
 
     No step is ever computed again, not even after the loss of an executor, so its shuffle files
-    are released as soon as it ends.
+    are released as soon as it ends. Texts reach Python in small batches.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
-        with scratch_scope() as keep:
-            yield keep
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+    with ExitStack() as undo, scratch_scope() as keep:
+        for name, value in _STEP_SETTINGS.items():
+            undo.callback(settings.set, name, settings.get(name))
+            settings.set(name, value)
+        yield keep
 
 
 def sized(stored: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def write_token_files(
     encoder: TextEncoder,
     end_id: int,
     files: int | None = None,
-    segment_tokens: int = 1 << 21,
+    segment_tokens: int = 1 << 20,
 ) -> None:
     """Publish at ``root`` each text's ids and then ``end_id``, in ascending ``doc_id`` order.
 

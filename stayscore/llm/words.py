@@ -13,7 +13,7 @@ import xxhash
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 # The text that a task expands into arrays at one time. A longer text is taken alone, and whole.
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 
 
 class Words(NamedTuple):
@@ -75,7 +75,9 @@ def cuts(loads: np.ndarray, limit: int) -> Iterator[slice]:
 
 def text_cuts(texts: pa.Array) -> Iterator[slice]:
     """Slices of the texts that are small enough to expand into arrays."""
-    return cuts(byte_lengths(texts), _SLICE_BYTES)
+    yield from cuts(byte_lengths(texts), _SLICE_BYTES)
+    # Workers outlive their tasks, and Arrow would hold on to its largest footprint in each.
+    pa.default_memory_pool().release_unused()
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
