@@ -40,6 +40,7 @@ _SEGMENTS = "part int, file string, offset bigint, n_documents bigint, n_tokens
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint"
 _ENTRY = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<u4")])
 _STORED_BYTES_PER_FILE = 48 << 20
+_ENCODED_BYTES = 2 << 20
 _POSITIONS_PER_STRETCH = 1 << 22
 
 
@@ -75,7 +76,8 @@ def write_token_files(
         location = _qualified(spark, folder)
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encoded = (_encode(batch, encoder, end_id) for batch in text_slices(batches))
+            slices = text_slices(batches, _ENCODED_BYTES)
+            encoded = (_encode(batch, encoder, end_id) for batch in slices)
             return _write_file(location, _segments(encoded, segment_tokens))
 
         segments = materialize(ordered.mapInArrow(write, _SEGMENTS))

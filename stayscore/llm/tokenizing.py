@@ -17,6 +17,7 @@ from stayscore.llm.words import Words, as_bytes, bounds_of, byte_lengths, segmen
 
 _REMEMBERED_WORDS = 1 << 19
 _LONGEST_REMEMBERED = 32
+_IS_STOP = np.array([chr(byte) in ".,;:!?#$%&*" for byte in range(256)])
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
 
 
@@ -41,7 +42,7 @@ class WordEncoder(TextEncoder):
     """Gives the same ids several times faster, by encoding a task's frequent words only once.
 
     It is for tokenizers that drop white space, normalise Latin letters one by one, and always cut
-    at white space and between a letter and a following full stop or comma.
+    at white space and between a letter and a following stop, which is any of ``.,;:!?#$%&*``.
     """
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -98,10 +99,13 @@ class _Memo(dict):
 
 
 def _detach_stops(texts: pa.Array) -> pa.Array:
-    """Put a space before each full stop or comma that follows an ASCII letter."""
+    """Put a space before each of the stops that follows an ASCII or Latin-1 letter."""
     data = np.frombuffer(b"".join(as_bytes(texts)), np.uint8)
-    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
-    stops = stops[np.char.isalpha(data[stops - 1].view("S1"))]
+    stops = np.flatnonzero(_IS_STOP[data[2:]]) + 2
+    last, lead = data[stops - 1], data[stops - 2]
+    # In UTF-8, U+00C0 to U+00FF are the byte 0xC3 and then the code point less 0x40.
+    before = np.where(lead == 0xC3, last + 0x40, np.where(last < 0x80, last, 0))
+    stops = stops[np.char.isalpha(before.astype("<u4").view("<U1"))]
     bounds = bounds_of(byte_lengths(texts))
     buffers = bounds + np.searchsorted(stops, bounds), np.insert(data, stops, ord(" "))
     return pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers))

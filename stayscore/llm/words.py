@@ -73,17 +73,19 @@ def cuts(loads: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_cuts(texts: pa.Array) -> Iterator[slice]:
+def text_cuts(texts: pa.Array, most_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
     """Slices of the texts that are small enough to expand into arrays."""
-    yield from cuts(byte_lengths(texts), _SLICE_BYTES)
+    yield from cuts(byte_lengths(texts), most_bytes)
     # Workers outlive their tasks, and Arrow would hold on to its largest footprint in each.
     pa.default_memory_pool().release_unused()
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_slices(
+    batches: Iterable[pa.RecordBatch], most_bytes: int = _SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose ``text`` column is small enough to expand into arrays."""
     for batch in batches:
-        for rows in text_cuts(batch["text"]):
+        for rows in text_cuts(batch["text"], most_bytes):
             yield batch[rows]
 
 

@@ -46,7 +46,7 @@ def test_frequent_values_take_little_more_than_a_byte():
 def test_encoding_agrees_with_the_library_on_hostile_text(name, kind):
     rng, tokenizer = random.Random(9), Tokenizer.from_file(_tokenizer_file(name))
     pieces = [*" \t\n\v\f\r\x1c\x85\xa0　\0J̌́Σİ'sa1.,", "<|endoftext|>"]
-    latin = [*map(chr, range(0x250)), *" " * 150]
+    latin = [*map(chr, range(0x250)), *" " * 150, *".,;:!?#$%&*" * 15]
     texts = [None, "", *("".join(rng.choices(pool, k=14)) for pool in [pieces, latin] * 1_500)]
     expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
     encoder = kind(_tokenizer_file(name))
