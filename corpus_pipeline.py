@@ -3,10 +3,14 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the warehouse folder. All but the
 last return the columns of their input, whatever extra ones it has. Every stage takes texts of any
 length whole, and passes an empty table on as an empty table.
+
+Run it with ``spark-submit corpus_pipeline.py WAREHOUSE OUTPUT``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscore.llm.decontamination import drop_contaminated
@@ -14,6 +18,10 @@ from stayscore.llm.language import fit_languages, keep_identified
 from stayscore.llm.minhash import MinHash
 from stayscore.llm.near_duplicates import drop_near_duplicates
 from stayscore.llm.queries import MIX_BUDGET, export_tokens, read_corpus_table, training_mix
+from stayscore.llm.token_files import checksum_token_files
+from stayscore.runtime.session import build_session
+from stayscore.storage.commits import publish, published
+from stayscore.storage.documents import escape_glob
 from stayscore.storage.scratch import scratch_scope
 
 
@@ -66,3 +74,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with scratch_scope() as hand_on:
                 docs = hand_on(stage(spark, docs, sf_dir))
         return keep_result(docs)
+
+
+def build_corpus(spark: SparkSession, warehouse: str, output: str) -> DataFrame:
+    """As ``run``, but publish each stage's documents, and the token files, in ``output/<stage>``.
+
+    Stages that have been published there are not run again, so a stopped build continues where it
+    was. Changed input therefore needs a new output folder.
+    """
+    *selections, (token_stage, _) = STAGES
+    docs = read_corpus_table(spark, warehouse, "documents")
+    for name, stage in selections:
+        root = f"{output}/{name}"
+        if not published(spark, root):
+            with scratch_scope(), publish(spark, root) as folder:
+                stage(spark, docs, warehouse).write.parquet(folder)
+        docs = spark.read.schema(docs.schema).parquet(escape_glob(published(spark, root)))
+    tokens = f"{output}/{token_stage}"
+    if published(spark, tokens):
+        return checksum_token_files(spark, tokens)
+    return export_tokens(docs, tokens)
+
+
+def main() -> None:
+    """Build the corpus that the command line names, and print its size."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("warehouse", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the result of each stage")
+    paths = parser.parse_args()
+    written = build_corpus(build_session("corpus-pipeline"), paths.warehouse, paths.output)
+    n_documents, n_tokens = written.selectExpr("count(*)", "coalesce(sum(n_tokens), 0)").first()
+    print(f"{n_documents} documents with {n_tokens} tokens are in {paths.output}")
+
+
+if __name__ == "__main__":
+    main()

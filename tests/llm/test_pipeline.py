@@ -4,7 +4,9 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from stayscore.llm.token_files import checksum_token_files
 from stayscore.runtime.frames import local_table
+from stayscore.storage.commits import CommitLog
 from stayscore.storage.scratch import materialize
 from tests.llm.corpora import documents, edited, odd_rows, prose
 
@@ -40,6 +42,22 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert ids["token_output"] == ids["source_mixing"]
 
 
+def test_a_stopped_build_continues_and_leaves_its_token_files(spark, tmp_path, monkeypatch):
+    rng, output = random.Random(16), f"{tmp_path}/corpus"
+    rows = [(n, " ".join(prose(rng, 40)), "w", "s") for n in range(8)]
+    warehouse = _warehouse(spark, tmp_path, [*rows, (8, *rows[0][1:])], [rows[7][1]])
+    with monkeypatch.context() as patched, pytest.raises(FileNotFoundError):
+        patched.setenv("TOKENIZER_DIR", str(tmp_path))
+        corpus_pipeline.build_corpus(spark, warehouse, output)
+
+    written = sorted(corpus_pipeline.build_corpus(spark, warehouse, output).collect())
+    assert {row.doc_id for row in written} == set(range(7))
+    assert sorted(checksum_token_files(spark, f"{output}/token_output").collect()) == written
+    assert sorted(corpus_pipeline.build_corpus(spark, warehouse, output).collect()) == written
+    runs = [CommitLog(spark, f"{output}/{name}").version for name, _ in corpus_pipeline.STAGES]
+    assert runs == [1] * len(corpus_pipeline.STAGES)
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, _warehouse(spark, tmp_path, [], []))
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and not result.collect()
