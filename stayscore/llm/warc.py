@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import gzip
 import io
 import re
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +15,15 @@ from stayscore.llm.tables import sized
 from stayscore.runtime.frames import aggregate, computed_once
 from stayscore.storage.documents import escape_glob
 from stayscore.storage.scratch import materialize
+from stayscore.storage.task_files import arrow_location
 
 # Fixed by the WARC 1.1 standard.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _LINE_END = literal("\r\n")
 _BLANK_LINE = literal("\r\n\r\n")
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)", re.IGNORECASE | re.MULTILINE)
+_GZIP_MAGIC = b"\x1f\x8b"
+_LONGEST_HEADER = 8 << 20
 _BATCH_BYTES = 8 << 20
 
 
@@ -156,36 +159,51 @@ def write_warc_files(records: DataFrame, folder: str, compression: str = "gzip")
 
 
 def read_warc_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ``record`` of the plain or gzipped WARC files in a folder. A broken file is an error."""
-    files = spark.read.format("binaryFile").load(escape_glob(folder)).select("path", "content")
+    """Each ``record`` of the plain or gzipped WARC files in a folder. A broken file is an error.
+
+    Files are streamed, so a task's memory depends on the largest record and not on the file.
+    """
+    files = spark.read.format("binaryFile").load(escape_glob(folder)).select("path")
     return files.mapInArrow(_cut_files, "record binary")
 
 
 def _cut_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            records, size = [], 0
-            for record in _cut_file(path.as_py(), content.as_py()):
+    records, size = [], 0
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        with _open_unzipped(path) as stream:
+            for record in _cut_stream(path, stream):
                 records.append(record)
                 size += len(record)
                 if size >= _BATCH_BYTES:
                     yield pa.record_batch({"record": records})
                     records, size = [], 0
-            if records:
-                yield pa.record_batch({"record": records})
+    if records:
+        yield pa.record_batch({"record": records})
+
 
+def _open_unzipped(path: str) -> BinaryIO:
+    system, location = arrow_location(path)
+    with system.open_input_file(location) as file:
+        compression = "gzip" if file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC else None
+    return io.BufferedReader(system.open_input_stream(location, compression), 1 << 20)
 
-def _cut_file(path: str, content: bytes) -> Iterator[bytes]:
-    stream = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
-    while header := stream.readline():
-        while not header.endswith(b"\r\n\r\n") and (line := stream.readline()):
-            header += line
+
+def _cut_stream(path: str, stream: BinaryIO) -> Iterator[bytes]:
+    while header := _read_header(stream):
         declared = _CONTENT_LENGTH.search(header)
-        if not header.startswith(b"WARC/") or not declared:
+        if not (header.startswith(b"WARC/") and header.endswith(b"\r\n\r\n") and declared):
             raise ValueError(f"{path} holds something other than a WARC record")
         rest = stream.read(int(declared[1]) + 4)
         if len(rest) < int(declared[1]) + 4:
             raise ValueError(f"{path} ends within a record")
         yield header + rest
+
+
+def _read_header(stream: BinaryIO) -> bytes:
+    """The lines up to a blank one. The limit keeps a file of another kind out of memory."""
+    header = bytearray()
+    while line := stream.readline(_LONGEST_HEADER - len(header)):
+        header += line
+        if header.endswith(b"\r\n\r\n"):
+            break
+    return bytes(header)

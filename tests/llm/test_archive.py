@@ -1,5 +1,6 @@
 """All pages and records here are made up, including the deliberately malformed ones."""
 
+import gzip
 import hashlib
 import re
 from pathlib import Path
@@ -90,3 +91,25 @@ def test_warc_files_round_trip(spark, records, tmp_path, compression):
     write_warc_files(_table(spark, records), f"{tmp_path}/warc", compression)
     read = read_warc_files(spark, f"{tmp_path}/warc").toArrow()["record"].to_pylist()
     assert sorted(read) == sorted(records)
+
+
+def test_files_with_a_gzip_member_per_record_are_streamed(spark, records, tmp_path):
+    (tmp_path / "crawl 100%.warc.gz").write_bytes(b"".join(map(gzip.compress, records * 6)))
+    (tmp_path / "empty.warc").write_bytes(b"")
+    read = read_warc_files(spark, str(tmp_path))
+    assert "content:binary" not in read._jdf.queryExecution().executedPlan().toString()
+    assert read.toArrow()["record"].to_pylist() == records * 6
+
+
+@pytest.mark.parametrize(
+    ("damage", "message"),
+    [
+        (lambda record: record[:-9], "ends within a record"),
+        (lambda record: record + b"x" * (9 << 20), "other than a WARC record"),
+        (lambda record: gzip.compress(record * 2)[:-12], "Truncated"),
+    ],
+)
+def test_a_broken_warc_file_is_an_error(spark, records, tmp_path, damage, message):
+    (tmp_path / "broken.warc").write_bytes(damage(records[0]))
+    with pytest.raises(Exception, match=message):
+        read_warc_files(spark, str(tmp_path)).collect()
