@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayscore.llm.tables import stored_steps
+from stayscore.llm.tables import N_ROWS, join_in_lanes, stored_steps
 from stayscore.llm.warc import split_records
-from stayscore.runtime.frames import computed_once
+from stayscore.runtime.frames import aggregate, computed_once
 from stayscore.storage.commits import publish, published
 from stayscore.storage.documents import escape_glob
 
@@ -54,7 +54,9 @@ def restore_records(spark: SparkSession, root: str) -> DataFrame:
     payloads = _read(spark, folder, "payloads").selectExpr(
         "address", f"IF({_ADDRESS} = address, payload, {failure.format('corrupt')}) AS payload"
     )
-    joined = headers.where("address IS NOT NULL").join(payloads, "address", "left")
+    addressed = headers.where("address IS NOT NULL")
+    uses = aggregate(addressed, ["address"], N_ROWS)
+    joined = join_in_lanes(addressed, payloads, ["address"], uses, "left")
     whole = f"concat(head, coalesce(payload, {failure.format('missing')}), tail) AS record"
     bare = headers.where("address IS NULL").selectExpr("concat(head, tail) AS record")
     return joined.selectExpr(whole).union(bare)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from stayscore.functions.sql import literal
 from stayscore.llm.components import connected_components, smallest_reachable
 from stayscore.llm.lattice import LatticeHash
-from stayscore.llm.tables import sized, stored_steps
+from stayscore.llm.tables import N_ROWS, join_groups, sized, stored_steps
 from stayscore.llm.tiles import by_tile, covering_tiles, in_mixed_buckets, shared_buckets
 from stayscore.llm.words import list_array
 from stayscore.runtime.frames import aggregate, computed_once
@@ -93,8 +93,8 @@ def _crowds(crowded: DataFrame) -> DataFrame:
     """Name each row's crowd after the fullest cell of any of its cell mates."""
     fullest = aggregate(crowded, ["row_key"], "max(struct(bucket_load, bucket)) AS top")
     with_top = crowded.join(sized(materialize(fullest)), "row_key")
-    cells = aggregate(with_top, ["bucket"], "max(top) AS top")
-    named = crowded.join(sized(materialize(cells)), "bucket")
+    cells = aggregate(with_top, ["bucket"], "max(top) AS top", N_ROWS)
+    named = join_groups(crowded, materialize(cells), ["bucket"])
     return aggregate(named, ["row_key"], "max(top).bucket AS crowd")
 
 
@@ -115,17 +115,18 @@ def _cores(vectors: DataFrame, threshold: float) -> DataFrame:
     )
     entries = units.selectExpr("core", "posexplode(unit) AS (axis, value)")
     centres = aggregate(
-        aggregate(entries, ["core", "axis"], "sum(value) AS total"),
+        aggregate(entries, ["core", "axis"], "sum(value) AS total", N_ROWS),
         ["core"],
         "sort_array(collect_list(struct(axis, total))).total AS centre",
         "sqrt(sum(total * total)) AS norm",
+        "max(n_rows) AS n_rows",
     )
     half_angle_cosine = literal(math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN)
-    centred = units.join(sized(materialize(centres)), "core")
+    centred = join_groups(units, materialize(centres), ["core"])
     near = centred.where(f"{dot('unit', 'centre')} > norm * {half_angle_cosine}")
     inside = materialize(near.drop("unit", "centre", "norm"))
-    totals = aggregate(inside, ["core"], "sum(copies) AS size", "min(first_id) AS core_id")
-    return materialize(inside.join(sized(materialize(totals)), "core"))
+    totals = aggregate(inside, ["core"], "sum(copies) AS size", "min(first_id) AS core_id", N_ROWS)
+    return materialize(join_groups(inside, materialize(totals), ["core"]))
 
 
 def _report(rows: DataFrame, vectors: DataFrame, found: DataFrame) -> DataFrame:

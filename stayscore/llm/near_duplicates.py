@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from stayscore.llm.components import LINKS, connected_components
 from stayscore.llm.minhash import MinHash
-from stayscore.llm.tables import keyed_texts, sized, stored_steps, unused_name
+from stayscore.llm.tables import N_ROWS, join_groups, keyed_texts, sized, stored_steps, unused_name
 from stayscore.llm.tiles import by_tile, covering_tiles, in_mixed_buckets, shared_buckets
 from stayscore.llm.words import bounds_of, list_array, text_slices
 from stayscore.runtime.frames import aggregate
@@ -68,7 +68,7 @@ def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
     name = unused_name()
     with stored_steps(documents) as keep:
         groups = near_duplicate_groups(documents, minhash).where("doc_id IS NOT NULL")
-        ids = aggregate(groups, [f"doc_id AS {name}", "kept"], "count(*) AS n_rows")
+        ids = aggregate(groups, [f"doc_id AS {name}", "kept"], N_ROWS)
         affected = keep(ids.where("NOT kept OR n_rows > 1"))
     same_id, repeated = F.expr(f"doc_id = {name}"), affected.where("kept")
     single = documents.join(sized(affected.select(name)), same_id, "left_anti")
@@ -97,13 +97,11 @@ def _collapse_equal_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     usable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     first = "min(struct(doc_id, row_key, n_shingles, bands)) AS first"
     originals = materialize(
-        aggregate(usable, ["digest"], first, "count(*) AS n_rows").select(
-            "digest", "n_rows", "first.*"
-        )
+        aggregate(usable, ["digest"], first, N_ROWS).select("digest", "n_rows", "first.*")
     )
-    copied = materialize(originals.where("n_rows > 1").selectExpr("digest", "doc_id AS component"))
-    links = usable.join(sized(copied), "digest").selectExpr("doc_id AS member", "component")
-    return originals, links
+    copied = originals.where("n_rows > 1").selectExpr("digest", "n_rows", "doc_id AS component")
+    copies = join_groups(usable, materialize(copied), ["digest"])
+    return originals, copies.selectExpr("doc_id AS member", "component")
 
 
 def _near_links(
@@ -126,8 +124,9 @@ def _near_links(
         unsettled = members.selectExpr("*", "FALSE AS settled")
         return verified(unlinked, covering_tiles(unsettled, block_shingles))
     known = connected_components(verified(unlinked, _sample_tiles(crowded, block_shingles)))
-    sizes = materialize(aggregate(known, ["component"], "count(*) AS size"))
-    labelled = _with_components(members, known).join(sized(sizes), "component", "left")
+    in_all_bands = f"count(*) * {minhash.banding[0]} AS n_rows"
+    sizes = materialize(aggregate(known, ["component"], "count(*) AS size", in_all_bands))
+    labelled = join_groups(_with_components(members, known), sizes, ["component"], "left")
     visits = covering_tiles(in_mixed_buckets(labelled), block_shingles)
     return known.union(verified(_with_components(candidates, known), visits))
 

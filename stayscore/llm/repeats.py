@@ -23,7 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayscore.llm.suffix_tree import Anchors, maximal_repeats
-from stayscore.llm.tables import attach, keyed_texts, sized, stored_steps, with_text_columns
+from stayscore.llm.tables import (
+    N_ROWS,
+    attach,
+    join_groups,
+    keyed_texts,
+    stored_steps,
+    with_text_columns,
+)
 from stayscore.llm.words import Words, as_bytes, text_slices
 from stayscore.runtime.frames import aggregate, over, union_all
 from stayscore.storage.scratch import materialize
@@ -94,8 +101,8 @@ def _anchored_suffixes(texts: DataFrame, window: int, gram_words: int) -> DataFr
             yield _cut_suffixes(batch, window, gram_words)
 
     grams = materialize(texts.mapInArrow(list_grams, "doc_id bigint, row_key bigint, gram bigint"))
-    spread = aggregate(grams, ["gram"], "min(doc_id) < max(doc_id) AS shared")
-    shared = grams.join(sized(materialize(spread.where("shared").select("gram"))), "gram")
+    spread = aggregate(grams, ["gram"], "min(doc_id) < max(doc_id) AS shared", N_ROWS)
+    shared = join_groups(grams, materialize(spread.where("shared").drop("shared")), ["gram"])
     per_text = materialize(aggregate(shared, ["row_key"], "collect_set(gram) AS grams"))
     # These lists grow with the repeated text itself, so they are never broadcast.
     return texts.join(per_text.hint("merge"), "row_key").mapInArrow(
@@ -143,11 +150,11 @@ def _partition(
     rows = suffixes.selectExpr("*", f"array({hashes}) AS prefixes")
     counts = rows.selectExpr("posexplode(prefixes) AS (level, prefix)").groupBy("level", "prefix")
     frequent = materialize(counts.count().where(f"count > {max(1, group_suffixes // 2)}"))
-    side = sized(frequent.select("prefix"))
     rare = []
     for level in range(len(lengths)):
-        match = F.expr(f"prefixes[{level}] = frequent{level}")
-        rows = rows.join(side.toDF(f"frequent{level}"), match, "left")
+        side = frequent.selectExpr("prefix", f"TRUE AS frequent{level}", "count AS n_rows")
+        keyed = rows.withColumn("prefix", F.col("prefixes")[level])
+        rows = join_groups(keyed, side, ["prefix"], "left")
         rare.append(f"IF(frequent{level} IS NULL, prefixes[{level}], NULL)")
     subtrees = max(1, math.ceil(suffixes.count() / group_suffixes))
     subtree = f"pmod(coalesce({', '.join(rare)}), {subtrees}) AS subtree"
@@ -177,8 +184,8 @@ def _split_equal_suffixes(suffixes: DataFrame) -> tuple[DataFrame, DataFrame]:
         "IF(context = '', 0, size(split(context, ' '))) AS lead",
         "size(split(suffix, ' ')) AS follow",
     )
-    firsts = materialize(aggregate(rows, ["digest"], "min(doc_id) AS first_id"))
-    rows = rows.join(sized(firsts), "digest")
+    firsts = materialize(aggregate(rows, ["digest"], "min(doc_id) AS first_id", N_ROWS))
+    rows = join_groups(rows, firsts, ["digest"])
     later = rows.where("doc_id > first_id").select(*_OWNER, "lead", "follow")
     return later, rows.where("doc_id <= first_id").distinct()
 

@@ -14,13 +14,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stayscore.llm.words import text_cuts
-from stayscore.runtime.frames import local_table, over
+from stayscore.runtime.frames import aggregate, local_table, over
 from stayscore.runtime.sizing import input_bytes, size_limit
 from stayscore.storage.scratch import materialize, scratch_scope
 
 # Tells apart rows that share an id but not their text.
 ROW_KEY = "xxhash64(bigint(doc_id), text)"
+# The aggregate by which the joins below recognise hot keys.
+N_ROWS = "count(*) AS n_rows"
 
+_HOT_KEY_ROWS = 1 << 17
+_MOST_HOT_KEYS = 1 << 20
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
@@ -47,11 +51,56 @@ def sized(stored: DataFrame) -> DataFrame:
 
     In the shuffled join, adaptive execution splits the partitions of hot keys.
     """
+    return F.broadcast(stored) if _measures_small(stored) else stored
+
+
+def _measures_small(stored: DataFrame) -> bool:
     limit = size_limit(stored.sparkSession, "broadcastBytes")
     if input_bytes(stored) > limit:
-        return stored
-    measured = stored.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
-    return F.broadcast(stored) if (measured or 0) <= limit else stored
+        return False
+    return (stored.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0) <= limit
+
+
+def join_groups(
+    rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
+    """Put stored figures per key back on their rows, however many of those have one key.
+
+    ``groups`` has one row per key, with the number of its rows in ``n_rows``. That column only
+    finds the hot keys and is not joined.
+    """
+    figures = groups.drop("n_rows")
+    if _measures_small(figures):
+        return rows.join(F.broadcast(figures), keys, how)
+    return join_in_lanes(rows, figures, keys, groups, how)
+
+
+def join_in_lanes(
+    rows: DataFrame, side: DataFrame, keys: list[str], counts: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that splits each key whose ``n_rows`` in ``counts`` is too large.
+
+    Such a key gets one lane per ``spark.stayscore.hotKeyRows`` rows. Rows take a lane by the
+    partition they come from, which also spreads exact copies, and the side's entries go to all.
+    """
+    most = int(rows.sparkSession.conf.get("spark.stayscore.hotKeyRows", str(_HOT_KEY_ROWS)))
+    crowded = counts.where(f"n_rows > {most}")
+    total = crowded.selectExpr("sum(n_rows)").first()[0]
+    if total is None:
+        return rows.join(side, keys, how)
+    # Fewer than _MOST_HOT_KEYS keys can each exceed this width, which bounds the broadcast.
+    width = max(most, total // _MOST_HOT_KEYS + 1)
+    key, lanes, lane = unused_name(), unused_name(), unused_name()
+    hashed, needed = f"xxhash64({', '.join(keys)})", f"int(ceil(max(n_rows) / {width})) AS {lanes}"
+    hot = materialize(aggregate(crowded.where(f"n_rows > {width}"), [f"{hashed} AS {key}"], needed))
+
+    def dealt(table: DataFrame, choice: str) -> DataFrame:
+        marked = table.join(F.broadcast(hot), F.expr(f"{hashed} = {key}"), "left")
+        return marked.withColumn(lane, F.expr(choice)).drop(key, lanes)
+
+    spread = dealt(rows, f"spark_partition_id() % coalesce({lanes}, 1)")
+    copies = dealt(side, f"explode(sequence(0, coalesce({lanes}, 1) - 1))")
+    return spread.join(copies, [*keys, lane], how).drop(lane)
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:

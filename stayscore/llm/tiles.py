@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, GroupedData
 
-from stayscore.llm.tables import sized, with_offsets
+from stayscore.llm.tables import N_ROWS, join_groups, sized, with_offsets
 from stayscore.runtime.frames import aggregate
 from stayscore.storage.scratch import materialize
 
@@ -19,9 +19,9 @@ def shared_buckets(members: DataFrame) -> DataFrame:
 
     Each gains its bucket's total ``bucket_load`` and its smallest row key, the ``leader``.
     """
-    figures = ("min(row_key) AS leader", "sum(load) AS bucket_load", "count(*) AS size")
-    buckets = aggregate(members, ["bucket"], *figures).where("size > 1").drop("size")
-    return materialize(members.join(sized(materialize(buckets)), "bucket"))
+    figures = ("min(row_key) AS leader", "sum(load) AS bucket_load", N_ROWS)
+    buckets = aggregate(members, ["bucket"], *figures).where("n_rows > 1")
+    return materialize(join_groups(members, materialize(buckets), ["bucket"]))
 
 
 def in_mixed_buckets(members: DataFrame) -> DataFrame:
@@ -35,8 +35,9 @@ def in_mixed_buckets(members: DataFrame) -> DataFrame:
         ["bucket"],
         "max(struct(size, component)).component AS largest",
         "min(component) < max(component) AS mixed",
+        N_ROWS,
     )
-    mixed = members.join(sized(materialize(buckets.where("mixed").drop("mixed"))), "bucket")
+    mixed = join_groups(members, materialize(buckets.where("mixed").drop("mixed")), ["bucket"])
     settled = "component = largest AND size IS NOT NULL AS settled"
     return materialize(mixed.selectExpr("row_key", "bucket", "leader", "load", settled))
 
@@ -57,12 +58,13 @@ def covering_tiles(members: DataFrame, block_load: int) -> DataFrame:
         ["bucket"],
         "collect_set(block) AS every",
         "collect_set(block) FILTER (WHERE NOT settled) AS unsettled",
+        N_ROWS,
     )
     wanted = present.selectExpr(
-        "bucket", "stack(2, TRUE, unsettled, FALSE, every) AS (settled, others)"
+        "bucket", "n_rows", "stack(2, TRUE, unsettled, FALSE, every) AS (settled, others)"
     )
     visits = aggregate(
-        placed.join(sized(materialize(wanted)), ["bucket", "settled"]),
+        join_groups(placed, materialize(wanted), ["bucket", "settled"]),
         ["row_key", "block"],
         "array_distinct(flatten(collect_set(others))) AS others",
     )

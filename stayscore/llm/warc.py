@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from stayscore.functions.sql import literal
-from stayscore.llm.tables import sized
+from stayscore.llm.tables import N_ROWS, join_groups, join_in_lanes
 from stayscore.runtime.frames import aggregate, computed_once
 from stayscore.storage.documents import escape_glob
 from stayscore.storage.scratch import materialize
@@ -41,13 +41,9 @@ def page_records(pages: DataFrame, captured_at: str, revisit_bytes: int = 1000)
         "bigint(page_id) AS page_id", f"{uri} AS uri", "binary(coalesce(html, '')) AS payload"
     )
     rows = computed_once(rows, digest="unhex(sha2(payload, 256))")
-    repeated = aggregate(
-        rows.where(f"length(payload) >= {revisit_bytes}"),
-        ["digest"],
-        "max(struct(page_id, uri)) AS response",
-        "count(*) AS n_pages",
-    ).where("n_pages > 1")
-    rows = rows.join(sized(materialize(repeated)), "digest", "left").selectExpr(
+    response = f"max(struct(page_id, uri)) FILTER (WHERE length(payload) >= {revisit_bytes})"
+    repeated = aggregate(rows, ["digest"], f"{response} AS response", N_ROWS).where("n_rows > 1")
+    rows = join_groups(rows, materialize(repeated), ["digest"], "left").selectExpr(
         "*", "response.page_id IS NOT NULL AND NOT page_id <=> response.page_id AS revisits"
     )
     http = _header(
@@ -144,7 +140,8 @@ def describe_records(records: DataFrame) -> DataFrame:
     complete = facts.where("NOT record_type <=> 'revisit'")
     responses = complete.selectExpr("record_id AS response_id", "page_id AS refers_to", *payload)
     revisits = facts.where("record_type = 'revisit'").drop(*payload)
-    resolved = revisits.join(responses.distinct(), "response_id", "left")
+    counts = aggregate(revisits, ["response_id"], N_ROWS)
+    resolved = join_in_lanes(revisits, responses.distinct(), ["response_id"], counts, "left")
     described = resolved.unionByName(complete, allowMissingColumns=True)
     return described.select("page_id", *payload, "record_type", "refers_to", "record_id")
 
