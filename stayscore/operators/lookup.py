@@ -66,8 +66,10 @@ class Lookup:
         keys, tasks = list(map(quote, on)), task_count(rows.sparkSession)
         counts = materialize(aggregate(rows, keys, "count(*) AS _rows"))
         share = (counts.selectExpr("sum(_rows)").first()[0] or 0) // (2 * tasks)
-        # Fewer than 2 * tasks keys can each have more than that share of the rows.
-        hot = F.broadcast(counts.where(f"_rows > {share}").selectExpr(*keys, f"{tasks} AS _salts"))
+        # Fewer than 2 * tasks keys can each have more than that share of the rows. Salts follow a
+        # key's size, so the copies of all hot entries together number fewer than 10 * tasks.
+        salts = f"int(least(ceil(4 * _rows / {share + 1}), {tasks})) AS _salts"
+        hot = F.broadcast(counts.where(f"_rows > {share}").selectExpr(*keys, salts))
 
         def salted(table: DataFrame, salt: str) -> DataFrame:
             marked = self._join(table, hot, on, "left", "TRUE")
