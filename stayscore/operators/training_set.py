@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from stayscore.functions.sql import array_of, literal, one_of, quote, struct_of
 from stayscore.runtime.frames import aggregate
+from stayscore.runtime.session import session_setting
 from stayscore.runtime.sizing import size_limit
 from stayscore.runtime.tasks import ship_with_tasks
 
@@ -27,6 +28,10 @@ _BLOCK_SCHEMA = (
     "part string, n_rows bigint, positives bigint, labels binary, numbers binary, slots binary"
 )
 _BLOCK_ROWS = 4_096
+# Spark counts a block as one row, so its limit on rows does not keep a batch of blocks small.
+_SMALL_ARROW_BATCHES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+# The cache would join blocks into arrays so large that they take up to twice their size in heap.
+_BLOCKS_CACHED_SINGLY = "spark.sql.inMemoryColumnarStorage.batchSize", "1"
 
 
 class Probe(NamedTuple):
@@ -95,7 +100,8 @@ class TrainingSet:
         return cls.of_array(rows, values, len(features), part)
 
     def __enter__(self) -> TrainingSet:
-        self._blocks.persist()
+        with session_setting(self._blocks.sparkSession, *_BLOCKS_CACHED_SINGLY):
+            self._blocks.persist()
         return self
 
     def __exit__(self, *_) -> None:
@@ -123,7 +129,8 @@ class TrainingSet:
     def measure(self, probes: Sequence[Probe]) -> list[Loss]:
         """Answer all probes in one pass.
 
-        Only sums leave the tasks. If there are too many to fetch, Spark first adds them up.
+        Python holds a few blocks at a time, however large the partition. Only sums leave the
+        tasks. If there are too many to fetch, Spark first adds them up.
         """
         totals = np.zeros((len(probes), Loss.length(self.width)))
         wanted = sorted({part for probe in probes for part in probe.parts})
@@ -132,12 +139,12 @@ class TrainingSet:
             "probe bigint, sums array<double>",
         )
         if self._task_count * len(probes) < self.probes_per_pass:
-            found = sums.toArrow()
+            found = _run_pass(sums)
             for probe, values in zip(found["probe"].to_pylist(), found["sums"].to_numpy()):
                 totals[probe] += values
         else:
             entries = sums.selectExpr("probe", "posexplode(sums) AS (entry, value)")
-            found = aggregate(entries, ["probe", "entry"], "sum(value) AS value").toArrow()
+            found = _run_pass(aggregate(entries, ["probe", "entry"], "sum(value) AS value"))
             totals[found["probe"].to_numpy(), found["entry"].to_numpy()] = found["value"].to_numpy()
         return [Loss.unpack(total, self.width) for total in totals]
 
@@ -164,6 +171,11 @@ class TrainingSet:
         return rows.mapInArrow(lambda batches: batches, schema)
 
 
+def _run_pass(sums: DataFrame) -> pa.Table:
+    with session_setting(sums.sparkSession, *_SMALL_ARROW_BATCHES):
+        return sums.toArrow()
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn each run of rows of one part into blocks of raw arrays."""
     for batch in batches:

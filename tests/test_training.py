@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from stayscore.layout import CATEGORICAL, NUMERIC
+from stayscore.operators import training_set
 from stayscore.operators.logistic import Fit, LinearModel, Problem, fit_model, fit_models
-from stayscore.operators.training_set import TrainingSet
+from stayscore.operators.training_set import WHOLE, Probe, TrainingSet
 from stayscore.plans.registry import Registry
 from stayscore.plans.training import cross_validate, load_model
 from stayscore.queries import training
@@ -81,6 +82,39 @@ def test_losing_the_cached_rows_between_passes_changes_nothing(spark):
     _assert_minimal(x, y, [*fit.model.coefficients, fit.model.intercept], fit.objective)
 
 
+def _one_large_partition(spark) -> TrainingSet:
+    rows = spark.range(100_000, numPartitions=1).selectExpr("id % 2 AS label")
+    return TrainingSet.of_array(rows, "array_repeat(double(label), 24)", 24)
+
+
+@pytest.mark.parametrize("sum_bytes", [64 << 20, 0], ids=["fetched", "added up"])
+def test_a_pass_hands_python_a_few_blocks_at_a_time(spark, limits, monkeypatch, sum_bytes):
+    sum_losses = training_set._sum_losses
+
+    def refuse_large_batches(batches, **arguments):
+        for batch in batches:
+            if batch.nbytes > 6 << 20:
+                raise MemoryError(f"A batch holds {batch.nbytes} bytes")
+            yield from sum_losses([batch], **arguments)
+
+    monkeypatch.setattr(training_set, "_sum_losses", refuse_large_batches)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with limits(trainingSumBytes=sum_bytes), _one_large_partition(spark) as rows:
+        [loss] = rows.measure([Probe([WHOLE], (1.0, 1.0), np.zeros(25))])
+        assert spark.conf.get(setting) == spark.newSession().conf.get(setting)
+    assert loss.weight == 100_000
+    assert loss.gradient.tolist() == [-25_000] * 24 + [0]
+
+
+def test_blocks_are_cached_one_by_one(spark):
+    setting = "spark.sql.inMemoryColumnarStorage.batchSize"
+    with _one_large_partition(spark) as rows:
+        assert spark.conf.get(setting) == spark.newSession().conf.get(setting)
+        assert rows.label_counts() == (50_000, 50_000)
+        caches = spark.sparkContext._jsc.getPersistentRDDs()
+        assert caches[max(caches)].count() == rows._blocks.count()
+
+
 def test_the_iteration_limit_warns_and_one_label_fails(spark, caplog):
     x, y = _noisy_rows()
     fit, _ = fit_model(_small_set(spark, x, y), max_iterations=1)
