upsert_customer_risk: stop scanning rows that a step throws away

Symptom: Merging 1.1 million requests read 21.3 million rows, and every further month added three scans of all new requests.
Evidence: Spark skipped no Parquet data by the ledger's zoneless timestamp filters, so each of five batches read all 1,036,456 new requests three times, and reading the totals scanned 1,773,268 stored rows twice.
Fix: Select a batch by a date column and the totals by a null event id, which Parquet can skip by, and fold totals without first mixing them with the listed events. Stored tables keep their format and one commit per month.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 535 -> 525 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 1.28 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1457 -> 1386 s, shuffle 6.52 -> 6.52 GB, spill 0.00 -> 0.00 GB, read 21.49 -> 7.55 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 538 -> 481 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 1.28 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayscore.functions.sql import literal
+from stayscore.functions.sql import literal, one_of
 from stayscore.runtime.frames import aggregate
 from stayscore.storage.scratch import materialize, scratch_scope
 from stayscore.storage.tables import StoredTable
@@ -22,11 +22,15 @@ class Periods:
     time: str
     unit: str
 
+    @property
+    def start(self) -> str:
+        """The expression for the first day of an event's period."""
+        return f"trunc(to_date({self.time}), {literal(self.unit)})"
+
     def fingerprints(self, events: DataFrame) -> dict[date, str]:
         """Per period's first day, a digest of its ids. This reads no other column."""
         digest = f"concat(count(*), ':', sum(CAST(xxhash64({self.event_id}) AS DECIMAL(28))))"
-        start = f"trunc(to_date({self.time}), {literal(self.unit)})"
-        return dict(aggregate(events, [start], digest).collect())
+        return dict(aggregate(events, [self.start], digest).collect())
 
     def within(self, time: str, starts: Iterable[date]) -> str:
         """The periods as plain timestamp ranges, which a scan can skip files and row groups by."""
@@ -51,11 +55,12 @@ class LedgerTable:
     ) -> None:
         self._periods = periods
         self._combine = combine
-        self._table = StoredTable(spark, root, self._combine_totals)
+        self._table = StoredTable(spark, root, self._combine_stored)
 
     def read(self) -> DataFrame:
         """The totals."""
-        return _totals(self._table.read())
+        totals = _totals(self._table.read(as_stored=True))
+        return totals if self._table.is_folded else self._combine(totals)
 
     def unseen(self, events: DataFrame, starts: list[date]) -> DataFrame:
         """The distinct events of the given periods that the table does not hold yet."""
@@ -80,18 +85,24 @@ class LedgerTable:
         due = sorted(at for at in digests if digests[at] != self._table.progress.get(str(at)))
         if self._table.exists and not due:
             return []
-        fresh = materialize(self.unseen(events, due).sortWithinPartitions(periods.time))
+        ordered = self.unseen(events, due).sortWithinPartitions(periods.time)
+        # Spark skips Parquet pages by a date, but not by a timestamp without a zone.
+        fresh = materialize(ordered.selectExpr("*", f"{periods.start} AS _period"))
         for starts in [[start] for start in due] if period_by_period and due else [due]:
-            batch = fresh.where(periods.within(periods.time, starts))
+            batch = fresh.where(one_of("_period", starts)).drop("_period")
             entries = batch.select(periods.event_id, periods.time).toDF("_event_id", "_event_time")
-            rows = changes(batch).unionByName(entries, allowMissingColumns=True)
-            self._table.add(rows, {str(start): digests[start] for start in starts})
+            rows = self._combine_totals(changes(batch), entries)
+            self._table.add(rows, {str(start): digests[start] for start in starts}, folded=True)
         return due
 
-    def _combine_totals(self, rows: DataFrame) -> DataFrame:
+    def _combine_totals(self, totals: DataFrame, entries: DataFrame) -> DataFrame:
+        return self._combine(totals).unionByName(entries, allowMissingColumns=True)
+
+    def _combine_stored(self, rows: DataFrame) -> DataFrame:
         entries = rows.where("_event_time IS NOT NULL").select("_event_id", "_event_time")
-        return self._combine(_totals(rows)).unionByName(entries, allowMissingColumns=True)
+        return self._combine_totals(_totals(rows), entries)
 
 
 def _totals(rows: DataFrame) -> DataFrame:
-    return rows.where("_event_time IS NULL").drop("_event_id", "_event_time")
+    # The time alone would do, but only the id lets a scan skip the files that list events.
+    return rows.where("_event_time IS NULL AND _event_id IS NULL").drop("_event_id", "_event_time")

@@ -44,20 +44,29 @@ class StoredTable:
         """The notes of all commits so far, later ones overriding earlier ones."""
         return self._log.latest.get("progress", {})
 
-    def read(self) -> DataFrame:
-        """The committed rows."""
+    @property
+    def is_folded(self) -> bool:
+        """Whether the stored rows are one batch, and so already one per key."""
+        return len(self._log.folders) <= 1
+
+    def read(self, as_stored: bool = False) -> DataFrame:
+        """The committed rows. ``as_stored`` leaves it to the caller to fold the batches."""
         if not self.exists:
             raise FileNotFoundError(f"There is no table at {self._log.root}")
         stored = self._read(self._log.folders)
-        return self._combine(stored) if len(self._log.folders) > 1 else stored
+        return stored if as_stored or self.is_folded else self._combine(stored)
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole content."""
         self._commit(self._combine(rows), [], {})
 
-    def add(self, rows: DataFrame, progress: dict | None = None) -> None:
-        """Add the rows. Once too many folders have gathered, the newest are rewritten with them."""
-        batch, kept = self._combine(rows), self._settled_folders()
+    def add(self, rows: DataFrame, progress: dict | None = None, folded: bool = False) -> None:
+        """Add the rows, which are ``folded`` if they are already one per key.
+
+        Once too many folders have gathered, the newest are rewritten with them.
+        """
+        batch = rows if folded else self._combine(rows)
+        kept = self._settled_folders()
         if rewritten := self._log.folders[len(kept) :]:
             batch = self._combine(batch.unionByName(self._read(rewritten)))
         self._commit(batch, kept, progress or {})

@@ -1,7 +1,7 @@
 """Batch jobs that keep a table current: customer risk and the drift monitor."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -10,11 +10,15 @@ from stayscore.plans.monitoring import DriftMonitor
 from stayscore.queries.inputs import scored_requests
 from stayscore.queries.monitoring import drift_monitor_job
 from stayscore.queries.scoring_sql import UPSERT_CUSTOMER_RISK
-from stayscore.runtime.frames import summed, with_columns
+from stayscore.runtime.frames import local_table, summed, with_columns
 from stayscore.storage.commits import CommitLog
 from stayscore.storage.ledger import LedgerTable, Periods
 from stayscore.storage.scratch import materialize
+from stayscore.storage.tables import StoredTable
 from tests.comparing import assert_same_rows, records, run_sql
+from tests.measuring import measured
+
+_SCORES = ("'consumer' AS model_group", "0.75D AS proba", "1 AS pred")
 
 
 def _stop(*_):
@@ -47,6 +51,73 @@ def test_risk_is_the_same_for_reversed_and_tied_deliveries(spark, warehouse, tmp
     assert_same_rows(table, run_sql(warehouse, UPSERT_CUSTOMER_RISK))
 
 
+def _scored(spark, *requests):
+    """Scored requests, each given as its id, customer, time of request and time of arrival."""
+    schema = (
+        "request_id bigint, customer_id string, requested_at timestamp_ntz,"
+        " received_at timestamp_ntz"
+    )
+    return local_table(spark, requests, schema).selectExpr("*", *_SCORES)
+
+
+def test_a_risk_batch_skips_the_other_months(spark, tmp_path, monkeypatch):
+    commit, batches, monthly = StoredTable._commit, [], 100_000
+
+    def measured_commit(table, rows, *rest):
+        batches.append(measured(rows, "Scan parquet", "numOutputRows"))
+        commit(table, rows, *rest)
+
+    monkeypatch.setattr(StoredTable, "_commit", measured_commit)
+    scored = spark.range(4 * monthly).selectExpr(
+        "id AS request_id",
+        "string(id % 7) AS customer_id",
+        "make_timestamp_ntz(2025, int(3 + id % 4), 1, 0, 0, 0) AS requested_at",
+        "requested_at AS received_at",
+        *_SCORES,
+    )
+    CustomerRisk(spark, str(tmp_path)).merge(scored)
+    assert [len(scans) for scans in batches] == [2, 2, 2, 2]
+    assert all(monthly <= n_rows < 2 * monthly for scans in batches for n_rows in scans)
+
+
+def test_reading_the_risk_table_skips_the_listed_requests(spark, tmp_path):
+    months = [datetime(2025, 3, 1), datetime(2025, 4, 1)]
+    table = CustomerRisk(spark, str(tmp_path))
+    table.merge(_scored(spark, *((n, "a", at, at) for n, at in enumerate(months * 5))))
+    assert measured(table.read(), "Scan parquet", "numOutputRows") == [len(months)]
+
+
+def test_risk_with_no_requests_null_keys_copies_and_month_ends(spark, tmp_path):
+    table = CustomerRisk(spark, str(tmp_path))
+    table.merge(_scored(spark))
+    assert table.read().isEmpty()
+
+    end_of_march, april = datetime(2025, 3, 31, 23, 59, 59, 999_999), datetime(2025, 4, 1)
+    requests = [
+        (1, "a", end_of_march, end_of_march),
+        (1, "a", end_of_march, end_of_march),
+        (2, "a", datetime(2025, 3, 2), april),
+        (3, None, april, april),
+        (4, "", None, datetime.min),
+        (None, "b", april, datetime.max),
+    ]
+    for _ in range(2):
+        table.merge(_scored(spark, *requests))
+        found = table.read().select("customer_id", "request_id", "n_requests").collect()
+        assert sorted(found) == [("", 4, 1), ("a", 1, 2), ("b", None, 1)]
+        assert CommitLog(spark, str(tmp_path)).version == 5
+
+
+def test_risk_keeps_its_totals_and_requests_when_old_months_are_rewritten(spark, tmp_path):
+    months = [datetime(2024 + n // 12, n % 12 + 1, 1) for n in range(17)]
+    scored = _scored(spark, *((n, "a", at, at) for n, at in enumerate(months)))
+    table = CustomerRisk(spark, str(tmp_path))
+    table.merge(scored)
+    assert len(CommitLog(spark, str(tmp_path)).folders) < len(months)
+    table.merge(scored.union(_scored(spark, (17, "a", months[0], months[0]))))
+    assert table.read().select("request_id", "n_requests").collect() == [(16, 18)]
+
+
 def test_only_changed_periods_are_read_and_their_range_reaches_the_scan(
     spark, warehouse, tmp_path, capsys
 ):
