category_drift: shuffle a request's categories as one line

Symptom: Reading 60 MB of requests and subscribers shuffled 127 MB.
Evidence: Dropping redelivered copies wrote 126 MB of that, because it sent 1,085,193 rows of 15 separate short texts, each with its own offset, length and padding.
Fix: The new compact_distinct joins the texts into one delimited line for that shuffle and splits them afterwards. It keeps nulls, empty text and any bytes, still drops copies within each task first, and adds no broadcast or scan.
Effect: at 1 GB of input CPU 316 -> 304 s, shuffle 1.27 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 996 -> 919 s, shuffle 7.66 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 638 -> 403 MB; with hot keys, at 1 GB of input CPU 288 -> 307 s, shuffle 1.27 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -11,7 +11,14 @@ from stayscore.functions.sql import quote
 from stayscore.functions.values import week_start
 from stayscore.operators.cleaning import clean_values, finite_values
 from stayscore.operators.lookup import Lookup
-from stayscore.runtime.frames import aggregate, level_counts, melt, melted_names, per_column
+from stayscore.runtime.frames import (
+    aggregate,
+    compact_distinct,
+    level_counts,
+    melt,
+    melted_names,
+    per_column,
+)
 
 _WEEK = f"{week_start('requested_at')} AS week_start"
 
@@ -93,7 +100,7 @@ def drift_of_sums(sums: DataFrame, baseline: DataFrame) -> DataFrame:
 
 def category_drift(requests: DataFrame, columns: Sequence[str], baseline: DataFrame) -> DataFrame:
     """Per week and column: nulls, unseen values and the total variation distance of the mix."""
-    distinct = cleaned_requests(requests, categorical=columns).distinct()
+    distinct = compact_distinct(cleaned_requests(requests, categorical=columns), columns)
     return drift_of_counts(weekly_counts(distinct, columns), len(columns), baseline)
 
 

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from stayscore.functions.sql import array_of, literal, quote, struct_of
 
+_SEPARATOR, _NULL_MARK = literal("\x1f"), literal("\x00")
+
 
 def require_columns(rows: DataFrame, columns: Iterable[str]) -> None:
     """Fail, naming them, if any of the columns are absent."""
@@ -51,6 +53,41 @@ def with_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*selected.values())
 
 
+def compact_distinct(rows: DataFrame, text: Sequence[str]) -> DataFrame:
+    """The same as ``rows.distinct()``, with the ``text`` columns shuffled as one delimited line.
+
+    Spark stores an offset, a length and padding with every text, which outweigh a short one and
+    compress badly.
+    """
+    distinct = _join_texts(rows, text).distinct()
+    return _split_texts(distinct, text).selectExpr(*map(quote, rows.columns))
+
+
+def _join_texts(rows: DataFrame, text: Sequence[str]) -> DataFrame:
+    """Put ``_line`` in place of the columns.
+
+    A row that holds one of the two marks, or invalid UTF-8, would not split back unchanged. It is
+    not ``_plain``, and its cells are spelled in hex.
+    """
+    cells, hexed = array_of(map(quote, text)), array_of(f"hex({quote(name)})" for name in text)
+    marked = f"contains(_content, {_SEPARATOR}) OR contains(_content, {_NULL_MARK})"
+    joined = rows.selectExpr(
+        "*",
+        f"concat_ws(' ', {cells}) AS _content",
+        f"is_valid_utf8(_content) AND NOT ({marked}) AS _plain",
+        f"array_join(IF(_plain, {cells}, {hexed}), {_SEPARATOR}, {_NULL_MARK}) AS _line",
+    )
+    return joined.drop("_content", *text)
+
+
+def _split_texts(rows: DataFrame, text: Sequence[str]) -> DataFrame:
+    """Append the columns that ``_join_texts`` took away."""
+    split = rows.selectExpr("*", f"split(_line, {_SEPARATOR}) AS _cells")
+    cells = {name: f"nullif(_cells[{number}], {_NULL_MARK})" for number, name in enumerate(text)}
+    values = {name: f"IF(_plain, {quote(name)}, string(unhex({quote(name)})))" for name in text}
+    return with_columns(with_columns(split, cells), values)
+
+
 def computed_once(rows: DataFrame, **expressions: str) -> DataFrame:
     """Append costly columns in a way that later filters cannot inline and evaluate again."""
     return rows.selectExpr("*", f"inline(array({struct_of(**expressions)}))")

@@ -70,7 +70,13 @@ def test_a_large_run_is_ranked_in_slices(spark, warehouse, at_scale, explain):
 
 @pytest.mark.parametrize(
     "name",
-    ["clean_subscribers", "fit_transform_splits", "retention_list", "compare_pending_version"],
+    [
+        "clean_subscribers",
+        "fit_transform_splits",
+        "retention_list",
+        "compare_pending_version",
+        "category_drift",
+    ],
 )
 def test_generated_methods_are_short_enough_to_compile(spark, warehouse, explain, name):
     code = explain(all_queries()[name](spark, warehouse), "codegen")
