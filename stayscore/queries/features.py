impute_most_frequent: shuffle the filled categories as one line

Symptom: Reading 60 MB of requests and subscribers shuffled 121 MB.
Evidence: Finding the modes shuffles 416 rows. The rest is the removal of redelivered copies, which sent 1,085,193 rows of 15 separate short texts.
Fix: Drop the copies with compact_distinct, which returns the same rows but shuffles their texts as one delimited line. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 326 -> 298 s, shuffle 1.22 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 336 -> 201 MB; at 6 GB of input CPU 1112 -> 1105 s, shuffle 7.29 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 671 -> 403 MB; with hot keys, at 1 GB of input CPU 326 -> 331 s, shuffle 1.22 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 336 -> 201 MB.

@@ -9,7 +9,7 @@ from stayscore.operators import splitting, weights
 from stayscore.operators.cleaning import clean_values, finite_values, labelled
 from stayscore.operators.preprocessing import UNSEEN, Preprocessing, fit_modes, fit_numbers, impute
 from stayscore.queries.inputs import saved_artifacts
-from stayscore.runtime.frames import local_table
+from stayscore.runtime.frames import compact_distinct, local_table
 from stayscore.runtime.tasks import concurrently
 from stayscore.sources.tables import read_table
 from stayscore.storage.commits import publish
@@ -62,7 +62,7 @@ def impute_most_frequent(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each request's categories, with the customer table's commonest in place of missing ones."""
     modes = fit_modes(read_table(spark, warehouse, "subscribers"), CATEGORICAL)
     requests = clean_values(read_table(spark, warehouse, "score_requests"), text=CATEGORICAL)
-    return impute(requests, modes, ["request_id"]).distinct()
+    return compact_distinct(impute(requests, modes, ["request_id"]), CATEGORICAL)
 
 
 def one_hot_encode(spark: SparkSession, warehouse: str) -> DataFrame:

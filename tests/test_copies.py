@@ -43,7 +43,7 @@ def test_copies_of_a_hot_request_are_dropped_before_the_shuffle(spark):
     assert measured(compact_distinct(rows, ["plan"]), "Exchange", "shuffleRecordsWritten") == [3]
 
 
-@pytest.mark.parametrize("name", ["category_drift"])
+@pytest.mark.parametrize("name", ["category_drift", "impute_most_frequent"])
 def test_categories_are_shuffled_compactly(spark, larger_warehouse, name):
     def shuffled(rows) -> int:
         return sum(measured(rows, "Exchange", "shuffleBytesWritten"))
@@ -71,3 +71,23 @@ def test_drift_tells_null_from_empty_and_drops_only_copies(spark):
     baseline = drift.category_baseline(training, ["plan"])
     [week] = drift.category_drift(rows, ["plan"], baseline).collect()
     assert week[:6] == (date(2025, 3, 3), "plan", 5, 1, 2, pytest.approx(0.6))
+
+
+def test_imputing_tells_null_from_empty_and_drops_only_copies(spark, tmp_path):
+    # Made up for the test, control characters included.
+    requests = [(1, None), (1, None), (1, "a"), (2, " "), (3, "b\x1f"), (3, " b\x1f"), (None, "\0")]
+    tables = {
+        "subscribers": local_table(spark, [("a",)], "town string"),
+        "score_requests": local_table(spark, requests, "request_id bigint, town string"),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    filled = all_queries()["impute_most_frequent"](spark, str(tmp_path)).collect()
+    assert sorted(((row.request_id, row.town, row.n_missing) for row in filled), key=str) == [
+        (1, "a", 14),
+        (1, "a", 15),
+        (2, "", 14),
+        (3, "b\x1f", 14),
+        (None, "\0", 14),
+    ]
+    assert {row[name] for row in filled for name in CATEGORICAL if name != "town"} == {None}

@@ -76,6 +76,7 @@ def test_a_large_run_is_ranked_in_slices(spark, warehouse, at_scale, explain):
         "retention_list",
         "compare_pending_version",
         "category_drift",
+        "impute_most_frequent",
     ],
 )
 def test_generated_methods_are_short_enough_to_compile(spark, warehouse, explain, name):
